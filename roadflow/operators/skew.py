@@ -1,0 +1,53 @@
+"""Joins that stay balanced when one key holds much of a table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from roadflow.settings import BROADCAST_BYTES, GROUP_ROWS
+from roadflow.sources.storage import estimated_bytes
+
+SLICES = "_slices"
+SALT = "_salt"
+
+# This bounds the list of hot groups, so that it can always be broadcast. A group that misses the
+# list is processed whole, and then holds less than one 20,000th of the rows.
+MOST_HOT_GROUPS = 20_000
+
+
+class HotGroups:
+    """The groups of a table that are too large for one task, and how many slices each needs."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], *summaries: Column):
+        self.aliases = {key: f"_hot_{key}" for key in keys}
+        slices = F.ceil(F.count("*") / GROUP_ROWS.of(rows.sparkSession))
+        self.groups = (
+            rows.groupBy(*[F.col(key).alias(alias) for key, alias in self.aliases.items()])
+            .agg(slices.alias(SLICES), *summaries)
+            .filter(F.col(SLICES) > 1)
+            .orderBy(F.desc(SLICES), *self.aliases.values())
+            .limit(MOST_HOT_GROUPS)
+        )
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add ``SLICES`` and the summaries to rows with a hot key. Other rows get nulls."""
+        same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in self.aliases.items()]
+        return rows.join(F.broadcast(self.groups), same_key, "left").drop(*self.aliases.values())
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+    """Join rows to a table with at most one row per key, by a left, inner, semi or anti join.
+
+    A lookup that is known to be small is broadcast. Any other is shuffled, with the rows of hot
+    keys salted over several partitions and only those keys' lookup rows repeated.
+    """
+    if estimated_bytes(lookup) <= BROADCAST_BYTES.of(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+
+    hot = HotGroups(rows, keys)
+    slices = F.coalesce(SLICES, F.lit(1))
+    # Salting by input partition spreads even identical rows, and a retried task salts alike.
+    salted = hot.mark(rows).withColumn(SALT, F.pmod(F.spark_partition_id(), slices))
+    repeated = hot.mark(lookup).withColumn(SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return salted.drop(SLICES).join(repeated.drop(SLICES), [*keys, SALT], how).drop(SALT)
