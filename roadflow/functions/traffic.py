@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import in_hours
+from roadflow.functions.clock import HOURS_PER_DAY, in_hours
 from roadflow.functions.exact import (
     UNITS_PER_ONE,
     WIDE_INTEGER,
@@ -41,8 +41,8 @@ RUSH_HOURS = ((7, 9), (16, 18))
 BAD_WEATHER = ("Snow", "Fog", "Thunderstorm")
 HEAVY_LOAD = 0.85
 
-# Expected demand by day type, as (first hour, last hour, low share, high share) of capacity.
-# On a holiday the shares are also multiplied by that holiday's factor.
+# Expected demand by day type, as (first hour, last hour, low share, high share) of capacity,
+# covering each day in order. A holiday's shares are also multiplied by that holiday's factor.
 DEMAND_SHARES = {
     "weekday": (
         (0, 4, 0.03, 0.10),
@@ -104,6 +104,15 @@ def kelvin(celsius: Column) -> Column:
     return rounded_ratio(units, F.lit(UNITS_PER_ONE), 2)
 
 
+def _speed_fraction(inputs: Sequence[Column], number: str) -> tuple[Column, Column]:
+    """The speed formula as one numerator and one denominator, both of the given number type."""
+    volume, capacity, speed_limit, weather_factor = inputs
+    carried = carried_volume(volume, capacity).cast(number)
+    free_road = capacity.cast(number) * capacity * 100
+    loaded_road = free_road - carried * carried * FULL_ROAD_SLOWDOWN_PERCENT
+    return loaded_road * (to_units(weather_factor) * speed_limit), free_road * UNITS_PER_ONE
+
+
 def estimated_speed(
     volume: Column,
     capacity: Column,
@@ -113,21 +122,17 @@ def estimated_speed(
 ) -> Column:
     """Speed that falls with the square of the load and in proportion to the weather factor.
 
-    The formula is kept as one fraction of whole numbers so that it can be rounded exactly. With
-    ``places=None`` it is left unrounded. A missing input gives null, not the lowest speed.
+    With ``places=None`` it is left unrounded. A missing input gives null, not the lowest speed.
     """
-    number = "double" if places is None else WIDE_INTEGER
-    carried = carried_volume(volume, capacity).cast(number)
-    free_road = capacity.cast(number) * capacity * 100
-    loaded_road = free_road - carried * carried * FULL_ROAD_SLOWDOWN_PERCENT
-    numerator = loaded_road * (to_units(weather_factor) * speed_limit)
-    denominator = free_road * UNITS_PER_ONE
-    if places is None:
-        speed = F.try_divide(numerator, denominator)
-    else:
-        speed = rounded_ratio(numerator, denominator, places)
-    known = carried.isNotNull() & speed_limit.isNotNull() & weather_factor.isNotNull()
-    return F.when(known, F.greatest(speed, F.lit(LOWEST_SPEED)))
+    inputs = (volume, capacity, speed_limit, weather_factor)
+    unrounded = speed = F.try_divide(*_speed_fraction(inputs, "double"))
+    if places is not None:
+        # Doubles settle the rounding unless the speed is next to a half; whole numbers do then.
+        steps = unrounded * 10**places
+        exact = rounded_ratio(*_speed_fraction(inputs, WIDE_INTEGER), places)
+        is_clear = F.abs(steps - F.rint(steps)) < 0.4999
+        speed = F.when(is_clear, F.rint(steps) / 10**places).otherwise(exact)
+    return F.when(unrounded.isNotNull(), F.greatest(speed, F.lit(LOWEST_SPEED)))
 
 
 def risk_conditions(time: Column, weather_main: Column, load: Column) -> dict[str, Column]:
@@ -151,15 +156,19 @@ def demand_bounds(
     day_type: Column, time: Column, capacity: Column, holiday_factor: Column
 ) -> tuple[Column, Column]:
     """The low and the high volume expected of a road, each an exact product rounded down."""
-    lows, highs = [], []
-    for name, spans in DEMAND_SHARES.items():
-        for first, last, low, high in spans:
-            applies = F.hour(time).between(first, last) & (day_type == name)
-            lows.append(F.when(applies, low))
-            highs.append(F.when(applies, high))
-
-    def expected(shares: list[Column]) -> Column:
-        product = capacity * to_units(F.coalesce(*shares)) * to_units(holiday_factor)
+    hourly_shares = [
+        shares
+        for spans in DEMAND_SHARES.values()
+        for first, last, *shares in spans
+        for _ in range(first, last + 1)
+    ]
+    day = F.array_position(F.lit(list(DEMAND_SHARES)), day_type).cast("int") - 1
+    slot = day * HOURS_PER_DAY + F.hour(time)
+
+    def expected(shares: Sequence[float]) -> Column:
+        share = F.get(F.lit(list(shares)), slot)
+        product = capacity * to_units(share) * to_units(holiday_factor)
         return F.when(capacity > 0, whole_quotient(product, UNITS_PER_ONE**2)).try_cast("int")
 
+    lows, highs = zip(*hourly_shares)
     return expected(lows), expected(highs)

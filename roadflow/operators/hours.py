@@ -1,27 +1,26 @@
 """Series by clock hour, in which a missing hour is a row like any other.
 
-These operators take one row per site and ``hour_number``. A window over a site is then bounded by
-the calendar, at 8,784 rows a year, however many readings the site sends.
+Work is divided into stretches of four weeks per site, so neither a long series nor a long gap ends
+up in one task.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import hour_number, hour_start
+from roadflow.functions.clock import HOURS_PER_DAY, hour_number, hour_start
 from roadflow.operators.features import LAGS, ROLLING_SIZES
-from roadflow.operators.series import drop_incomplete
+from roadflow.operators.series import BLOCK_DAYS, drop_incomplete
 from roadflow.schemas import READING_ID, SITE, TIME, VOLUME
 
 HOUR = "hour_number"
+STRETCH = "_stretch"
+STRETCH_HOURS = BLOCK_DAYS * HOURS_PER_DAY
 
-# A gap is laid out in stretches of this many hours, so that no array grows with its length.
-STRETCH_HOURS = 4096
 
-
-def _site_hours() -> WindowSpec:
-    return Window.partitionBy(SITE).orderBy(HOUR)
+def _stretch_of(hour: Column) -> Column:
+    return F.floor(hour / STRETCH_HOURS)
 
 
 def with_hour_number(rows: DataFrame) -> DataFrame:
@@ -45,50 +44,92 @@ def first_reading_per_hour(readings: DataFrame) -> DataFrame:
     )
 
 
-def fill_hours(hours: DataFrame) -> DataFrame:
-    """Add a row of nulls for each hour missing between a site's first and last.
+def _lay_out_stretches(hours: DataFrame, lead_in: int) -> DataFrame:
+    """Every hour of every stretch in a site's span, each stretch starting ``lead_in`` hours early.
 
-    All rows get ``hour_start`` and ``is_gap``. Each known hour lays out the gap that follows it,
+    A marker row opens each stretch. Markers and known hours then lay out the gap that follows them,
     so there is no join with a calendar.
     """
+    hour, first, last = F.col(HOUR), F.col("_first"), F.col("_last")
+    start = F.col(STRETCH) * STRETCH_HOURS
+    markers = (
+        hours.groupBy(SITE)
+        .agg(F.min(hour).alias("_first"), F.max(hour).alias("_last"))
+        .withColumn(STRETCH, F.explode(F.sequence(_stretch_of(first), _stretch_of(last))))
+        .select(
+            SITE,
+            STRETCH,
+            F.greatest(first, start - lead_in).alias(HOUR),
+            F.least(last, start + (STRETCH_HOURS - 1)).alias("_end"),
+        )
+    )
+    needed_in = F.sequence(_stretch_of(hour), _stretch_of(hour + lead_in))
+    known = hours.withColumn(STRETCH, F.explode(needed_in)).withColumn("_known", hour)
+
+    in_stretch = Window.partitionBy(SITE, STRETCH).orderBy(HOUR, F.asc_nulls_first("_known"))
+    end = F.max("_end").over(in_stretch)
+    is_known = hour.eqNullSafe(F.col("_known"))
     values = [name for name in hours.columns if name not in (SITE, HOUR)]
-    last = F.coalesce(F.lead(HOUR).over(_site_hours()) - 1, HOUR)
-    stretches = F.sequence(HOUR, "_last", F.lit(STRETCH_HOURS))
-    stretch = F.sequence("_from", F.least(F.col("_from") + (STRETCH_HOURS - 1), "_last"))
-    known = F.col("_hour") == F.col(HOUR)
     return (
-        hours.withColumn("_last", last)
-        .withColumn("_from", F.explode(stretches))
-        .withColumn("_hour", F.explode(stretch))
+        known.unionByName(markers, allowMissingColumns=True)
+        .withColumns({"_end": end, "_until": F.coalesce(F.lead(hour).over(in_stretch) - 1, end)})
+        .filter(F.col("_end").isNotNull() & (hour <= F.col("_until")))
+        .withColumn(HOUR, F.explode(F.sequence(hour, "_until")))
         .select(
             SITE,
-            F.col("_hour").alias(HOUR),
-            hour_start(F.col("_hour")).alias("hour_start"),
-            *[F.when(known, F.col(name)).alias(name) for name in values],
-            (~known).alias("is_gap"),
+            STRETCH,
+            HOUR,
+            hour_start(hour).alias("hour_start"),
+            *[F.when(is_known, F.col(name)).alias(name) for name in values],
+            (~is_known).alias("is_gap"),
         )
     )
 
 
+def fill_hours(hours: DataFrame) -> DataFrame:
+    """From one row per site and known hour, make one for every hour from its first to its last.
+
+    Rows have ``hour_start`` and ``is_gap``, and nulls where the hour is missing.
+    """
+    return _lay_out_stretches(hours, lead_in=0).drop(STRETCH, HOUR)
+
+
 def with_clock_lags(
-    grid: DataFrame, column: str, lags: Sequence[int] = LAGS, sizes: Sequence[int] = ROLLING_SIZES
+    hours: DataFrame, column: str, lags: Sequence[int] = LAGS, sizes: Sequence[int] = ROLLING_SIZES
 ) -> DataFrame:
-    """On a filled grid, add ``lag_k`` and the ``rolling_mean_n`` of the n hours before each one."""
-    back = {k: F.lag(column, k).over(_site_hours()) for k in range(1, max(*lags, *sizes) + 1)}
+    """``fill_hours``, with ``lag_k`` and the ``rolling_mean_n`` of the n hours before each one."""
+    depth = max(*lags, *sizes)
+    in_stretch = Window.partitionBy(SITE, STRETCH).orderBy(HOUR)
+    back = {k: F.lag(column, k).over(in_stretch) for k in range(1, depth + 1)}
     means = {f"rolling_mean_{n}": sum(back[k] for k in range(1, n + 1)) / n for n in sizes}
-    return grid.withColumns({f"lag_{k}": back[k] for k in lags} | means)
+    return (
+        _lay_out_stretches(hours, lead_in=depth)
+        .withColumns({f"lag_{k}": back[k] for k in lags} | means)
+        .filter(_stretch_of(F.col(HOUR)) == F.col(STRETCH))
+        .drop(STRETCH, HOUR)
+    )
+
 
+def find_gaps(rows: DataFrame) -> DataFrame:
+    """One row per run of hours without a row, between two hours of a site that have one."""
+    covered = F.col("_covered")
+    stretches = rows.groupBy(SITE, _stretch_of(F.col(HOUR)).alias(STRETCH)).agg(
+        F.sort_array(F.collect_set(HOUR)).alias("_covered")
+    )
+    inside = stretches.select("*", F.posexplode(covered).alias("_at", "before")).select(
+        SITE, "before", F.get(covered, F.col("_at") + 1).alias("after")
+    )
+    resumes = F.lead(F.array_min(covered)).over(Window.partitionBy(SITE).orderBy(STRETCH))
+    between = stretches.select(SITE, F.array_max(covered).alias("before"), resumes.alias("after"))
 
-def find_gaps(hours: DataFrame) -> DataFrame:
-    """One row per run of missing hours between two known hours of a site."""
-    following = F.col("_next")
+    first, last = F.col("before") + 1, F.col("after") - 1
     return (
-        hours.withColumn("_next", F.lead(HOUR).over(_site_hours()))
-        .filter(following > F.col(HOUR) + 1)
+        inside.unionByName(between)
+        .filter(first <= last)
         .select(
             SITE,
-            hour_start(F.col(HOUR) + 1).alias("first_hour"),
-            hour_start(following - 1).alias("last_hour"),
-            (following - F.col(HOUR) - 1).alias("missing_hours"),
+            hour_start(first).alias("first_hour"),
+            hour_start(last).alias("last_hour"),
+            (last - first + 1).alias("missing_hours"),
         )
     )

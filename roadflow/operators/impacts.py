@@ -50,13 +50,22 @@ def congestion_mix(rows: DataFrame) -> DataFrame:
 
 def risk_against_incidents(rows: DataFrame) -> DataFrame:
     """For each combination of risk conditions, the incidents expected and those logged."""
-    records, incidents = F.count("*"), F.count_if(F.col("incident_flag") == 1)
-    known = drop_incomplete(rows, ["incident_risk", "incident_flag"])
-    return known.groupBy(*RISK_MULTIPLIERS, "incident_risk").agg(
-        records.alias("records"),
-        (records * F.col("incident_risk")).alias("expected_incidents"),
-        incidents.alias("incidents"),
-        (incidents / records).alias("observed_rate"),
+    counts = (
+        drop_incomplete(rows, ["incident_flag"])
+        .groupBy(*RISK_MULTIPLIERS)
+        .agg(
+            F.max("incident_risk").alias("incident_risk"),
+            F.count("*").alias("records"),
+            F.count_if(F.col("incident_flag") == 1).alias("incidents"),
+        )
+    )
+    return drop_incomplete(counts, ["incident_risk"]).select(
+        *RISK_MULTIPLIERS,
+        "incident_risk",
+        "records",
+        (F.col("records") * F.col("incident_risk")).alias("expected_incidents"),
+        "incidents",
+        (F.col("incidents") / F.col("records")).alias("observed_rate"),
     )
 
 

@@ -76,8 +76,10 @@ def with_blocks(rows: DataFrame) -> DataFrame:
     dense = HotGroups(coarse, [SITE, BLOCK], F.min(time).alias("_from"), F.max(time).alias("_to"))
     elapsed = seconds_between(F.col("_from"), time)
     covered = seconds_between(F.col("_from"), F.col("_to")) + 1
-    piece = F.coalesce(whole_quotient(elapsed * F.col(SLICES), covered), F.lit(0))
-    return dense.mark(coarse).withColumn(BLOCK, F.col(BLOCK) + piece).drop(SLICES, "_from", "_to")
+    sliced = F.col(BLOCK) + whole_quotient(elapsed * F.col(SLICES), covered)
+    # A block that cannot be null needs no filter before a join, so both sides can share a shuffle.
+    block = F.coalesce(sliced, BLOCK, F.lit(0))
+    return dense.mark(coarse).withColumn(BLOCK, block).drop(SLICES, "_from", "_to")
 
 
 def block_window() -> WindowSpec:

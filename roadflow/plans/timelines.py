@@ -34,20 +34,19 @@ def first_site_series(spark: SparkSession, data_dir: str, site: str | None = Non
 def hourly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clock hour from each site's first reading to its last, so that gaps show as rows."""
     known = hours.first_reading_per_hour(read_table(spark, data_dir, "readings"))
-    return hours.fill_hours(known).fillna({"reading_count": 0}).drop(hours.HOUR)
+    return hours.fill_hours(known).fillna({"reading_count": 0})
 
 
 def clock_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags and rolling means by clock hour, which outages and fast-reporting sites don't distort."""
     series = hours.with_hour_number(to_series(read_table(spark, data_dir, "readings")))
     hourly = series.groupBy(SITE, hours.HOUR).agg(F.avg(VOLUME).alias("volume"))
-    return hours.with_clock_lags(hours.fill_hours(hourly), "volume").drop(hours.HOUR, "is_gap")
+    return hours.with_clock_lags(hourly, "volume").drop("is_gap")
 
 
 def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stretch of clock hours in which a site delivered no volume."""
-    covered = hours.with_hour_number(_measured_readings(spark, data_dir))
-    return hours.find_gaps(covered.select(SITE, hours.HOUR).distinct())
+    return hours.find_gaps(hours.with_hour_number(_measured_readings(spark, data_dir)))
 
 
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

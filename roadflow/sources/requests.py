@@ -1,5 +1,7 @@
 """Logged forecast requests, whose JSON payloads may hold anything."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,16 +20,22 @@ DEFAULT_DAY = 2
 DEFAULT_WEATHER = "Clear"
 
 
-def _whole_number(member: Column, default: int) -> Column:
+def _whole_number(member: Column) -> Column:
     """A number cut toward zero or a quoted integer, within 32 bits; otherwise null."""
     readable = csv_text.matches(F.to_json(member), f'-?[0-9].*|"{csv_text.INTEGER}"')
-    return F.when(member.isNull(), default).when(readable, F.try_variant_get(member, "$", "int"))
+    return F.when(readable, F.try_variant_get(member, "$", "int"))
 
 
-def _text(member: Column, default: str) -> Column:
+def _text(member: Column) -> Column:
     """A JSON string, decoded; otherwise null."""
-    readable = F.to_json(member).startswith('"')
-    return F.when(member.isNull(), default).when(readable, F.try_variant_get(member, "$", "string"))
+    return F.when(F.to_json(member).startswith('"'), F.try_variant_get(member, "$", "string"))
+
+
+def _member(name: str, read: Callable[[Column], Column], default: int | str) -> Column:
+    """A member's value, or the default if the payload does not name it at all."""
+    member = F.col("members")[name]
+    absent = member.isNull() & ~F.array_contains(F.json_object_keys("payload"), name)
+    return F.when(absent, default).otherwise(read(member))
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -39,9 +47,9 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     payload = F.col("payload")
     members = F.when(is_object(payload), F.from_json(payload, REQUEST_SCHEMA, STANDARD_JSON))
     asked = {
-        "hour": F.pmod(_whole_number(F.col("members.hour"), DEFAULT_HOUR), HOURS_PER_DAY),
-        "day": _whole_number(F.col("members.day"), DEFAULT_DAY),
-        "weather": _text(F.col("members.weather"), DEFAULT_WEATHER),
+        "hour": F.pmod(_member("hour", _whole_number, DEFAULT_HOUR), HOURS_PER_DAY),
+        "day": _member("day", _whole_number, DEFAULT_DAY),
+        "weather": _member("weather", _text, DEFAULT_WEATHER),
     }
     is_valid = F.col("members").isNotNull() & F.col("hour").isNotNull() & F.col("day").isNotNull()
     # Behind a generator the payload is parsed once; a plain column would be copied into filters.
