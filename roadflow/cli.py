@@ -51,7 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one query or job and print the start of its result.
 
-    A job publishes its own files. A query's result is stored as Parquet if there is an output folder.
+    A job publishes its own files. A query's result is stored as Parquet, given an output folder.
     """
     chosen = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

@@ -1,4 +1,4 @@
-"""Batch jobs. Each takes ``(spark, data_dir, output_dir)``, publishes files and returns a DataFrame.
+"""Batch jobs. Each takes ``(spark, data_dir, output_dir)``, publishes files and returns rows.
 
 Without an ``output_dir`` a job publishes into a work folder that lasts as long as the application.
 """

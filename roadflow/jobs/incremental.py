@@ -1,4 +1,4 @@
-"""Jobs that keep stored tables current delivery by delivery, as late and corrected readings come."""
+"""Jobs that keep stored tables current, delivery by delivery, through delays and corrections."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -16,7 +16,7 @@ from roadflow.sources.tables import read_table
 def random_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = features.SEED
 ) -> DataFrame:
-    """Assign the distinct readings, repeatably, to training (80%) and testing, and report the sizes."""
+    """Draw 80% of the distinct readings for training, repeatably, and report both sizes."""
     folder = output_folder(spark, output_dir)
     readings = read_table(spark, data_dir, "readings").select(READING_ID, SITE).distinct()
     split = write_table(features.split_at_random(readings, seed=seed), folder, "random_split")

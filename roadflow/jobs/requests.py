@@ -1,18 +1,14 @@
 """Jobs that answer logged forecast requests, and that refit the rule behind the answers."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadflow.models.profile import calibrate, predict_from_profile
-from roadflow.models.volume_forest import VolumeForest
+from roadflow.models.volume_forest import VolumeForest, pool_examples
 from roadflow.operators import enrich
 from roadflow.operators.metrics import PREDICTION
-from roadflow.operators.series import drop_incomplete
 from roadflow.plans.inputs import readings_as_requests, readings_in_weather
-from roadflow.schemas import READING_ID, VOLUME
 from roadflow.sources.requests import REQUEST_MEMBERS, parse_requests
 from roadflow.sources.results import output_folder, report_figures, write_report, write_table
-from roadflow.sources.storage import materialize
 from roadflow.sources.tables import read_table
 
 
@@ -31,10 +27,8 @@ def predict_requests_job(
 def forest_request_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Answer each valid request with a forest that learned hour, day and weather from the readings."""
-    columns = [READING_ID, VOLUME, *REQUEST_MEMBERS]
-    known = drop_incomplete(readings_as_requests(spark, data_dir), columns).select(*columns)
-    examples = materialize(known.distinct(), "examples")
+    """Answer each valid request with a forest that was fitted to the readings."""
+    examples = pool_examples(readings_as_requests(spark, data_dir), REQUEST_MEMBERS)
     forest = VolumeForest.fit(examples, ["hour", "day"], {"weather": "weather_idx"})
     requests = parse_requests(read_table(spark, data_dir, "prediction_requests"))
     predicted = forest.predict(requests.filter("is_valid").select("request_id", *REQUEST_MEMBERS))
@@ -45,7 +39,7 @@ def forest_request_scoring(
 def calibrate_predictor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Refit the rule's hourly bases, weekend factor and weather factors, and say if that converged."""
+    """Refit the rule's hourly bases and its weekend and weather factors; report convergence."""
     folder = output_folder(spark, output_dir)
     dated = enrich.with_calendar(readings_in_weather(spark, data_dir))
     fit = calibrate(enrich.with_time_flags(dated))

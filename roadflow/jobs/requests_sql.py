@@ -23,7 +23,8 @@ ANSWERED_REQUESTS = f"""(
     picked AS (
         SELECT *, {_last_member("hour")} AS h, {_last_member("day")} AS d,
             {_last_member("weather")} AS w
-        FROM (SELECT *, json_keys(body) AS titles, json_extract(body, '$.*') AS members FROM bodies)),
+        FROM (SELECT *, json_keys(body) AS titles, json_extract(body, '$.*') AS members
+            FROM bodies)),
     asked AS (
         SELECT request_id, (({_whole_number("h", 8)}) % 24 + 24) % 24 AS "hour",
             {_whole_number("d", 2)} AS "day",

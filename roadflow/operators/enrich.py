@@ -33,7 +33,7 @@ def with_calendar(rows: DataFrame, time: str = TIME) -> DataFrame:
 
 
 def with_time_flags(rows: DataFrame, time: str = TIME) -> DataFrame:
-    """Add ``is_weekend``, ``is_peak_hour`` and ``is_night``, as 0 or 1 so that they can be summed."""
+    """Add ``is_weekend``, ``is_peak_hour`` and ``is_night``, each as 0 or 1."""
     flags = {
         "is_weekend": clock.is_weekend(F.col(time)),
         "is_peak_hour": clock.in_hours(F.col(time), clock.PEAK_HOURS),
@@ -118,7 +118,7 @@ def with_speed_estimate(rows: DataFrame, places: int | None = 1) -> DataFrame:
 
 
 def with_incident_risk(rows: DataFrame, base: float = traffic.BASE_INCIDENT_RISK) -> DataFrame:
-    """From time, ``weather_main`` and ``load``, add ``incident_risk`` and the conditions behind it."""
+    """From time, ``weather_main`` and ``load``, add ``incident_risk`` and its conditions."""
     conditions = traffic.risk_conditions(F.col(TIME), F.col("weather_main"), F.col("load"))
     risk = traffic.incident_probability(base)
     return rows.withColumns(conditions).withColumn("incident_risk", risk)

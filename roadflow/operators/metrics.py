@@ -16,7 +16,7 @@ FORECAST_COLUMNS = (SITE, TIME, VOLUME, "n_train")
 
 
 def error_measures(label: str = VOLUME, prediction: str = PREDICTION) -> dict[str, Column]:
-    """Aggregates, by name, over rows that have both values. ``r2`` is null if all labels are equal."""
+    """Named aggregates over rows that have both values. ``r2`` is null if all labels are equal."""
     error = F.col(prediction).cast("double") - F.col(label)
     mean_square = F.avg(error * error)
     varies = F.min(label) < F.max(label)

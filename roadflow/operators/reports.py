@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.clock import day_name
-from roadflow.functions.exact import rounded_mean
+from roadflow.functions.exact import WIDE_INTEGER, rounded_mean, rounded_ratio
 from roadflow.operators.enrich import with_volume_band
 from roadflow.operators.series import drop_incomplete
 from roadflow.schemas import SITE, VOLUME
@@ -94,10 +94,22 @@ def heatmap_report(rows: DataFrame) -> DataFrame:
     return heatmap_cells(rows).drop("records").orderBy(*map(F.asc_nulls_last, SLOT))
 
 
+def volume_totals(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, the sum and the number of the volumes that have an ``hour``."""
+    measured = drop_incomplete(rows, ["hour", VOLUME])
+    return measured.groupBy(*by).agg(F.sum(VOLUME).alias("total"), F.count("*").alias("records"))
+
+
+def means_of(totals: DataFrame, by: Sequence[str], places: int = 1) -> DataFrame:
+    """Rounded mean volumes from ``volume_totals``, for the same groups or for coarser ones."""
+    records = F.sum("records")
+    mean = rounded_ratio(F.sum("total").cast(WIDE_INTEGER), records, places)
+    return totals.groupBy(*by).agg(mean.alias("avg_traffic"), records.alias("records"))
+
+
 def mean_volumes(rows: DataFrame, by: Sequence[str], places: int = 1) -> DataFrame:
     """Per group, the rounded mean and the number of the volumes that have an ``hour``."""
-    measured = drop_incomplete(rows, ["hour", VOLUME])
-    return measured.groupBy(*by).agg(_mean_volume(places), F.count("*").alias("records"))
+    return means_of(volume_totals(rows, by), by, places)
 
 
 def busiest_slots(slots: DataFrame, per: str) -> DataFrame:

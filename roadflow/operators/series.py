@@ -125,6 +125,18 @@ def with_history(series: DataFrame, depth: int, columns: Mapping[str, Column]) -
     )
 
 
+def a_day_earlier(column: str) -> Column:
+    """A column's value exactly 24 hours earlier in the series, or null if no row lies there.
+
+    The window holds one time of day of one site, so it has at most one row per calendar day.
+    """
+    time = F.col(TIME)
+    time_of_day = time - time.cast("date").cast("timestamp_ntz")
+    days = Window.partitionBy(SITE, time_of_day).orderBy(time)
+    is_yesterday = day_number(F.lag(time).over(days)) == day_number(time) - 1
+    return F.when(is_yesterday, F.lag(column).over(days))
+
+
 def with_positions(series: DataFrame) -> DataFrame:
     """Add each row's ``position`` in its series, from 1, and the series' ``GROUP_SIZE``."""
     return number_by_block(with_blocks(series), SITE, BLOCK, [TIME])

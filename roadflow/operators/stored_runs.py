@@ -8,9 +8,17 @@ from pyspark.sql.types import ArrayType
 
 from roadflow.functions.clock import HOURS_PER_DAY
 from roadflow.functions.exact import rounded_ratio
+from roadflow.functions.json_text import is_complete
 from roadflow.operators.metrics import SCORES
 from roadflow.schemas import DOUBLE, INT, STRING, schema_of
-from roadflow.sources.documents import LIST_FILES, current_files
+from roadflow.sources.documents import (
+    LIST_FILES,
+    OBJECT_FILES,
+    current_files,
+    is_file,
+    latest_version,
+    parse_file,
+)
 
 # The keys of the compared models: lag forest, dense network and recurrent network.
 FOREST, DENSE, RECURRENT = COMPARED_MODELS = ("rf", "dnn", "lstm")
@@ -156,3 +164,29 @@ def refreshed_comparisons(documents: DataFrame) -> DataFrame:
         _scores_of(DENSE).alias(DENSE),
         F.col("lstm_results.metrics").alias(RECURRENT),
     )
+
+
+def file_status(documents: DataFrame) -> DataFrame:
+    """Per run and expected file, the ``status`` of its latest version and its number of versions.
+
+    A file is 'ready' if it is a list or an object with content, whichever its name calls for. Any
+    other complete JSON is 'empty', and what is not complete JSON is 'broken'.
+    """
+
+    def state(name: str) -> Column:
+        versions, text = F.count_if(is_file(name)), latest_version(name, "payload")
+        status = (
+            F.when(versions == 0, "missing")
+            .when(parse_file(name, text).isNotNull(), "ready")
+            .when(is_complete(text), "empty")
+            .otherwise("broken")
+        )
+        return F.struct(
+            F.lit(f"{name}.json").alias("file_name"),
+            status.alias("status"),
+            versions.alias("versions"),
+            latest_version(name, "written_at").alias("written_at"),
+        )
+
+    states = F.array(*map(state, LIST_FILES | OBJECT_FILES)).alias("states")
+    return documents.groupBy("run_id").agg(states).select("run_id", F.inline("states"))

@@ -54,7 +54,7 @@ def top_anomalies(
 
 
 def approx_anomaly_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's estimated 95th percentile of row-to-row jumps in volume, and the jumps above it."""
+    """Each site's estimated 95th percentile of jumps in volume, and how many jumps exceed it."""
     jump = F.abs(F.col(VOLUME).cast("long") - earlier(VOLUME, 1))
     jumps = with_history(ordered_series(spark, data_dir), 1, {"score": jump})
     scored = materialize(jumps.select(SITE, "score").dropna(), "scores")
@@ -65,7 +65,7 @@ def approx_anomaly_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconstruction_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each row's scaled volume, temperature and rain are from its site's mean for that hour."""
+    """How far each row's scaled volume, temperature and rain are from its site's hourly mean."""
     series = stored_series(spark, data_dir, required=list(MEASUREMENTS))
     ranges = materialize(fit_ranges(series, MEASUREMENTS), "ranges")
     scaled = with_scaled_measurements(series, ranges).withColumn("hour", F.hour(TIME))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.operators import legacy_reports, stored_runs
 from roadflow.operators.quality import audit_derived_fields
+from roadflow.sources.documents import read_run_documents
 from roadflow.sources.export import infer_column_types, loaded_rows, parse_export
 from roadflow.sources.legacy import parse_legacy
 from roadflow.sources.lines import data_lines
@@ -29,19 +30,24 @@ def legacy_weekday_hour_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures for every past run, whatever files it is missing."""
-    return stored_runs.run_headlines(read_table(spark, data_dir, "run_documents"))
+    return stored_runs.run_headlines(read_run_documents(spark, data_dir))
 
 
 def stored_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every past run's hourly, peak, weather and heatmap records, or marked placeholders."""
-    return stored_runs.report_rows(read_table(spark, data_dir, "run_documents"))
+    return stored_runs.report_rows(read_run_documents(spark, data_dir))
 
 
 def stored_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model score in the past runs' metric documents, as one flat table."""
-    return stored_runs.model_scores(read_table(spark, data_dir, "run_documents"))
+    return stored_runs.model_scores(read_run_documents(spark, data_dir))
 
 
 def stored_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features the volume forest relied on most, over all past runs."""
-    return stored_runs.feature_standing(read_table(spark, data_dir, "run_documents"))
+    return stored_runs.feature_standing(read_run_documents(spark, data_dir))
+
+
+def stored_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every past run and result file, whether it is ready, empty, broken or missing."""
+    return stored_runs.file_status(read_run_documents(spark, data_dir))

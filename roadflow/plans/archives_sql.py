@@ -26,7 +26,8 @@ def stored_records(name: str, path: str = "$") -> str:
 
 def scores_in(value: str) -> str:
     """The three scores in a JSON object."""
-    return ", ".join(f"(({value}) ->> '{name}')::DOUBLE AS {name}" for name in ("rmse", "mae", "r2"))
+    names = ("rmse", "mae", "r2")
+    return ", ".join(f"(({value}) ->> '{name}')::DOUBLE AS {name}" for name in names)
 
 
 _TYPE_CHOICES = " ".join(
@@ -44,7 +45,7 @@ evidence AS (
 places AS (
     SELECT file_name, min(fields) FILTER (line_no = 1) AS titles, unnest(range(37)) AS position
     FROM parsed GROUP BY file_name)
-SELECT file_name, CAST(position AS INT) AS position, nullif(titles[position + 1], '') AS column_name,
+SELECT file_name, position::INT AS position, nullif(titles[position + 1], '') AS column_name,
     coalesce(found, 0) AS filled, coalesce(kind, 'string') AS inferred_type
 FROM places LEFT JOIN evidence USING (file_name, position)"""
 
@@ -95,7 +96,8 @@ WITH found AS ({_REPORT_RECORDS}),
 placeholders (report, position, "hour", day_name, weather_main, avg_traffic) AS (
     SELECT 'hourly_traffic', h::INT, h::INT, NULL, NULL, 1000 FROM range(24) AS hours (h)
     UNION ALL VALUES
-        ('peak_hours', 0, 8, 'Monday', NULL, 5000), ('weather_impact', 0, NULL, NULL, 'Clear', 3000)),
+        ('peak_hours', 0, 8, 'Monday', NULL, 5000),
+        ('weather_impact', 0, NULL, NULL, 'Clear', 3000)),
 expected AS (
     SELECT DISTINCT run_id, unnest(['hourly_traffic', 'peak_hours', 'weather_impact']) AS report
     FROM run_documents)
@@ -130,3 +132,21 @@ placed AS (
 SELECT feature, count(*) AS entries, avg(importance) AS avg_importance,
     max(importance) AS max_importance, count(*) FILTER (place = 1) AS times_first
 FROM placed GROUP BY feature"""
+
+STORED_RUN_STATUS = f"""
+WITH expected AS (
+    SELECT DISTINCT run_id,
+        unnest(['hourly_traffic', 'peak_hours', 'weather_impact', 'heatmap', 'dataset_summary',
+            'model_metrics', 'lstm_results', 'model_comparison']) || '.json' AS file_name,
+        unnest(range(8)) < 4 AS is_list
+    FROM run_documents),
+written AS (
+    SELECT run_id, file_name, count(*) AS found, arg_max(written_at, document_id) AS written_at
+    FROM run_documents GROUP BY run_id, file_name)
+SELECT run_id, file_name,
+    CASE WHEN found IS NULL THEN 'missing' WHEN body IS NULL THEN 'broken'
+        WHEN if(is_list, json_array_length(body), len(json_keys(body))) > 0 THEN 'ready'
+        ELSE 'empty' END AS status,
+    coalesce(found, 0) AS versions, written_at
+FROM expected LEFT JOIN written USING (run_id, file_name)
+LEFT JOIN {CURRENT_DOCUMENTS} USING (run_id, file_name)"""

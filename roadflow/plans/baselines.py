@@ -7,7 +7,7 @@ from roadflow.functions.traffic import volume_band
 from roadflow.models.profile import predict_from_profile
 from roadflow.operators.features import rolling_mean
 from roadflow.operators.metrics import PREDICTION, compare_models, regression_metrics
-from roadflow.operators.series import drop_incomplete, earlier, with_history
+from roadflow.operators.series import a_day_earlier, drop_incomplete, earlier, with_history
 from roadflow.plans.inputs import ordered_series, readings_as_requests
 from roadflow.schemas import SITE, TIME, VOLUME
 from roadflow.sources.tables import read_table
@@ -21,17 +21,13 @@ def site_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_baseline_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The previous row, the mean of three and the same time yesterday, scored on the same rows."""
-    series = ordered_series(spark, data_dir)
-    from_history = {
+    recent = {
         "previous_row": earlier(VOLUME, 1),
         "mean_of_3": rolling_mean(VOLUME, 3, include_current=False),
     }
-    day_later = F.col(TIME) + F.make_dt_interval(days=F.lit(1))
-    yesterday = series.select(
-        SITE, day_later.alias(TIME), F.col(VOLUME).alias("same_time_yesterday")
-    )
-    predicted = with_history(series, 3, from_history).join(yesterday, [SITE, TIME])
-    return compare_models(predicted, [*from_history, "same_time_yesterday"]).drop("label_std")
+    daily = {"same_time_yesterday": a_day_earlier(VOLUME)}
+    predicted = with_history(ordered_series(spark, data_dir), 3, recent).withColumns(daily)
+    return compare_models(predicted, [*recent, *daily]).drop("label_std")
 
 
 def profile_predictor_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ _BASELINE_SCORES = " UNION ALL ".join(
 COMPARE_BASELINE_FORECASTS = f"""
 WITH shared AS (
     SELECT traffic_volume, lag(traffic_volume) OVER ({IN_SERIES}) AS previous_row,
-        avg(traffic_volume) OVER ({IN_SERIES} ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS mean_of_3,
+        avg(traffic_volume) OVER ({IN_SERIES} ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
+            AS mean_of_3,
         max(traffic_volume) OVER ({IN_SERIES} RANGE BETWEEN INTERVAL 24 HOURS PRECEDING
             AND INTERVAL 24 HOURS PRECEDING) AS same_time_yesterday
     FROM {SERIES}

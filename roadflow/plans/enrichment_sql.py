@@ -3,7 +3,8 @@
 from roadflow.plans.inputs_sql import DESCRIBED, band_of, ratio_rounded
 
 CALENDAR_PARTS = f"""
-SELECT reading_id, datetime, "hour", day_of_week, day_name, "month", month_name, "year", week_of_year
+SELECT reading_id, datetime, "hour", day_of_week, day_name, "month", month_name, "year",
+    week_of_year
 FROM {DESCRIBED}"""
 
 TIME_FLAGS_AND_SEASON = f"""

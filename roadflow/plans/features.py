@@ -24,7 +24,7 @@ REQUESTED_FEATURES = (VOLUME, "temp_celsius", "rain_1h", "visibility_km")
 def complete_feature_rows(
     spark: SparkSession, data_dir: str, requested: Sequence[str] = REQUESTED_FEATURES
 ) -> DataFrame:
-    """The requested features of the readings that have them all. An absent column counts as zero."""
+    """The requested features of the readings that have them all. An absent column is all zeros."""
     readings = read_table(spark, data_dir, "readings", infer=True)
     return drop_incomplete(features.select_features(readings, requested, [READING_ID]), requested)
 
@@ -47,13 +47,13 @@ def sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series after the rows that its lags use up: the first 80% to train and the rest to test."""
+    """Each series without the rows that its lags use up, split by time into 80% and 20%."""
     split = split_by_time(ordered_series(spark, data_dir), warm_up=max(features.LAGS))
     return split.filter(F.col(POSITION) > 0).select(SITE, TIME, POSITION, SPLIT)
 
 
 def forecast_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15 features, the label and the split that the lag forest and the dense network learn from."""
+    """The 15 features, label and split that the lag forest and the dense network learn from."""
     return features.forecast_features(read_table(spark, data_dir, "readings")).drop("n_train")
 
 

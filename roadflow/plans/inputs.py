@@ -42,7 +42,7 @@ def described_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readings_as_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All readings, with the ``hour``, ``day`` and ``weather`` that a request for them would name."""
+    """All readings, with the ``hour``, ``day`` and ``weather`` that a request would name."""
     asked = {"hour": F.hour(TIME), "day": F.weekday(TIME) + 1, "weather": F.col("weather_main")}
     return readings_in_weather(spark, data_dir).withColumns(asked)
 
@@ -63,6 +63,6 @@ def stored_series(
     required: Sequence[str] = (VOLUME,),
     optional: Sequence[str] = (),
 ) -> DataFrame:
-    """Every site's corrected series, computed once for a query that passes over it several times."""
+    """Every site's corrected series, computed once for a query that reads it several times."""
     series = to_series(read_table(spark, data_dir, "readings"), required, optional)
     return materialize(series, "series")

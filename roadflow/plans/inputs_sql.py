@@ -43,7 +43,8 @@ def latest_of(rows: str, condition: str = "true") -> str:
     """Of the keyed rows that meet a condition, the highest reading id per site and time."""
     return f"""(SELECT * FROM {rows}
         WHERE location_id IS NOT NULL AND datetime IS NOT NULL AND {condition}
-        QUALIFY row_number() OVER (PARTITION BY location_id, datetime ORDER BY reading_id DESC) = 1)"""
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY location_id, datetime ORDER BY reading_id DESC))"""
 
 
 def hour_wave_of(wave: str) -> str:
@@ -62,7 +63,8 @@ DESCRIBED = f"""(
         SELECT r.*, s.* EXCLUDE (location_id), s.location_id IS NOT NULL AS is_listed,
             w.* EXCLUDE (weather_desc), h.month_day,
             CASE WHEN datetime IS NOT NULL THEN CAST(h.month_day IS NOT NULL AS INT) END AS holiday,
-            CASE WHEN datetime IS NOT NULL THEN coalesce(h.holiday_name, 'None') END AS holiday_name,
+            CASE WHEN datetime IS NOT NULL THEN coalesce(h.holiday_name, 'None') END
+                AS holiday_name,
             CASE WHEN datetime IS NOT NULL THEN coalesce(h.holiday_factor, 1) END AS holiday_factor,
             lanes * 1800 AS capacity,
             CASE WHEN lanes > 0 AND traffic_volume IS NOT NULL

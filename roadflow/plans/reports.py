@@ -64,9 +64,10 @@ def congestion_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures: size, average volume and the week's busiest hour."""
     dated = _dated_readings(spark, data_dir)
+    # The hourly means come from the same totals as the peaks, which Spark then computes once.
     return reports.headline_figures(
         reports.dataset_summary(dated, len(dated.columns)),
-        reports.mean_volumes(dated, ["hour"]),
+        reports.means_of(reports.volume_totals(dated, reports.SLOT), ["hour"]),
         reports.peak_report(dated),
     )
 
@@ -95,7 +96,7 @@ def seasonal_congestion_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holiday_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each holiday really changes traffic, from corrected readings, beside its set factor."""
+    """How much each holiday changes traffic in the corrected readings, beside its set factor."""
     holidays = read_table(spark, data_dir, "holidays")
     series = enrich.with_calendar(to_series(read_table(spark, data_dir, "readings")))
     return impacts.holiday_effects(enrich.with_holidays(series, holidays), holidays)
@@ -114,7 +115,7 @@ def speed_estimate_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_band_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per site and day type, the readings outside the expected demand once weather is allowed for."""
+    """Per site and day type, the readings outside the demand to be expected in their weather."""
     return (
         readings_on_roads_in_weather(spark, data_dir)
         .transform(enrich.with_holidays, read_table(spark, data_dir, "holidays"))
@@ -124,7 +125,7 @@ def demand_band_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the sites and site hours that each month, each year and the whole table cover."""
+    """Estimates of the sites and site hours covered in each month, in each year and overall."""
     return sketches.coverage_by_period(read_table(spark, data_dir, "readings"))
 
 

@@ -127,11 +127,11 @@ SELECT weather_main, congestion_level, count(*) AS n, avg(miss) AS bias, avg(abs
 FROM speeds WHERE speed IS NOT NULL AND miss IS NOT NULL GROUP BY weather_main, congestion_level"""
 
 DEMAND_BAND_BREACHES = f"""
-WITH judged AS (
+WITH placed AS (
     SELECT location_id, day_type, CAST(weather_factor AS DECIMAL(20, 4)) AS factor,
         traffic_volume < expected_low * factor AS below,
         traffic_volume > expected_high * factor AS above
     FROM {BANDED_READINGS})
 SELECT location_id, day_type, count(*) AS records, count(*) FILTER (below) AS below_band,
     count(*) FILTER (NOT below AND NOT above) AS within_band, count(*) FILTER (above) AS above_band
-FROM judged WHERE below IS NOT NULL GROUP BY location_id, day_type"""
+FROM placed WHERE below IS NOT NULL GROUP BY location_id, day_type"""

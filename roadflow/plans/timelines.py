@@ -24,7 +24,7 @@ def _measured_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_site_series(spark: SparkSession, data_dir: str, site: str | None = None) -> DataFrame:
-    """One site's corrected series, numbered in time order; by default the site that reported first."""
+    """One site's corrected series, numbered in time order; by default the first site to report."""
     weather = ("temp_celsius", "rain_1h")
     chosen = select_site(_measured_readings(spark, data_dir), site)
     numbered = with_positions(to_blocked_series(chosen, optional=weather))
@@ -38,7 +38,7 @@ def hourly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clock_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lags and rolling means by clock hour, which outages and fast-reporting sites don't distort."""
+    """Lags and rolling means by clock hour, undistorted by outages and fast-reporting sites."""
     series = hours.with_hour_number(to_series(read_table(spark, data_dir, "readings")))
     hourly = series.groupBy(SITE, hours.HOUR).agg(F.avg(VOLUME).alias("volume"))
     return hours.with_clock_lags(hourly, "volume").drop("is_gap")

@@ -45,7 +45,8 @@ SENSOR_OUTAGES = f"""
 WITH known AS (
     SELECT DISTINCT location_id, date_trunc('hour', datetime) AS hour_start FROM {SERIES}),
 missing AS (
-    SELECT *, hour_start - to_hours(row_number() OVER (PARTITION BY location_id ORDER BY hour_start))
+    SELECT *,
+        hour_start - to_hours(row_number() OVER (PARTITION BY location_id ORDER BY hour_start))
         AS stretch
     FROM {ALL_HOURS} ANTI JOIN known USING (location_id, hour_start))
 SELECT location_id, min(hour_start) AS first_hour, max(hour_start) AS last_hour,

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions import csv_text
+from roadflow.functions.barrier import computed_once
 from roadflow.functions.clock import HOURS_PER_DAY
 from roadflow.functions.json_text import STANDARD_JSON, is_object
 
@@ -52,11 +53,10 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         "weather": _member("weather", _text, DEFAULT_WEATHER),
     }
     is_valid = F.col("members").isNotNull() & F.col("hour").isNotNull() & F.col("day").isNotNull()
-    # Behind a generator the payload is parsed once; a plain column would be copied into filters.
     return (
         requests.distinct()
-        .withColumn("members", F.explode(F.array(members)))
-        .withColumns(asked)
+        .select("*", computed_once(members=members))
+        .select("*", computed_once(**asked))
         .withColumn("is_valid", is_valid)
         .withColumns({name: F.when(F.col("is_valid"), F.col(name)) for name in asked})
         .select(*requests.columns, "is_valid", *asked)

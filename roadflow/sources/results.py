@@ -52,7 +52,10 @@ def write_tsv(rows: DataFrame, folder: str, name: str, header: Sequence[str] = (
     dialect = {"sep": "\t", "escape": '"', "nullValue": "\\N", "header": bool(header)}
     titled = rows.toDF(*header) if header else rows
     publisher(titled.coalesce(1)).csv(
-        child(folder, name), ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **dialect
+        child(folder, name),
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        **dialect,
     )
     return rows.sparkSession.read.csv(child(folder, name), rows.schema, **dialect)
 

@@ -55,7 +55,7 @@ class StoredTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def paths(self, periods: Collection[int] | None = None) -> list[str]:
-        """The folders in use. Others are superseded or unfinished, and housekeeping may drop them."""
+        """The folders in use. The others are superseded or unfinished, and safe to clear away."""
         return [
             child(self.folder, name)
             for period, names in sorted(self._folders().items())

@@ -37,7 +37,7 @@ NORMS, THRESHOLDS = "volume_norms", "anomaly_thresholds"
 
 
 class CongestionAlerts(Feed):
-    """Keeps one alert per spell of severe congestion. A late reading can extend one or unite two."""
+    """Keeps one alert per spell of severe congestion. A late reading can extend or unite alerts."""
 
     def __init__(self, spark: SparkSession, folder: str, sites: DataFrame):
         super().__init__(spark, folder)
@@ -58,7 +58,7 @@ class CongestionAlerts(Feed):
             self._redo_alerts(since=min(touched) - 1)
 
     def _redo_alerts(self, since: int) -> None:
-        """Recompute the alerts that end in a period or later, from where the first of them began."""
+        """Recompute the alerts that end in a period or later, from where the first one began."""
         reopened = [period for period in self.alerts.periods() if period >= since]
         starts = self.alerts.read(reopened).select(F.col("start_time").alias(TIME))
         earliest = min([since, *self.severe.periods_touched(starts)])

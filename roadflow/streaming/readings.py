@@ -16,7 +16,7 @@ ALLOWED_DELAY_HOURS = 24
 
 
 class ReadingIngest(Feed):
-    """Stores every message once, corrections beside what they correct, and quarantines keyless ones."""
+    """Stores every message once, corrections included, and quarantines those without a key."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

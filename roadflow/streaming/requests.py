@@ -40,7 +40,9 @@ class RequestScoring(Feed):
         self.invalid = StoredTable(
             spark, child(folder, "invalid_requests"), PREDICTION_REQUESTS, ASKED_AT
         )
-        self.tally = Rollup(self.answers, child(folder, "daily_tally"), _daily_tally, "request_date")
+        self.tally = Rollup(
+            self.answers, child(folder, "daily_tally"), _daily_tally, "request_date"
+        )
 
     def _answer(self, requests: DataFrame) -> DataFrame:
         return predict_from_profile(parse_requests(requests), self.base_volumes, self.factors)

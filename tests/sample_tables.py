@@ -1,4 +1,4 @@
-"""Small input tables. All content, the deliberately corrupted text too, is made up for the tests."""
+"""Small input tables. All content, including the corrupted text, is made up for the tests."""
 
 import json
 import math
@@ -204,7 +204,7 @@ def _awkward_documents():
 
 
 def awkward_tables():
-    """Tables with nulls, copies, corrections, extreme values, odd text, a hot site and long gaps."""
+    """Tables with nulls, copies, corrections, extreme values, odd text, a hot site and gaps."""
     draw = random.Random(7)
     return {
         "readings": _awkward_readings(draw),
@@ -243,7 +243,8 @@ def learnable_tables():
                 "humidity": draw.randrange(30, 99),
                 "wind_speed": draw.randrange(400) / 10,
             }
-            rows.append(reading(len(rows), site, time, 800 if site == "stuck" else volume, **measured))
+            volume = 800 if site == "stuck" else volume
+            rows.append(reading(len(rows), site, time, volume, **measured))
     rows += rows[:20] + [reading(-1, "S2", volume=-1), reading(-2, None), reading(-3, time=None)]
     return {
         "readings": rows,

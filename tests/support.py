@@ -32,7 +32,7 @@ LOOKUPS = {
 
 
 def as_table(name, rows):
-    """An Arrow table with an input table's schema, from tuples or from dicts that may omit nulls."""
+    """An Arrow table with an input table's schema, from tuples or dicts."""
     schema = to_arrow_schema(TABLES[name])
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(records, schema)
@@ -102,7 +102,7 @@ def _is_close(left, right):
 
 
 def assert_same_rows(actual, expected):
-    """Check that a result has the expected tuples in any order, allowing for floating-point noise."""
+    """Check that a result has the expected tuples in any order, up to floating-point noise."""
     found, wanted = sorted(tuples(actual), key=_sort_key), sorted(expected, key=_sort_key)
     differing = [(a, b) for a, b in zip(found, wanted) if a != b and not _is_close(a, b)]
     assert not differing, f"{len(differing)} rows differ, such as {differing[0]}"

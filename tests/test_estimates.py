@@ -89,12 +89,14 @@ def test_the_random_split_is_even_and_ignores_partitioning(spark, data_dir, tmp_
     assert sorted(trains.index) == sorted(readings.index)
     assert document(tmp_path / "split_sizes.json") == {"train": sum(trains), "test": sum(~trains)}
     months = readings.datetime.dt.strftime("%Y-%m")
-    for _, group in [("all", trains), *trains.groupby(readings.location_id), *trains.groupby(months)]:
+    groups = [("all", trains), *trains.groupby(readings.location_id), *trains.groupby(months)]
+    for _, group in groups:
         assert abs(group.sum() - 0.8 * len(group)) <= 2.5 * math.sqrt(len(group)) + 3
 
 
 def test_calibration_balances_every_total_at_once(spark, data_dir, tmp_path):
-    fit = {(r.kind, r.level): r for r in calibrate_predictor(spark, data_dir, str(tmp_path)).collect()}
+    values = calibrate_predictor(spark, data_dir, str(tmp_path)).collect()
+    fit = {(row.kind, row.level): row for row in values}
     assert document(tmp_path / "calibration_fit.json")["converged"]
     usable = "traffic_volume > 0 AND weather_main IS NOT NULL AND datetime IS NOT NULL"
     rows = run_sql(data_dir, f"SELECT * FROM {DESCRIBED} WHERE {usable}").to_pandas()

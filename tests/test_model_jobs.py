@@ -1,4 +1,4 @@
-"""The learned models, judged on held-out rows of series that have a pattern to learn."""
+"""The learned models, scored on held-out rows of series that have a pattern to learn."""
 
 from datetime import datetime
 
@@ -37,15 +37,17 @@ def scores_of(rows):
 
 
 def assert_forecasts_the_test_rows(forecast, split):
-    """The forecast covers exactly the test rows, and is far better than each site's training mean."""
+    """The forecast covers exactly the test rows, and beats each site's training mean by far."""
     sites = split[split.split == "train"].groupby("location_id").traffic_volume
-    tests = in_order(split[split.split == "test"].join(sites.agg(["size", "mean"]), "location_id", "inner"))
+    trained = sites.agg(["size", "mean"])
+    tests = in_order(split[split.split == "test"].join(trained, "location_id", "inner"))
     forecast = in_order(forecast)
     columns = [*KEY, "traffic_volume"]
     assert forecast[columns].values.tolist() == tests[columns].values.tolist()
     assert list(forecast.n_train) == list(tests["size"])
     assert np.isfinite(forecast.prediction).all()
-    assert scores_of(forecast)["rmse"] < 0.5 * scores_of(tests.assign(prediction=tests["mean"]))["rmse"]
+    baseline = tests.assign(prediction=tests["mean"])
+    assert scores_of(forecast)["rmse"] < 0.5 * scores_of(baseline)["rmse"]
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +77,8 @@ def forecasts(spark, learnable_dir, folder):
 
 @pytest.fixture(scope="module")
 def flagged(spark, learnable_dir, folder):
-    return in_order(anomaly_model.autoencoder_anomaly_job(spark, learnable_dir, str(folder)).toPandas())
+    rows = anomaly_model.autoencoder_anomaly_job(spark, learnable_dir, str(folder))
+    return in_order(rows.toPandas())
 
 
 @pytest.fixture
@@ -131,7 +134,8 @@ def test_the_comparison_reuses_stored_predictions_and_shares_its_rows(
         rows = forecasts[row.model].merge(shared)
         expected = scores_of(rows)
         assert published[row.model] == pytest.approx(expected)
-        assert row[1:] == pytest.approx((len(rows), rows.traffic_volume.std(ddof=0), *expected.values()))
+        label_std = rows.traffic_volume.std(ddof=0)
+        assert row[1:] == pytest.approx((len(rows), label_std, *expected.values()))
 
 
 def test_the_next_reading_comes_from_the_saved_network(
@@ -162,7 +166,8 @@ def test_the_autoencoder_flags_errors_above_each_sites_percentile(flagged, measu
     rebuilt = flagged.filter(like="rebuilt_").to_numpy()
     assert np.allclose(flagged.filter(like="scaled_"), scaled)
     assert np.allclose(flagged.error, ((scaled - rebuilt) ** 2).mean(axis=1))
-    assert np.allclose(flagged.threshold, flagged.groupby("location_id").error.transform("quantile", 0.95))
+    errors = flagged.groupby("location_id").error
+    assert np.allclose(flagged.threshold, errors.transform("quantile", 0.95))
     assert list(flagged.is_anomaly) == list(flagged.error > flagged.threshold)
     assert 0 < flagged.error.mean() < 0.5 * (scaled**2).mean()
     assert document(folder / "autoencoder_results.json") == {"anomalies": flagged.is_anomaly.sum()}
@@ -171,7 +176,7 @@ def test_the_autoencoder_flags_errors_above_each_sites_percentile(flagged, measu
 
 
 def test_top_anomalies_come_from_the_same_network(spark, learnable_dir, flagged):
-    top = anomaly_model.autoencoder_top_anomalies(spark, learnable_dir).toPandas().sort_values("position")
+    top = anomaly_model.autoencoder_top_anomalies(spark, learnable_dir).sort("position").toPandas()
     worst = flagged[flagged.is_anomaly].sort_values("error", ascending=False, kind="stable")[:100]
     columns = [*KEY, "error", "threshold"]
     assert list(top.position) == list(range(1, 101))
@@ -181,7 +186,8 @@ def test_top_anomalies_come_from_the_same_network(spark, learnable_dir, flagged)
 
 
 def test_resumed_training_follows_the_unbroken_curve(spark, learnable_dir, flagged, tmp_path):
-    curves = anomaly_model.autoencoder_resumable_training(spark, learnable_dir, str(tmp_path)).toPandas()
+    job = anomaly_model.autoencoder_resumable_training
+    curves = job(spark, learnable_dir, str(tmp_path)).toPandas()
     assert document(tmp_path / "autoencoder_training" / "stopped.json")["epoch"] == 5
     assert list(curves.loss) == list(curves.resumed_loss)
     totals = (curves.loss * curves.records).groupby(curves.epoch).sum()
@@ -193,7 +199,8 @@ def test_resumed_training_follows_the_unbroken_curve(spark, learnable_dir, flagg
 def test_the_volume_forest_scores_held_out_readings(spark, learnable_dir, tmp_path):
     rows = volume_model.volume_forest_job(spark, learnable_dir, str(tmp_path)).toPandas()
     readings = pd.read_parquet(f"{learnable_dir}/readings.parquet").dropna()
-    assert sorted(rows.reading_id) == sorted(set(readings[readings.location_id != "brief"].reading_id))
+    registered = readings[readings.location_id != "brief"]
+    assert sorted(rows.reading_id) == sorted(set(registered.reading_id))
     assert list(rows.prediction.notna()) == list(rows.split == "test")
 
     metrics = document(tmp_path / "model_metrics.json")
@@ -215,7 +222,7 @@ def test_the_forest_relies_on_the_hour_and_not_on_noise(spark, learnable_dir):
     assert shares["hour"] > 0.1 > 0.05 > max(shares["humidity"], shares["wind_speed"])
 
 
-def test_a_reloaded_forest_predicts_the_same_and_accepts_new_categories(spark, learnable_dir, tmp_path):
+def test_a_reloaded_forest_agrees_and_accepts_new_categories(spark, learnable_dir, tmp_path):
     rows = volume_model.saved_forest_scoring(spark, learnable_dir, str(tmp_path)).toPandas()
     assert list(rows.prediction) == list(rows.reloaded_prediction)
     assert scores_of(rows)["r2"] > 0.85

@@ -31,7 +31,8 @@ def test_iso_week_can_belong_to_the_year_before(frame):
 
 
 def test_an_hour_that_daylight_saving_skips_is_kept(frame):
-    times = frame("t timestamp_ntz", [datetime(2021, 3, 14, 2, 30)], [datetime(1969, 12, 31, 23, 59)])
+    skipped, before_1970 = datetime(2021, 3, 14, 2, 30), datetime(1969, 12, 31, 23, 59)
+    times = frame("t timestamp_ntz", [skipped], [before_1970])
     starts = times.select(clock.hour_start(clock.hour_number(F.col("t"))))
     assert tuples(starts) == [(datetime(2021, 3, 14, 2),), (datetime(1969, 12, 31, 23),)]
 
@@ -81,14 +82,15 @@ def test_the_rule_based_predictor_rounds_each_step_down(spark, frame):
     bases = as_frame(spark, "base_volumes", [(3, 122), (8, 100), (17, 6401)])
     factors = as_frame(spark, "weather_factors", [("Snow", 0.72), ("Fog", 0.57)])
     asked = [(17, 2, "Haze"), (17, 6, "Snow"), (3, 7, "Fog"), (8, 1, "Fog"), (None, None, None)]
-    answers = predict_from_profile(frame("hour int, day int, weather string", *asked), bases, factors)
+    requests = frame("hour int, day int, weather string", *asked)
+    answers = predict_from_profile(requests, bases, factors)
     assert column(answers, "prediction") == [6401, 2304, 50, 57, None]
     assert column(answers, "congestion") == ["High", "Medium", "Low", "Low", None]
 
 
 def test_means_are_rounded_like_exact_decimals(frame):
     draw = random.Random(3)
-    groups = {key: [Decimal(draw.randrange(-999, 999)) / 200 for _ in range(2)] for key in range(300)}
+    groups = {k: [Decimal(draw.randrange(-999, 999)) / 200 for _ in range(2)] for k in range(300)}
     rows = frame("key int, value double", *[(k, float(v)) for k in groups for v in groups[k]])
     exact = {k: (sum(v) / 2).quantize(Decimal("0.01"), ROUND_HALF_UP) for k, v in groups.items()}
     found = dict(tuples(rows.groupBy("key").agg(rounded_mean("value", 2))))

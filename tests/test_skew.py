@@ -60,7 +60,8 @@ def test_lags_reach_across_any_number_of_blocks(spark, rows, timelines, settings
 
 
 def test_rolling_means_wait_for_enough_rows(spark):
-    rows = spark.createDataFrame([("A", MONDAY + HOUR * n, 10 * n) for n in (1, 2, 3, 4)], SERIES_SCHEMA)
+    rising = [("A", MONDAY + HOUR * n, 10 * n) for n in (1, 2, 3, 4)]
+    rows = spark.createDataFrame(rising, SERIES_SCHEMA)
     means = features.with_rolling_means(rows, sizes=[3]).orderBy("datetime")
     expected = [(None, None), (None, None), (20.0, None), (30.0, 20.0)]
     assert tuples(means.select("rolling_mean_3", "prior_mean_3")) == expected
@@ -119,7 +120,8 @@ def test_percentiles_match_numpy(spark, percentile, fraction):
         "vast": 10.0 ** draw.integers(-300, 300, 40),
     }
     values = [(key, value) for key in groups for value in [*groups[key].tolist(), None]]
-    found = percentile(spark.createDataFrame(values, "k string, v double"), ["k"], "v", fraction, "p")
+    rows = spark.createDataFrame(values, "key string, value double")
+    found = percentile(rows, ["key"], "value", fraction, "percentile")
     expected = {key: np.quantile(group, fraction) for key, group in groups.items()}
     assert dict(tuples(found)) == pytest.approx(expected, rel=1e-9, abs=0)
 

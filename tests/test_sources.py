@@ -1,5 +1,6 @@
 """Reading and writing text. The corrupted lines and payloads are made up for the tests."""
 
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from roadflow.operators import stored_runs
+from roadflow.plans.archives import dashboard_summary_job
 from roadflow.schemas import DATASET
 from roadflow.sources import export, storage
 from roadflow.sources.dataset import read_dataset, write_dataset
@@ -116,6 +118,21 @@ def test_of_two_stored_models_with_one_name_the_last_counts(spark):
     assert_same_rows(scores, [("rf", 2.0, None), ("dnn", None, 4.0)])
 
 
+def test_past_runs_can_be_read_from_their_folders(spark, tmp_path):
+    files = {
+        "7/reports/dataset_summary.json": '{\n  "total_records": 12,\n  "locations": 3\n}',
+        "7/models/model_comparison.json": '{"rf": {"r2": 0.12345}}',
+        "8/dataset_summary.json": '{"total_records": 5',
+        "drafts/dataset_summary.json": '{"total_records": 1}',
+    }
+    for name, text in files.items():
+        (tmp_path / "runs" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "runs" / name).write_text(text)
+    headlines = dashboard_summary_job(spark, str(tmp_path))
+    expected = [(7, 12, 0.1235), (8, None, None)]
+    assert_same_rows(headlines.select("run_id", "total_records", "model_r2"), expected)
+
+
 def test_a_missing_or_half_written_report_has_no_rows(spark, tmp_path):
     assert read_report(spark, str(tmp_path), "report", "id long").count() == 0
     assert write_report(spark.range(3), str(tmp_path), "report").count() == 3
@@ -151,4 +168,4 @@ def test_deliveries_hold_every_row_once(spark, awkward_dir, table):
     deliveries = cut_table(spark, awkward_dir, table, count=4)
     delivered = [row for delivery in deliveries for row in tuples(delivery)]
     assert len(deliveries) == 4
-    assert sorted(delivered, key=repr) == sorted(tuples(read_table(spark, awkward_dir, table)), key=repr)
+    assert Counter(delivered) == Counter(tuples(read_table(spark, awkward_dir, table)))

@@ -12,7 +12,9 @@ from tests.support import assert_same_rows, run_sql, tuples
 def statement_of(query):
     """The constant that is named after a query in the SQL module beside it, if there is one."""
     module = f"{query.__module__}_sql"
-    return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
+    if not find_spec(module):
+        return None
+    return getattr(import_module(module), query.__name__.upper(), None)
 
 
 STATED = [pytest.param(q, id=name) for name, q in entry_points().items() if statement_of(q)]
