@@ -6,18 +6,17 @@ from pyspark.sql import Column, DataFrame, GroupedData
 
 SHARD = "_shard"
 
+# Up to this many shards get a task each. Beyond that, a task works through several in turn.
+MOST_TASKS = 50_000
+
 
 def group_by_shard(rows: DataFrame, shard: Column, shards: int) -> GroupedData:
     """Group rows by a shard number from 0, dealing the shards out evenly over the tasks.
 
     Hash partitioning would often put two of a handful of shards in one task and none in another.
     """
-    spark = rows.sparkSession
-    most_tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
     numbered = rows.withColumn(SHARD, shard.cast("int"))
-    return numbered.repartitionById(min(shards, most_tasks), SHARD).groupBy(SHARD)
+    return numbered.repartitionById(min(shards, MOST_TASKS), SHARD).groupBy(SHARD)
 
 
 def as_matrix(arrays: pa.ChunkedArray) -> np.ndarray:

@@ -39,9 +39,9 @@ FORECAST_FEATURES = (
 )
 SEQUENCE_FEATURES = (VOLUME, "hour_sin", "hour_cos", "temp_celsius", "rain_1h")
 
-# The measurements that sequences and the autoencoder need, with their short names.
-MEASUREMENTS = {VOLUME: "volume", "temp_celsius": "temp", "rain_1h": "rain"}
-SCALED_MEASUREMENTS = tuple(f"scaled_{name}" for name in MEASUREMENTS.values())
+# The measurements that sequences and the autoencoder need, and their names once scaled.
+MEASUREMENTS = (VOLUME, "temp_celsius", "rain_1h")
+SCALED_MEASUREMENTS = ("scaled_volume", "scaled_temp", "scaled_rain")
 
 RANDOM_BUCKETS = 1_000_000
 

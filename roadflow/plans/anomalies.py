@@ -66,7 +66,7 @@ def approx_anomaly_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconstruction_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each row's scaled volume, temperature and rain are from its site's hourly mean."""
-    series = stored_series(spark, data_dir, required=list(MEASUREMENTS))
+    series = stored_series(spark, data_dir, required=MEASUREMENTS)
     ranges = materialize(fit_ranges(series, MEASUREMENTS), "ranges")
     scaled = with_scaled_measurements(series, ranges).withColumn("hour", F.hour(TIME))
     typical = {name: f"typical_{name}" for name in SCALED_MEASUREMENTS}

@@ -41,7 +41,7 @@ def rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlapping sequences of 24 rows of volume, hour and weather, each with the next volume."""
-    series = ordered_series(spark, data_dir, required=list(features.MEASUREMENTS))
+    series = ordered_series(spark, data_dir, required=features.MEASUREMENTS)
     sequences = features.with_sequences(features.with_cyclic_hour(series))
     return sequences.select(SITE, TIME, "history", F.col(VOLUME).alias("target"))
 

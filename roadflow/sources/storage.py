@@ -45,18 +45,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_document(spark: SparkSession, folder: str, name: str, content: Any) -> None:
-    """Publish a small JSON document. Readers see the earlier version or this one, never a part."""
+    """Publish a small JSON document. It gets its name only once it is whole."""
     files, draft = _locate(spark, child(folder, f"_{name}.{uuid.uuid4().hex}"))
     stream = files.create(draft, False)
     try:
         stream.write(json.dumps(content, indent=2, allow_nan=False).encode())
     finally:
         stream.close()
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    context = hadoop.FileContext.getFileContext(files.getUri(), files.getConf())
-    context.rename(draft, hadoop.Path(child(folder, name)), options)
+    _, target = _locate(spark, child(folder, name))
+    if files.exists(target) or not files.rename(draft, target):
+        # Only this interface can be asked to rename onto an existing file.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(files.getUri(), files.getConf())
+        context.rename(draft, target, options)
 
 
 def read_document(spark: SparkSession, folder: str, name: str, default: Any = None) -> Any:

@@ -1,8 +1,8 @@
 """A Parquet table that incremental and streaming jobs can update safely.
 
 Spark cannot overwrite a folder that it is reading, and a stop halfway through an overwrite would
-lose the table. So each update is written to a new folder, and a small index document, replaced in
-one step, then says which folders make up the table. Only one job may write to a table at a time.
+lose the table. So each update is written to a new folder, and only then does a new, numbered index
+document list the folders that make up the table. Only one job may write to a table at a time.
 """
 
 import uuid
@@ -14,30 +14,43 @@ from pyspark.sql.types import StructType
 
 from roadflow.functions.clock import day_number
 from roadflow.settings import PERIOD_DAYS
-from roadflow.sources.storage import child, list_names, no_rows, read_document, write_document
+from roadflow.sources import storage
+from roadflow.sources.storage import child
 
-INDEX = "index.json"
 PERIOD = "period"
 
 
+def _index_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 class StoredTable:
     """A table that is divided into periods of a time column, or kept whole if there is none.
 
-    An update reads and rewrites only the periods that it touches.
+    An update reads and rewrites only the periods that it touches. Their length is fixed by the
+    first update.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, time_column: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        time_column: str | None = None,
+        period_days: int | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.time_column = time_column
-        self.period_days = self._index().get("period_days", PERIOD_DAYS.of(spark))
+        self._indexes = child(folder, "index")
+        versions = (int(n.removesuffix(".json")) for n in storage.list_names(spark, self._indexes))
+        self._version = max(versions, default=0)
+        self.period_days = self._index().get("period_days", period_days or PERIOD_DAYS.of(spark))
 
     def period_of(self, time: Column) -> Column:
         """The number of the period that a time falls in."""
-        return F.floor(day_number(time) / self.period_days)
+        return F.coalesce(F.floor(day_number(time) / self.period_days), F.lit(0))
 
     def periods(self) -> list[int]:
         """The periods that the table has rows in."""
@@ -45,17 +58,17 @@ class StoredTable:
 
     def periods_touched(self, rows: DataFrame) -> list[int]:
         """The periods that some rows belong to. The calendar bounds how many there can be."""
-        return [row[0] for row in rows.select(self._period()).distinct().collect()]
+        return [period for (period,) in rows.select(self._period()).distinct().collect()]
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """The rows of some periods, or of all, as the last finished update left them."""
         paths = self.paths(periods)
         if not paths:
-            return no_rows(self.spark, self.schema)
+            return storage.no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def paths(self, periods: Collection[int] | None = None) -> list[str]:
-        """The folders in use. The others are superseded or unfinished, and safe to clear away."""
+        """The folders in use. The others are superseded or unfinished."""
         return [
             child(self.folder, name)
             for period, names in sorted(self._folders().items())
@@ -80,16 +93,19 @@ class StoredTable:
             # This gathers each period into few files, and splits one that is too large for a task.
             rows = rows.hint("rebalance", PERIOD)
         rows.write.partitionBy(PERIOD).parquet(child(self.folder, update))
-        for name in list_names(self.spark, child(self.folder, update)):
+        for name in storage.list_names(self.spark, child(self.folder, update)):
             folders.setdefault(int(name.removeprefix(f"{PERIOD}=")), []).append(child(update, name))
         index = {"period_days": self.period_days, "folders": folders}
-        write_document(self.spark, self.folder, INDEX, index)
+        storage.write_document(self.spark, self._indexes, _index_name(self._version + 1), index)
 
     def _period(self) -> Column:
         return self.period_of(F.col(self.time_column)) if self.time_column else F.lit(0)
 
     def _index(self) -> dict:
-        return read_document(self.spark, self.folder, INDEX, default={})
+        """The latest index, including any that was written since the last look."""
+        while storage.exists(self.spark, child(self._indexes, _index_name(self._version + 1))):
+            self._version += 1
+        return storage.read_document(self.spark, self._indexes, _index_name(self._version), {})
 
     def _folders(self) -> dict[int, list[str]]:
         return {int(period): names for period, names in self._index().get("folders", {}).items()}
@@ -106,10 +122,9 @@ class Rollup(StoredTable):
         time_column: str,
     ):
         schema = aggregate(source.read(periods=())).schema
-        super().__init__(source.spark, folder, schema, time_column)
+        super().__init__(source.spark, folder, schema, time_column, source.period_days)
         self.source = source
         self.aggregate = aggregate
-        self.period_days = source.period_days
 
     def refresh(self, periods: Collection[int]) -> None:
         """Recompute the periods in which the source may have changed."""

@@ -45,9 +45,12 @@ class CongestionAlerts(Feed):
         kept = subset(READINGS, READING_ID, SITE, TIME, VOLUME)
         self.severe = StoredTable(spark, child(folder, "severe_readings"), kept, TIME)
         self.alerts = StoredTable(
-            spark, child(folder, "congestion_alerts"), CONGESTION_ALERTS, "end_time"
+            spark,
+            child(folder, "congestion_alerts"),
+            CONGESTION_ALERTS,
+            "end_time",
+            self.severe.period_days,
         )
-        self.alerts.period_days = self.severe.period_days
 
     def apply(self, batch: DataFrame) -> None:
         measured = drop_incomplete(batch, [SITE, TIME, VOLUME])

@@ -150,7 +150,7 @@ def test_the_next_reading_comes_from_the_saved_network(
 def test_a_forecast_of_the_next_reading_equals_its_later_test_prediction(
     spark, learnable_dir, folder, forecasts
 ):
-    series = to_series(read_table(spark, learnable_dir, "readings"), list(MEASUREMENTS))
+    series = to_series(read_table(spark, learnable_dir, "readings"), MEASUREMENTS)
     known = series.filter("datetime < TIMESTAMP_NTZ '2021-04-20 12:00:00'")
     saved = RecurrentForecaster.load(spark, str(folder), forecasting.LSTM_MODEL)
     ahead = saved.forecast_next(known).toPandas().set_index("location_id").prediction

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from roadflow.jobs import incremental_sql
 from roadflow.jobs.incremental import CurrentReadings, SiteReport
 from roadflow.settings import PERIOD_DAYS
-from roadflow.sources import stored_table
+from roadflow.sources import storage
 from roadflow.sources.stored_table import StoredTable
 from roadflow.sources.tables import read_table
 from roadflow.streaming import jobs, jobs_sql
@@ -80,7 +80,7 @@ def test_a_stop_during_a_delivery_leaves_the_last_table(spark, tmp_path, deliver
     current = CurrentReadings(spark, str(tmp_path))
     current.apply(deliver(reading(1)))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        stop_after(patch, stored_table, "list_names")
+        stop_after(patch, storage, "list_names")
         current.apply(deliver(reading(2), reading(3, "B")))
     assert ids(current.table) == [1]
     current.apply(deliver(reading(2), reading(3, "B")))
