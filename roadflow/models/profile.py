@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.exact import UNITS_PER_ONE, to_units, whole_quotient
 from roadflow.operators.enrich import with_volume_band
+from roadflow.operators.joins import join_lookup
 from roadflow.operators.metrics import PREDICTION
 from roadflow.operators.series import drop_incomplete
-from roadflow.operators.skew import join_lookup
 from roadflow.schemas import VOLUME
 
 # Days run from Monday 1 here. Weekend traffic is half a weekday's, and no road is ever empty.

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from roadflow.functions import clock, traffic
 from roadflow.functions.exact import rounded_ratio
+from roadflow.operators.joins import join_lookup
 from roadflow.operators.series import drop_incomplete, latest_versions
-from roadflow.operators.skew import join_lookup
 from roadflow.schemas import DATASET, SITE, TIME, VOLUME
 
 # What an ordinary day has in place of a holiday's name and factor.

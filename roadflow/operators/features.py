@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.clock import hour_wave
 from roadflow.operators.scaling import scaled, with_ranges
 from roadflow.operators.series import (
+    BLOCK,
     SPLIT,
     TEST,
     TRAIN,
@@ -17,6 +18,7 @@ from roadflow.operators.series import (
     earlier,
     split_by_time,
     to_blocked_series,
+    with_blocks,
     with_history,
 )
 from roadflow.schemas import READING_ID, SITE, TIME, VOLUME
@@ -80,17 +82,18 @@ def with_cyclic_hour(rows: DataFrame, time: str = TIME) -> DataFrame:
     return rows.withColumns({name: hour_wave(F.col(time), wave) for name, wave in waves.items()})
 
 
-def with_sequences(
+def to_sequences(
     series: DataFrame, columns: Sequence[str] = SEQUENCE_FEATURES, length: int = SEQUENCE_LENGTH
 ) -> DataFrame:
-    """Add ``history``: the columns of the ``length`` rows before each row, oldest first.
+    """One sample per row that has ``length`` rows before it, built after the last shuffle.
 
-    Rows with fewer earlier rows are dropped. Sequences are built after the last shuffle.
+    ``history`` holds the columns of those rows, oldest first, and ``target`` the row's first one.
     """
-    steps = series.withColumn("_step", F.array(*[F.col(n).cast("double") for n in columns]))
+    step = F.array(*[F.col(name).cast("double") for name in columns]).alias("_step")
+    steps = with_blocks(series).select(SITE, BLOCK, TIME, step, F.col(columns[0]).alias("target"))
     history = F.array(*[earlier("_step", rows_back) for rows_back in range(length, 0, -1)])
-    sequences = with_history(steps, length, {"history": history})
-    return sequences.filter(F.col("history")[0].isNotNull()).drop("_step")
+    samples = with_history(steps, length, {"history": history})
+    return samples.filter(F.col("history")[0].isNotNull()).select(SITE, TIME, "history", "target")
 
 
 def with_scaled_measurements(rows: DataFrame, ranges: DataFrame) -> DataFrame:

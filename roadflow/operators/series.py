@@ -1,8 +1,8 @@
 """Time series per site, without ever sorting a whole site in one task.
 
-One interchange can send a third of all readings, so no window here is partitioned by site alone.
-A series is cut into blocks of time instead. Windows run inside a block, and what they need from
-earlier blocks, a row count or the last few rows, is handed on through one summary row per block.
+One interchange can send a third of all readings, so a series is cut into blocks of time. Windows
+run inside a block, and what they need from earlier blocks, a row count or the last few rows, is
+handed on through one summary row per block.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from roadflow.functions.clock import day_number, seconds_between
 from roadflow.functions.exact import whole_quotient
 from roadflow.operators.ranking import GROUP_SIZE, POSITION, number_by_block
-from roadflow.operators.skew import SLICES, HotGroups
 from roadflow.schemas import READING_ID, SITE, TIME, VOLUME
+from roadflow.skew import SLICES, HotGroups
 
 BLOCK = "_block"
 BLOCK_DAYS = 28
@@ -98,8 +98,6 @@ def with_history(series: DataFrame, depth: int, columns: Mapping[str, Column]) -
     Each block is led in by copies of the ``depth`` rows before it, which are dropped afterwards.
     Every block has a row, so those lie among the tails of the ``depth`` blocks before it.
     """
-    if depth == 0:
-        return series.withColumns(dict(columns))
     blocked = with_blocks(series).repartition(SITE, BLOCK)
     from_end = F.row_number().over(Window.partitionBy(SITE, BLOCK).orderBy(F.desc(TIME)))
     carried = [TIME, *[name for name in blocked.columns if name not in (SITE, BLOCK, TIME)]]
@@ -116,6 +114,7 @@ def with_history(series: DataFrame, depth: int, columns: Mapping[str, Column]) -
         .select(SITE, BLOCK, F.inline("_before"), F.lit(True).alias("_lead_in"))
         .repartition(SITE, BLOCK)
     )
+    # Both sides are partitioned alike, so the union needs no further shuffle.
     return (
         blocked.withColumn("_lead_in", F.lit(False))
         .unionByName(lead_ins)
@@ -171,7 +170,7 @@ def latest_rows(series: DataFrame, count: int) -> DataFrame:
 
 def select_site(rows: DataFrame, site: str | None = None) -> DataFrame:
     """Keep one site's rows: the named site, or else the one that reported first."""
-    if site is not None:
-        return rows.filter(F.col(SITE) == site)
-    first = drop_incomplete(rows, [SITE, TIME]).orderBy(TIME, SITE).select(SITE).limit(1)
-    return rows.join(F.broadcast(first), SITE, "left_semi")
+    if site is None:
+        first = drop_incomplete(rows, [SITE, TIME]).orderBy(TIME, SITE).select(SITE).first()
+        site = first[SITE] if first else None
+    return rows.filter(F.col(SITE) == site)

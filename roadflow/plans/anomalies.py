@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from roadflow.operators import anomalies
 from roadflow.operators.features import MEASUREMENTS, SCALED_MEASUREMENTS, with_scaled_measurements
+from roadflow.operators.joins import join_lookup
 from roadflow.operators.ranking import POSITION
 from roadflow.operators.scaling import fit_ranges
 from roadflow.operators.series import earlier, with_history
-from roadflow.operators.skew import join_lookup
 from roadflow.plans.inputs import ordered_series, stored_series
 from roadflow.schemas import SITE, TIME, VOLUME
 from roadflow.sources.storage import materialize

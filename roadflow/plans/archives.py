@@ -7,7 +7,7 @@ from roadflow.operators.quality import audit_derived_fields
 from roadflow.sources.documents import read_run_documents
 from roadflow.sources.export import infer_column_types, loaded_rows, parse_export
 from roadflow.sources.legacy import parse_legacy
-from roadflow.sources.lines import data_lines
+from roadflow.sources.lines import input_lines
 from roadflow.sources.tables import read_table
 
 
@@ -18,13 +18,13 @@ def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_export_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, how often the export's derived fields disagree with the fields they come from."""
-    lines = data_lines(read_table(spark, data_dir, "export_lines"))
+    lines = input_lines(spark, data_dir, "export")
     return audit_derived_fields(loaded_rows(parse_export(lines)))
 
 
 def legacy_weekday_hour_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The older counters' mean volume for each weekday and hour."""
-    lines = data_lines(read_table(spark, data_dir, "legacy_lines"))
+    lines = input_lines(spark, data_dir, "legacy")
     return legacy_reports.weekday_hour_means(parse_legacy(lines))
 
 

@@ -9,10 +9,10 @@ from roadflow.models.volume_forest import CATEGORY_FEATURES, FEATURES
 from roadflow.operators import features
 from roadflow.operators.categories import index_categories, save_indexes, with_indexes
 from roadflow.operators.enrich import with_season
+from roadflow.operators.joins import join_lookup
 from roadflow.operators.ranking import POSITION
 from roadflow.operators.scaling import fit_ranges, unscaled, with_ranges
 from roadflow.operators.series import BLOCK, SPLIT, TEST, TRAIN, drop_incomplete, split_by_time
-from roadflow.operators.skew import join_lookup
 from roadflow.plans.inputs import described_readings, ordered_series, readings_in_weather
 from roadflow.schemas import READING_ID, SITE, TIME, VOLUME
 from roadflow.sources.storage import materialize, work_folder
@@ -42,8 +42,7 @@ def rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlapping sequences of 24 rows of volume, hour and weather, each with the next volume."""
     series = ordered_series(spark, data_dir, required=features.MEASUREMENTS)
-    sequences = features.with_sequences(features.with_cyclic_hour(series))
-    return sequences.select(SITE, TIME, "history", F.col(VOLUME).alias("target"))
+    return features.to_sequences(features.with_cyclic_hour(series))
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,11 @@
-"""Joins that stay balanced when one key holds much of a table."""
+"""Finding the keys that hold too many rows for one task, and cutting them into slices."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.settings import BROADCAST_BYTES, GROUP_ROWS
-from roadflow.sources.storage import estimated_bytes
+from roadflow.settings import GROUP_ROWS
 
 SLICES = "_slices"
 SALT = "_salt"
@@ -35,19 +34,12 @@ class HotGroups:
         same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in self.aliases.items()]
         return rows.join(F.broadcast(self.groups), same_key, "left").drop(*self.aliases.values())
 
+    def spread(self, rows: DataFrame, by: Column) -> DataFrame:
+        """Deal each hot key's rows out over its slices by a number, in the column ``SALT``."""
+        salt = F.pmod(by, F.coalesce(SLICES, F.lit(1)))
+        return self.mark(rows).withColumn(SALT, salt).drop(SLICES)
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "left") -> DataFrame:
-    """Join rows to a table with at most one row per key, by a left, inner, semi or anti join.
-
-    A lookup that is known to be small is broadcast. Any other is shuffled, with the rows of hot
-    keys salted over several partitions and only those keys' lookup rows repeated.
-    """
-    if estimated_bytes(lookup) <= BROADCAST_BYTES.of(rows.sparkSession):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-
-    hot = HotGroups(rows, keys)
-    slices = F.coalesce(SLICES, F.lit(1))
-    # Salting by input partition spreads even identical rows, and a retried task salts alike.
-    salted = hot.mark(rows).withColumn(SALT, F.pmod(F.spark_partition_id(), slices))
-    repeated = hot.mark(lookup).withColumn(SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.drop(SLICES).join(repeated.drop(SLICES), [*keys, SALT], how).drop(SALT)
+    def repeat(self, rows: DataFrame) -> DataFrame:
+        """Copy each hot key's rows into every one of its slices, in the column ``SALT``."""
+        salts = F.sequence(F.lit(0), F.coalesce(SLICES, F.lit(1)) - 1)
+        return self.mark(rows).withColumn(SALT, F.explode(salts)).drop(SLICES)

@@ -44,6 +44,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder. It must be one that the caller itself made, under a new and unique name."""
+    files, location = _locate(spark, folder)
+    files.delete(location, True)
+
+
 def write_document(spark: SparkSession, folder: str, name: str, content: Any) -> None:
     """Publish a small JSON document. It gets its name only once it is whole."""
     files, draft = _locate(spark, child(folder, f"_{name}.{uuid.uuid4().hex}"))

@@ -19,6 +19,11 @@ from roadflow.sources.storage import child
 
 PERIOD = "period"
 
+# Appending merges a period's folders once there are this many, so small files don't pile up.
+MOST_FOLDERS_PER_PERIOD = 32
+# A superseded folder outlives this many updates, for the sake of readers that still use it.
+GRACE_UPDATES = 16
+
 
 def _index_name(version: int) -> str:
     return f"{version:010d}.json"
@@ -43,6 +48,8 @@ class StoredTable:
         self.folder = folder
         self.schema = schema
         self.time_column = time_column
+        # The folders that this object has written, each with the last version that used it.
+        self._own_folders: dict[str, int] = {}
         self._indexes = child(folder, "index")
         versions = (int(n.removesuffix(".json")) for n in storage.list_names(spark, self._indexes))
         self._version = max(versions, default=0)
@@ -78,7 +85,9 @@ class StoredTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the table."""
-        self.replace(rows, periods=())
+        folders = self._folders()
+        crowded = [period for period in folders if len(folders[period]) >= MOST_FOLDERS_PER_PERIOD]
+        self.replace(self.read(crowded).unionByName(rows.select(*self.schema.names)), crowded)
 
     def replace(self, rows: DataFrame, periods: Collection[int] | None = None) -> None:
         """Put rows in the place of some periods, or of the whole table."""
@@ -87,16 +96,33 @@ class StoredTable:
             for period, names in self._folders().items()
             if periods is not None and period not in periods
         }
+        for period, name in self._write(rows).items():
+            folders.setdefault(period, []).append(name)
+            self._own_folders[name] = self._version + 1
+        index = {"period_days": self.period_days, "folders": folders}
+        storage.write_document(self.spark, self._indexes, _index_name(self._version + 1), index)
+        self._version += 1
+        self._retire(in_use={name for names in folders.values() for name in names})
+
+    def _write(self, rows: DataFrame) -> dict[int, str]:
+        """Write rows to new folders, one per period, that no index lists yet."""
         update = f"update-{uuid.uuid4().hex}"
         rows = rows.select(*self.schema.names, self._period().alias(PERIOD))
         if self.time_column:
             # This gathers each period into few files, and splits one that is too large for a task.
             rows = rows.hint("rebalance", PERIOD)
         rows.write.partitionBy(PERIOD).parquet(child(self.folder, update))
-        for name in storage.list_names(self.spark, child(self.folder, update)):
-            folders.setdefault(int(name.removeprefix(f"{PERIOD}=")), []).append(child(update, name))
-        index = {"period_days": self.period_days, "folders": folders}
-        storage.write_document(self.spark, self._indexes, _index_name(self._version + 1), index)
+        names = storage.list_names(self.spark, child(self.folder, update))
+        return {int(name.removeprefix(f"{PERIOD}=")): child(update, name) for name in names}
+
+    def _retire(self, in_use: set[str]) -> None:
+        """Remove this object's own long-superseded folders. Those of earlier runs are kept."""
+        for name, last_used in list(self._own_folders.items()):
+            if name in in_use:
+                self._own_folders[name] = self._version
+            elif self._version - last_used > GRACE_UPDATES:
+                storage.remove_own(self.spark, child(self.folder, name))
+                del self._own_folders[name]
 
     def _period(self) -> Column:
         return self.period_of(F.col(self.time_column)) if self.time_column else F.lit(0)

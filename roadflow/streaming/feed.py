@@ -53,16 +53,19 @@ class Feed(ABC):
             .start()
         )
 
-    def land(self, delivery: DataFrame, folder: str) -> None:
+    def land(self, delivery: DataFrame, inbox: str, name: str) -> None:
         """Write a delivery as the files that a sender would have put in the inbox."""
-        publisher(delivery).parquet(folder)
+        publisher(delivery).parquet(child(inbox, name))
 
     def replay(self, deliveries: Iterable[DataFrame]) -> DataFrame:
-        """Load history through the stream, which stops and resumes after each delivery."""
+        """Load history through the stream, which stops and resumes after each delivery.
+
+        History is loaded once per output folder: a second replay only finishes the first.
+        """
         inbox = child(self.folder, "replayed", type(self).__name__)
         for number, delivery in enumerate(deliveries):
-            landing = child(inbox, f"delivery-{number}")
-            if not is_finished(self.spark, landing):
-                self.land(delivery, landing)
+            name = f"delivery-{number}"
+            if not is_finished(self.spark, child(inbox, name)):
+                self.land(delivery, inbox, name)
             self.start(inbox).awaitTermination()
         return self.result()

@@ -25,8 +25,8 @@ class ExportHeatmap(Feed):
     def read(self, inbox: str) -> DataFrame:
         return heatmap_cells(loaded_rows(parse_export(stream_lines(self.spark, inbox))))
 
-    def land(self, delivery: DataFrame, folder: str) -> None:
-        restore_files(delivery, folder)
+    def land(self, delivery: DataFrame, inbox: str, name: str) -> None:
+        restore_files(delivery, inbox, name)
 
     def apply(self, batch: DataFrame) -> None:
         self.heatmap.replace(batch)

@@ -209,7 +209,7 @@ def test_the_volume_forest_scores_held_out_readings(spark, learnable_dir, tmp_pa
     assert metrics["r2"] > 0.85
     assert (metrics["num_trees"], metrics["total_rows"], metrics["locations"]) == (50, len(rows), 5)
     assert len(metrics["feature_importances"]) == 16
-    assert document(tmp_path / "split_sizes.json") == rows.split.value_counts().to_dict()
+    assert document(tmp_path / "volume_split_sizes.json") == rows.split.value_counts().to_dict()
 
 
 def test_the_forest_relies_on_the_hour_and_not_on_noise(spark, learnable_dir):

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from roadflow.operators import features, series
 from roadflow.operators.hours import STRETCH_HOURS, fill_hours
+from roadflow.operators.joins import join_lookup
 from roadflow.operators.percentiles import continuous_percentile, discrete_percentile
 from roadflow.operators.ranking import number_rows
 from roadflow.operators.scaling import fit_ranges, scaled, unscaled, with_ranges
-from roadflow.operators.skew import join_lookup
 from roadflow.operators.spells import find_spells
 from tests.support import HOUR, MONDAY, assert_same_rows, session_settings, tuples
 

@@ -38,7 +38,7 @@ def test_one_header_is_skipped_per_file_however_the_file_is_split(spark, tmp_pat
 
 def test_restored_files_give_back_their_names_and_lines(spark, tmp_path, as_if_huge):
     files = {"007": ["header", *map(str, range(100))], "1": ["", "after a blank header"]}
-    restore_files(as_frame(spark, "export_lines", archive(files)), str(tmp_path / "files"))
+    restore_files(as_frame(spark, "export_lines", archive(files)), str(tmp_path), "files")
     expected = [(name, line) for name, lines in files.items() for line in lines[1:]]
     assert_same_rows(read_lines(spark, str(tmp_path / "files")), expected)
     assert len(list(tmp_path.rglob("part-*"))) > len(files)

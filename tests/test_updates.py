@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,8 +10,9 @@ from pyspark.errors import StreamingQueryException
 
 from roadflow.jobs import incremental_sql
 from roadflow.jobs.incremental import CurrentReadings, SiteReport
+from roadflow.schemas import READINGS
 from roadflow.settings import PERIOD_DAYS
-from roadflow.sources import storage
+from roadflow.sources import storage, stored_table
 from roadflow.sources.stored_table import StoredTable
 from roadflow.sources.tables import read_table
 from roadflow.streaming import jobs, jobs_sql
@@ -76,6 +78,20 @@ def test_a_delivery_rewrites_only_its_own_periods(spark, tmp_path, deliver):
     assert ids(current.table) == [1, 3]
 
 
+def test_small_appends_are_merged_and_only_own_folders_go(spark, tmp_path, deliver, monkeypatch):
+    monkeypatch.setattr(stored_table, "MOST_FOLDERS_PER_PERIOD", 2)
+    monkeypatch.setattr(stored_table, "GRACE_UPDATES", 1)
+    StoredTable(spark, str(tmp_path), READINGS, "datetime").append(deliver(reading(0)))
+    table = StoredTable(spark, str(tmp_path), READINGS, "datetime")
+    table.append(deliver(reading(1)))
+    of_earlier_run, own = map(Path, table.paths())
+    table.append(deliver(reading(2)))
+    assert len(table.paths()) == 1 and own.exists()
+    table.append(deliver(reading(3)))
+    assert of_earlier_run.exists() and not own.exists()
+    assert ids(table) == [0, 1, 2, 3]
+
+
 def test_a_stop_during_a_delivery_leaves_the_last_table(spark, tmp_path, deliver, monkeypatch):
     current = CurrentReadings(spark, str(tmp_path))
     current.apply(deliver(reading(1)))
