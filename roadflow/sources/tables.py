@@ -5,8 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from roadflow.schemas import TABLES
 from roadflow.sources.storage import child
 
+# A stream takes files from anywhere below its inbox, and works off a backlog in bounded batches.
+INBOX_OPTIONS = {"recursiveFileLookup": "true", "maxBytesPerTrigger": str(64 * 1024**3)}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, infer: bool = False) -> DataFrame:
     """Read a table with its declared schema or, with ``infer``, with the columns it really has."""
     reader = spark.read if infer else spark.read.schema(TABLES[name])
     return reader.parquet(child(data_dir, f"{name}.parquet"))
+
+
+def stream_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
+    """New rows of a table, as a stream from the Parquet files that arrive in a folder."""
+    return spark.readStream.schema(TABLES[name]).options(**INBOX_OPTIONS).parquet(inbox)

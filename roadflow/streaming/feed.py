@@ -6,9 +6,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from roadflow.schemas import TABLES
 from roadflow.sources.results import publisher
 from roadflow.sources.storage import child, is_finished
+from roadflow.sources.tables import stream_table
 
 
 class Feed(ABC):
@@ -29,9 +29,8 @@ class Feed(ABC):
         self.folder = folder
 
     def read(self, inbox: str) -> DataFrame:
-        """The stream of rows in the Parquet files that arrive anywhere below the inbox."""
-        reader = self.spark.readStream.schema(TABLES[self.source])
-        return reader.option("recursiveFileLookup", "true").parquet(inbox)
+        """The stream whose batches go to ``apply``."""
+        return stream_table(self.spark, inbox, self.source)
 
     @abstractmethod
     def apply(self, batch: DataFrame) -> None:

@@ -1,5 +1,6 @@
 """The learned models, scored on held-out rows of series that have a pattern to learn."""
 
+import math
 from datetime import datetime
 
 import numpy as np
@@ -20,7 +21,16 @@ from roadflow.plans.inputs import described_readings
 from roadflow.plans.inputs_sql import MEASURED_SERIES
 from roadflow.sources.storage import materialize
 from roadflow.sources.tables import read_table
-from tests.support import assert_same_rows, document, run_sql, tuples
+from tests.support import (
+    HOUR,
+    MONDAY,
+    assert_same_rows,
+    document,
+    reading,
+    run_sql,
+    tuples,
+    write_tables,
+)
 
 KEY = ["location_id", "datetime"]
 
@@ -175,6 +185,19 @@ def test_the_autoencoder_flags_errors_above_each_sites_percentile(flagged, measu
     assert saved >= {"network.json", "ranges", "thresholds"}
 
 
+def test_a_narrow_autoencoder_flags_readings_that_break_the_pattern(spark, tmp_path):
+    planted = range(1200, 30_000, 2400)
+    rows = []
+    for step in range(30_000):
+        level = 1 - math.cos(math.tau * step / 24)
+        weather = {"temp_celsius": round(10 * level, 2), "rain_1h": round(2 - level, 2)}
+        volume = 4000 if step in planted else int(2000 * level)
+        rows.append(reading(step, "A", MONDAY + HOUR * step, volume, **weather))
+    data_dir = write_tables(tmp_path, readings=rows)
+    flagged = anomaly_model.autoencoder_anomaly_job(spark, data_dir, hidden=2).filter("is_anomaly")
+    assert set(tuples(flagged.select("datetime"))) >= {(MONDAY + HOUR * step,) for step in planted}
+
+
 def test_top_anomalies_come_from_the_same_network(spark, learnable_dir, flagged):
     top = anomaly_model.autoencoder_top_anomalies(spark, learnable_dir).sort("position").toPandas()
     worst = flagged[flagged.is_anomaly].sort_values("error", ascending=False, kind="stable")[:100]
