@@ -1,6 +1,6 @@
 """The traffic-engineering rules: capacity, congestion, speed, incident risk and expected demand."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,6 +66,7 @@ DEMAND_SHARES = {
 ZERO_CELSIUS_IN_KELVIN = 273.15
 
 Grades = Sequence[tuple[str, float | None]]
+DemandShares = Mapping[str, Sequence[tuple[int, int, float, float]]]
 
 
 def grade(value: Column, grades: Grades) -> Column:
@@ -153,16 +154,16 @@ def incident_probability(base: float = BASE_INCIDENT_RISK) -> Column:
 
 
 def demand_bounds(
-    day_type: Column, time: Column, capacity: Column, holiday_factor: Column
+    day_type: Column, time: Column, capacity: Column, holiday_factor: Column, demand: DemandShares
 ) -> tuple[Column, Column]:
     """The low and the high volume expected of a road, each an exact product rounded down."""
     hourly_shares = [
         shares
-        for spans in DEMAND_SHARES.values()
+        for spans in demand.values()
         for first, last, *shares in spans
         for _ in range(first, last + 1)
     ]
-    day = F.array_position(F.lit(list(DEMAND_SHARES)), day_type).cast("int") - 1
+    day = F.array_position(F.lit(list(demand)), day_type).cast("int") - 1
     slot = day * HOURS_PER_DAY + F.hour(time)
 
     def expected(shares: Sequence[float]) -> Column:

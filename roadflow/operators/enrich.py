@@ -124,13 +124,16 @@ def with_incident_risk(rows: DataFrame, base: float = traffic.BASE_INCIDENT_RISK
     return rows.withColumns(conditions).withColumn("incident_risk", risk)
 
 
-def with_demand_band(rows: DataFrame) -> DataFrame:
+def with_demand_band(
+    rows: DataFrame, demand: traffic.DemandShares = traffic.DEMAND_SHARES
+) -> DataFrame:
     """From time, holiday and ``capacity``, add ``day_type`` and the volumes to be expected."""
     weekend = clock.is_weekend(F.col(TIME))
     day_type = (
         F.when(F.col("holiday") == 1, "holiday").when(weekend, "weekend").when(~weekend, "weekday")
     )
-    low, high = traffic.demand_bounds(*map(F.col, ("day_type", TIME, "capacity", "holiday_factor")))
+    inputs = map(F.col, ("day_type", TIME, "capacity", "holiday_factor"))
+    low, high = traffic.demand_bounds(*inputs, demand)
     typed = rows.withColumn("day_type", day_type)
     return typed.withColumns({"expected_low": low, "expected_high": high})
 

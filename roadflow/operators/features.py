@@ -96,10 +96,10 @@ def to_sequences(
     return samples.filter(F.col("history")[0].isNotNull()).select(SITE, TIME, "history", "target")
 
 
-def with_scaled_measurements(rows: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Add volume, temperature and rain on each site's own scale; null for a site without ranges."""
+def with_scaled_measurements(rows: DataFrame, ranges: DataFrame, how: str = "left") -> DataFrame:
+    """Add volume, temperature and rain on each site's own scale, as far as it has one."""
     values = [scaled(name).alias(alias) for name, alias in zip(MEASUREMENTS, SCALED_MEASUREMENTS)]
-    return with_ranges(rows, ranges, how="left").select(*rows.columns, *values)
+    return with_ranges(rows, ranges, how).select(*rows.columns, *values)
 
 
 def select_features(

@@ -19,7 +19,7 @@ def _carries_on(window: WindowSpec, start: str, end: str, step_minutes: int) ->
 
 
 def _runs_in_blocks(
-    rows: DataFrame, active: Column, counts: Mapping[str, Column], step_minutes: int
+    rows: DataFrame, active: Column, totals: Mapping[str, Column], step_minutes: int
 ) -> DataFrame:
     """The active runs of each block, and its first and last row whether active or not."""
     window = block_window()
@@ -41,9 +41,8 @@ def _runs_in_blocks(
             F.bool_or(at_edge).alias("_edge"),
             F.min(TIME).alias("start_time"),
             F.max(TIME).alias("end_time"),
-            F.count("*").alias("records"),
             F.max(VOLUME).alias("peak_volume"),
-            *[F.count_if(condition).alias(name) for name, condition in counts.items()],
+            *[total.alias(name) for name, total in totals.items()],
         )
     )
 
@@ -51,17 +50,16 @@ def _runs_in_blocks(
 def find_spells(
     rows: DataFrame,
     active: Column,
-    counts: Mapping[str, Column] | None = None,
+    totals: Mapping[str, Column],
     step_minutes: int = LONGEST_STEP_MINUTES,
 ) -> DataFrame:
-    """One row per longest run of a site's neighbouring active rows, at most a step apart.
+    """One row per longest run of neighbouring active rows in a series, at most a step apart.
 
-    A spell has ``start_time``, ``end_time``, ``records``, ``peak_volume`` and, for each entry of
-    ``counts``, the number of its rows that meet that condition. Runs are found inside blocks of
-    time. Only the first and the last run of each block are then gathered by site and joined up.
+    A spell has ``start_time``, ``end_time``, ``peak_volume`` and the ``totals``, which must be sums
+    or counts. Runs are found inside blocks of time. Only the first and the last run of each block
+    are then gathered by site and joined up.
     """
-    counts = counts or {}
-    runs = _runs_in_blocks(rows, active, counts, step_minutes)
+    runs = _runs_in_blocks(rows, active, totals, step_minutes)
     window = Window.partitionBy(SITE, "_inside").orderBy("start_time")
     joins_up = F.col("_first") & _carries_on(window, "start_time", "end_time", step_minutes)
     return (
@@ -73,9 +71,8 @@ def find_spells(
         .agg(
             F.min("start_time").alias("start_time"),
             F.max("end_time").alias("end_time"),
-            F.sum("records").alias("records"),
             F.max("peak_volume").alias("peak_volume"),
-            *[F.sum(name).alias(name) for name in counts],
+            *[F.sum(name).alias(name) for name in totals],
         )
         .drop("_inside", "_spell")
     )

@@ -55,5 +55,11 @@ def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
         readings_on_roads(spark, data_dir), optional=["load", "incident_flag"]
     )
     load = F.col("load")
-    counts = {"severe_records": load > SEVERE_LOAD, "incidents": F.col("incident_flag") == 1}
-    return find_spells(series, load > HIGH_LOAD, counts)
+    totals = {
+        "records": F.count("*"),
+        "severe_records": F.count_if(load > SEVERE_LOAD),
+        "incidents": F.count_if(F.col("incident_flag") == 1),
+    }
+    return find_spells(series, load > HIGH_LOAD, totals).select(
+        SITE, "start_time", "end_time", "records", "peak_volume", "severe_records", "incidents"
+    )

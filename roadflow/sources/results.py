@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadflow.sources.storage import child, is_finished, no_rows, work_folder, write_document
+from roadflow.sources.storage import (
+    child,
+    exists,
+    is_finished,
+    no_rows,
+    work_folder,
+    write_document,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -40,11 +47,23 @@ def write_report(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return read_report(rows.sparkSession, folder, name, rows.schema)
 
 
-def read_report(spark: SparkSession, folder: str, name: str, schema: StructType | str) -> DataFrame:
-    """Load a published JSON report. One that is missing or half-written has no rows."""
-    if not is_finished(spark, child(folder, name)):
-        return no_rows(spark, schema)
-    return spark.read.schema(schema).json(child(folder, name))
+def read_report(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    schema: StructType | str,
+    default: DataFrame | None = None,
+) -> DataFrame:
+    """Load a JSON report: as ``write_report`` left it, or from a list or object in ``<name>.json``.
+
+    One that is missing or half-written gives the ``default``, or else no rows.
+    """
+    reader = spark.read.schema(schema)
+    if is_finished(spark, child(folder, name)):
+        return reader.json(child(folder, name))
+    if exists(spark, child(folder, f"{name}.json")):
+        return reader.json(child(folder, f"{name}.json"), multiLine=True)
+    return no_rows(spark, schema) if default is None else default
 
 
 def write_tsv(rows: DataFrame, folder: str, name: str, header: Sequence[str] = ()) -> DataFrame:

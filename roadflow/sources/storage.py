@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,12 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 def child(folder: str, *names: str) -> str:
     """The path of something inside a folder."""
-    return "/".join([folder.rstrip("/"), *names])
+    return "/".join([str(folder).rstrip("/"), *names])
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -101,9 +104,26 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     files, location = _locate(spark, folder)
     files.mkdirs(location)
     files.deleteOnExit(location)
+    _scoped_folders.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def work_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the work folders made inside a ``with`` block as soon as it ends.
+
+    DataFrames that read from them cannot be used afterwards; published results are not affected.
+    """
+    folders: list[str] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            remove_own(spark, folder)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once, into a Parquet table in the shared folder, and return that table.
 

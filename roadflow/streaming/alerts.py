@@ -66,7 +66,11 @@ class CongestionAlerts(Feed):
         starts = self.alerts.read(reopened).select(F.col("start_time").alias(TIME))
         earliest = min([since, *self.severe.periods_touched(starts)])
         readings = self.severe.read([p for p in self.severe.periods() if p >= earliest])
-        spells = find_spells(readings, active=F.lit(True))
+        moments = readings.groupBy(SITE, TIME).agg(
+            F.count("*").alias("readings"), F.max(VOLUME).alias(VOLUME)
+        )
+        spells = find_spells(moments, F.lit(True), {"records": F.sum("readings")})
+        # Spells that end earlier may be cut short here, and their stored alerts have not changed.
         ends_since = self.alerts.period_of(F.col("end_time")) >= since
         self.alerts.replace(spells.filter(ends_since), reopened)
 

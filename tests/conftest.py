@@ -26,8 +26,14 @@ def spark():
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Limits so low that every lookup is shuffled and every sizeable group is sliced."""
-    with session_settings(spark, {BROADCAST_BYTES.key: 0, GROUP_ROWS.key: 20}):
+    """Limits so low that files are split, lookups are shuffled and sizeable groups are sliced."""
+    limits = {
+        BROADCAST_BYTES.key: 0,
+        GROUP_ROWS.key: 20,
+        "spark.sql.files.minPartitionNum": 3,
+        "spark.sql.files.openCostInBytes": 1,
+    }
+    with session_settings(spark, limits):
         yield
 
 

@@ -48,7 +48,7 @@ def write_tables(folder, **tables):
     Path(folder).mkdir(exist_ok=True)
     for name in TABLES:
         rows = tables.get(name, LOOKUPS.get(name, []))
-        pq.write_table(as_table(name, rows), Path(folder) / f"{name}.parquet")
+        pq.write_table(as_table(name, rows), Path(folder) / f"{name}.parquet", row_group_size=300)
     return str(folder)
 
 

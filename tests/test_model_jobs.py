@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from roadflow.jobs import anomaly_model, forecasting, refresh, requests, volume_model
 from roadflow.jobs.requests_sql import PREDICT_REQUESTS_JOB
+from roadflow.models.autoencoder import Autoencoder
 from roadflow.models.dense import forecast_with_dense_network
 from roadflow.models.lag_forest import forecast_with_forest
-from roadflow.models.recurrent import RecurrentForecaster
+from roadflow.models.recurrent import RecurrentForecaster, split_sequences
 from roadflow.models.volume_forest import FEATURES, VolumeForest, forest_examples
 from roadflow.operators.features import MEASUREMENTS, forecast_features
 from roadflow.operators.series import to_series
 from roadflow.plans.features_sql import FORECAST_FEATURE_TABLE
-from roadflow.plans.inputs import described_readings
+from roadflow.plans.inputs import described_readings, ordered_series
 from roadflow.plans.inputs_sql import MEASURED_SERIES
 from roadflow.sources.storage import materialize
 from roadflow.sources.tables import read_table
@@ -125,6 +126,24 @@ def test_forecasts_ignore_test_labels_and_row_order(forecasts, features, model,
     assert list(in_order(blind).prediction) == list(in_order(forecasts[model]).prediction)
 
 
+def test_a_label_is_not_among_its_own_features(spark, learnable_dir, features):
+    moment = F.expr("datetime = TIMESTAMP_NTZ '2021-03-20 12:00:00'")
+    changed = F.when(moment, 77_777).otherwise(F.col("traffic_volume"))
+    readings = read_table(spark, learnable_dir, "readings").withColumn("traffic_volume", changed)
+    before = tuples(features.filter(moment).drop("traffic_volume"))
+    assert len(before) == 3
+    assert_same_rows(forecast_features(readings).filter(moment).drop("traffic_volume"), before)
+
+
+def test_the_recurrent_network_is_fitted_without_test_rows(spark, learnable_dir):
+    sequences = split_sequences(ordered_series(spark, learnable_dir, MEASUREMENTS))
+    is_test = F.col("split") == "test"
+    hidden = {name: F.when(is_test, -999_999).otherwise(F.col(name)) for name in MEASUREMENTS}
+    seeing, blind = map(RecurrentForecaster.fit, (sequences, sequences.withColumns(hidden)))
+    assert np.array_equal(seeing.state.numbers, blind.state.numbers)
+    assert_same_rows(blind.ranges, tuples(seeing.ranges))
+
+
 def test_the_forest_covers_sites_that_outgrow_a_cohort(features):
     forecast = forecast_with_forest(features, trees=20, cohort_rows=700).toPandas()
     split = features.toPandas()
@@ -185,6 +204,13 @@ def test_the_autoencoder_flags_errors_above_each_sites_percentile(flagged, measu
     assert saved >= {"network.json", "ranges", "thresholds"}
 
 
+def test_the_saved_autoencoder_rebuilds_any_rows_alike(spark, learnable_dir, folder, flagged):
+    series = to_series(read_table(spark, learnable_dir, "readings"), MEASUREMENTS)
+    saved = Autoencoder.load(spark, str(folder), anomaly_model.MODEL)
+    rebuilt = saved.reconstruct(series.filter("location_id = 'S3'").repartition(7)).toPandas()
+    assert list(in_order(rebuilt).error) == list(flagged[flagged.location_id == "S3"].error)
+
+
 def test_a_narrow_autoencoder_flags_readings_that_break_the_pattern(spark, tmp_path):
     planted = range(1200, 30_000, 2400)
     rows = []

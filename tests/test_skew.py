@@ -93,10 +93,11 @@ def test_spells_are_joined_up_across_blocks(rows, timelines):
             if volume < 15:
                 spell = None
             elif spell and time - spell[2] <= HOUR:
-                spell[2:] = time, spell[3] + 1, max(spell[4], volume)
+                spell[2:] = time, max(spell[3], volume), spell[4] + 1
             else:
-                expected.append(spell := [site, time, time, 1, volume])
-    assert_same_rows(find_spells(rows, F.col("traffic_volume") >= 15), map(tuple, expected))
+                expected.append(spell := [site, time, time, volume, 1])
+    spells = find_spells(rows, F.col("traffic_volume") >= 15, {"records": F.count("*")})
+    assert_same_rows(spells, map(tuple, expected))
 
 
 def test_a_long_gap_is_laid_out_in_full(spark):

@@ -141,6 +141,13 @@ def test_a_missing_or_half_written_report_has_no_rows(spark, tmp_path):
     assert read_report(spark, str(tmp_path), "unfinished", "id long").count() == 0
 
 
+def test_a_report_can_be_one_json_list_or_a_default(spark, tmp_path):
+    (tmp_path / "listed.json").write_text('[\n  {"id": 4},\n  {"id": 5}\n]')
+    for name, expected in (("listed", [(4,), (5,)]), ("absent", [(0,)])):
+        report = read_report(spark, str(tmp_path), name, "id long", default=spark.range(1))
+        assert tuples(report) == expected
+
+
 def test_publishing_replaces_only_the_result_of_that_name(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for size in (5, 2):
@@ -157,6 +164,14 @@ def test_work_is_stored_in_the_folder_that_the_session_names(spark):
     assert Path(file.removeprefix("file:")).is_relative_to(shared)
 
 
+def test_a_scope_removes_only_the_work_folders_made_inside_it(spark):
+    outside = Path(storage.work_folder(spark, "outside").removeprefix("file:"))
+    with storage.work_scope(spark):
+        inside = Path(storage.work_folder(spark, "inside").removeprefix("file:"))
+        assert inside.exists()
+    assert outside.exists() and not inside.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
