@@ -1,4 +1,9 @@
-"""Shards: groups of bounded size that Spark hands to NumPy code, one at a time."""
+"""Shards: parts of a training table that are of bounded size and follow from the data alone.
+
+Nothing here depends on the cluster or on how the table is stored, which makes training repeatable.
+"""
+
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -6,17 +11,32 @@ from pyspark.sql import Column, DataFrame, GroupedData
 
 SHARD = "_shard"
 
+SHARDS_PER_WAVE = 8
 # Up to this many shards get a task each. Beyond that, a task works through several in turn.
 MOST_TASKS = 50_000
 
 
-def group_by_shard(rows: DataFrame, shard: Column, shards: int) -> GroupedData:
-    """Group rows by a shard number from 0, dealing the shards out evenly over the tasks.
+def shard_count(rows: int, fewest_rows: int, most_rows: int) -> int:
+    """How many shards to cut a table into, for each to have between the two numbers of rows.
+
+    Where it can be, that is a multiple of a common number of cores, so the last tasks run together.
+    """
+    waves = math.ceil(rows / most_rows / SHARDS_PER_WAVE)
+    return max(1, min(waves * SHARDS_PER_WAVE, math.ceil(rows / min(fewest_rows, most_rows))))
+
+
+def partition_by_shard(rows: DataFrame, shard: Column, shards: int) -> DataFrame:
+    """Add a ``SHARD`` number from 0, and deal the shards out evenly over the partitions.
 
     Hash partitioning would often put two of a handful of shards in one task and none in another.
     """
     numbered = rows.withColumn(SHARD, shard.cast("int"))
-    return numbered.repartitionById(min(shards, MOST_TASKS), SHARD).groupBy(SHARD)
+    return numbered.repartitionById(min(shards, MOST_TASKS), SHARD)
+
+
+def group_by_shard(rows: DataFrame, shard: Column, shards: int) -> GroupedData:
+    """The same, grouped for NumPy code that takes one shard at a time."""
+    return partition_by_shard(rows, shard, shards).groupBy(SHARD)
 
 
 def as_matrix(arrays: pa.ChunkedArray) -> np.ndarray:

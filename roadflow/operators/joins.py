@@ -7,6 +7,25 @@ from roadflow.settings import BROADCAST_BYTES
 from roadflow.skew import SALT, HotGroups
 from roadflow.sources.storage import estimated_bytes
 
+# A table whose files are this many times smaller than the limit is not worth measuring.
+HIGHEST_COMPRESSION = 256
+BYTES_PER_FIELD = 16
+
+
+def _measured_bytes(table: DataFrame) -> int:
+    """About how much memory a table of plain values takes, from its rows and its text."""
+    texts = [F.octet_length(name) for name, kind in table.dtypes if kind == "string"]
+    fields = F.count("*") * (BYTES_PER_FIELD * len(table.columns))
+    return sum(size or 0 for size in table.agg(fields, *map(F.sum, texts)).first())
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a table may be broadcast. Its files can unpack to far more than their own size."""
+    stored, limit = estimated_bytes(table), BROADCAST_BYTES.of(table.sparkSession)
+    if stored > limit:
+        return False
+    return stored * HIGHEST_COMPRESSION <= limit or _measured_bytes(table) <= limit
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join rows to a table with at most one row per key, by a left, inner, semi or anti join.
@@ -14,7 +33,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "left
     A lookup that is known to be small is broadcast. Any other is shuffled, with the rows of hot
     keys salted over several partitions and only those keys' lookup rows repeated.
     """
-    if estimated_bytes(lookup) <= BROADCAST_BYTES.of(rows.sparkSession):
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     hot = HotGroups(rows, keys)
     # Salting by input partition spreads even identical rows, and a retried task salts alike.

@@ -20,8 +20,8 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# The largest stored size of a lookup table that is sent to every executor.
-BROADCAST_BYTES = Setting("spark.roadflow.broadcastBytes", 8 * 1024 * 1024)
+# The largest unpacked size of a lookup table that is sent to every executor.
+BROADCAST_BYTES = Setting("spark.roadflow.broadcastBytes", 64 * 1024 * 1024)
 
 # A join key, a stretch of one site's series or a file with more rows than this is cut into slices.
 GROUP_ROWS = Setting("spark.roadflow.groupRows", 100_000)

@@ -271,6 +271,12 @@ def test_the_forest_relies_on_the_hour_and_not_on_noise(spark, learnable_dir):
     assert shares["hour"] > 0.1 > 0.05 > max(shares["humidity"], shares["wind_speed"])
 
 
+def test_the_volume_forest_does_not_depend_on_the_partitioning(spark, learnable_dir):
+    examples = forest_examples(described_readings(spark, learnable_dir))
+    first, second = (VolumeForest.fit(examples.repartition(parts)) for parts in (2, 5))
+    assert_same_rows(first.predict(examples), tuples(second.predict(examples)))
+
+
 def test_a_reloaded_forest_agrees_and_accepts_new_categories(spark, learnable_dir, tmp_path):
     rows = volume_model.saved_forest_scoring(spark, learnable_dir, str(tmp_path)).toPandas()
     assert list(rows.prediction) == list(rows.reloaded_prediction)
