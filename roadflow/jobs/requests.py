@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.models.profile import calibrate, predict_from_profile
+from roadflow.models.calibration import calibrate
+from roadflow.models.profile import predict_from_profile
 from roadflow.models.volume_forest import VolumeForest, pool_examples
 from roadflow.operators import enrich
 from roadflow.operators.metrics import PREDICTION

@@ -1,28 +1,18 @@
-"""The rule-based predictor, and a fit of its hand-set values to real readings."""
+"""The rule-based predictor: a hand-set daily profile, adjusted for weekends and weather."""
 
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.exact import UNITS_PER_ONE, to_units, whole_quotient
 from roadflow.operators.enrich import with_volume_band
 from roadflow.operators.joins import join_lookup
 from roadflow.operators.metrics import PREDICTION
-from roadflow.operators.series import drop_incomplete
-from roadflow.schemas import VOLUME
 
 # Days run from Monday 1 here. Weekend traffic is half a weekday's, and no road is ever empty.
 WEEKEND_DAYS = (6, 7)
 WEEKEND_DIVISOR = 2
 LOWEST_PREDICTION = 50
 
-NEUTRAL_WEATHER = "Clear"
-FIT_TOLERANCE = 1e-11
-MOST_FIT_STEPS = 200
-
 
 def predict_from_profile(rows: DataFrame, base_volumes: DataFrame, factors: DataFrame) -> DataFrame:
     """From ``hour``, ``day`` and ``weather``, add ``prediction`` and its ``congestion`` band.
@@ -42,67 +32,3 @@ def predict_from_profile(rows: DataFrame, base_volumes: DataFrame, factors: Data
         .select(*rows.columns, prediction.cast("int").alias(PREDICTION))
         .transform(with_volume_band, PREDICTION)
     )
-
-
-@dataclass(frozen=True)
-class Calibration:
-    """Fitted values as rows of ``kind``, ``level``, ``estimate`` and ``records``."""
-
-    values: DataFrame
-    converged: bool
-    steps: int
-
-
-def calibrate(rows: DataFrame) -> Calibration:
-    """Fit hourly bases, a weekend factor and weather factors so that all their totals match.
-
-    That is a Poisson regression with a log link, which needs only the volume and the row count of
-    each combination of ``hour``, ``is_weekend`` and ``weather_main``. Spark reduces the readings to
-    those in one pass. There are at most 48 per weather class, so the equations are solved locally.
-    """
-    keys = ["hour", "is_weekend", "weather_main"]
-    usable = drop_incomplete(rows, keys).filter(F.col(VOLUME) > 0)
-    totals = (F.sum(VOLUME).alias("volume"), F.count("*").alias("records"))
-    cells = sorted(usable.groupBy(*keys).agg(*totals).collect())
-
-    terms = sorted({term for cell in cells for term in _terms(cell)})
-    classes = sorted({cell.weather_main for cell in cells}, key=lambda c: (c != NEUTRAL_WEATHER, c))
-    free = np.array([term != ("weather", classes[0]) for term in terms], dtype=bool)
-    applies = np.array([[term in _terms(cell) for term in terms] for cell in cells], dtype=float)
-    applies = applies.reshape(len(cells), len(terms))
-    volumes = np.array([cell.volume for cell in cells], dtype=float)
-    records = np.array([cell.records for cell in cells], dtype=float)
-
-    logs, converged, steps = _fit_log_linear(applies[:, free], volumes, records)
-    estimates = np.ones(len(terms))
-    estimates[free] = np.exp(logs)
-    table = pa.table(
-        {
-            "kind": pa.array([kind for kind, _ in terms], pa.string()),
-            "level": pa.array([level for _, level in terms], pa.string()),
-            "estimate": estimates,
-            "records": (records @ applies).astype(np.int64),
-        }
-    )
-    return Calibration(rows.sparkSession.createDataFrame(table), converged, steps)
-
-
-def _terms(cell: Row) -> list[tuple[str, str]]:
-    """The (kind, level) of each value that a cell's expected volume is a product of."""
-    weekend = [("weekend", "weekend")] if cell.is_weekend else []
-    return [("hour", f"{cell.hour:02d}"), ("weather", cell.weather_main), *weekend]
-
-
-def _fit_log_linear(
-    design: np.ndarray, volumes: np.ndarray, records: np.ndarray
-) -> tuple[np.ndarray, bool, int]:
-    """Newton's method, started from a least-squares fit of the cells' log means."""
-    logs = np.linalg.lstsq(design, np.log(volumes / records))[0]
-    for steps in range(MOST_FIT_STEPS):
-        expected = records * np.exp(design @ logs)
-        if np.allclose(expected @ design, volumes @ design, rtol=FIT_TOLERANCE, atol=0):
-            return logs, True, steps
-        root = np.sqrt(expected)
-        step = np.linalg.lstsq(design * root[:, None], (volumes - expected) / root)[0]
-        logs += step / max(1.0, np.abs(step).max())
-    return logs, False, MOST_FIT_STEPS

@@ -31,7 +31,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 def publisher(rows: DataFrame) -> DataFrameWriter:
     """A writer that replaces an earlier result and marks the new one once it is whole."""
-    writer = rows.write.mode("overwrite")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 

@@ -3,11 +3,12 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -151,6 +152,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
+    """A few local rows as a table of one partition, which needs no Python worker to be read."""
+    columns = {name: [row[at] for row in rows] for at, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(columns), schema).coalesce(1)
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
