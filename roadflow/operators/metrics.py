@@ -48,8 +48,10 @@ def overall_scores(rows: DataFrame) -> dict[str, float | None]:
     return regression_metrics(rows).select(*SCORES).first().asDict()
 
 
-def compare_models(rows: DataFrame, models: Sequence[str], label: str = VOLUME) -> DataFrame:
-    """One row of scores for each prediction column in ``models``.
+def compare_models(
+    rows: DataFrame, models: Sequence[str], label: str = VOLUME, by: Sequence[str] = ()
+) -> DataFrame:
+    """One row of scores for each prediction column in ``models``, overall or per group.
 
     Only rows that every model predicts are scored, so that the scores can be compared.
     """
@@ -60,4 +62,5 @@ def compare_models(rows: DataFrame, models: Sequence[str], label: str = VOLUME)
         return F.struct(F.lit(model).alias("model"), *named)
 
     shared = drop_incomplete(rows, [label, *models])
-    return shared.agg(F.array(*map(scores, models)).alias("scores")).select(F.inline("scores"))
+    side_by_side = shared.groupBy(*by).agg(F.array(*map(scores, models)).alias("scores"))
+    return side_by_side.select(*by, F.inline("scores"))

@@ -11,6 +11,7 @@ from roadflow.operators.joins import join_lookup
 from roadflow.operators.ranking import POSITION
 from roadflow.operators.scaling import fit_ranges
 from roadflow.operators.series import earlier, with_history
+from roadflow.operators.spells import find_spells
 from roadflow.plans.inputs import ordered_series, stored_series
 from roadflow.schemas import SITE, TIME, VOLUME
 from roadflow.sources.storage import materialize
@@ -53,6 +54,22 @@ def top_anomalies(
     return worst.select(POSITION, SITE, TIME, VOLUME, "score", "threshold")
 
 
+def anomaly_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusual traffic events: runs of a site's anomalies, each at most an hour after the last.
+
+    An event has its number of readings, their mean score and how many have a logged incident.
+    """
+    flagged = materialize(_flagged_series(spark, data_dir, optional=["incident_flag"]), "flags")
+    totals = {
+        "records": F.count("*"),
+        "incidents": F.count_if(F.col("incident_flag") == 1),
+        "total_score": F.sum("score"),
+    }
+    events = find_spells(flagged, F.col("is_anomaly"), totals)
+    mean_score = F.col("total_score") / F.col("records")
+    return events.withColumn("avg_score", mean_score).drop("total_score")
+
+
 def approx_anomaly_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's estimated 95th percentile of jumps in volume, and how many jumps exceed it."""
     jump = F.abs(F.col(VOLUME).cast("long") - earlier(VOLUME, 1))

@@ -1,6 +1,6 @@
 """What the exact anomaly queries return, stated in DuckDB SQL."""
 
-from roadflow.plans.inputs_sql import MEASURED_SERIES, SERIES
+from roadflow.plans.inputs_sql import IN_SERIES, MEASURED_SERIES, SERIES
 
 FLAGGED_SERIES = f"""(
     WITH scored AS (
@@ -29,6 +29,18 @@ SELECT CAST(row_number() OVER (ORDER BY score DESC, location_id, datetime) AS IN
     location_id, datetime, traffic_volume, score, threshold
 FROM {FLAGGED_SERIES} WHERE is_anomaly ORDER BY position LIMIT 100"""
 
+ANOMALY_EVENTS = f"""
+WITH linked AS (
+    SELECT *, coalesce(lag(is_anomaly) OVER ({IN_SERIES})
+        AND datetime <= lag(datetime) OVER ({IN_SERIES}) + INTERVAL 1 HOUR, false) AS goes_on
+    FROM {FLAGGED_SERIES})
+SELECT location_id, min(datetime) AS start_time, max(datetime) AS end_time,
+    max(traffic_volume) AS peak_volume, count(*) AS records,
+    count(*) FILTER (incident_flag = 1) AS incidents, avg(score) AS avg_score
+FROM (SELECT *, count(*) FILTER (NOT goes_on) OVER ({IN_SERIES}) AS run
+    FROM linked WHERE is_anomaly)
+GROUP BY location_id, run"""
+
 _MEASUREMENTS = ("traffic_volume", "temp_celsius", "rain_1h")
 _SCALED = ", ".join(
     f"""coalesce(({name}::DOUBLE - min({name}) OVER site)

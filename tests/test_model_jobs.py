@@ -167,6 +167,18 @@ def test_the_comparison_reuses_stored_predictions_and_shares_its_rows(
         assert row[1:] == pytest.approx((len(rows), label_std, *expected.values()))
 
 
+def test_each_site_has_one_best_model(spark, learnable_dir, folder, forecasts, no_lstm_training):
+    scores = forecasting.site_model_comparison(spark, learnable_dir, str(folder)).toPandas()
+    shared = forecasts["rf"][KEY].merge(forecasts["lstm"][KEY])
+    assert len(scores) == 3 * shared.location_id.nunique()
+    for row in scores.itertuples():
+        rows = forecasts[row.model].merge(shared[shared.location_id == row.location_id])
+        errors = rows.prediction - rows.traffic_volume
+        assert (row.n, row.rmse) == pytest.approx((len(rows), (errors**2).mean() ** 0.5))
+    lowest = scores.groupby("location_id").rmse.transform("min")
+    assert list(scores.is_best) == list(scores.rmse == lowest)
+
+
 def test_the_next_reading_comes_from_the_saved_network(
     spark, learnable_dir, folder, forecasts, measured, no_lstm_training
 ):
