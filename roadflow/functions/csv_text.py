@@ -17,6 +17,14 @@ QUOTED = r'"(?:[^"]++|"")*+"'
 # A quote opens a field only as its first character. If it is never closed it takes the rest.
 FIELD = rf"(?:{QUOTED}?+)?+[^,]*+"
 
+# The same quoting, as in RFC 4180, for Spark's CSV reader and writer. Outer spaces are kept.
+STANDARD_QUOTING = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text fits a pattern."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadflow.functions.csv_text import STANDARD_QUOTING
 from roadflow.sources.storage import (
     child,
     exists,
@@ -35,9 +36,12 @@ def publisher(rows: DataFrame) -> DataFrameWriter:
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Publish rows as Parquet and return the stored table."""
-    publisher(rows).parquet(child(folder, name))
+def write_table(rows: DataFrame, folder: str, name: str, split_by: Sequence[str] = ()) -> DataFrame:
+    """Publish rows as Parquet and return the stored table.
+
+    With ``split_by``, one pass leaves a table of its own for each value, in ``<column>=<value>``.
+    """
+    publisher(rows).partitionBy(*split_by).parquet(child(folder, name))
     return rows.sparkSession.read.schema(rows.schema).parquet(child(folder, name))
 
 
@@ -67,16 +71,14 @@ def read_report(
 
 
 def write_tsv(rows: DataFrame, folder: str, name: str, header: Sequence[str] = ()) -> DataFrame:
-    """Publish a small, aggregated report as one tab-separated file; return the stored report."""
-    dialect = {"sep": "\t", "escape": '"', "nullValue": "\\N", "header": bool(header)}
+    """Publish a small, aggregated report as one tab-separated file; return the stored report.
+
+    The format has no null text: an empty field is read back as empty text.
+    """
+    dialect = {"sep": "\t", "header": bool(header), **STANDARD_QUOTING}
     titled = rows.toDF(*header) if header else rows
-    publisher(titled.coalesce(1)).csv(
-        child(folder, name),
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        **dialect,
-    )
-    return rows.sparkSession.read.csv(child(folder, name), rows.schema, **dialect)
+    publisher(titled.coalesce(1)).csv(child(folder, name), **dialect)
+    return rows.sparkSession.read.csv(child(folder, name), rows.schema, **dialect).fillna("")
 
 
 def report_figures(spark: SparkSession, folder: str, name: str, figures: Mapping[str, Any]) -> None:

@@ -1,4 +1,4 @@
-"""The text parsers agree with Python's own on randomly damaged input, made up for the tests."""
+"""Parsers agree with Python's own, and files keep text unchanged, on random made-up input."""
 
 import csv
 import json
@@ -7,13 +7,18 @@ import random
 import re
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadflow.functions.json_text import is_complete
-from roadflow.schemas import CLOCK_TIME, DATASET, DOUBLE, INT
+from roadflow.schemas import CLOCK_TIME, DATASET, DOUBLE, INT, STRING, schema_of
+from roadflow.sources.dataset import read_dataset, write_dataset
 from roadflow.sources.export import loaded_rows, parse_export
 from roadflow.sources.legacy import parse_legacy
+from roadflow.sources.lines import read_lines, restore_files
 from roadflow.sources.requests import parse_requests
+from roadflow.sources.results import write_report, write_tsv
+from roadflow.sources.storage import small_table
 from tests.sample_tables import EXPORT_FIELDS, archive, legacy_line
 from tests.support import MONDAY, as_frame, assert_same_rows
 
@@ -115,3 +120,35 @@ def test_json_payloads(spark):
         for text in texts
     ]
     assert_same_rows(parsed.drop("request_id", "requested_at"), expected)
+
+
+def random_texts(seed, *extra):
+    """Short texts of the characters that readers and writers treat specially."""
+    draw = random.Random(seed)
+    alphabet = [*'aN",\'\\# \t\x00\x1f\x85\u2028\ufeff🚗', *extra]
+    return ["".join(draw.choices(alphabet, k=draw.randrange(1, 5))) for _ in range(CASES)]
+
+
+def test_any_text_survives_the_data_set_files(spark, tmp_path):
+    blank = dict.fromkeys(DATASET.names)
+    rows = [
+        tuple((blank | {"traffic_volume": number, "weather_desc": text}).values())
+        for number, text in enumerate(random_texts(4, "\r", "\n"))
+    ]
+    write_dataset(small_table(spark, rows, DATASET), str(tmp_path))
+    assert_same_rows(read_dataset(spark, str(tmp_path)), rows)
+
+
+@pytest.mark.parametrize("publish", [write_report, write_tsv])
+def test_any_text_survives_a_report(spark, tmp_path, publish):
+    rows = [(text, number) for number, text in enumerate(["", *random_texts(5)])]
+    report = small_table(spark, rows, schema_of(text=STRING, number=INT))
+    assert_same_rows(publish(report, str(tmp_path), "report"), rows)
+
+
+def test_any_line_survives_being_restored(spark, tmp_path):
+    lines = [f"{text},{text}" for text in random_texts(6)]
+    files = {"März/a:b*?.csv": ["header", *lines]}
+    restore_files(as_frame(spark, "export_lines", archive(files)), str(tmp_path), "files")
+    expected = [(name, line) for name in files for line in lines]
+    assert_same_rows(read_lines(spark, str(tmp_path / "files")), expected)
