@@ -13,6 +13,21 @@ from roadflow.sources.results import write_table
 
 SHARED_ARGUMENTS = ("spark", "data_dir", "output_dir")
 
+OPTION_HELP = {
+    "count": "how many rows to list",
+    "deliveries": "how many deliveries to cut the readings into",
+    "depth": "the greatest depth of a tree",
+    "every": "keep following the inbox at this interval, such as '1 minute'",
+    "hidden": "the number of hidden units",
+    "inbox": "folder in which new files arrive; without it, the input table is replayed",
+    "percentile": "the share of a site's rows that lie at or below its threshold",
+    "requested": "the features, in order",
+    "seed": "the seed of the random draw",
+    "site": "the site's id; without it, the first site to report",
+    "stop_after": "the epoch after which the second training stops",
+    "trees": "the number of trees",
+}
+
 
 def _options(function: Callable[..., DataFrame]) -> dict[str, object]:
     """The arguments that are a function's own, with their defaults."""
@@ -43,7 +58,7 @@ def build_parser() -> argparse.ArgumentParser:
                 default=default,
                 type=type(default) if isinstance(default, int | float) else str,
                 nargs="+" if isinstance(default, tuple) else None,
-                help=f"default: {default}",
+                help=OPTION_HELP[option] + ("" if default is None else " (default: %(default)s)"),
             )
     return parser
 

@@ -88,7 +88,11 @@ def upsert_readings(
     output_dir: str | None = None,
     deliveries: int = DEFAULT_DELIVERIES,
 ) -> DataFrame:
-    """Merge the readings, in deliveries, into a table with one current row per site and time."""
+    """Merge the readings, in deliveries, into a table with one current row per site and time.
+
+    A reading replaces the stored one only if its id is higher, so one that arrives after its own
+    correction changes nothing. Readings without a site or a time are quarantined.
+    """
     current = CurrentReadings(spark, output_folder(spark, output_dir))
     for delivery in cut_table(spark, data_dir, "readings", deliveries):
         current.apply(delivery)

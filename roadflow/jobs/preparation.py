@@ -25,7 +25,10 @@ def random_split(
 
 
 def minmax_scale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Scale volume, temperature and rain to each site's training range, and publish the ranges."""
+    """Scale volume, temperature and rain to each site's training range, and publish the ranges.
+
+    A site's earliest 80% of rows set its ranges. Later values may fall outside 0 to 1.
+    """
     series = ordered_series(spark, data_dir, optional=["temp_celsius", "rain_1h"])
     split = split_by_time(series).select(SITE, TIME, SPLIT, *features.MEASUREMENTS)
     split = materialize(split, "series")

@@ -16,7 +16,11 @@ from roadflow.sources.tables import read_table
 def predict_requests_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Validate each distinct request, and answer the valid ones with the rule-based predictor."""
+    """Validate each distinct request, and answer the valid ones with the rule-based predictor.
+
+    A request that doesn't say asks about 08:00 on a clear Tuesday. An invalid one gets a row of
+    nulls and never fails the job.
+    """
     answers = predict_from_profile(
         parse_requests(read_table(spark, data_dir, "prediction_requests").drop("requested_at")),
         read_table(spark, data_dir, "base_volumes"),
@@ -28,7 +32,11 @@ def predict_requests_job(
 def forest_request_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Answer each valid request with a forest that was fitted to the readings."""
+    """Answer each valid request with a forest that was fitted to the readings.
+
+    Unlike the rule's hand-set values, the forest follows the traffic that was really measured at
+    each hour, day and class of weather.
+    """
     examples = pool_examples(readings_as_requests(spark, data_dir), REQUEST_MEMBERS)
     forest = VolumeForest.fit(examples, ["hour", "day"], {"weather": "weather_idx"})
     requests = parse_requests(read_table(spark, data_dir, "prediction_requests"))

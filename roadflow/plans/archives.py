@@ -12,7 +12,11 @@ from roadflow.sources.tables import read_table
 
 
 def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each export file's column types as its values suggest them, so that drift stands out."""
+    """Each export file's column types as its values suggest them, so that drift stands out.
+
+    A column is the first of int, bigint, double, timestamp and string that fits all its values.
+    Lines without exactly 37 fields are ignored.
+    """
     return infer_column_types(read_table(spark, data_dir, "export_lines"))
 
 
@@ -29,7 +33,10 @@ def legacy_weekday_hour_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's headline figures for every past run, whatever files it is missing."""
+    """The dashboard's headline figures for every past run, whatever files it is missing.
+
+    Only the latest version of a file counts. A figure that cannot be read is null, never made up.
+    """
     return stored_runs.run_headlines(read_run_documents(spark, data_dir))
 
 

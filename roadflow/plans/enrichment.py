@@ -32,27 +32,42 @@ def attach_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each reading falls on a holiday, with the holiday's name and demand factor."""
+    """Whether each reading falls on a holiday, with the holiday's name and demand factor.
+
+    Holidays match on month and day in every year. An ordinary day has the name 'None' and the
+    factor 1, and a reading without a time has nulls.
+    """
     readings = read_table(spark, data_dir, "readings")
     marked = enrich.with_holidays(readings, read_table(spark, data_dir, "holidays"))
     return marked.select(READING_ID, "holiday", "holiday_name", "holiday_factor")
 
 
 def attach_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reading's weather class, demand factor, typical values and temperature in kelvin."""
+    """Each reading's weather class, demand factor, typical values and temperature in kelvin.
+
+    Descriptions must match exactly. One that is not listed leaves nulls and keeps its reading.
+    """
     described = enrich.with_kelvin(readings_in_weather(spark, data_dir))
     return described.select(READING_ID, *TABLES["weather_conditions"].names, "temp_kelvin")
 
 
 def road_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How full the road is at each reading, with the volume held within the road's capacity."""
+    """How full the road is at each reading, with the volume held within the road's capacity.
+
+    A lane carries 1,800 vehicles an hour. Without a positive number of lanes the volume stays as it
+    is and only its band is given.
+    """
     measures = ("occupancy_pct", "congestion_index", "congestion_level")
     held = enrich.hold_within_capacity(readings_on_roads(spark, data_dir))
     return enrich.with_volume_band(held.select(READING_ID, "capacity", VOLUME, *measures))
 
 
 def speed_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reading's measured speed, beside the speed that its load and weather suggest."""
+    """Each reading's measured speed, beside the speed that its load and weather suggest.
+
+    The estimate starts from the speed limit. It is null if the load, the limit or the weather is
+    unknown.
+    """
     estimated = enrich.with_speed_estimate(readings_on_roads_in_weather(spark, data_dir))
     return estimated.select(READING_ID, "avg_speed_kmh", "speed_estimate")
 
@@ -64,7 +79,11 @@ def incident_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The low and the high volume expected at each reading's road size, day type and hour."""
+    """The low and the high volume expected at each reading's road size, day type and hour.
+
+    A holiday counts as one even at a weekend. The band says what is normal for the road, so neither
+    the measured volume nor the weather enters it.
+    """
     return (
         readings_on_roads(spark, data_dir)
         .transform(enrich.with_holidays, read_table(spark, data_dir, "holidays"))

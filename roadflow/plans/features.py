@@ -46,7 +46,10 @@ def sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series without the rows that its lags use up, split by time into 80% and 20%."""
+    """Each series without the rows that its lags use up, split by time into 80% and 20%.
+
+    Every test row of a site is later than all its training rows, as it would be in real use.
+    """
     split = split_by_time(ordered_series(spark, data_dir), warm_up=max(features.LAGS))
     return split.filter(F.col(POSITION) > 0).select(SITE, TIME, POSITION, SPLIT)
 
@@ -57,12 +60,19 @@ def forecast_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numbers for the sites, weather classes and seasons, the most frequent first."""
+    """Numbers for the sites, weather classes and seasons, the most frequent first.
+
+    Each feature also has a row with a null category, whose index stands for missing and unseen
+    values.
+    """
     return index_categories(with_season(readings_in_weather(spark, data_dir)), CATEGORY_FEATURES)
 
 
 def forest_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading's 16 calendar, weather and site features as one vector, with its label."""
+    """Every reading's 16 calendar, weather and site features as one vector, with its label.
+
+    A missing number is NaN and a missing category has its feature's spare index, so no row is lost.
+    """
     folder = work_folder(spark, "indexes")
     indexes = save_indexes(category_indexes(spark, data_dir), folder, "indexes")
     indexed = with_indexes(described_readings(spark, data_dir), indexes, CATEGORY_FEATURES)

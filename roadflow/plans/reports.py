@@ -39,7 +39,10 @@ def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekday_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The busiest hour of each weekday over all sites, Monday first."""
+    """The busiest hour of each weekday over all sites, Monday first.
+
+    Hours are ranked by their rounded mean, and the earliest wins a tie.
+    """
     return reports.peak_report(_dated_readings(spark, data_dir))
 
 
@@ -62,7 +65,10 @@ def congestion_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's headline figures: size, average volume and the week's busiest hour."""
+    """The dashboard's headline figures: size, average volume and the week's busiest hour.
+
+    The average weighs every hour of the day alike, so hours with more readings don't dominate it.
+    """
     dated = _dated_readings(spark, data_dir)
     # The hourly means come from the same totals as the peaks, which Spark then computes once.
     return reports.headline_figures(
@@ -96,7 +102,11 @@ def seasonal_congestion_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holiday_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each holiday changes traffic in the corrected readings, beside its set factor."""
+    """How much each holiday changes traffic in the corrected readings, beside its set factor.
+
+    Each holiday reading is compared with its own site's mean for that weekday and hour on ordinary
+    days, so a holiday is not blamed for falling on a Sunday.
+    """
     holidays = read_table(spark, data_dir, "holidays")
     series = enrich.with_calendar(to_series(read_table(spark, data_dir, "readings")))
     return impacts.holiday_effects(enrich.with_holidays(series, holidays), holidays)

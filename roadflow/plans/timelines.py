@@ -32,7 +32,10 @@ def first_site_series(spark: SparkSession, data_dir: str, site: str | None = Non
 
 
 def hourly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every clock hour from each site's first reading to its last, so that gaps show as rows."""
+    """Every clock hour from each site's first reading to its last, so that gaps show as rows.
+
+    An hour is represented by its earliest reading, as corrected. Nothing is filled in.
+    """
     known = hours.first_reading_per_hour(read_table(spark, data_dir, "readings"))
     return hours.fill_hours(known).fillna({"reading_count": 0})
 
@@ -45,12 +48,19 @@ def clock_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stretch of clock hours in which a site delivered no volume."""
+    """Every stretch of clock hours in which a site delivered no volume.
+
+    Only gaps between two hours with a volume count. A late reading closes its gap.
+    """
     return hours.find_gaps(hours.with_hour_number(_measured_readings(spark, data_dir)))
 
 
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every unbroken spell of high or severe congestion, with its length, peak and incidents."""
+    """Every unbroken spell of high or severe congestion, with its length, peak and incidents.
+
+    A spell is a run of corrected readings above 75% of capacity, each at most an hour after the
+    last. Any lighter reading in between ends it.
+    """
     series = to_blocked_series(
         readings_on_roads(spark, data_dir), optional=["load", "incident_flag"]
     )

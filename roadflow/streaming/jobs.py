@@ -64,7 +64,11 @@ def stream_congestion_alerts(
     inbox: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Raise one alert per spell of severe congestion, and extend it while the spell lasts."""
+    """Raise one alert per spell of severe congestion, and extend it while the spell lasts.
+
+    A reading is severe above 90% of capacity. Severe readings at most an hour apart share an alert,
+    and no later correction withdraws one.
+    """
     sites = read_table(spark, data_dir, "sites")
     feed = alerts.CongestionAlerts(spark, output_folder(spark, output_dir), sites)
     return _run(feed, data_dir, inbox, every)
