@@ -1,4 +1,6 @@
-"""A way to keep Spark from evaluating a costly expression several times per row."""
+"""Ways to keep Spark from evaluating a costly expression several times per row."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,3 +13,8 @@ def computed_once(**columns: Column) -> Column:
     which would parse the same text once per copy. It cannot push one below a generator.
     """
     return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, even where a lambda in the body uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

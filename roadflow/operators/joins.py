@@ -13,10 +13,15 @@ BYTES_PER_FIELD = 16
 
 
 def _measured_bytes(table: DataFrame) -> int:
-    """About how much memory a table of plain values takes, from its rows and its text."""
-    texts = [F.octet_length(name) for name, kind in table.dtypes if kind == "string"]
+    """About how much memory a table of plain values and lists of numbers takes."""
+    texts = [F.octet_length(name) for name, kind in table.dtypes if kind in ("string", "binary")]
+    lists = [
+        F.array_size(name).cast("long") * BYTES_PER_FIELD
+        for name, kind in table.dtypes
+        if kind.startswith("array")
+    ]
     fields = F.count("*") * (BYTES_PER_FIELD * len(table.columns))
-    return sum(size or 0 for size in table.agg(fields, *map(F.sum, texts)).first())
+    return sum(size or 0 for size in table.agg(fields, *map(F.sum, texts + lists)).first())
 
 
 def is_small(table: DataFrame) -> bool:

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from typing import Any
 
 import pyarrow as pa
@@ -28,6 +29,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, which means the same to other libraries and on other machines."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at a path."""
     files, location = _locate(spark, path)
@@ -84,6 +91,11 @@ def read_document(spark: SparkSession, folder: str, name: str, default: Any = No
         stream.close()
 
 
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="roadflow-")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it.
 
@@ -95,8 +107,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="roadflow-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
