@@ -143,3 +143,8 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The offsets and the hashes of the words of texts."""
     offsets, codes, vocabulary = split_words(texts)
     return offsets, string_hashes(vocabulary)[codes]
+
+
+def flat_values(table: pa.Table, *names: str) -> list[np.ndarray]:
+    """For each of some list columns, the values of all its lists."""
+    return [pc.list_flatten(table[name]).to_numpy() for name in names]

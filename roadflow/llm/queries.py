@@ -7,15 +7,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.llm.corpus import read_corpus_table
+from roadflow.llm.decontamination import Decontamination
 from roadflow.llm.lines import drop_common_lines
 from roadflow.llm.mixing import plan_mix
+from roadflow.llm.near_duplicates import NearDuplicates
 from roadflow.llm.personal_data import BASE_KINDS, IDENTIFIER, KINDS, find_personal_data
+from roadflow.llm.suffix_array import drop_repeated_bytes
+from roadflow.llm.suffix_trees import drop_repeated_words
 from roadflow.llm.token_store import write_token_store
+from roadflow.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
+from roadflow.llm.toxicity_model import ToxicityModel
 from roadflow.operators.joins import join_lookup
 from roadflow.sources.storage import work_folder
 
 TOKENIZER_NAME = "word_bpe_49k.json"
 END_ID = 2
+STORE_SETTING = "spark.roadflow.tokenStore"
 
 
 def _sha256(value: Column | str) -> Column:
@@ -57,12 +64,12 @@ def store_tokens(
 ) -> DataFrame:
     """Write documents to a token store, read each back through the index, and digest its ids.
 
-    The store goes to a work folder unless one is given. ``tokenizer_dir`` defaults to the
-    environment variable TOKENIZER_DIR.
+    ``output_dir`` defaults to the session setting ``spark.roadflow.tokenStore``, or else to a work
+    folder, and ``tokenizer_dir`` to the environment variable TOKENIZER_DIR.
     """
     spark = docs.sparkSession
     tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER_NAME
-    folder = output_dir or work_folder(spark, "tokens")
+    folder = output_dir or spark.conf.get(STORE_SETTING, None) or work_folder(spark, "tokens")
     store = write_token_store(docs, folder, str(tokenizer_file), END_ID)
     return store.fetch(store.keys(spark)).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "copy"
@@ -89,3 +96,53 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_common_lines(read_corpus_table(spark, data_dir)).select(
         "doc_id", "n_lines", "n_dropped", _sha256("text").alias("kept_sha256")
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each benchmark item that a document holds, with its place and its edits."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return Decontamination().leaks(read_corpus_table(spark, data_dir), benchmark)
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all repeated strings of 200 bytes, and digest what each document keeps."""
+    return drop_repeated_bytes(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        (F.size("bounds") / 2).cast("long").alias("n_spans"),
+        _sha256("kept").alias("kept_sha256"),
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all repeated sequences of 35 words, and digest what each document keeps."""
+    return drop_repeated_words(read_corpus_table(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", _sha256("text").alias("kept_sha256")
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the lowest id among those that near-duplicate links connect it with."""
+    return NearDuplicates().classes(read_corpus_table(spark, data_dir))
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def corpus_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Train on the labelled documents, except for the third that is held out for testing."""
+    labels = read_corpus_table(spark, data_dir, "labels").filter(~_is_held_out())
+    return fit_toxicity(read_corpus_table(spark, data_dir), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose label training could not see."""
+    model = corpus_toxicity_model(spark, data_dir)
+    return score_toxicity(read_corpus_table(spark, data_dir), model).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+    )
