@@ -1,3 +1,11 @@
 """Reports, forecasts and anomaly detection for road-sensor readings, on Apache Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# The library's Python helpers travel inside the tasks that use them, so executors need no installed
+# copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,12 +1,15 @@
 """Every named query and job, for the command line and for anything else that runs them by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from roadflow.jobs import (
     anomaly_model,
+    archiving,
+    export_training,
     forecasting,
     incremental,
     loading,
@@ -14,6 +17,7 @@ from roadflow.jobs import (
     refresh,
     reporting,
     requests,
+    site_history,
     volume_model,
 )
 from roadflow.plans import anomalies, archives, baselines, enrichment, features, reports, timelines
@@ -28,23 +32,26 @@ MODULES = (
     anomalies,
     archives,
     loading,
+    archiving,
     reporting,
+    site_history,
     preparation,
     requests,
     volume_model,
     forecasting,
     anomaly_model,
+    export_training,
     incremental,
     refresh,
     streams,
 )
 
 
-def entry_points() -> dict[str, Callable[..., DataFrame]]:
+def entry_points(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The modules' public functions whose first arguments are ``spark`` and ``data_dir``."""
     return {
         name: function
-        for module in MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

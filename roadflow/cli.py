@@ -4,10 +4,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from roadflow.catalog import entry_points
+from roadflow.catalog import MODULES, entry_points
 from roadflow.session import build_session
 from roadflow.sources.results import write_table
 
@@ -20,8 +21,12 @@ OPTION_HELP = {
     "every": "keep following the inbox at this interval, such as '1 minute'",
     "hidden": "the number of hidden units",
     "inbox": "folder in which new files arrive; without it, the input table is replayed",
+    "model_dir": "output folder of the job that saved the model; without it, one is trained",
     "percentile": "the share of a site's rows that lie at or below its threshold",
+    "replicas": "how many copies of the network train side by side between merges",
     "requested": "the features, in order",
+    "run": "the number of the run to publish",
+    "runs_dir": "folder with a folder per past run; without it, each month stands in for a run",
     "seed": "the seed of the random draw",
     "site": "the site's id; without it, the first site to report",
     "stop_after": "the epoch after which the second training stops",
@@ -39,11 +44,11 @@ def _publishes(function: Callable[..., DataFrame]) -> bool:
     return "output_dir" in inspect.signature(function).parameters
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = MODULES) -> argparse.ArgumentParser:
     """A parser with one command per query or job, whose options are that function's arguments."""
-    parser = argparse.ArgumentParser(prog="roadflow", description="Road-sensor analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="roadflow", description="Run a query or job on Spark.")
     commands = parser.add_subparsers(dest="name", metavar="NAME", required=True)
-    for name, function in entry_points().items():
+    for name, function in entry_points(modules).items():
         about = inspect.getdoc(function)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -63,16 +68,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one query or job and print the start of its result.
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES) -> None:
+    """Run one query or job of some modules, and print the start of its result.
 
     A job publishes its own files. A query's result is stored as Parquet, given an output folder.
     """
-    chosen = build_parser().parse_args(arguments)
+    chosen = build_parser(modules).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("roadflow").setLevel(logging.INFO)
 
-    function = entry_points()[chosen.name]
+    function = entry_points(modules)[chosen.name]
     options = {name: getattr(chosen, name) for name in _options(function)}
     if _publishes(function):
         result = function(build_session(), chosen.input, chosen.output, **options)

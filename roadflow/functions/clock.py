@@ -85,11 +85,6 @@ def hour_start(number: Column) -> Column:
     return F.timestamp_add("HOUR", number, F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
-def seconds_between(earlier: Column, later: Column) -> Column:
-    """Whole seconds from one clock time to another."""
-    return (later - earlier).cast("long")
-
-
 def hour_wave(time: Column, wave: Callable[[float], float]) -> Column:
     """``math.sin`` or ``math.cos`` of the hour of the day, which place 23:00 next to midnight."""
     angles = (math.tau * hour / HOURS_PER_DAY for hour in range(HOURS_PER_DAY))

@@ -27,6 +27,34 @@ SELECT report, location_id, location_name, weather_main, day_of_week, "hour", da
     features
 FROM listing"""
 
+SERVE_PUBLISHED_REPORTS_JOB = f"""
+WITH published AS MATERIALIZED (
+    SELECT *, CAST(row_number() OVER (PARTITION BY report ORDER BY day_of_week NULLS FIRST,
+        "hour" NULLS FIRST, avg_traffic DESC, weather_main) - 1 AS INT) AS position
+    FROM ({BATCH_REPORTS_JOB})),
+placeholders AS (
+    SELECT 'hourly_traffic' AS report, CAST(range AS INT) AS position, position AS "hour",
+        1000 AS avg_traffic FROM range(24)
+    UNION ALL BY NAME
+    SELECT 'peak_hours' AS report, 0 AS position, 8 AS "hour", 'Monday' AS day_name,
+        5000 AS avg_traffic
+    UNION ALL BY NAME
+    SELECT 'weather_impact' AS report, 0 AS position, 'Clear' AS weather_main, 3000 AS avg_traffic),
+peak AS (
+    SELECT * FROM published WHERE report = 'peak_hours' ORDER BY avg_traffic DESC, position LIMIT 1)
+SELECT report, position, day_of_week, "hour", day_name, weather_main, avg_traffic, congestion,
+    false AS is_default
+FROM published WHERE report NOT IN ('location_stats', 'dataset_summary')
+UNION ALL BY NAME
+SELECT *, true AS is_default FROM placeholders ANTI JOIN published USING (report)
+UNION ALL BY NAME
+SELECT 'summary' AS report, 0 AS position, false AS is_default, records AS total_records, locations,
+    (SELECT {mean_rounded("avg_traffic", 0)} FROM published WHERE report = 'hourly_traffic')
+        AS overall_avg,
+    (SELECT "hour" FROM peak) AS peak_hour, (SELECT day_name FROM peak) AS peak_day,
+    (SELECT avg_traffic FROM peak) AS peak_volume
+FROM published WHERE published.report = 'dataset_summary'"""
+
 LEGACY_HOURLY_JOB = f"""
 SELECT regexp_extract(time_text, ' ([^ :]*)', 1) AS "hour",
     {mean_rounded("traffic_volume", 2)} AS avg_traffic, count(*) AS records

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.models.calibration import calibrate
 from roadflow.models.profile import predict_from_profile
-from roadflow.models.volume_forest import VolumeForest, pool_examples
+from roadflow.models.volume_forest import VolumeForest, usable_readings
 from roadflow.operators import enrich
 from roadflow.operators.metrics import PREDICTION
 from roadflow.plans.inputs import readings_as_requests, readings_in_weather
 from roadflow.sources.requests import REQUEST_MEMBERS, parse_requests
 from roadflow.sources.results import output_folder, report_figures, write_report, write_table
+from roadflow.sources.storage import materialize
 from roadflow.sources.tables import read_table
 
 
@@ -37,7 +38,8 @@ def forest_request_scoring(
     Unlike the rule's hand-set values, the forest follows the traffic that was really measured at
     each hour, day and class of weather.
     """
-    examples = pool_examples(readings_as_requests(spark, data_dir), REQUEST_MEMBERS)
+    readings = usable_readings(readings_as_requests(spark, data_dir), REQUEST_MEMBERS)
+    examples = materialize(readings, "examples")
     forest = VolumeForest.fit(examples, ["hour", "day"], {"weather": "weather_idx"})
     requests = parse_requests(read_table(spark, data_dir, "prediction_requests"))
     predicted = forest.predict(requests.filter("is_valid").select("request_id", *REQUEST_MEMBERS))

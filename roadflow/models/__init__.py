@@ -1,9 +1 @@
 """Predictors: hand-set rules, random forests and small neural networks, all run on Spark."""
-
-from pyspark import cloudpickle
-
-import roadflow
-
-# The NumPy code of the models travels inside the tasks that use it, so executors need no
-# installed copy of the library.
-cloudpickle.register_pickle_by_value(roadflow)

@@ -16,7 +16,7 @@ from roadflow.operators.series import (
     TRAIN_SHARE,
     drop_incomplete,
     earlier,
-    split_by_time,
+    split_stored_series,
     to_blocked_series,
     with_blocks,
     with_history,
@@ -142,5 +142,5 @@ def forecast_features(readings: DataFrame) -> DataFrame:
         .withColumn("day_of_week", F.weekday(TIME))
         .transform(drop_incomplete, FORECAST_FEATURES)
     )
-    split = split_by_time(materialize(complete, "features"))
+    split = split_stored_series(materialize(complete.drop(BLOCK), "features"))
     return split.select(SITE, TIME, *FORECAST_FEATURES, VOLUME, SPLIT, "n_train")

@@ -3,33 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.settings import BROADCAST_BYTES
-from roadflow.skew import SALT, HotGroups
-from roadflow.sources.storage import estimated_bytes
-
-# A table whose files are this many times smaller than the limit is not worth measuring.
-HIGHEST_COMPRESSION = 256
-BYTES_PER_FIELD = 16
-
-
-def _measured_bytes(table: DataFrame) -> int:
-    """About how much memory a table of plain values and lists of numbers takes."""
-    texts = [F.octet_length(name) for name, kind in table.dtypes if kind in ("string", "binary")]
-    lists = [
-        F.array_size(name).cast("long") * BYTES_PER_FIELD
-        for name, kind in table.dtypes
-        if kind.startswith("array")
-    ]
-    fields = F.count("*") * (BYTES_PER_FIELD * len(table.columns))
-    return sum(size or 0 for size in table.agg(fields, *map(F.sum, texts + lists)).first())
-
-
-def is_small(table: DataFrame) -> bool:
-    """Whether a table may be broadcast. Its files can unpack to far more than their own size."""
-    stored, limit = estimated_bytes(table), BROADCAST_BYTES.of(table.sparkSession)
-    if stored > limit:
-        return False
-    return stored * HIGHEST_COMPRESSION <= limit or _measured_bytes(table) <= limit
+from roadflow.skew import SALT, HotGroups, is_small
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "left") -> DataFrame:

@@ -55,18 +55,22 @@ def hourly_report(rows: DataFrame) -> DataFrame:
     return report.orderBy(F.asc_nulls_last("hour"))
 
 
-def site_report(rows: DataFrame) -> DataFrame:
-    """Volume, speed, occupancy and incidents for each site, busiest first."""
-    keys = (SITE, "location_name")
-    report = rows.groupBy(*keys).agg(
+def site_measures() -> list[Column]:
+    """The aggregates of the site report."""
+    return [
         _mean_volume(),
         F.max(VOLUME).alias("max_traffic"),
         _mean_speed(),
         rounded_mean("occupancy_pct", 1).alias("avg_occupancy"),
         F.sum("incident_flag").alias("total_incidents"),
         F.count("*").alias("records"),
-    )
-    return _busiest_first(report, keys)
+    ]
+
+
+def site_report(rows: DataFrame) -> DataFrame:
+    """Volume, speed, occupancy and incidents for each site, busiest first."""
+    keys = (SITE, "location_name")
+    return _busiest_first(rows.groupBy(*keys).agg(*site_measures()), keys)
 
 
 def weather_report(rows: DataFrame) -> DataFrame:

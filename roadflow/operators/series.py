@@ -13,15 +13,18 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roadflow.functions.clock import day_number, seconds_between
-from roadflow.functions.exact import whole_quotient
+from roadflow.functions.clock import day_number
+from roadflow.functions.search import count_below
+from roadflow.operators.joins import join_lookup
 from roadflow.operators.ranking import GROUP_SIZE, POSITION, number_by_block
 from roadflow.schemas import READING_ID, SITE, TIME, VOLUME
-from roadflow.skew import SLICES, HotGroups
+from roadflow.settings import GROUP_ROWS
+from roadflow.sources.storage import materialize
 
 BLOCK = "_block"
 BLOCK_DAYS = 28
 MOST_SLICES_PER_BLOCK = 2**32
+SAMPLES_PER_SLICE = 128
 
 SPLIT, TRAIN, TEST = "split", "train", "test"
 TRAIN_SHARE = 0.8
@@ -63,23 +66,43 @@ def to_blocked_series(
     return latest_versions(blocked, (SITE, BLOCK, TIME)).drop(READING_ID)
 
 
+def _slice_cuts(coarse: DataFrame) -> DataFrame:
+    """For each block with too many distinct times, the times after which to cut it into even
+    slices.
+
+    They are taken from a sample that a hash of the time picks, so they follow from the data alone.
+    """
+    limit = GROUP_ROWS.of(coarse.sparkSession)
+    thinning = max(1, limit // SAMPLES_PER_SLICE)
+    per_slice = limit // thinning
+    cuts = F.filter(F.sort_array("_sample"), lambda _, at: (at + 1) % per_slice == 0)
+    return (
+        coarse.filter(F.pmod(F.xxhash64(TIME), thinning) == 0)
+        .groupBy(SITE, BLOCK)
+        .agg(F.collect_set(TIME).alias("_sample"))
+        .filter(F.size("_sample") > per_slice)
+        .select(SITE, BLOCK, cuts.alias("_cuts"))
+    )
+
+
 def with_blocks(rows: DataFrame) -> DataFrame:
     """Add ``BLOCK``, a number that rises with time within a site, unless the rows have it.
 
-    A block is four weeks of one site. Four weeks with too many rows are cut into equal slices of
-    the time that they cover, so blocks stay small however often a site reports.
+    A block is four weeks of one site. Four weeks with too many rows are cut into slices of about
+    equal numbers of rows, so blocks stay small however often, or in whatever bursts, a site
+    reports.
     """
     if BLOCK in rows.columns:
         return rows
-    time = F.col(TIME)
-    coarse = rows.withColumn(BLOCK, F.floor(day_number(time) / BLOCK_DAYS) * MOST_SLICES_PER_BLOCK)
-    dense = HotGroups(coarse, [SITE, BLOCK], F.min(time).alias("_from"), F.max(time).alias("_to"))
-    elapsed = seconds_between(F.col("_from"), time)
-    covered = seconds_between(F.col("_from"), F.col("_to")) + 1
-    sliced = F.col(BLOCK) + whole_quotient(elapsed * F.col(SLICES), covered)
     # A block that cannot be null needs no filter before a join, so both sides can share a shuffle.
-    block = F.coalesce(sliced, BLOCK, F.lit(0))
-    return dense.mark(coarse).withColumn(BLOCK, block).drop(SLICES, "_from", "_to")
+    weeks = F.coalesce(F.floor(day_number(F.col(TIME)) / BLOCK_DAYS), F.lit(0))
+    coarse = rows.withColumn(BLOCK, weeks * MOST_SLICES_PER_BLOCK)
+    cuts = _slice_cuts(coarse)
+    if cuts.isEmpty():
+        return coarse
+    marked = join_lookup(coarse, materialize(cuts, "cuts"), SITE, BLOCK)
+    block = F.col(BLOCK) + count_below(F.col("_cuts"), F.col(TIME))
+    return marked.select(*rows.columns, block.alias(BLOCK))
 
 
 def block_window() -> WindowSpec:
@@ -159,6 +182,19 @@ def split_by_time(series: DataFrame, train: float = TRAIN_SHARE, warm_up: int =
     )
 
 
+def split_stored_series(series: DataFrame) -> DataFrame:
+    """Add the ``split`` and ``n_train`` of ``split_by_time`` to a table that will be read often.
+
+    Only the times are sorted, and only once: rows are then compared with their site's last training
+    time.
+    """
+    last_trained = F.max(F.when(F.col(SPLIT) == TRAIN, F.col(TIME))).alias("_until")
+    ends = split_by_time(series.select(SITE, TIME)).groupBy(SITE, "n_train").agg(last_trained)
+    split = F.when(F.col(TIME) <= F.col("_until"), TRAIN).otherwise(TEST)
+    ended = join_lookup(series, materialize(ends, "split"), SITE, how="inner")
+    return ended.withColumn(SPLIT, split).drop("_until")
+
+
 def latest_rows(series: DataFrame, count: int) -> DataFrame:
     """Each site's last ``count`` rows, with ``rows_back`` counting from 1 for the latest.
 

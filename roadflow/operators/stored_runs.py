@@ -12,6 +12,7 @@ from roadflow.functions.json_text import is_complete
 from roadflow.operators.metrics import SCORES
 from roadflow.schemas import DOUBLE, INT, STRING, schema_of
 from roadflow.sources.documents import (
+    DASHBOARD_REPORTS,
     LIST_FILES,
     OBJECT_FILES,
     current_files,
@@ -25,7 +26,12 @@ FOREST, DENSE, RECURRENT = COMPARED_MODELS = ("rf", "dnn", "lstm")
 
 # The members that the records of all four reports are listed with.
 REPORT_RECORD = schema_of(
-    hour=INT, day_name=STRING, weather_main=STRING, avg_traffic=DOUBLE, congestion=STRING
+    day_of_week=INT,
+    hour=INT,
+    day_name=STRING,
+    weather_main=STRING,
+    avg_traffic=DOUBLE,
+    congestion=STRING,
 )
 
 # The records that a dashboard is given in place of a missing report.
@@ -89,7 +95,7 @@ def _scores_of(model: str) -> Column:
 
 def report_rows(documents: DataFrame) -> DataFrame:
     """The records of each run's four stored reports, with marked placeholders for missing ones."""
-    files = current_files(documents, *LIST_FILES)
+    files = current_files(documents, *DASHBOARD_REPORTS)
 
     def report(name: str) -> Column:
         members = files.schema[name].dataType.elementType.names
@@ -107,7 +113,7 @@ def report_rows(documents: DataFrame) -> DataFrame:
         )
 
     return (
-        files.select("run_id", F.inline(F.array(*map(report, LIST_FILES))))
+        files.select("run_id", F.inline(F.array(*map(report, DASHBOARD_REPORTS))))
         .select("*", F.posexplode("records").alias("position", "record"))
         .select("run_id", "report", "position", "record.*", "is_default")
     )

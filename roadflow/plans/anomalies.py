@@ -1,7 +1,5 @@
 """Queries that find unusual readings from each site's own statistics, without training a model."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from roadflow.operators.ranking import POSITION
 from roadflow.operators.scaling import fit_ranges
 from roadflow.operators.series import earlier, with_history
 from roadflow.operators.spells import find_spells
-from roadflow.plans.inputs import ordered_series, stored_series
+from roadflow.plans.inputs import flagged_series, ordered_series, stored_series
 from roadflow.schemas import SITE, TIME, VOLUME
 from roadflow.sources.storage import materialize
 
@@ -20,27 +18,19 @@ from roadflow.sources.storage import materialize
 NEGLIGIBLE_ERROR = 1e-12
 
 
-def _flagged_series(spark: SparkSession, data_dir: str, optional: Sequence[str] = ()) -> DataFrame:
-    series = stored_series(spark, data_dir, optional=optional)
-    norms = materialize(anomalies.fit_volume_norms(series), "norms")
-    scored = anomalies.with_norm_scores(series, norms)
-    thresholds = materialize(anomalies.fit_thresholds(scored, discrete=True), "thresholds")
-    return anomalies.with_flags(scored, thresholds)
-
-
 def flag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series row's distance from its site's usual volume, flagged above the 95th percentile.
 
     The usual volume is the site's median for that hour of a weekday or of a weekend day.
     """
-    return _flagged_series(spark, data_dir).select(SITE, TIME, "score", "threshold", "is_anomaly")
+    return flagged_series(spark, data_dir).select(SITE, TIME, "score", "threshold", "is_anomaly")
 
 
 def anomaly_incident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's anomalies, its logged incidents, and the rows that are both."""
     incident = F.col("incident_flag") == 1
     return anomalies.count_anomalies(
-        _flagged_series(spark, data_dir, optional=["incident_flag"]),
+        flagged_series(spark, data_dir, optional=["incident_flag"]),
         F.count_if(incident).alias("incidents"),
         F.count_if(incident & F.col("is_anomaly")).alias("anomalies_with_incident"),
     )
@@ -50,7 +40,7 @@ def top_anomalies(
     spark: SparkSession, data_dir: str, count: int = anomalies.TOP_COUNT
 ) -> DataFrame:
     """The anomalies that are furthest from their site's usual volume, over all sites."""
-    worst = anomalies.worst_anomalies(_flagged_series(spark, data_dir), count=count)
+    worst = anomalies.worst_anomalies(flagged_series(spark, data_dir), count=count)
     return worst.select(POSITION, SITE, TIME, VOLUME, "score", "threshold")
 
 
@@ -59,7 +49,7 @@ def anomaly_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An event has its number of readings, their mean score and how many have a logged incident.
     """
-    flagged = materialize(_flagged_series(spark, data_dir, optional=["incident_flag"]), "flags")
+    flagged = materialize(flagged_series(spark, data_dir, optional=["incident_flag"]), "flags")
     totals = {
         "records": F.count("*"),
         "incidents": F.count_if(F.col("incident_flag") == 1),

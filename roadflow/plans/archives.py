@@ -42,7 +42,7 @@ def dashboard_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every past run's hourly, peak, weather and heatmap records, or marked placeholders."""
-    return stored_runs.report_rows(read_run_documents(spark, data_dir))
+    return stored_runs.report_rows(read_run_documents(spark, data_dir)).drop("day_of_week")
 
 
 def stored_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,9 +136,10 @@ FROM placed GROUP BY feature"""
 STORED_RUN_STATUS = f"""
 WITH expected AS (
     SELECT DISTINCT run_id,
-        unnest(['hourly_traffic', 'peak_hours', 'weather_impact', 'heatmap', 'dataset_summary',
-            'model_metrics', 'lstm_results', 'model_comparison']) || '.json' AS file_name,
-        unnest(range(8)) < 4 AS is_list
+        unnest(['hourly_traffic', 'peak_hours', 'weather_impact', 'heatmap', 'location_stats',
+            'dataset_summary', 'model_metrics', 'lstm_results', 'model_comparison',
+            'autoencoder_results']) || '.json' AS file_name,
+        unnest(range(10)) < 5 AS is_list
     FROM run_documents),
 written AS (
     SELECT run_id, file_name, count(*) AS found, arg_max(written_at, document_id) AS written_at

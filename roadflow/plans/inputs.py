@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.operators import enrich
+from roadflow.operators import anomalies, enrich
 from roadflow.operators.series import to_blocked_series, to_series
 from roadflow.schemas import SITE, TIME, VOLUME
 from roadflow.sources.storage import materialize
@@ -66,3 +66,12 @@ def stored_series(
     """Every site's corrected series, computed once for a query that reads it several times."""
     series = to_series(read_table(spark, data_dir, "readings"), required, optional)
     return materialize(series, "series")
+
+
+def flagged_series(spark: SparkSession, data_dir: str, optional: Sequence[str] = ()) -> DataFrame:
+    """Every site's series, with each row's distance from its usual volume and its anomaly flag."""
+    series = stored_series(spark, data_dir, optional=optional)
+    norms = materialize(anomalies.fit_volume_norms(series), "norms")
+    scored = anomalies.with_norm_scores(series, norms)
+    thresholds = materialize(anomalies.fit_thresholds(scored, discrete=True), "thresholds")
+    return anomalies.with_flags(scored, thresholds)

@@ -120,20 +120,20 @@ def fits_type(text: str, kind: str) -> str:
     return f"(regexp_full_match({text}, '{VALUE_SPELLINGS[kind]}') AND {real})"
 
 
-def _export_rows() -> str:
-    columns, checks = [], []
+def export_rows(*extra: str) -> str:
+    """The valid lines of the export, typed, after any ``extra`` columns of the archive."""
+    columns, checks = list(extra), []
     for number, field in enumerate(DATASET, start=1):
         text, kind = f"fields[{number}]", SQL_TYPES[field.dataType.simpleString()]
         columns.append(f"""TRY_CAST(nullif({text}, '') AS {kind}) AS "{field.name}" """)
         if kind != "VARCHAR":
             checks.append(f"({text} = '' OR {fits_type(text, kind)})")
     return f"""(SELECT {", ".join(columns)}
-        FROM (SELECT {FIELDS} AS fields FROM export_lines WHERE line_no <> 1)
+        FROM (SELECT *, {FIELDS} AS fields FROM export_lines WHERE line_no <> 1)
         WHERE len(fields) = {len(DATASET)} AND {" AND ".join(checks)})"""
 
 
-# The valid lines of the export, typed.
-EXPORT_ROWS = _export_rows()
+EXPORT_ROWS = export_rows()
 
 # The older counters' data lines, with the time and the volume where each can be read.
 LEGACY_ROWS = f"""(

@@ -1,45 +1,69 @@
-"""Finding the keys that hold too many rows for one task, and cutting them into slices."""
+"""Telling small tables from large ones, and slicing the keys that hold too many rows for a task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.settings import GROUP_ROWS
+from roadflow.settings import BROADCAST_BYTES, GROUP_ROWS
+from roadflow.sources.storage import estimated_bytes, materialize
 
 SLICES = "_slices"
 SALT = "_salt"
 
-# This bounds the list of hot groups, so that it can always be broadcast. A group that misses the
-# list is processed whole, and then holds less than one 20,000th of the rows.
-MOST_HOT_GROUPS = 20_000
+# The list of hot keys spares a skewed shuffle, so it may be larger than other broadcasts.
+HOT_LIST_BYTES = 256 * 1024 * 1024
+
+# A table whose files are this many times smaller than the limit is not worth measuring.
+HIGHEST_COMPRESSION = 256
+BYTES_PER_FIELD = 16
+
+
+def _measured_bytes(table: DataFrame) -> int:
+    """About how much memory a table of plain values and lists of numbers takes."""
+    texts = [F.octet_length(name) for name, kind in table.dtypes if kind in ("string", "binary")]
+    lists = [
+        F.array_size(name).cast("long") * BYTES_PER_FIELD
+        for name, kind in table.dtypes
+        if kind.startswith("array")
+    ]
+    fields = F.count("*") * (BYTES_PER_FIELD * len(table.columns))
+    return sum(size or 0 for size in table.agg(fields, *map(F.sum, texts + lists)).first())
+
+
+def is_small(table: DataFrame, limit: int | None = None) -> bool:
+    """Whether a table may be broadcast. Its files can unpack to far more than their own size."""
+    stored, limit = estimated_bytes(table), limit or BROADCAST_BYTES.of(table.sparkSession)
+    if stored > limit:
+        return False
+    return stored * HIGHEST_COMPRESSION <= limit or _measured_bytes(table) <= limit
 
 
 class HotGroups:
     """The groups of a table that are too large for one task, and how many slices each needs."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], *summaries: Column):
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.aliases = {key: f"_hot_{key}" for key in keys}
         slices = F.ceil(F.count("*") / GROUP_ROWS.of(rows.sparkSession))
-        self.groups = (
+        groups = materialize(
             rows.groupBy(*[F.col(key).alias(alias) for key, alias in self.aliases.items()])
-            .agg(slices.alias(SLICES), *summaries)
-            .filter(F.col(SLICES) > 1)
-            .orderBy(F.desc(SLICES), *self.aliases.values())
-            .limit(MOST_HOT_GROUPS)
+            .agg(slices.alias(SLICES))
+            .filter(F.col(SLICES) > 1),
+            "hot-groups",
         )
-
-    def mark(self, rows: DataFrame) -> DataFrame:
-        """Add ``SLICES`` and the summaries to rows with a hot key. Other rows get nulls."""
-        same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in self.aliases.items()]
-        return rows.join(F.broadcast(self.groups), same_key, "left").drop(*self.aliases.values())
+        # A list too long to broadcast is shuffled, and adaptive execution splits that join's skew.
+        self.groups = F.broadcast(groups) if is_small(groups, HOT_LIST_BYTES) else groups
 
     def spread(self, rows: DataFrame, by: Column) -> DataFrame:
         """Deal each hot key's rows out over its slices by a number, in the column ``SALT``."""
         salt = F.pmod(by, F.coalesce(SLICES, F.lit(1)))
-        return self.mark(rows).withColumn(SALT, salt).drop(SLICES)
+        return self._mark(rows).withColumn(SALT, salt).drop(SLICES)
 
     def repeat(self, rows: DataFrame) -> DataFrame:
         """Copy each hot key's rows into every one of its slices, in the column ``SALT``."""
         salts = F.sequence(F.lit(0), F.coalesce(SLICES, F.lit(1)) - 1)
-        return self.mark(rows).withColumn(SALT, F.explode(salts)).drop(SLICES)
+        return self._mark(rows).withColumn(SALT, F.explode(salts)).drop(SLICES)
+
+    def _mark(self, rows: DataFrame) -> DataFrame:
+        same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in self.aliases.items()]
+        return rows.join(self.groups, same_key, "left").drop(*self.aliases.values())

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadflow.functions.csv_text import STANDARD_QUOTING
+from roadflow.functions.json_text import parse_records
 from roadflow.sources.storage import (
     child,
     exists,
@@ -48,7 +49,7 @@ def write_table(rows: DataFrame, folder: str, name: str, split_by: Sequence[str]
 def write_report(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Publish rows as JSON, one record per line and in their order; return the stored report."""
     publisher(rows).json(child(folder, name), ignoreNullFields=False)
-    return read_report(rows.sparkSession, folder, name, rows.schema)
+    return rows.sparkSession.read.schema(rows.schema).json(child(folder, name))
 
 
 def read_report(
@@ -60,14 +61,15 @@ def read_report(
 ) -> DataFrame:
     """Load a JSON report: as ``write_report`` left it, or from a list or object in ``<name>.json``.
 
-    One that is missing or half-written gives the ``default``, or else no rows.
+    One that is missing, half-written, broken or empty gives the ``default``, or else no rows.
     """
-    reader = spark.read.schema(schema)
+    records = no_rows(spark, schema)
+    parsed = F.inline(parse_records(F.col("value"), f"struct<{records.schema.toDDL()}>"))
     if is_finished(spark, child(folder, name)):
-        return reader.json(child(folder, name))
-    if exists(spark, child(folder, f"{name}.json")):
-        return reader.json(child(folder, f"{name}.json"), multiLine=True)
-    return no_rows(spark, schema) if default is None else default
+        records = spark.read.text(child(folder, name)).select(parsed)
+    elif exists(spark, child(folder, f"{name}.json")):
+        records = spark.read.text(child(folder, f"{name}.json"), wholetext=True).select(parsed)
+    return default if default is not None and records.isEmpty() else records
 
 
 def write_tsv(rows: DataFrame, folder: str, name: str, header: Sequence[str] = ()) -> DataFrame:
@@ -87,9 +89,13 @@ def report_figures(spark: SparkSession, folder: str, name: str, figures: Mapping
     write_document(spark, folder, f"{name}.json", dict(figures))
 
 
+def count_values(rows: DataFrame, column: str, values: Sequence[str]) -> dict[str, int]:
+    """How many rows have each of a few values in a column."""
+    return rows.agg(*[F.count_if(F.col(column) == v).alias(v) for v in values]).first().asDict()
+
+
 def report_counts(
     rows: DataFrame, column: str, values: Sequence[str], folder: str, name: str
 ) -> None:
     """Report how many rows have each of a few values in a column."""
-    counts = rows.agg(*[F.count_if(F.col(column) == value).alias(value) for value in values])
-    report_figures(rows.sparkSession, folder, name, counts.first().asDict())
+    report_figures(rows.sparkSession, folder, name, count_values(rows, column, values))

@@ -1,6 +1,7 @@
 """Paths, small JSON documents and work folders, on any file system that Spark can reach."""
 
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -35,6 +36,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toUri().toASCIIString()
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path as Spark spells it when it lists files."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at a path."""
     files, location = _locate(spark, path)
@@ -55,8 +62,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all the files in a folder."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
+def finished_folders(spark: SparkSession, root: str, depth: int) -> list[str]:
+    """The full paths of the folders, down to some depth below a root, that a Spark write finished.
+    """
+    literal_root, markers = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", full_path(spark, root)), []
+    for level in range(depth + 1):
+        files, pattern = _locate(spark, child(literal_root, *["*"] * level, "_SUCCESS"))
+        markers += [status.getPath().toString() for status in files.globStatus(pattern) or []]
+    return [marker.removesuffix("/_SUCCESS") for marker in markers]
+
+
 def remove_own(spark: SparkSession, folder: str) -> None:
-    """Remove a folder. It must be one that the caller itself made, under a new and unique name."""
+    """Remove a file or folder. It must be one that the caller itself made, under a new name."""
     files, location = _locate(spark, folder)
     files.delete(location, True)
 

@@ -1,5 +1,6 @@
 """The learned models, scored on held-out rows of series that have a pattern to learn."""
 
+import json
 import math
 from datetime import datetime
 
@@ -20,6 +21,7 @@ from roadflow.operators.series import to_series
 from roadflow.plans.features_sql import FORECAST_FEATURE_TABLE
 from roadflow.plans.inputs import described_readings, ordered_series
 from roadflow.plans.inputs_sql import MEASURED_SERIES
+from roadflow.settings import GROUP_ROWS
 from roadflow.sources.storage import materialize
 from roadflow.sources.tables import read_table
 from tests.support import (
@@ -27,8 +29,10 @@ from tests.support import (
     MONDAY,
     assert_same_rows,
     document,
+    published_lines,
     reading,
     run_sql,
+    session_settings,
     tuples,
     write_tables,
 )
@@ -144,12 +148,21 @@ def test_the_recurrent_network_is_fitted_without_test_rows(spark, learnable_dir)
     assert_same_rows(blind.ranges, tuples(seeing.ranges))
 
 
-def test_the_forest_covers_sites_that_outgrow_a_cohort(features):
-    forecast = forecast_with_forest(features, trees=20, cohort_rows=700).toPandas()
-    split = features.toPandas()
-    labels = split[split.split == "train"].traffic_volume
-    assert_forecasts_the_test_rows(forecast, split)
-    assert forecast.prediction.between(labels.min(), labels.max()).all()
+def test_a_sites_forest_ignores_other_sites_and_how_its_trees_are_divided(
+    spark, features, forecasts
+):
+    with session_settings(spark, {GROUP_ROWS.key: 9000}):
+        alone = in_order(forecast_with_forest(features.filter("location_id = 'S3'")).toPandas())
+    among_others = in_order(forecasts["rf"].query("location_id == 'S3'"))
+    assert list(alone.prediction) == list(among_others.prediction)
+    labels = features.filter("location_id = 'S3' AND split = 'train'").toPandas().traffic_volume
+    assert alone.prediction.between(labels.min(), labels.max()).all()
+
+
+def test_a_fault_code_does_not_throw_a_forecast_off(features):
+    faulty = F.when(F.col("split") == "test", -9999.0).otherwise(F.col("temp_celsius"))
+    forecast = forecast_with_dense_network(features.withColumn("temp_celsius", faulty)).toPandas()
+    assert forecast.prediction.between(0, 1.2 * forecast.traffic_volume.max()).all()
 
 
 def test_the_comparison_reuses_stored_predictions_and_shares_its_rows(
@@ -200,6 +213,53 @@ def test_a_forecast_of_the_next_reading_equals_its_later_test_prediction(
     assert list(ahead[tested.location_id]) == pytest.approx(list(tested.prediction), rel=1e-5)
 
 
+def test_a_day_ahead_starts_from_the_one_step_forecast(
+    spark, learnable_dir, folder, forecasts, no_lstm_training
+):
+    ahead = in_order(
+        forecasting.day_ahead_forecast_job(spark, learnable_dir, str(folder)).toPandas()
+    )
+    one_step, first = in_order(forecasts["lstm"]), ahead.horizon == 1
+    assert ahead[[*KEY, "traffic_volume"]].equals(one_step[[*KEY, "traffic_volume"]])
+    assert list(ahead.horizon) == list(ahead.groupby("location_id").cumcount() % 24 + 1)
+    assert list(ahead.prediction[first]) == pytest.approx(
+        list(one_step.prediction[first]), rel=1e-9
+    )
+    scores = [json.loads(line) for line in published_lines(folder / "day_ahead_scores")]
+    assert [row["horizon"] for row in scores] == list(range(1, 25))
+    assert scores[-1]["mae"] == pytest.approx(scores_of(ahead[ahead.horizon == 24])["mae"])
+
+
+@pytest.mark.parametrize(
+    "job", [anomaly_model.autoencoder_top_anomalies, forecasting.site_model_comparison]
+)
+def test_results_of_other_readings_are_never_reused(spark, tmp_path, job):
+    for site in ("first", "second"):
+        rows = [reading(n, site, MONDAY + HOUR * n, n * n % 900) for n in range(60)]
+        result = job(spark, write_tables(tmp_path / "in", readings=rows), str(tmp_path / "out"))
+        assert set(tuples(result.select("location_id"))) == {(site,)}
+
+
+def test_new_readings_are_scored_by_what_was_fitted_to_earlier_ones(
+    spark, learnable_dir, measured, tmp_path, monkeypatch
+):
+    job, saved = anomaly_model.saved_autoencoder_scoring, str(tmp_path / "saved")
+    scored = in_order(job(spark, learnable_dir, saved).toPandas())
+    sites = measured.groupby("location_id").datetime
+    trains = sites.cumcount() < sites.transform("size") * 4 // 5
+    assert list(scored.split) == list(np.where(trains, "train", "new"))
+    thresholds = scored[trains].groupby("location_id").error.quantile(0.95)
+    assert np.allclose(scored.threshold, thresholds[scored.location_id])
+    assert list(scored.is_anomaly) == list(scored.error > scored.threshold)
+
+    monkeypatch.setattr(Autoencoder, "fit", lambda *_: pytest.fail("trained again"))
+    later = write_tables(tmp_path / "later", readings=[reading(1, "S2", volume=90_000), reading(2)])
+    unknown, known = job(spark, later, model_dir=saved).orderBy("location_id").collect()
+    volumes = measured[trains & (measured.location_id == "S2")].traffic_volume
+    assert known.scaled_volume == pytest.approx((90_000 - volumes.min()) / np.ptp(volumes))
+    assert known.is_anomaly and unknown[2:] == ("new", *[None] * 9)
+
+
 def test_the_autoencoder_flags_errors_above_each_sites_percentile(flagged, measured, folder):
     sites = measured.groupby("location_id")[list(MEASUREMENTS)]
     low, high = sites.transform("min"), sites.transform("max")
@@ -300,8 +360,16 @@ def test_a_reloaded_forest_agrees_and_accepts_new_categories(spark, learnable_di
     assert np.isfinite(forest.predict(examples).toPandas().prediction).all()
 
 
-def test_the_forest_answers_every_valid_request(spark, learnable_dir):
+def test_the_forest_answers_every_valid_request(spark, learnable_dir, monkeypatch):
+    fitted_to, fit = [], VolumeForest.fit
+    monkeypatch.setattr(
+        VolumeForest, "fit", lambda *given: fitted_to.append(given[0]) or fit(*given)
+    )
     answers = requests.forest_request_scoring(spark, learnable_dir)
+    readings = pd.read_parquet(f"{learnable_dir}/readings.parquet").dropna(subset="datetime")
+    usable = set(zip(readings.reading_id, readings.traffic_volume))
+    assert_same_rows(fitted_to[0].select("reading_id", "traffic_volume"), usable)
+
     columns = ["request_id", "hour", "day", "weather"]
     valid = run_sql(learnable_dir, f"SELECT * FROM ({PREDICT_REQUESTS_JOB}) WHERE is_valid")
     assert_same_rows(answers.select(*columns), tuples(valid.select(columns)))

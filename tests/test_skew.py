@@ -16,6 +16,7 @@ from roadflow.operators.percentiles import continuous_percentile, discrete_perce
 from roadflow.operators.ranking import number_rows
 from roadflow.operators.scaling import fit_ranges, scaled, unscaled, with_ranges
 from roadflow.operators.spells import find_spells
+from roadflow.settings import GROUP_ROWS
 from tests.support import HOUR, MONDAY, assert_same_rows, session_settings, tuples
 
 SERIES_SCHEMA = "location_id string, datetime timestamp_ntz, traffic_volume int"
@@ -85,6 +86,17 @@ def test_a_site_that_reports_every_few_seconds_is_cut_into_small_blocks(rows):
     assert max(Counter(blocks).values()) <= 40
 
 
+def test_a_burst_is_sliced_by_rows_and_not_by_time(spark):
+    after = F.when(F.col("id") < 50_000, F.col("id")).otherwise(10**12)
+    time = F.timestamp_add("MICROSECOND", after, F.lit("2021-03-01").cast("timestamp_ntz"))
+    burst = spark.range(50_001).select(F.lit("A"), time, "id").toDF("location_id", "datetime", "id")
+    with session_settings(spark, {GROUP_ROWS.key: 2000}):
+        lagged = features.with_lags(burst, "id", [1]).toPandas().sort_values("id")
+    assert lagged[series.BLOCK].is_monotonic_increasing
+    assert lagged[series.BLOCK].value_counts().max() <= 2 * 2000
+    assert list(lagged.lag_1[1:]) == list(range(50_000))
+
+
 def test_spells_are_joined_up_across_blocks(rows, timelines):
     expected = []
     for site, timeline in timelines.items():

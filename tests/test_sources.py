@@ -36,11 +36,17 @@ def test_one_header_is_skipped_per_file_however_the_file_is_split(spark, tmp_pat
     assert_same_rows(found, expected)
 
 
-def test_restored_files_give_back_their_names_and_lines(spark, tmp_path, as_if_huge):
-    files = {"007": ["header", *map(str, range(100))], "1": ["", "after a blank header"]}
-    restore_files(as_frame(spark, "export_lines", archive(files)), str(tmp_path), "files")
+@pytest.mark.parametrize("ordered", [False, True])
+def test_restored_files_give_back_their_names_and_lines(spark, tmp_path, as_if_huge, ordered):
+    files = {"007": ["header", *map(str, range(300))], "1": ["", "after a blank header"]}
+    rows = as_frame(spark, "export_lines", archive(files)[::-1]).repartition(3)
+    restore_files(rows, str(tmp_path), "files", ordered)
     expected = [(name, line) for name, lines in files.items() for line in lines[1:]]
-    assert_same_rows(read_lines(spark, str(tmp_path / "files")), expected)
+    found = read_lines(spark, str(tmp_path / "files"), ordered)
+    if ordered:
+        assert tuples(found.orderBy("file_name", "line_order").drop("line_order")) == expected
+    else:
+        assert_same_rows(found, expected)
     assert len(list(tmp_path.rglob("part-*"))) > len(files)
 
 
@@ -143,7 +149,11 @@ def test_a_missing_or_half_written_report_has_no_rows(spark, tmp_path):
 
 def test_a_report_can_be_one_json_list_or_a_default(spark, tmp_path):
     (tmp_path / "listed.json").write_text('[\n  {"id": 4},\n  {"id": 5}\n]')
-    for name, expected in (("listed", [(4,), (5,)]), ("absent", [(0,)])):
+    for name, text in {"alone": '{"id": 6}', "empty": "[]", "cut": '[{"id": 4}, {"id'}.items():
+        (tmp_path / f"{name}.json").write_text(text)
+    write_report(spark.range(0), str(tmp_path), "no_records")
+    unusable = dict.fromkeys(["absent", "empty", "cut", "no_records"], [(0,)])
+    for name, expected in ({"listed": [(4,), (5,)], "alone": [(6,)]} | unusable).items():
         report = read_report(spark, str(tmp_path), name, "id long", default=spark.range(1))
         assert tuples(report) == expected
 
@@ -164,6 +174,11 @@ def test_work_is_stored_in_the_folder_that_the_session_names(spark):
     assert Path(file.removeprefix("file:")).is_relative_to(shared)
 
 
+def test_a_single_machine_gets_a_folder_without_its_session_being_changed():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert Path(storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))).is_dir()
+
+
 def test_a_scope_removes_only_the_work_folders_made_inside_it(spark):
     outside = Path(storage.work_folder(spark, "outside").removeprefix("file:"))
     with storage.work_scope(spark):

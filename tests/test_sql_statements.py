@@ -3,6 +3,7 @@
 from importlib import import_module
 from importlib.util import find_spec
 
+import pyarrow as pa
 import pytest
 
 from roadflow.catalog import entry_points
@@ -20,9 +21,16 @@ def statement_of(query):
 STATED = [pytest.param(q, id=name) for name, q in entry_points().items() if statement_of(q)]
 
 
+def types_of(table):
+    """The column types by name. DuckDB's sums of integers are 128 bits wide, and Spark's 64."""
+    wide = pa.decimal128(38, 0)
+    return {field.name: pa.int64() if field.type == wide else field.type for field in table.schema}
+
+
 def check(spark, query, data_dir):
     actual, expected = query(spark, data_dir).toArrow(), run_sql(data_dir, statement_of(query))
     assert actual.column_names == expected.column_names
+    assert types_of(actual) == types_of(expected)
     assert_same_rows(actual, tuples(expected))
     return actual
 
