@@ -1,6 +1,6 @@
 """Jobs that keep stored tables current, delivery by delivery, through delays and corrections."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.exact import mean_from_units, sum_of_units
@@ -11,12 +11,14 @@ from roadflow.sources.results import output_folder
 from roadflow.sources.storage import child
 from roadflow.sources.stored_table import Rollup, StoredTable
 
+KEY = (SITE, TIME)
+
 
 class CurrentReadings:
     """A table with the latest reading of each site and time, and a quarantine for keyless ones."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = StoredTable(spark, child(folder, "current_readings"), READINGS, TIME)
+        self.table = StoredTable(spark, child(folder, "current_readings"), READINGS, TIME, KEY)
         self.quarantine = StoredTable(
             spark, child(folder, "keyless_readings"), READINGS, "received_at"
         )
@@ -32,54 +34,48 @@ class SiteReport:
     """The per-site report on the current readings, updated without reading their whole history.
 
     A maximum cannot be taken back when its reading is corrected. So totals are kept per site and
-    period: a delivery recomputes those of the periods it touches, and the report adds them up.
+    day: a delivery recomputes those that it touches, and the report adds up those of its sites.
     """
 
     MEANS = {"avg_traffic": VOLUME, "avg_speed": "avg_speed_kmh"}
 
     def __init__(self, spark: SparkSession, folder: str):
         counted = subset(READINGS, READING_ID, SITE, TIME, *self.MEANS.values(), "incident_flag")
-        self.readings = StoredTable(spark, child(folder, "counted_readings"), counted, TIME)
-        self.totals = Rollup(self.readings, child(folder, "site_totals"), self._period_totals, TIME)
-        reported = self._add_up(self.totals.read(periods=())).schema
-        self.report = StoredTable(spark, child(folder, "site_report"), reported)
+        self.readings = StoredTable(spark, child(folder, "counted_readings"), counted, TIME, KEY)
+        site, day = {SITE: F.col(SITE)}, {"day": F.col(TIME).cast("date")}
+        self.totals = Rollup(
+            self.readings, child(folder, "site_totals"), site | day, self._daily_totals(), "day"
+        )
+        self.report = Rollup(self.totals, child(folder, "site_report"), site, self._added_up())
 
     def apply(self, delivery: DataFrame) -> None:
         """Bring the report up to date. Sites that the delivery doesn't mention keep their rows."""
         keyed, _ = split_by_key(delivery)
-        periods = keep_latest(self.readings, keyed)
-        if not periods:
-            return
-        self.totals.refresh(periods)
-        delivered = keyed.select(SITE).distinct()
-        refreshed = self._add_up(self.totals.read().join(delivered, SITE, "left_semi"))
-        untouched = self.report.read().join(delivered, SITE, "left_anti")
-        self.report.replace(untouched.unionByName(refreshed))
-
-    def _period_totals(self, readings: DataFrame) -> DataFrame:
-        period = self.readings.period_of(F.col(TIME)).alias("_period")
-        totals = readings.groupBy(SITE, period).agg(
-            F.min(TIME).alias(TIME),
+        scope = keep_latest(self.readings, keyed)
+        self.totals.refresh(keyed, scope)
+        self.report.refresh(keyed, scope)
+
+    def _daily_totals(self) -> list[Column]:
+        return [
             *[sum_of_units(F.col(name)).alias(f"{name}_units") for name in self.MEANS.values()],
             *[F.count(name).alias(f"{name}_count") for name in self.MEANS.values()],
             F.max(VOLUME).alias("max_traffic"),
             F.sum("incident_flag").alias("total_incidents"),
             F.count("*").alias("records"),
-        )
-        return totals.drop("_period")
+        ]
 
-    def _add_up(self, totals: DataFrame) -> DataFrame:
+    def _added_up(self) -> list[Column]:
         traffic, speed = (
             mean_from_units(F.sum(f"{name}_units"), F.sum(f"{name}_count"), 1).alias(mean)
             for mean, name in self.MEANS.items()
         )
-        return totals.groupBy(SITE).agg(
+        return [
             traffic,
             F.max("max_traffic").alias("max_traffic"),
             speed,
             F.sum("total_incidents").alias("total_incidents"),
             F.sum("records").alias("records"),
-        )
+        ]
 
 
 def upsert_readings(

@@ -1,16 +1,16 @@
 """Updates of stored tables that can be repeated safely.
 
-Applying the same rows again changes nothing, so a job that stopped halfway simply starts its
-delivery over. Each update returns the periods that its rows belong to, for whatever is derived
-from the table to be refreshed there.
+Applying the same rows again writes nothing, so a job that stopped halfway simply starts its
+delivery over. Each update returns the scope of its rows, for whatever is derived from the table
+to be refreshed there.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.operators.series import latest_versions
-from roadflow.schemas import SITE, TIME
-from roadflow.sources.stored_table import StoredTable
+from roadflow.schemas import READING_ID, SITE, TIME
+from roadflow.sources.stored_table import Scope, StoredTable
 
 
 def split_by_key(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -19,23 +19,30 @@ def split_by_key(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return readings.filter(has_key), readings.filter(~has_key)
 
 
-def append_new(table: StoredTable, rows: DataFrame, key: str) -> list[int]:
+def append_new(table: StoredTable, rows: DataFrame, key: str) -> Scope:
     """Append each message that the table does not hold yet, once.
 
-    Rows with the same ``key`` must be copies. They then share a period, so only the touched periods
-    are searched, however late a copy arrives.
+    Rows with the same ``key`` must be copies. They then share a day, so only the touched days and
+    that range of keys are searched, however late a copy arrives.
     """
-    periods = table.periods_touched(rows)
-    if periods:
+    scope = Scope.of(rows, table.time_column, key)
+    if scope:
         distinct = rows.select(*table.schema.names).distinct()
-        table.append(distinct.join(table.read(periods).select(key), key, "left_anti"))
-    return periods
+        table.append(distinct.join(table.history(scope).select(key), key, "left_anti"))
+    return scope
 
 
-def keep_latest(table: StoredTable, readings: DataFrame) -> list[int]:
+def keep_latest(table: StoredTable, readings: DataFrame) -> Scope:
     """Merge readings into a table that holds the highest reading id of each site and time."""
-    periods = table.periods_touched(readings)
-    if periods:
-        versions = table.read(periods).unionByName(readings.select(*table.schema.names))
-        table.replace(latest_versions(versions), periods)
-    return periods
+    scope = Scope.of(readings, TIME, SITE)
+    if scope:
+        held = table.history(scope).select(SITE, TIME, READING_ID).toDF("_site", "_time", "_id")
+        outdated = [
+            F.col(SITE) == F.col("_site"),
+            F.col(TIME) == F.col("_time"),
+            F.col(READING_ID) <= F.col("_id"),
+        ]
+        table.append(
+            latest_versions(readings.select(*table.schema.names)).join(held, outdated, "anti")
+        )
+    return scope

@@ -26,5 +26,5 @@ BROADCAST_BYTES = Setting("spark.roadflow.broadcastBytes", 64 * 1024 * 1024)
 # A join key, a stretch of one site's series or a file with more rows than this is cut into slices.
 GROUP_ROWS = Setting("spark.roadflow.groupRows", 100_000)
 
-# The days in one partition of a stored table. An update rewrites only the partitions it touches.
+# The days in one partition of a stored table. An update looks only into the partitions it touches.
 PERIOD_DAYS = Setting("spark.roadflow.periodDays", 56)

@@ -30,11 +30,15 @@ def cut_by_file(archive: DataFrame, count: int = DEFAULT_DELIVERIES) -> list[Dat
     return [archive.filter(delivery == number) for number in range(count)]
 
 
-def cut_table(
-    spark: SparkSession, data_dir: str, name: str, count: int = DEFAULT_DELIVERIES
-) -> list[DataFrame]:
-    """Cut an input table into deliveries: messages by their arrival, archived lines by file."""
-    rows = read_table(spark, data_dir, name)
+def cut_deliveries(rows: DataFrame, name: str, count: int = DEFAULT_DELIVERIES) -> list[DataFrame]:
+    """Cut rows of an input table into deliveries: messages by arrival, archived lines by file."""
     if name in ARRIVAL_COLUMNS:
         return cut_by_arrival(rows, ARRIVAL_COLUMNS[name], count)
     return cut_by_file(rows, count)
+
+
+def cut_table(
+    spark: SparkSession, data_dir: str, name: str, count: int = DEFAULT_DELIVERIES
+) -> list[DataFrame]:
+    """Cut a whole input table into deliveries."""
+    return cut_deliveries(read_table(spark, data_dir, name), name, count)

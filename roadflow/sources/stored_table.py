@@ -1,12 +1,18 @@
-"""A Parquet table that incremental and streaming jobs can update safely.
+"""Parquet tables that incremental and streaming jobs can update safely, at the cost of the update.
 
-Spark cannot overwrite a folder that it is reading, and a stop halfway through an overwrite would
-lose the table. So each update is written to a new folder, and only then does a new, numbered index
-document list the folders that make up the table. Only one job may write to a table at a time.
+Each update is written to a new folder, and only then does a new, numbered index document list the
+folders that make up the table, so a stop leaves the last complete table. Nothing stored is
+rewritten for an update: a changed row is appended, and the latest version of each key is picked
+when reading. Only one job may write to a table at a time.
 """
 
+import math
 import uuid
-from collections.abc import Callable, Collection
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,22 +24,67 @@ from roadflow.sources import storage
 from roadflow.sources.storage import child
 
 PERIOD = "period"
+ALL_DAYS = range(-(2**31), 2**31)
 
-# Appending merges a period's folders once there are this many, so small files don't pile up.
-MOST_FOLDERS_PER_PERIOD = 32
-# A superseded folder outlives this many updates, for the sake of readers that still use it.
+# Stored beside each row. Parquet readers can skip by a day's number, but not by a zone-less time.
+DAY, VERSION, GONE = "_day", "_version", "_gone"
+BOOKKEEPING = f"{DAY} int, {VERSION} long, {GONE} boolean"
+
+# So many folders of one period and of like size are merged, so a row is copied only a few times.
+FOLDERS_PER_MERGE = 8
+# A superseded folder or index outlives this many updates, for the sake of readers that still use
+# it.
 GRACE_UPDATES = 16
 
 
+class _Folder(NamedTuple):
+    name: str
+    period: int
+    size: int
+
+
+@dataclass(frozen=True)
+class Scope:
+    """The part of a table that a batch can concern: some ascending days, and ranges of key columns.
+    """
+
+    days: Sequence[int]
+    ranges: Mapping[str, tuple]
+
+    @classmethod
+    def of(cls, rows: DataFrame, time: str, key: str) -> Self:
+        """The days and the key range of some rows. The calendar bounds how many days there can be.
+        """
+        days, *ends = (
+            rows.agg(F.collect_set(day_number(F.col(time))), F.min(key), F.max(key)).first()
+        )
+        return cls(sorted(days), {key: tuple(ends)})
+
+    def __bool__(self) -> bool:
+        return bool(self.days)
+
+    def meets(self, first_day: int, end_day: int) -> bool:
+        """Whether one of the days lies in a span, whose end is exclusive."""
+        return bisect_left(self.days, first_day) < bisect_left(self.days, end_day)
+
+    def has_day(self) -> Column:
+        """Whether a stored row's day is among the days."""
+        spanned = F.col(DAY).between(self.days[0], self.days[-1])
+        if self.days[-1] - self.days[0] < len(self.days):
+            return spanned
+        return spanned & F.expr(f"{DAY} IN {tuple(self.days)}")
+
+
 def _index_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
 class StoredTable:
-    """A table that is divided into periods of a time column, or kept whole if there is none.
+    """A table in periods of a time column, if it has one, and with one row per ``keys``, if any.
 
-    An update reads and rewrites only the periods that it touches. Their length is fixed by the
-    first update.
+    Within a period, files are ordered by day and then by the keys or the first column, so that a
+    read with a scope skips most of their pages. All versions of a key must have one day. The length
+    of the periods is fixed by the first update.
     """
 
     def __init__(
@@ -42,117 +93,171 @@ class StoredTable:
         folder: str,
         schema: StructType,
         time_column: str | None = None,
-        period_days: int | None = None,
+        keys: Sequence[str] = (),
     ):
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.time_column = time_column
-        # The folders that this object has written, each with the last version that used it.
-        self._own_folders: dict[str, int] = {}
+        self.keys = list(keys)
+        # What this object has written, each with the last version that used it.
+        self._own_paths: dict[str, int] = {}
+        self._has_committed = False
         self._indexes = child(folder, "index")
-        versions = (int(n.removesuffix(".json")) for n in storage.list_names(spark, self._indexes))
-        self._version = max(versions, default=0)
-        self.period_days = self._index().get("period_days", period_days or PERIOD_DAYS.of(spark))
-
-    def period_of(self, time: Column) -> Column:
-        """The number of the period that a time falls in."""
-        return F.coalesce(F.floor(day_number(time) / self.period_days), F.lit(0))
-
-    def periods(self) -> list[int]:
-        """The periods that the table has rows in."""
-        return sorted(self._folders())
-
-    def periods_touched(self, rows: DataFrame) -> list[int]:
-        """The periods that some rows belong to. The calendar bounds how many there can be."""
-        return [period for (period,) in rows.select(self._period()).distinct().collect()]
-
-    def read(self, periods: Collection[int] | None = None) -> DataFrame:
-        """The rows of some periods, or of all, as the last finished update left them."""
-        paths = self.paths(periods)
-        if not paths:
-            return storage.no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def paths(self, periods: Collection[int] | None = None) -> list[str]:
+        self._version = 0
+        self.period_days = self._index().get("period_days", PERIOD_DAYS.of(spark))
+
+    def read(self, scope: Scope | None = None) -> DataFrame:
+        """The rows in a scope, or all, as the last finished update left them."""
+        rows = self._latest(self._scan(self._folders(scope), scope))
+        return rows.filter(~F.col(GONE)).select(*self.schema.names)
+
+    def history(self, scope: Scope) -> DataFrame:
+        """The rows in a scope, along with any of their earlier versions that are still stored."""
+        return self._scan(self._folders(scope), scope).select(*self.schema.names)
+
+    def paths(self) -> list[str]:
         """The folders in use. The others are superseded or unfinished."""
+        return [child(self.folder, folder.name) for folder in self._folders()]
+
+    def append(self, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
+        """Add rows, each in the place of any with its key, and take the ``withdrawn`` ones out."""
+        update = self._stamped(rows)
+        if withdrawn is not None:
+            update = update.union(self._stamped(withdrawn, gone=True))
+        if written := self._write(update):
+            self._commit(self._folders() + written)
+            self._compact()
+
+    def replace(self, rows: DataFrame) -> None:
+        """Put rows in the place of the whole table."""
+        self._commit(self._write(self._stamped(rows)))
+
+    def _stamped(self, rows: DataFrame, gone: bool = False) -> DataFrame:
+        self._index()
+        day = day_number(F.col(self.time_column)) if self.time_column else F.lit(None)
+        stamps = F.coalesce(day, F.lit(0)), F.lit(self._version + 1).cast("long"), F.lit(gone)
+        return rows.select(*self.schema.names, *stamps).toDF(*self.schema.names, DAY, VERSION, GONE)
+
+    def _scan(self, folders: Sequence[_Folder], scope: Scope | None = None) -> DataFrame:
+        schema = StructType([*self.schema, *StructType.fromDDL(BOOKKEEPING)])
+        if not folders:
+            return storage.no_rows(self.spark, schema)
+        rows = self.spark.read.schema(schema).parquet(
+            *[child(self.folder, f.name) for f in folders]
+        )
+        if scope is None:
+            return rows
+        for key in scope.ranges.keys() & set(self.schema.names):
+            rows = rows.filter(F.col(key).between(*scope.ranges[key]))
+        return rows.filter(scope.has_day()) if self.time_column else rows
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        if not self.keys:
+            return versions
+        others = [F.max_by(n, VERSION).alias(n) for n in versions.columns if n not in self.keys]
+        return versions.groupBy(*self.keys).agg(*others)
+
+    def _write(self, rows: DataFrame) -> list[_Folder]:
+        """Write rows to new folders, one per period, that no index lists yet."""
+        update = f"update-{uuid.uuid4().hex}"
+        home, order = child(self.folder, update), [
+            PERIOD, DAY, *(self.keys or self.schema.names[:1])
+        ]
+        # This gathers each period into few files, and splits one that is too large for a task.
+        dated = rows.withColumn(PERIOD, F.floor(F.col(DAY) / self.period_days)).hint(
+            "rebalance", PERIOD
+        )
+        dated.sortWithinPartitions(*order).write.partitionBy(PERIOD).parquet(home)
+        names = [child(update, name) for name in storage.list_names(self.spark, home)]
+        if names:
+            self._own_paths[update] = self._version + 1
+        else:
+            storage.remove_own(self.spark, home)
+        sizes = (storage.size_of(self.spark, child(self.folder, name)) for name in names)
         return [
-            child(self.folder, name)
-            for period, names in sorted(self._folders().items())
-            if periods is None or period in periods
-            for name in names
+            _Folder(name, int(name.rpartition("=")[2]), size) for name, size in zip(names, sizes)
+        ]
+
+    def _compact(self) -> None:
+        """Merge the folders of like size that have piled up, dropping the versions they outdate."""
+        folders, tiers = self._folders(), defaultdict(list)
+        for folder in folders:
+            tiers[folder.period, int(math.log(folder.size, FOLDERS_PER_MERGE))].append(folder)
+        piled = [
+            folder for tier in tiers.values() if len(tier) >= FOLDERS_PER_MERGE for folder in tier
         ]
+        if piled:
+            merged = self._write(self._latest(self._scan(piled)))
+            self._commit([folder for folder in folders if folder not in piled] + merged)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to the table."""
-        folders = self._folders()
-        crowded = [period for period in folders if len(folders[period]) >= MOST_FOLDERS_PER_PERIOD]
-        self.replace(self.read(crowded).unionByName(rows.select(*self.schema.names)), crowded)
-
-    def replace(self, rows: DataFrame, periods: Collection[int] | None = None) -> None:
-        """Put rows in the place of some periods, or of the whole table."""
-        folders = {
-            period: names
-            for period, names in self._folders().items()
-            if periods is not None and period not in periods
+    def _commit(self, folders: Sequence[_Folder]) -> None:
+        """Publish the next index, and remove what this object wrote and is long superseded.
+
+        What earlier runs wrote is never removed.
+        """
+        name, index = _index_name(self._version + 1), {
+            "period_days": self.period_days, "folders": folders
         }
-        for period, name in self._write(rows).items():
-            folders.setdefault(period, []).append(name)
-            self._own_folders[name] = self._version + 1
-        index = {"period_days": self.period_days, "folders": folders}
-        storage.write_document(self.spark, self._indexes, _index_name(self._version + 1), index)
+        storage.write_document(self.spark, self._indexes, name, index)
         self._version += 1
-        self._retire(in_use={name for names in folders.values() for name in names})
-
-    def _write(self, rows: DataFrame) -> dict[int, str]:
-        """Write rows to new folders, one per period, that no index lists yet."""
-        update = f"update-{uuid.uuid4().hex}"
-        rows = rows.select(*self.schema.names, self._period().alias(PERIOD))
-        if self.time_column:
-            # This gathers each period into few files, and splits one that is too large for a task.
-            rows = rows.hint("rebalance", PERIOD)
-        rows.write.partitionBy(PERIOD).parquet(child(self.folder, update))
-        names = storage.list_names(self.spark, child(self.folder, update))
-        return {int(name.removeprefix(f"{PERIOD}=")): child(update, name) for name in names}
-
-    def _retire(self, in_use: set[str]) -> None:
-        """Remove this object's own long-superseded folders. Those of earlier runs are kept."""
-        for name, last_used in list(self._own_folders.items()):
-            if name in in_use:
-                self._own_folders[name] = self._version
+        # A run's first index stays, so that a reader that holds the one before notices the change.
+        if self._has_committed:
+            self._own_paths[child("index", name)] = self._version
+        self._has_committed = True
+        in_use = {folder.name.partition("/")[0] for folder in folders}
+        for path, last_used in list(self._own_paths.items()):
+            if path in in_use:
+                self._own_paths[path] = self._version
             elif self._version - last_used > GRACE_UPDATES:
-                storage.remove_own(self.spark, child(self.folder, name))
-                del self._own_folders[name]
+                storage.remove_own(self.spark, child(self.folder, path))
+                del self._own_paths[path]
 
-    def _period(self) -> Column:
-        return self.period_of(F.col(self.time_column)) if self.time_column else F.lit(0)
+    def _has_index(self, version: int) -> bool:
+        return storage.exists(self.spark, child(self._indexes, _index_name(version)))
 
     def _index(self) -> dict:
         """The latest index, including any that was written since the last look."""
-        while storage.exists(self.spark, child(self._indexes, _index_name(self._version + 1))):
-            self._version += 1
+        if not self._has_index(self._version) or self._has_index(self._version + 1):
+            names = storage.list_names(self.spark, self._indexes)
+            self._version = max((int(name.removesuffix(".json")) for name in names), default=0)
         return storage.read_document(self.spark, self._indexes, _index_name(self._version), {})
 
-    def _folders(self) -> dict[int, list[str]]:
-        return {int(period): names for period, names in self._index().get("folders", {}).items()}
+    def _folders(self, scope: Scope | None = None) -> list[_Folder]:
+        folders = [_Folder(*listed) for listed in self._index().get("folders", [])]
+        if scope is None or not self.time_column:
+            return folders
+        days = self.period_days
+        return [f for f in folders if scope.meets(f.period * days, (f.period + 1) * days)]
 
 
 class Rollup(StoredTable):
-    """A stored aggregate of another table, whose groups never reach across that table's periods."""
+    """A stored aggregate of another table, of which an update recomputes only the touched groups.
+
+    ``groups`` names the expressions that the source is grouped by. If one of them is the
+    ``time_column``, no group may reach across midnight.
+    """
 
     def __init__(
         self,
         source: StoredTable,
         folder: str,
-        aggregate: Callable[[DataFrame], DataFrame],
-        time_column: str,
+        groups: Mapping[str, Column],
+        measures: Sequence[Column],
+        time_column: str | None = None,
     ):
-        schema = aggregate(source.read(periods=())).schema
-        super().__init__(source.spark, folder, schema, time_column, source.period_days)
-        self.source = source
-        self.aggregate = aggregate
-
-    def refresh(self, periods: Collection[int]) -> None:
-        """Recompute the periods in which the source may have changed."""
-        if periods:
-            self.replace(self.aggregate(self.source.read(periods)), periods)
+        self.source, self.groups, self.measures = source, dict(groups), measures
+        keyed = storage.no_rows(source.spark, source.schema).withColumns(self.groups)
+        schema = keyed.groupBy(*groups).agg(*measures).schema
+        super().__init__(source.spark, folder, schema, time_column, list(groups))
+
+    def refresh(self, touched: DataFrame, scope: Scope) -> None:
+        """Recompute the groups of some rows in a scope, and store those that have changed."""
+        if not scope:
+            return
+        groups = touched.withColumns(self.groups).select(*self.keys)
+        # A group needs all its rows, so only what is part of its key may narrow the reading.
+        ranges = {key: ends for key, ends in scope.ranges.items() if key in self.keys}
+        scope = Scope(scope.days if self.time_column else ALL_DAYS, ranges)
+        fresh = self.source.read(scope).withColumns(self.groups).join(groups, self.keys, "semi")
+        self.append(fresh.groupBy(*self.keys).agg(*self.measures).subtract(self.read(scope)))

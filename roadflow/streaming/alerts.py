@@ -1,12 +1,15 @@
 """Feeds that raise alerts on the live readings."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow.functions.clock import day_number
 from roadflow.functions.traffic import SEVERE_LOAD
 from roadflow.operators import anomalies, enrich
 from roadflow.operators.series import drop_incomplete
-from roadflow.operators.spells import find_spells
+from roadflow.operators.spells import LONGEST_STEP_MINUTES, find_spells
 from roadflow.operators.upserts import append_new
 from roadflow.schemas import (
     CLOCK_TIME,
@@ -23,8 +26,8 @@ from roadflow.schemas import (
     subset,
 )
 from roadflow.sources.results import write_table
-from roadflow.sources.storage import child, is_finished
-from roadflow.sources.stored_table import StoredTable
+from roadflow.sources.storage import cached, child, is_finished
+from roadflow.sources.stored_table import ALL_DAYS, Scope, StoredTable
 from roadflow.streaming.feed import Feed
 
 CONGESTION_ALERTS = schema_of(
@@ -33,6 +36,7 @@ CONGESTION_ALERTS = schema_of(
 ANOMALY_ALERTS = schema_of(
     reading_id=LONG, location_id=STRING, datetime=CLOCK_TIME, score=DOUBLE, threshold=DOUBLE
 )
+START, END = "start_time", "end_time"
 NORMS, THRESHOLDS = "volume_norms", "anomaly_thresholds"
 
 
@@ -42,37 +46,47 @@ class CongestionAlerts(Feed):
     def __init__(self, spark: SparkSession, folder: str, sites: DataFrame):
         super().__init__(spark, folder)
         self.roads = sites.select(SITE, "lanes")
-        kept = subset(READINGS, READING_ID, SITE, TIME, VOLUME)
+        kept = subset(READINGS, SITE, TIME, READING_ID, VOLUME)
         self.severe = StoredTable(spark, child(folder, "severe_readings"), kept, TIME)
         self.alerts = StoredTable(
-            spark,
-            child(folder, "congestion_alerts"),
-            CONGESTION_ALERTS,
-            "end_time",
-            self.severe.period_days,
+            spark, child(folder, "congestion_alerts"), CONGESTION_ALERTS, END, keys=(SITE, END)
         )
 
     def apply(self, batch: DataFrame) -> None:
         measured = drop_incomplete(batch, [SITE, TIME, VOLUME])
         loaded = enrich.with_utilisation(enrich.with_sites(measured, self.roads))
-        touched = append_new(self.severe, loaded.filter(F.col("load") > SEVERE_LOAD), READING_ID)
-        if touched:
-            # A reading at the very start of a period can extend an alert from the period before.
-            self._redo_alerts(since=min(touched) - 1)
-
-    def _redo_alerts(self, since: int) -> None:
-        """Recompute the alerts that end in a period or later, from where the first one began."""
-        reopened = [period for period in self.alerts.periods() if period >= since]
-        starts = self.alerts.read(reopened).select(F.col("start_time").alias(TIME))
-        earliest = min([since, *self.severe.periods_touched(starts)])
-        readings = self.severe.read([p for p in self.severe.periods() if p >= earliest])
-        moments = readings.groupBy(SITE, TIME).agg(
-            F.count("*").alias("readings"), F.max(VOLUME).alias(VOLUME)
+        severe = loaded.filter(F.col("load") > SEVERE_LOAD).select(*self.severe.schema.names)
+        with cached(severe):
+            if append_new(self.severe, severe, READING_ID):
+                self._redo_alerts(severe)
+
+    def _redo_alerts(self, delivered: DataFrame) -> None:
+        """Recompute the alerts of the delivered sites that lie within a step of the delivered
+        times."""
+        scope, step = Scope.of(delivered, TIME, SITE), F.make_dt_interval(
+            mins=F.lit(LONGEST_STEP_MINUTES)
         )
-        spells = find_spells(moments, F.lit(True), {"records": F.sum("readings")})
-        # Spells that end earlier may be cut short here, and their stored alerts have not changed.
-        ends_since = self.alerts.period_of(F.col("end_time")) >= since
-        self.alerts.replace(spells.filter(ends_since), reopened)
+        spans = delivered.groupBy(SITE).agg(F.min(TIME).alias("_from"), F.max(TIME).alias("_to"))
+        is_near = (F.col(END) >= F.col("_from") - step) & (F.col(START) <= F.col("_to") + step)
+        later = self.alerts.read(replace(scope, days=range(scope.days[0] - 1, ALL_DAYS.stop)))
+        with cached(later.join(spans, SITE).filter(is_near).drop("_from", "_to")) as reopened:
+            reach = (
+                spans.union(reopened.select(SITE, START, END))
+                .groupBy(SITE)
+                .agg(F.min("_from").alias("_from"), F.max("_to").alias("_to"))
+            )
+            first, last = reach.agg(day_number(F.min("_from")), day_number(F.max("_to"))).first()
+            moments = (
+                self.severe.read(replace(scope, days=range(first, last + 1)))
+                .join(reach, SITE)
+                .filter(F.col(TIME).between(F.col("_from"), F.col("_to")))
+                .groupBy(SITE, TIME)
+                .agg(F.count("*").alias("readings"), F.max(VOLUME).alias(VOLUME))
+            )
+            spells = find_spells(moments, F.lit(True), {"records": F.sum("readings")})
+            with cached(spells.select(*CONGESTION_ALERTS.names)) as alerts:
+                superseded = reopened.join(alerts, self.alerts.keys, "anti")
+                self.alerts.append(alerts.subtract(reopened), withdrawn=superseded)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -1,13 +1,14 @@
 """What all streaming jobs share: an inbox of arriving files, a checkpoint and a stored result."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from roadflow.sources.results import publisher
-from roadflow.sources.storage import child, is_finished
+from roadflow.schemas import TABLES
+from roadflow.sources.deliveries import cut_deliveries
+from roadflow.sources.results import publisher, write_table
+from roadflow.sources.storage import child, is_finished, list_names, materialize
 from roadflow.sources.tables import stream_table
 
 
@@ -17,7 +18,7 @@ class Feed(ABC):
     Spark's checkpoint remembers which files have been read, and repeats a batch that was cut short.
     ``apply`` must therefore give the same tables when it sees a batch twice. Readings can be months
     late, so no feed uses a watermark: history is kept in tables that are divided by time, of which
-    a batch reads only the periods that it touches.
+    a batch reads only the days and keys that it touches.
     """
 
     # The input table whose rows the feed receives.
@@ -56,15 +57,31 @@ class Feed(ABC):
         """Write a delivery as the files that a sender would have put in the inbox."""
         publisher(delivery).parquet(child(inbox, name))
 
-    def replay(self, deliveries: Iterable[DataFrame]) -> DataFrame:
+    def replay(self, history: DataFrame) -> DataFrame:
         """Load history through the stream, which stops and resumes after each delivery.
 
-        History is loaded once per output folder: a second replay only finishes the first.
+        A delivery's message ids are noted before it lands. So a later replay into the same folder
+        finishes an interrupted delivery, and then delivers just the messages that are new.
         """
-        inbox = child(self.folder, "replayed", type(self).__name__)
-        for number, delivery in enumerate(deliveries):
-            name = f"delivery-{number}"
+        inbox, notes = (
+            child(self.folder, part, type(self).__name__) for part in ("replayed", "noted")
+        )
+        key = TABLES[self.source].names[0]
+        noted = [
+            n for n in list_names(self.spark, notes) if is_finished(self.spark, child(notes, n))
+        ]
+
+        def ids_of(*names: str) -> DataFrame:
+            return self.spark.read.schema(f"{key} long").parquet(*[child(notes, n) for n in names])
+
+        for name in noted:
             if not is_finished(self.spark, child(inbox, name)):
-                self.land(delivery, inbox, name)
+                self.land(history.join(ids_of(name), key, "semi"), inbox, name)
+        fresh = (
+            materialize(history.join(ids_of(*noted), key, "anti"), "fresh") if noted else history
+        )
+        for number, delivery in enumerate(cut_deliveries(fresh, self.source), start=len(noted)):
+            write_table(delivery.select(key), notes, f"delivery-{number}")
+            self.land(delivery, inbox, f"delivery-{number}")
             self.start(inbox).awaitTermination()
         return self.result()

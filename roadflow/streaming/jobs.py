@@ -2,12 +2,12 @@
 
 Given an ``inbox``, a job reads the files there, and with ``every`` it keeps following them.
 Without one it replays the matching input table through the same stream, in several deliveries.
+A replay into a folder that has had one adds only the messages that are new since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.plans.inputs import stored_series
-from roadflow.sources.deliveries import cut_table
 from roadflow.sources.results import output_folder
 from roadflow.sources.tables import read_table
 from roadflow.streaming import alerts
@@ -19,7 +19,7 @@ from roadflow.streaming.requests import RequestScoring
 
 def _run(feed: Feed, data_dir: str, inbox: str | None, every: str | None) -> DataFrame:
     if inbox is None:
-        return feed.replay(cut_table(feed.spark, data_dir, feed.source))
+        return feed.replay(read_table(feed.spark, data_dir, feed.source))
     feed.start(inbox, every).awaitTermination()
     return feed.result()
 

@@ -9,7 +9,7 @@ from roadflow.operators.series import drop_incomplete, latest_rows, latest_versi
 from roadflow.operators.upserts import append_new, keep_latest, split_by_key
 from roadflow.schemas import READING_ID, READINGS, SITE, TIME, VOLUME, subset
 from roadflow.sources.storage import child, no_rows
-from roadflow.sources.stored_table import Rollup, StoredTable
+from roadflow.sources.stored_table import Rollup, Scope, StoredTable
 from roadflow.streaming.feed import Feed
 
 ALLOWED_DELAY_HOURS = 24
@@ -34,14 +34,15 @@ class ReadingIngest(Feed):
         return self.table.read()
 
 
-def _hourly_totals(readings: DataFrame) -> DataFrame:
-    hour = hour_start(hour_number(F.col(TIME))).alias("hour_start")
-    return readings.groupBy(SITE, hour).agg(
+def _hourly_totals(readings: StoredTable, folder: str) -> Rollup:
+    groups = {SITE: F.col(SITE), "hour_start": hour_start(hour_number(F.col(TIME)))}
+    measures = [
         F.count("*").alias("records"),
         F.avg(VOLUME).alias("avg_traffic"),
         F.max(VOLUME).alias("max_traffic"),
         F.count_if(F.col("incident_flag") == 1).alias("incidents"),
-    )
+    ]
+    return Rollup(readings, folder, groups, measures, "hour_start")
 
 
 class SiteHours(Feed):
@@ -55,16 +56,19 @@ class SiteHours(Feed):
         super().__init__(spark, folder)
         self.delay_hours = delay_hours
         counted = subset(READINGS, READING_ID, SITE, TIME, VOLUME, "incident_flag")
-        self.timely = StoredTable(spark, child(folder, "timely_readings"), counted, TIME)
+        self.timely = StoredTable(
+            spark, child(folder, "timely_readings"), counted, TIME, keys=(SITE, TIME)
+        )
         self.too_late = StoredTable(spark, child(folder, "late_readings"), READINGS, "received_at")
-        self.hours = Rollup(self.timely, child(folder, "site_hours"), _hourly_totals, "hour_start")
+        self.hours = _hourly_totals(self.timely, child(folder, "site_hours"))
 
     def apply(self, batch: DataFrame) -> None:
         keyed, _ = split_by_key(batch)
         deadline = F.col(TIME) + F.make_dt_interval(hours=F.lit(self.delay_hours))
         is_late = F.col("received_at") > deadline
         append_new(self.too_late, keyed.filter(is_late), READING_ID)
-        self.hours.refresh(keep_latest(self.timely, keyed.filter(~is_late)))
+        in_time = keyed.filter(~is_late)
+        self.hours.refresh(in_time, keep_latest(self.timely, in_time))
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -106,14 +110,14 @@ class ForecastInputs(Feed):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = _next_inputs(no_rows(spark, self.VERSIONS)).schema
-        self.table = StoredTable(spark, child(folder, "forecast_inputs"), schema)
+        self.table = StoredTable(spark, child(folder, "forecast_inputs"), schema, keys=[SITE])
 
     def apply(self, batch: DataFrame) -> None:
         arrived = drop_incomplete(batch, self.VERSIONS.names).select(*self.VERSIONS.names)
-        sites, stored = arrived.select(SITE).distinct(), self.table.read()
-        remembered = stored.join(sites, SITE, "left_semi").select(SITE, F.inline("recent"))
-        updated = _next_inputs(remembered.unionByName(arrived))
-        self.table.replace(stored.join(sites, SITE, "left_anti").unionByName(updated))
+        if scope := Scope.of(arrived, TIME, SITE):
+            stored = self.table.read(scope).join(arrived.select(SITE), SITE, "left_semi")
+            updated = _next_inputs(stored.select(SITE, F.inline("recent")).unionByName(arrived))
+            self.table.append(updated.subtract(stored))
 
     def result(self) -> DataFrame:
         return self.table.read().drop("recent")

@@ -16,12 +16,13 @@ INVALID = "Invalid"
 ASKED_AT = "requested_at"
 
 
-def _daily_tally(answers: DataFrame) -> DataFrame:
-    day = F.col(ASKED_AT).cast("date").alias("request_date")
-    outcome = F.when(F.col("is_valid"), F.col("congestion")).otherwise(INVALID).alias("outcome")
-    return answers.groupBy(day, outcome).agg(
-        F.count("*").alias("requests"), F.avg(PREDICTION).alias("avg_prediction")
-    )
+def _daily_tally(answers: StoredTable, folder: str) -> Rollup:
+    groups = {
+        "request_date": F.col(ASKED_AT).cast("date"),
+        "outcome": F.when(F.col("is_valid"), F.col("congestion")).otherwise(INVALID),
+    }
+    measures = [F.count("*").alias("requests"), F.avg(PREDICTION).alias("avg_prediction")]
+    return Rollup(answers, folder, groups, measures, "request_date")
 
 
 class RequestScoring(Feed):
@@ -40,9 +41,7 @@ class RequestScoring(Feed):
         self.invalid = StoredTable(
             spark, child(folder, "invalid_requests"), PREDICTION_REQUESTS, ASKED_AT
         )
-        self.tally = Rollup(
-            self.answers, child(folder, "daily_tally"), _daily_tally, "request_date"
-        )
+        self.tally = _daily_tally(self.answers, child(folder, "daily_tally"))
 
     def _answer(self, requests: DataFrame) -> DataFrame:
         return predict_from_profile(parse_requests(requests), self.base_volumes, self.factors)
@@ -50,7 +49,7 @@ class RequestScoring(Feed):
     def apply(self, batch: DataFrame) -> None:
         with cached(self._answer(batch)) as answers:
             append_new(self.invalid, answers.filter(~F.col("is_valid")), "request_id")
-            self.tally.refresh(append_new(self.answers, answers, "request_id"))
+            self.tally.refresh(answers, append_new(self.answers, answers, "request_id"))
 
     def result(self) -> DataFrame:
         return self.tally.read()

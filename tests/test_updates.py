@@ -10,14 +10,16 @@ from pyspark.errors import StreamingQueryException
 
 from roadflow.jobs import incremental_sql
 from roadflow.jobs.incremental import CurrentReadings, SiteReport
+from roadflow.plans.inputs import stored_series
 from roadflow.schemas import READINGS
 from roadflow.settings import PERIOD_DAYS
 from roadflow.sources import storage, stored_table
-from roadflow.sources.stored_table import StoredTable
+from roadflow.sources.stored_table import Scope, StoredTable
 from roadflow.sources.tables import read_table
+from roadflow.streaming import feed as feeds
 from roadflow.streaming import jobs, jobs_sql
-from roadflow.streaming.alerts import CongestionAlerts
-from roadflow.streaming.readings import ReadingIngest, SiteHours
+from roadflow.streaming.alerts import CongestionAlerts, fit_anomaly_model
+from roadflow.streaming.readings import ForecastInputs, ReadingIngest, SiteHours
 from roadflow.streaming.requests import RequestScoring
 from tests.sample_tables import awkward_tables
 from tests.support import (
@@ -32,6 +34,7 @@ from tests.support import (
     session_settings,
     stop_after,
     tuples,
+    write_tables,
 )
 
 YEAR = timedelta(days=365)
@@ -68,28 +71,62 @@ def test_deliveries_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path
     assert ids(current.quarantine) == sorted({row["reading_id"] for row in keyless})
 
 
-def test_a_delivery_rewrites_only_its_own_periods(spark, tmp_path, deliver):
+def stored_rows(folder):
+    return sum(pq.read_metadata(part).num_rows for part in folder.rglob("part-*.parquet"))
+
+
+def with_one_lane(spark, folder):
+    sites = spark.range(1000).selectExpr("CAST(id AS string) AS location_id", "1 AS lanes")
+    return CongestionAlerts(spark, folder, sites)
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (CurrentReadings, 1),
+        (SiteReport, 3),
+        (ReadingIngest, 1),
+        (SiteHours, 2),
+        (ForecastInputs, 1),
+        (with_one_lane, 2),
+    ],
+)
+def test_a_one_row_delivery_writes_a_row_per_table_and_its_repeat_none(
+    spark, tmp_path, deliver, job, tables
+):
+    target = job(spark, str(tmp_path))
+    network = [reading(n, str(n // 3), MONDAY + HOUR * (n % 3), 1700) for n in range(3000)]
+    target.apply(deliver(*network))
+    before = stored_rows(tmp_path)
+    for _ in range(2):
+        target.apply(deliver(reading(3000, "7", volume=1750)))
+        assert stored_rows(tmp_path) == before + tables
+
+
+def test_a_scope_reaches_the_scan(spark, tmp_path, deliver):
     current = CurrentReadings(spark, str(tmp_path))
-    current.apply(deliver(reading(1), reading(2, time=MONDAY + YEAR)))
-    early, late = current.table.paths()
-    with session_settings(spark, {PERIOD_DAYS.key: 1}):
-        CurrentReadings(spark, str(tmp_path)).apply(deliver(reading(3, time=MONDAY + YEAR)))
-    assert early in current.table.paths() and late not in current.table.paths()
-    assert ids(current.table) == [1, 3]
+    current.apply(deliver(reading(1), reading(2, time=MONDAY + YEAR), reading(3, "B")))
+    rows = current.table.read(Scope.of(deliver(reading(4)), "datetime", "location_id"))
+    assert len(current.table.paths()) == 2 and len(rows.inputFiles()) == 1
+    assert tuples(rows.select("reading_id")) == [(1,)]
+
 
+def test_small_updates_are_merged_and_only_own_folders_go(spark, tmp_path, deliver, monkeypatch):
+    def open_table():
+        return StoredTable(spark, str(tmp_path), READINGS, "datetime", keys=["location_id"])
 
-def test_small_appends_are_merged_and_only_own_folders_go(spark, tmp_path, deliver, monkeypatch):
-    monkeypatch.setattr(stored_table, "MOST_FOLDERS_PER_PERIOD", 2)
     monkeypatch.setattr(stored_table, "GRACE_UPDATES", 1)
-    StoredTable(spark, str(tmp_path), READINGS, "datetime").append(deliver(reading(0)))
-    table = StoredTable(spark, str(tmp_path), READINGS, "datetime")
+    open_table().append(deliver(*[reading(n, str(n)) for n in range(100, 20_000)]))
+    open_table().append(deliver(reading(0)), withdrawn=deliver(reading(100, "100")))
+    table = open_table()
     table.append(deliver(reading(1)))
-    of_earlier_run, own = map(Path, table.paths())
-    table.append(deliver(reading(2)))
-    assert len(table.paths()) == 1 and own.exists()
-    table.append(deliver(reading(3)))
+    large, of_earlier_run, own = map(Path, table.paths())
+    for correction in range(2, stored_table.FOLDERS_PER_MERGE):
+        table.append(deliver(reading(correction)))
+    assert len(table.paths()) == 2 and Path(table.paths()[0]) == large and own.exists()
+    table.append(deliver(reading(99, "B")))
     assert of_earlier_run.exists() and not own.exists()
-    assert ids(table) == [0, 1, 2, 3]
+    assert ids(table) == [correction, 99, *range(101, 20_000)]
 
 
 def test_a_stop_during_a_delivery_leaves_the_last_table(spark, tmp_path, deliver, monkeypatch):
@@ -111,7 +148,7 @@ def test_a_correction_takes_back_a_maximum_despite_a_stop(
     sites.apply(deliver(reading(1, volume=9000), reading(2, time=MONDAY + YEAR), reading(3, "B")))
     correction = deliver(reading(4, volume=None))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        stop_after(patch, StoredTable, "replace", tables_written)
+        stop_after(patch, StoredTable, "_commit", tables_written)
         sites.apply(correction)
     sites.apply(correction)
     report = sites.report.read().select("location_id", "avg_traffic", "max_traffic", "records")
@@ -150,12 +187,38 @@ def test_a_stream_that_stops_inside_a_batch_loses_and_doubles_nothing(
     run()
     drop_file(tmp_path / "inbox", "second", table, second)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
-        stop_after(patch, StoredTable, "replace", tables_written)
+        stop_after(patch, StoredTable, "_commit", tables_written)
         run()
     expected = run_sql(awkward_dir, getattr(jobs_sql, job.__name__.upper()))
     assert_same_rows(run(), tuples(expected))
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (jobs.stream_ingest_readings, "readings"),
+        (jobs.stream_site_hours, "readings"),
+        (jobs.stream_forecast_inputs, "readings"),
+        (jobs.stream_congestion_alerts, "readings"),
+        (jobs.stream_anomaly_alerts, "readings"),
+        (jobs.stream_request_scoring, "prediction_requests"),
+        (jobs.stream_export_heatmap, "export_lines"),
+    ],
+)
+def test_a_replay_that_stops_and_resumes_on_a_grown_table_ends_like_a_fresh_one(
+    spark, awkward_dir, tmp_path, monkeypatch, job, table
+):
+    out = str(tmp_path / "out")
+    if job is jobs.stream_anomaly_alerts:
+        fit_anomaly_model(stored_series(spark, awkward_dir), out)
+    half = write_tables(tmp_path / "half", **awkward_tables() | {table: shuffled_halves(table)[0]})
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_after(patch, feeds, "write_table", calls=2)
+        job(spark, half, out)
+    expected = run_sql(awkward_dir, getattr(jobs_sql, job.__name__.upper()))
+    assert_same_rows(job(spark, awkward_dir, out), tuples(expected))
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     feed, inbox = ReadingIngest(spark, str(tmp_path / "out")), tmp_path / "inbox"
     drop_file(inbox, "first", "readings", [reading(1), reading(2, site=None)])
