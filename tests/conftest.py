@@ -39,6 +39,8 @@ def as_if_huge(spark):
 
 @pytest.fixture(scope="session")
 def supplied_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
