@@ -1,12 +1,33 @@
 """Connected components by alternating large and small stars (Kiveris et al., 2014).
 
 Each step is a partial aggregate and a join, so no node's neighbours are ever gathered in one task.
+Between steps, each task unites what its own share of the links connects.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.workspace import Workspace
+from roadflow.settings import GROUP_ROWS
+
+
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's links by one from each node to the lowest node that they connect it with."""
+    links = [np.column_stack(batch.columns) for batch in batches]
+    nodes, ends = np.unique(
+        np.concatenate([np.zeros((0, 2), np.int64), *links]), return_inverse=True
+    )
+    roots = np.arange(len(nodes))
+    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+        np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    yield pa.record_batch({"node": nodes, "root": nodes[roots]}).filter(nodes != nodes[roots])
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -33,12 +54,18 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def connect(work: Workspace, pairs: DataFrame) -> DataFrame:
-    """From two columns of linked ids, each ``node`` with its ``root``: the lowest id connected to it.
+    """From two columns of linked ids, each ``node`` with its ``root``: the lowest id connected to
+    it.
 
     Roots have no row of their own.
     """
-    ends = F.greatest(*pairs.columns).alias("node"), F.least(*pairs.columns).alias("root")
-    links = work.table(_small_star(pairs.select(*ends).filter(F.col("node") != F.col("root"))))
+    links = work.table(pairs)
+    tasks = 1 + links.count() // GROUP_ROWS.of(work.spark)
+
+    def contracted(rows: DataFrame) -> DataFrame:
+        return rows.repartition(tasks).mapInArrow(_local_stars, "node long, root long")
+
+    links = work.replace(links, contracted(links))
     while not _are_stars(links):
-        links = work.replace(links, _small_star(_large_star(links)))
+        links = work.replace(links, contracted(_small_star(_large_star(links))))
     return links

@@ -1,14 +1,16 @@
 """Classes of near-duplicate documents, by ProbMinHash, banding and exact verification.
 
-Two documents are linked if they share a band's bucket and their probability Jaccard similarity
-reaches the threshold. The classes are the components of all those links, but the pairs of a bucket
-are never listed:
+Two documents are linked if their probability Jaccard similarity reaches the threshold. The classes
+hold every link between documents that share a band's bucket, but pairs are never listed:
 
 - Documents with equal profiles are represented by one of them.
-- A bucket's members are compared only with a few pivots, which then leave it. That goes on, with more
-  pivots each time, until the bucket holds no two classes that could still be linked.
-- Shingles that no other candidate has rule most hopeless pairs out. If a document's ``excess`` is their
-  weight over that of its other shingles, two documents are at most 1 / (1 + both excesses) alike.
+- Shingles that no other candidate has rule out most hopeless members of a bucket. If a document's
+  ``excess`` is their weight over that of its other shingles, two documents are at most
+  1 / (1 + both excesses) alike.
+- A bucket's centre is its member with the least excess, and buckets with one centre make a
+  neighbourhood. That is cut into tiles of bounded size, and each is verified in one task.
+- In a neighbourhood of several tiles, those that this leaves outside its largest class then meet
+  all the other members, tile by tile.
 """
 
 from dataclasses import dataclass
@@ -17,33 +19,34 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.barrier import computed_once
+from roadflow.llm.arrays import flat_values, offsets_of
 from roadflow.llm.components import connect
 from roadflow.llm.corpus import boxed, document_texts, identified
-from roadflow.llm.probminhash import ProbMinHash, probability_jaccard
+from roadflow.llm.probminhash import TOLERANCE, ProbMinHash, spanning_links
 from roadflow.llm.workspace import Workspace
 from roadflow.operators.joins import join_lookup
-from roadflow.sources.storage import no_rows
 
-# Keeps rounding from rejecting a pair that lies exactly on the threshold.
-TOLERANCE = 1e-9
-
-# By this factor the number of pivots per bucket grows from pass to pass.
-PIVOT_GROWTH = 8
+# A document takes one place in a tile for every so many of its shingles.
+SHINGLES_PER_PLACE = 2048
 
 
 @dataclass(frozen=True)
 class NearDuplicates:
-    """The similarity from which two documents are linked, and how they are shingled and banded."""
+    """The similarity from which two documents are linked, and how they are shingled and banded.
+
+    A task verifies a few times ``tile_size`` documents at once.
+    """
 
     threshold: float = 0.8
     sketching: ProbMinHash = ProbMinHash()
+    tile_size: int = 256
 
     def classes(self, docs: DataFrame) -> DataFrame:
         """Each document's ``doc_id`` and ``class_id``, which is the lowest id of its class.
 
         Case and white space are ignored. A text shorter than a shingle matches only its equals, and
-        null and empty texts form one class. Repeated rows count once; rows without an id are left out.
+        null and empty texts form one class. Repeated rows count once; rows without an id are left
+        out.
         """
         texts = document_texts(docs)
         with Workspace(docs.sparkSession, "near-duplicates") as work:
@@ -53,7 +56,14 @@ class NearDuplicates:
             candidates = work.table(members.select(F.col("node").alias("doc_id")).distinct())
             wanted = join_lookup(texts, candidates, "doc_id", how="semi")
             shingled = work.table(self.sketching.profiles(wanted).toDF("node", "profile"))
-            roots = self._link(work, members.join(_excess(shingled), "node"), shingled)
+
+            neighbours = work.table(self._neighbourhoods(members.join(_excess(shingled), "node")))
+            tiles = F.ceil(F.sum("places") / self.tile_size).alias("tiles")
+            tiled = neighbours.join(neighbours.groupBy("centre").agg(tiles), "centre")
+            roots = connect(work, self._verified(_within_tiles(tiled), shingled))
+            unsettled = work.table(self._across_tiles(tiled.filter(F.col("tiles") > 1), roots))
+            if not unsettled.isEmpty():
+                roots = connect(work, roots.union(self._verified(unsettled, shingled)))
             return work.result(
                 sketches.join(originals, "digest")
                 .join(roots, "node", "left")
@@ -66,87 +76,75 @@ class NearDuplicates:
         copies = self.classes(docs).filter(F.col("doc_id") != F.col("class_id")).select("doc_id")
         return join_lookup(boxed(docs), copies, "doc_id", how="anti").select("row.*")
 
-    def _link(self, work: Workspace, members: DataFrame, shingled: DataFrame) -> DataFrame:
-        """Settle every bucket, and return each linked ``node`` with its ``root``."""
-        roots, extra_pivots = no_rows(work.spark, "node long, root long"), 0
-        members = work.table(members.withColumn("root", F.col("node")))
-        while True:
-            members = work.replace(members, self._contested(members, extra_pivots))
-            if members.isEmpty():
-                return roots
-            links = work.table(self._verified(self._pairs_with_pivots(members), shingled))
-            roots = connect(work, roots.union(links))
-            rest = members.filter(~F.col("is_pivot")).select("bucket", "node", "excess")
-            rest = rest.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-            members, extra_pivots = work.replace(members, rest), PIVOT_GROWTH * max(extra_pivots, 1)
-
-    def _could_link(self, excess: Column, other_excess: Column) -> Column:
-        return (1 + excess + other_excess) * self.threshold <= 1 + TOLERANCE
-
-    def _contested(self, members: DataFrame, extra_pivots: int) -> DataFrame:
-        """The members that could still link two classes, with this pass's pivots marked.
-
-        A bucket's centre is the member with the least excess, and is always a pivot. Rivals are those
-        outside its class. Every open pair has a rival in it, so the extra pivots are drawn from them.
+    def _neighbourhoods(self, members: DataFrame) -> DataFrame:
+        """The ``centre``, ``node`` and ``places`` of the members that could be linked to another.
         """
-        centres = members.groupBy("bucket").agg(
-            F.min(F.struct("excess", "node", "root")).alias("centre")
-        )
-        placed = members.join(centres, "bucket").filter(
-            self._could_link(F.col("excess"), F.col("centre.excess"))
-        )
-        is_rival = F.col("root") != F.col("centre.root")
-        rivals = (
-            placed.filter(is_rival)
-            .groupBy("bucket")
-            .agg(F.count("*").alias("rivals"), F.min("excess").alias("rival_excess"))
-        )
-        is_drawn = F.pmod(F.xxhash64("node"), F.col("rivals")) < extra_pivots
-        is_pivot = (F.col("node") == F.col("centre.node")) | (is_rival & is_drawn)
+        centres = members.groupBy("bucket").agg(F.min(F.struct("excess", "node")).alias("best"))
+        at_most_alike = 1 / (1 + F.col("excess") + F.col("best.excess"))
         return (
-            placed.join(rivals, "bucket")
-            .filter(is_rival | self._could_link(F.col("excess"), F.col("rival_excess")))
-            .select("bucket", "node", "excess", "root", is_pivot.alias("is_pivot"))
-        )
-
-    def _pairs_with_pivots(self, members: DataFrame) -> DataFrame:
-        pivots = members.filter("is_pivot").select(
-            "bucket", F.struct("node", "excess", "root").alias("pivot")
-        )
-        return (
-            members.join(pivots, "bucket")
-            .filter(F.col("root") != F.col("pivot.root"))
-            .filter(self._could_link(F.col("excess"), F.col("pivot.excess")))
-            .filter(~F.col("is_pivot") | (F.col("node") > F.col("pivot.node")))
-            .select("node", F.col("pivot.node").alias("pivot"))
+            members.join(centres, "bucket")
+            .filter(at_most_alike >= self.threshold - TOLERANCE)
+            .select(F.col("best.node").alias("centre"), "node", "places")
             .distinct()
         )
 
-    def _verified(self, pairs: DataFrame, shingled: DataFrame) -> DataFrame:
-        @F.arrow_udf("double")
-        def similarity(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-            both = ((a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(firsts, seconds))
-            return pa.array([probability_jaccard(a, b) for a, b in both], pa.float64())
-
-        return (
-            pairs.join(shingled.toDF("pivot", "pivot_profile"), "pivot")
-            .join(shingled, "node")
-            .select("node", "pivot", computed_once(alike=similarity("profile", "pivot_profile")))
-            .filter(F.col("alike") >= self.threshold - TOLERANCE)
-            .select("node", "pivot")
+    def _across_tiles(self, tiled: DataFrame, roots: DataFrame) -> DataFrame:
+        """Seat members in a grid with a column per tile, and a row per tile's worth of outsiders.
+        """
+        classed = tiled.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        class_sizes = classed.groupBy("centre", "root").agg(F.sum("places").alias("places"))
+        grids = class_sizes.groupBy("centre").agg(
+            F.max_by("root", F.struct("places", "root")).alias("largest"),
+            F.ceil((F.sum("places") - F.max("places")) / self.tile_size).alias("rows"),
         )
+        rows, columns = F.col("rows"), F.col("tiles")
+        own_row, own_column = _drawn(rows), _drawn(columns)
+        down = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: row * columns + own_column)
+        across = F.sequence(own_row * columns, (own_row + 1) * columns - 1)
+        is_outsider = F.col("root") != F.col("largest")
+        seats = F.when(is_outsider, F.array_union(down, across)).otherwise(down)
+        contested = classed.join(grids.filter(rows > 0), "centre")
+        return contested.select("centre", F.explode(seats).alias("tile"), "node", "root")
+
+    def _verified(self, seated: DataFrame, shingled: DataFrame) -> DataFrame:
+        """Links that connect all of each tile's classes that any link could."""
+        threshold = self.threshold
+
+        def verify(tile: pa.Table) -> pa.Table:
+            nodes, offsets = tile["node"].to_numpy(), offsets_of(tile["weight"].to_numpy())
+            shingles, roots = *flat_values(tile, "profile"), tile["root"].to_numpy()
+            links = nodes[spanning_links(offsets, shingles, roots, threshold)]
+            return pa.table({"node": links[:, 0], "other": links[:, 1]})
+
+        tiles = seated.join(shingled, "node").withColumn("weight", F.size("profile"))
+        return tiles.groupBy("centre", "tile").applyInArrow(verify, "node long, other long")
+
+
+def _drawn(choices: Column) -> Column:
+    return F.pmod(F.xxhash64("centre", "node"), choices)
+
+
+def _within_tiles(tiled: DataFrame) -> DataFrame:
+    """Seat each member in one tile of its neighbourhood, and the centre in all."""
+    everywhere, own = F.sequence(F.lit(0), F.col("tiles") - 1), F.array(_drawn(F.col("tiles")))
+    seats = F.when(F.col("node") == F.col("centre"), everywhere).otherwise(own)
+    return tiled.select(
+        "centre", F.explode(seats).alias("tile"), "node", F.col("node").alias("root")
+    )
 
 
 def _shared_buckets(sketches: DataFrame, originals: DataFrame) -> DataFrame:
     """The ``bucket`` and ``node`` of each representative in a bucket with another."""
-    represented = sketches.join(originals.select(F.col("node").alias("doc_id")), "doc_id")
-    members = represented.select(F.explode("buckets").alias("bucket"), F.col("doc_id").alias("node"))
+    represented = sketches.withColumnRenamed("doc_id", "node").join(
+        originals.select("node"), "node"
+    )
+    members = represented.select(F.explode("buckets").alias("bucket"), "node")
     shared = members.groupBy("bucket").count().filter(F.col("count") > 1)
     return members.join(shared, "bucket", "semi")
 
 
 def _excess(shingled: DataFrame) -> DataFrame:
-    """Each node's weight of shingles that no other has, over that of the rest; null if none is left."""
+    """Each node's ``excess``, and the ``places`` that it takes in a tile."""
     private = (
         shingled.select("node", F.explode("profile").alias("shingle"))
         .groupBy("shingle")
@@ -155,6 +153,14 @@ def _excess(shingled: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.sum("weight").alias("private"))
     )
-    weights = shingled.select("node", F.size("profile").alias("weight")).join(private, "node", "left")
-    own = F.coalesce("private", F.lit(0))
-    return weights.select("node", F.try_divide(own, F.col("weight") - own).alias("excess"))
+    weight, own = F.col("weight"), F.coalesce("private", F.lit(0))
+    return (
+        shingled.select("node", F.size("profile").alias("weight"))
+        .join(private, "node", "left")
+        .filter(own < weight)
+        .select(
+            "node",
+            F.try_divide(own, weight - own).alias("excess"),
+            F.ceil(weight / SHINGLES_PER_PLACE).alias("places"),
+        )
+    )

@@ -1,12 +1,13 @@
 """Weighted word shingles, their probability Jaccard similarity, and ProbMinHash (Ertl, 2020).
 
-A text's profile is the sorted list of its shingles' hashes, with repeats: a shingle weighs as much as
-it occurs.
+A text's profile is the sorted list of its shingles' hashes, with repeats: a shingle weighs as much
+as it occurs.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,10 @@ from roadflow.llm.arrays import (
 # The bits above a shingle's hash number its text while a slice of texts is being sorted.
 SHINGLE_BITS = 48
 TEXT_BYTES_AT_ONCE = 1024**2
+SHINGLES_AT_ONCE = 4096
+
+# Keeps rounding from rejecting a pair that lies exactly on a threshold.
+TOLERANCE = 1e-9
 
 
 def shingle_profiles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,6 +55,14 @@ def shingle_profiles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarra
     return offsets, np.sort(keyed) & (2**SHINGLE_BITS - 1)
 
 
+def _weighted(offsets: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each distinct shingle of each profile: the profile's number, the shingle and its weight.
+    """
+    rows = owners(offsets)
+    runs = run_offsets(rows, shingles)
+    return rows[runs[:-1]], shingles[runs[:-1]], np.diff(runs)
+
+
 def signatures(offsets: np.ndarray, shingles: np.ndarray, size: int, seed: int) -> np.ndarray:
     """A row of ``size`` shingles per profile. Two rows agree in a place with their similarity.
 
@@ -57,9 +70,7 @@ def signatures(offsets: np.ndarray, shingles: np.ndarray, size: int, seed: int)
     hash. Every arrival goes to a random place, and a place keeps the shingle that came first. A
     process ends as soon as it is later than the last of its profile's places.
     """
-    rows = owners(offsets)
-    runs = run_offsets(rows, shingles)
-    rows, shingles, rates = rows[runs[:-1]], shingles[runs[:-1]], np.diff(runs)
+    rows, shingles, rates = _weighted(offsets, shingles)
     streams, clocks = shingles ^ mix(np.array([seed])), np.zeros(len(rows))
 
     earliest = np.full((len(offsets) - 1) * size, np.inf)
@@ -100,12 +111,50 @@ def probability_jaccard(first: np.ndarray, second: np.ndarray) -> float:
     return float(np.sum(1 / (x_from_here / x + y_before / y)))
 
 
+def similarity_bounds(offsets: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """For every two profiles, their similarity if all that they share were a single shingle.
+
+    That is never less than the true one, and equal to it where no shingle is repeated.
+    """
+    rows, shingles, weights = _weighted(offsets, shingles)
+    order = np.argsort(shingles)
+    holders = np.diff(run_offsets(shingles[order]))
+    entries, columns = order[np.repeat(holders > 1, holders)], owners(
+        offsets_of(holders[holders > 1])
+    )
+
+    shared = np.zeros((len(offsets) - 1,) * 2)
+    for start, end in pairwise(run_offsets(columns // SHINGLES_AT_ONCE)):
+        some, places = entries[start:end], columns[start:end] - columns[start]
+        matrix = np.zeros((len(shared), places[-1] + 1))
+        matrix[rows[some], places] = weights[some]
+        shared += matrix @ np.sign(matrix).T
+    share = shared / np.diff(offsets)[:, None]
+    return share * share.T / np.maximum(share + share.T - share * share.T, TOLERANCE)
+
+
+def spanning_links(
+    offsets: np.ndarray, shingles: np.ndarray, classes: np.ndarray, threshold: float
+) -> np.ndarray:
+    """Pairs of profiles that reach a threshold: just enough to unite all the classes that any do.
+    """
+    profiles, classes, links = np.split(shingles, offsets[1:-1]), classes.copy(), []
+    least = threshold - TOLERANCE
+    for row, possible in enumerate(np.triu(similarity_bounds(offsets, shingles) >= least, 1)):
+        for other in np.flatnonzero(possible & (classes != classes[row])):
+            apart = classes[other] != classes[row]
+            if apart and probability_jaccard(profiles[row], profiles[other]) >= least:
+                classes[classes == classes[other]] = classes[row]
+                links.append((row, other))
+    return np.array(links, np.int64).reshape(-1, 2)
+
+
 @dataclass(frozen=True)
 class ProbMinHash:
     """Shingles of ``shingle_words``, and a signature cut into ``bands`` of ``rows`` places.
 
-    A pair of similarity s shares a band's bucket with probability 1 - (1 - s**rows)**bands. With the
-    defaults that is 0.9999 for a similarity of 0.8.
+    A pair of similarity s shares a band's bucket with probability 1 - (1 - s**rows)**bands. With
+    the defaults that is 0.9999 for a similarity of 0.8.
     """
 
     shingle_words: int = 5

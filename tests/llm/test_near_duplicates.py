@@ -12,7 +12,12 @@ from hypothesis import strategies as st
 
 from roadflow.llm.components import connect
 from roadflow.llm.near_duplicates import NearDuplicates
-from roadflow.llm.probminhash import probability_jaccard, shingle_profiles, signatures
+from roadflow.llm.probminhash import (
+    probability_jaccard,
+    shingle_profiles,
+    signatures,
+    similarity_bounds,
+)
 from roadflow.llm.workspace import Workspace
 from tests.llm.support import by_id, frame, prose, with_odd_rows
 
@@ -30,7 +35,9 @@ def by_definition(x, y):
 
 def brute_force(texts):
     words = {doc_id: tuple((text or "").lower().split()) for doc_id, text in texts.items()}
-    shingles = {i: Counter(w[at : at + 5] for at in range(max(len(w) - 4, 1))) for i, w in words.items()}
+    shingles = {
+        i: Counter(w[at : at + 5] for at in range(max(len(w) - 4, 1))) for i, w in words.items()
+    }
     classes = {doc_id: doc_id for doc_id in texts}
     for a, b in combinations(texts, 2):
         low, high = sorted([classes[a], classes[b]])
@@ -47,16 +54,22 @@ def edited(text, edits, draw):
 
 
 @given(multisets, multisets)
-def test_similarity_matches_its_definition(first, second):
+def test_similarity_matches_its_definition_and_keeps_its_bound(first, second):
     exact = probability_jaccard(np.sort(first), np.sort(second))
     assert exact == pytest.approx(by_definition(Counter(first), Counter(second)))
+    offsets, both = np.cumsum([0, len(first), len(second)]), np.array(
+        sorted(first) + sorted(second)
+    )
+    assert exact <= similarity_bounds(offsets, both)[0, 1] + 1e-12
 
 
 def test_signatures_agree_as_often_as_weighted_profiles_are_alike():
     first, second = np.repeat(np.arange(40), np.arange(40) % 7 + 1), np.arange(10, 60)
     offsets = np.cumsum([0, len(first), len(second)])
     both = signatures(offsets, np.concatenate([first, second]).astype(np.uint64), 20_000, seed=1)
-    assert np.mean(both[0] == both[1]) == pytest.approx(probability_jaccard(first, second), abs=0.012)
+    assert np.mean(both[0] == both[1]) == pytest.approx(
+        probability_jaccard(first, second), abs=0.012
+    )
 
 
 def test_a_signature_does_not_depend_on_its_neighbours():
@@ -80,28 +93,33 @@ def test_classes_match_brute_force(spark, as_if_huge):
 
     expected = brute_force(texts)
     assert expected[601] == 600 and expected[324] == 300 and expected[501] == 501
-    assert by_id(NearDuplicates().classes(frame(spark, with_odd_rows(texts))), "class_id") == expected
+    classes = NearDuplicates(tile_size=6).classes(frame(spark, with_odd_rows(texts)))
+    assert by_id(classes, "class_id") == expected
 
 
-def test_a_large_group_of_near_copies_costs_about_one_comparison_each(spark, monkeypatch):
-    draw, base, compared = random.Random(2), prose("base", 300), []
+def test_a_large_group_of_near_copies_needs_no_second_look(spark, monkeypatch):
+    draw, base, seats = random.Random(2), prose("base", 300), []
     verify = NearDuplicates._verified
 
-    def counting(self, pairs, shingled):
-        compared.append(pairs.count())
-        return verify(self, pairs, shingled)
+    def counting(self, seated, shingled):
+        seats.append(seated.count())
+        return verify(self, seated, shingled)
 
     monkeypatch.setattr(NearDuplicates, "_verified", counting)
     docs = frame(spark, [(doc_id, edited(base, 2, draw)) for doc_id in range(7, 807)])
-    kept = NearDuplicates().keep_one_per_class(docs)
+    kept = NearDuplicates(tile_size=20).keep_one_per_class(docs)
     assert kept.columns == docs.columns
     assert [row.doc_id for row in kept.collect()] == [7]
-    assert sum(compared) < 10 * 800
+    assert len(seats) == 1 and seats[0] < 12 * 800
 
 
-def test_components_of_long_paths(spark):
+def test_components_of_long_paths(spark, as_if_huge):
     order = random.Random(4).sample(range(-20, 100), 120)
     pairs = [(a, b) for path in (order[:70], order[70:]) for a, b in zip(path, path[1:])]
     with Workspace(spark, "test") as work:
-        roots = dict(connect(work, spark.createDataFrame([*pairs, (5, 5)], "a long, b long")).collect())
-    assert roots == {n: min(path) for path in (order[:70], order[70:]) for n in path if n != min(path)}
+        roots = dict(
+            connect(work, spark.createDataFrame([*pairs, (5, 5)], "a long, b long")).collect()
+        )
+    assert roots == {
+        n: min(path) for path in (order[:70], order[70:]) for n in path if n != min(path)
+    }
