@@ -3,10 +3,10 @@
 Each word enters the recurrent network as its own embedding beside the pooled embeddings of its
 character n-grams. The network scores every window of a text, and the worst window scores the text.
 
-Labels belong to whole documents, in which a few words among thousands may be the reason. From random
-embeddings, gradient descent would learn the documents by heart long before it found those words. So
-one coordinate of the embeddings starts from a sparse linear fit, and each step trains on one window
-per document, drawn by how toxic it looks so far.
+Labels belong to whole documents, in which a few words among thousands may be the reason. From
+random embeddings, gradient descent would learn the documents by heart long before it found those
+words. So one coordinate of the embeddings starts from a sparse linear fit, and each step trains on
+one window per document, drawn by how toxic it looks so far.
 """
 
 from dataclasses import dataclass
@@ -21,13 +21,16 @@ from roadflow.llm.word_features import KINDS, Bags, WordedTexts
 
 WINDOWS_AT_ONCE = 512
 
+# At the start, the coordinates from the linear fit count this much more than the random ones.
+CUE_GAIN = 8
+
 
 @dataclass(frozen=True)
 class Training:
     """The network's sizes and how it is trained.
 
-    Of each kind of feature, the ``common_features`` most frequent ones have an embedding, and so have
-    the ``telling_features`` that are most over-represented in toxic documents.
+    Of each kind of feature, the ``common_features`` most frequent ones have an embedding, and so
+    have the ``telling_features`` that are most over-represented in toxic documents.
     """
 
     window: int = 32
@@ -38,7 +41,7 @@ class Training:
     telling_features: int = 1000
     sparsity: float = 2.0
     epochs: int = 3
-    steps_per_epoch: int = 150
+    steps_per_epoch: int = 120
     batch: int = 96
     rate: float = 0.01
     embedding_rate: float = 0.1
@@ -64,17 +67,25 @@ class ToxicityModel:
 
     def word_inputs(self, bags: dict[str, Bags], words: int) -> np.ndarray:
         """The network's input for each word. One without known features gives zeros."""
-        sums = [bags[kind].sum_by_word(row, words) for kind in KINDS for row in self.embeddings[kind]]
+        sums = [
+            bags[kind].sum_by_word(row, words) for kind in KINDS for row in self.embeddings[kind]
+        ]
         return np.tanh(np.stack(sums, axis=1, dtype=np.float32))
 
     def window_logits(self, word_inputs: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """The network's output for each window."""
         parts = np.split(windows, range(WINDOWS_AT_ONCE, len(windows), WINDOWS_AT_ONCE))
-        return np.concatenate([gru.forward(self.weights, word_inputs[p.T].mT).logits for p in parts])
+        return np.concatenate(
+            [gru.forward(self.weights, word_inputs[p.T].mT).logits for p in parts]
+        )
 
     @classmethod
     def fit(
-        cls, texts: pa.Array, toxic: np.ndarray, importance: np.ndarray, settings: Training = Training()
+        cls,
+        texts: pa.Array,
+        toxic: np.ndarray,
+        importance: np.ndarray,
+        settings: Training = Training(),
     ) -> Self:
         """Train on texts that are ``toxic`` or not, each counting as much as its ``importance``.
 
@@ -93,6 +104,7 @@ class ToxicityModel:
             embeddings[kind] = random.normal(0, 0.01, (settings.embedding, len(known)))
             embeddings[kind][0] = cues[kind]
         weights["bias"][:] = sample.prior_logit
+        weights["input"][:, :, :: settings.embedding] *= CUE_GAIN
         model = cls(settings, sample.features, embeddings, weights)
         sample.train(model, random)
         return model
@@ -129,7 +141,8 @@ class _Sample:
         return distinct[np.concatenate([telling, np.setdiff1d(common, telling)])]
 
     def sparse_cues(self) -> dict[str, np.ndarray]:
-        """The telling features' weights in a logistic regression that keeps them few and positive."""
+        """The telling features' weights in a logistic regression that keeps them few and positive.
+        """
         telling = np.arange(self.settings.telling_features)
         bags = {kind: all_bags.among(telling) for kind, all_bags in self.bags.items()}
         relevant = np.isin(self.held, np.concatenate([bag.words for bag in bags.values()]))
@@ -140,7 +153,9 @@ class _Sample:
         optimiser = gru.Adam({**cues, "bias": bias})
         for _ in range(300):
             by_word = sum(bags[kind].sum_by_word(cues[kind], self.words) for kind in KINDS)
-            errors = gru.sigmoid(bias + np.bincount(holders, by_word[held], len(self.toxic))) - self.toxic
+            errors = gru.sigmoid(
+                bias + np.bincount(holders, by_word[held], len(self.toxic))
+            ) - self.toxic
             d_words = np.bincount(held, errors[holders], self.words)
             gradients = {
                 kind: bags[kind].sum_by_feature(d_words, len(cues[kind])) + self.settings.sparsity
@@ -155,7 +170,7 @@ class _Sample:
         """Fit the network and its embeddings in place, at a falling rate."""
         settings, optimiser = self.settings, gru.Adam(model.weights)
         inputs = model.word_inputs(self.bags, self.words)
-        logits = 8 * inputs[:, :: settings.embedding].max(axis=1)[self.windows].max(axis=1)
+        logits = CUE_GAIN * inputs[:, :: settings.embedding].max(axis=1)[self.windows].max(axis=1)
         paces = np.linspace(1, 0, settings.epochs * settings.steps_per_epoch, endpoint=False)
         for epoch, epoch_paces in enumerate(np.split(paces, settings.epochs)):
             if epoch:
@@ -165,11 +180,19 @@ class _Sample:
             for pace in epoch_paces.tolist():
                 texts = random.integers(len(self.toxic), size=settings.batch)
                 draws = random.uniform(odds[self.offsets[texts]], odds[self.offsets[texts + 1]])
-                windows = self.windows[np.searchsorted(odds, draws, "right") - 1]
+                chosen = np.searchsorted(odds, draws, "right")[:, None] - 1
+                # Windows are rotated, so that the network meets each word in every place.
+                turns = random.integers(settings.window, size=chosen.shape)
+                windows = self.windows[chosen, np.arange(settings.window) - turns]
                 self._step(model, optimiser, texts, windows, pace)
 
     def _step(
-        self, model: ToxicityModel, optimiser: gru.Adam, texts: np.ndarray, windows: np.ndarray, pace: float
+        self,
+        model: ToxicityModel,
+        optimiser: gru.Adam,
+        texts: np.ndarray,
+        windows: np.ndarray,
+        pace: float,
     ) -> None:
         words, codes = np.unique(windows.T, return_inverse=True)
         bags = {kind: all_bags.of_words(words) for kind, all_bags in self.bags.items()}

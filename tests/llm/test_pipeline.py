@@ -14,8 +14,13 @@ from tests.support import session_settings
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     clean = [(doc_id, prose(doc_id, 120), "abc"[doc_id % 3]) for doc_id in range(150)]
     # The insult is made up for the test.
-    toxic = [(doc_id, f"{prose(doc_id, 50)} grolk {prose(-doc_id, 9)}", "a") for doc_id in range(200, 250)]
-    copies = [(300, clean[0][1], "b"), (301, clean[1][1] + " more", None), clean[2], (None, "no id")]
+    toxic = [
+        (doc_id, f"{prose(doc_id, 50)} grolk {prose(-doc_id, 9)}", "a")
+        for doc_id in range(200, 250)
+    ]
+    copies = [
+        (300, clean[0][1], "b"), (301, clean[1][1] + " more", None), clean[2], (None, "no id")
+    ]
     leaks = [(400, f"{prose(400, 40)} {prose('item', 30)}x {prose(401, 40)}", "c")]
     data_dir = write_corpus(
         tmp_path,
@@ -34,8 +39,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
             docs = spark.read.parquet(str(tmp_path / name))
             seen.append(Counter(row.doc_id for row in docs.collect()))
 
-    expected = [kept + copies + leaks, kept + leaks, kept]
-    assert seen[:3] == [Counter(row[0] for row in rows) for rows in expected]
+    for found, rows in zip(seen, [kept + copies + leaks, kept + leaks, kept]):
+        expected = Counter(row[0] for row in rows)
+        assert (found - expected, expected - found) == ({}, {})
     mixed, stored = seen[3:]
     assert mixed == stored and max(mixed.values()) == 2
     assert Counter(doc_id % 3 for doc_id in mixed.elements()) == {0: 100, 1: 83, 2: 42}

@@ -36,10 +36,17 @@ def model(labelled):
 
 def test_gradients_match_finite_differences():
     draw = np.random.default_rng(0)
-    weights = {name: w + draw.normal(0, 0.1, w.shape) for name, w in gru.initial_weights(draw, 3, 2).items()}
+    weights = {
+        name: w + draw.normal(0, 0.1, w.shape)
+        for name, w in gru.initial_weights(draw, 3, 2).items()
+    }
     inputs, mixture = draw.normal(size=(5, 3, 4)), draw.normal(size=4)
-    gradients, d_inputs = gru.backward(weights, gru.forward(weights, inputs, remember=True), mixture)
-    for values, gradient in [(inputs, d_inputs), *((weights[name], gradients[name]) for name in weights)]:
+    gradients, d_inputs = gru.backward(
+        weights, gru.forward(weights, inputs, remember=True), mixture
+    )
+    for values, gradient in [
+        (inputs, d_inputs), *((weights[name], gradients[name]) for name in weights)
+    ]:
         for at in np.ndindex(values.shape):
             before = gru.forward(weights, inputs).logits @ mixture
             values[at] += 1e-7
@@ -51,18 +58,23 @@ def test_windows_overlap_and_cover_every_word():
     worded = WordedTexts.of(pa.array(["a b c d e f g h", "", "A, b"]))
     offsets, windows = worded.windows(width=4, stride=3)
     assert offsets.tolist() == [0, 3, 4, 5]
-    assert windows.tolist() == [[0, 1, 2, 3], [3, 4, 5, 6], [4, 5, 6, 7], [8] * 4, [0, 1, 8, 8]]
+    spelled = np.array([*worded.vocabulary.to_pylist(), "-"])[windows]
+    assert list(map("".join, spelled)) == ["abcd", "defg", "efgh", "----", "ab--"]
 
 
 def test_an_unseen_form_is_caught_anywhere_in_a_long_text(model):
     long = prose("long", 50_000)
     toxic = [rude(900, "ish!"), f"{long} Grolkest", f"grolkan {long}"]
     assert model.score(pa.array(toxic)).min() > 0.7
-    assert model.score(pa.array([long, "", *(prose(seed, 200) for seed in range(500, 600))])).max() < 0.3
+    assert model.score(
+        pa.array([long, "", *(prose(seed, 200) for seed in range(500, 600))])
+    ).max() < 0.3
 
 
 def test_every_row_is_scored_on_its_own(spark, model):
-    docs = frame(spark, [(1, rude(700)), (1, "fine"), (None, "fine"), (2, None), (2, None), (3, "")])
+    docs = frame(
+        spark, [(1, rude(700)), (1, "fine"), (None, "fine"), (2, None), (2, None), (3, "")]
+    )
     scores = score_toxicity(docs, model).collect()
     assert len(scores) == 6 and all(0 <= row.score <= 1 for row in scores)
     kept = drop_toxic(docs, model)
@@ -74,7 +86,9 @@ def test_the_sample_is_bounded_and_does_not_depend_on_partitions(labelled, monke
     monkeypatch.setattr(ToxicityModel, "fit", lambda *given: samples.append(given))
     docs, labels = labelled
     for partitions in (1, 5):
-        fit_toxicity(docs.repartition(partitions), labels, documents_per_class=20, bytes_per_class=9000)
+        fit_toxicity(
+            docs.repartition(partitions), labels, documents_per_class=20, bytes_per_class=9000
+        )
     (texts, toxic, importance, _), (again, *_) = samples
     assert texts == again and 20 < len(texts) < 40
     assert importance[toxic].sum() == pytest.approx(101)
@@ -88,7 +102,9 @@ def test_without_both_classes_nothing_is_rejected(labelled):
 
 def test_held_out_accuracy(spark, supplied_dir):
     labels = read_corpus_table(spark, supplied_dir, "labels")
-    held_out = queries.toxicity_scores(spark, supplied_dir).filter("held_out").join(labels, "doc_id")
+    held_out = queries.toxicity_scores(spark, supplied_dir).filter("held_out").join(
+        labels, "doc_id"
+    )
     hits, flagged, toxic = held_out.agg(
         F.sum(F.col("predicted") * F.col("toxic")), F.sum("predicted"), F.sum("toxic")
     ).first()
