@@ -5,10 +5,3 @@ table gives an empty result, and other columns, whatever their names, are ignore
 untouched. Operators that compare documents see them through :func:`roadflow.llm.corpus.identified`,
 which settles rows without an id and rows that share one.
 """
-
-from pyspark import cloudpickle
-
-import roadflow
-
-# The NumPy helpers travel inside the tasks that use them, so executors need no installed copy.
-cloudpickle.register_pickle_by_value(roadflow)

@@ -1,9 +1,10 @@
 """The CGK embedding of edit distance (Chakraborty et al., 2016), and bit-sampling LSH on it.
 
 A walk writes down the symbol under its pointer, and a random bit, which depends on the step and the
-symbol, decides whether the pointer moves on. Two walks that an edit has put out of step soon fall into
-step again, so strings a few edits apart are written down with a small Hamming distance. A key hashes
-what is written at some sampled steps, and several walks, each with its own samples, give the recall.
+symbol, decides whether the pointer moves on. Two walks that an edit has put out of step soon fall
+into step again, so strings a few edits apart are written down with a small Hamming distance. A key
+hashes what is written at some sampled steps, and several walks, each with its own samples, give the
+recall.
 
 A window's walk doesn't depend on where the window ends, so one walk from each start yields the keys
 of the windows of all items' sizes. It is given up once its key so far is that of no item.
@@ -33,7 +34,8 @@ KEY_MULTIPLIER = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class Walk:
-    """One repetition. ``coins`` has two random bytes per step, and ``samples`` the sampled steps."""
+    """One repetition. ``coins`` has two random bytes per step, and ``samples`` the sampled steps.
+    """
 
     coins: np.ndarray
     samples: list[int]
@@ -48,8 +50,11 @@ class Walk:
             edge = following
         return cls(random.integers(0, 256, (edge, 2), np.uint8), samples)
 
-    def advance(self, symbols: np.ndarray, pointers: np.ndarray, keys: np.ndarray, level: int) -> None:
-        """Move pointers on from the previous sample to this one, and add its symbol to their keys."""
+    def advance(
+        self, symbols: np.ndarray, pointers: np.ndarray, keys: np.ndarray, level: int
+    ) -> None:
+        """Move pointers on from the previous sample to this one, and add its symbol to their keys.
+        """
         for factor, addend in self.coins[self.samples[max(level - 1, 0)] : self.samples[level]]:
             pointers += (symbols.take(pointers, mode="clip") * factor + addend) >> 7
         keys ^= keys >> 15
@@ -60,7 +65,9 @@ class Walk:
         self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Sample by sample, the strings whose walk is still within them, and their keys so far."""
-        strings, pointers, keys = np.arange(len(starts)), starts.copy(), np.ones(len(starts), np.uint32)
+        strings, pointers, keys = np.arange(len(starts)), starts.copy(), np.ones(
+            len(starts), np.uint32
+        )
         for level in range(len(self.samples)):
             self.advance(symbols, pointers, keys, level)
             within = pointers < ends[strings]
@@ -109,7 +116,9 @@ class KeyTable:
             finished_strings.append(strings[finished])
         return cls(walk, np.packbits(marks, bitorder="little"), finished_keys, finished_strings)
 
-    def collisions(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def collisions(
+        self, symbols: np.ndarray, starts: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
         """The starts of the windows that share a key with a string, and those strings."""
         pointers, keys = starts.copy(), np.ones(len(starts), np.uint32)
         shift = 32 - (8 * len(self.begun) - 1).bit_length()

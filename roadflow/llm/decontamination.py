@@ -1,15 +1,15 @@
 """Finding benchmark items in documents, even where they have been edited.
 
 Texts are compared in lower case, with each run of anything but letters and digits as one space. The
-windows that start at a document's words are embedded and hashed as :mod:`roadflow.llm.cgk` describes.
-An item is indexed whole and from each of its later words, as in EmbedJoin+ (Zhang and Zhang, 2017),
-so that edits at its start cannot hide it. A collision places an item-sized window, and the exact edit
-distance decides. Documents are never shuffled: each is checked where it is read.
+windows that start at a document's words are embedded and hashed as :mod:`roadflow.llm.cgk`
+describes. An item is indexed whole and from each of its later words, as in EmbedJoin+ (Zhang and
+Zhang, 2017), so that edits at its start cannot hide it. A collision places an item-sized window,
+and the exact edit distance decides. Documents are never shuffled: each is checked where it is read.
 """
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Self
@@ -29,7 +29,8 @@ log = logging.getLogger(__name__)
 
 SPACE = ord(" ")
 
-# From this code point on, most scripts are written without spaces, so every character starts a window.
+# From this code point on, most scripts are written without spaces, so every character starts a
+# window.
 FIRST_UNSPACED = 0x0E00
 
 # The rest of an item is indexed only if its key has so many samples; fewer would collide by chance.
@@ -61,7 +62,8 @@ def folding_table() -> np.ndarray:
 class Folded:
     """Texts as they are compared, each with a space after it unless it is blank.
 
-    ``kept`` marks the characters of the original texts, one added after each, that ``points`` holds.
+    ``kept`` marks the characters of the original texts, one added after each, that ``points``
+    holds.
     """
 
     points: np.ndarray
@@ -113,7 +115,11 @@ class ItemIndex:
     """
 
     def __init__(
-        self, items: Sequence[tuple[int, str]], max_edit_share: float, target_recall: float, seed: int
+        self,
+        items: Sequence[tuple[int, str]],
+        max_edit_share: float,
+        target_recall: float,
+        seed: int,
     ):
         self.folding = folding_table()
         given, ids_by_text = Folded.of([text for _, text in items], self.folding), defaultdict(list)
@@ -162,7 +168,8 @@ class ItemIndex:
         return text
 
     def _placements(self, folded: Folded, tables: list[KeyTable]) -> np.ndarray:
-        """For each collision, in order: the text, the item, and where in the text it would start."""
+        """For each collision, in order: the text, the item, and where in the text it would start.
+        """
         symbols, starts = folded.symbols(), folded.window_starts()
         collisions = [pair for table in tables for pair in table.collisions(symbols, starts)]
         positions, entries = np.concatenate([np.zeros((2, 0), np.int64), *collisions], axis=1)
@@ -171,7 +178,8 @@ class ItemIndex:
         return np.unique([rows, self.entry_items[entries], origins], axis=1)
 
     def _closest(self, folded: Folded, row: int, item: int, origins: np.ndarray) -> tuple | None:
-        """The edits, start and end of an item's best match in windows around some ascending origins."""
+        """The edits, start and end of an item's best match in windows around some ascending
+        origins."""
         allowed = int(self.max_edits[item])
         width = self.sizes[item] + 2 * allowed
         found = []
@@ -196,12 +204,13 @@ class ItemIndex:
 
 @dataclass(frozen=True)
 class Decontamination:
-    """What counts as a leak: a passage whose edits are at most ``max_edit_share`` of an item's length.
+    """What counts as a leak: a passage whose edits are at most ``max_edit_share`` of an item's
+    length.
 
-    Unedited items that begin with a word of the document are always found, and no match is false. Items
-    with all their allowed edits are found with about ``target_recall``, and with fewer more often. Items
-    that are null or have no letter or digit match nothing. The benchmark is broadcast in blocks of
-    about ``block_chars``.
+    Unedited items that begin with a word of the document are always found, and no match is false.
+    Items with all their allowed edits are found with about ``target_recall``, and with fewer more
+    often. Items that are null or have no letter or digit match nothing. The benchmark is broadcast
+    in blocks of about ``block_chars``.
     """
 
     max_edit_share: float = 0.1
@@ -224,7 +233,9 @@ class Decontamination:
     def _with_matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         if not 0 <= self.max_edit_share < 1:
             raise ValueError("max_edit_share must be at least 0 and below 1")
-        items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
+        items = (
+            benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
+        )
         blocks = 1 + (items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // self.block_chars
         block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
         by_block = [self._matches(items.filter(block_of == block)) for block in range(blocks)]

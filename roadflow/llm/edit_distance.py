@@ -6,7 +6,8 @@ from collections import defaultdict
 def _best_end(pattern: str, text: str) -> tuple[int, int]:
     """The least distance to any substring, and the first end at which it is reached.
 
-    A column of the distance table is held as two integers, whose bits mark where it rises and falls.
+    A column of the distance table is held as two integers, whose bits mark where it rises and
+    falls.
     """
     places: dict[str, int] = defaultdict(int)
     for at, symbol in enumerate(pattern):
@@ -30,7 +31,8 @@ def _best_end(pattern: str, text: str) -> tuple[int, int]:
 
 
 def best_match(pattern: str, text: str, max_edits: int) -> tuple[int, int, int] | None:
-    """The edits, start and end of the first substring closest to a pattern, if it is close enough."""
+    """The edits, start and end of the first substring closest to a pattern, if it is close enough.
+    """
     if (start := text.find(pattern)) >= 0:
         return 0, start, start + len(pattern)
     edits, end = _best_end(pattern, text)

@@ -111,9 +111,9 @@ def drop_common_lines(
     """Drop the lines whose key has ``min_chars`` or more and is in ``min_documents`` or more.
 
     With ``keep_first``, the earliest such line of the lowest id stays. Returns ``doc_id``, the
-    remaining ``text``, ``n_lines`` and ``n_dropped`` for every document. A null or empty text is one
-    empty line. Repeats within a document, and repeated rows, count as one document; rows without
-    an id are left out.
+    remaining ``text``, ``n_lines`` and ``n_dropped`` for every document. A null or empty text is
+    one empty line. Repeats within a document, and repeated rows, count as one document; rows
+    without an id are left out.
     """
     texts = document_texts(docs)
     bitmaps = _bitmaps(texts, min_documents, min_chars, keep_first)

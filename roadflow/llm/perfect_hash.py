@@ -1,7 +1,8 @@
 """A minimal perfect hash, built as a cascade of bitmaps (Limasset et al., 2017).
 
 Each level hashes the keys that are still without a place into a bitmap. A key that is alone on its
-bit sets it, and the others try the next level. A key's slot is the number of set bits before its own.
+bit sets it, and the others try the next level. A key's slot is the number of set bits before its
+own.
 """
 
 from dataclasses import dataclass

@@ -82,8 +82,9 @@ class PersonalData:
     """What was found.
 
     ``spans`` has ``doc_id``, ``kind``, ``start`` and ``end`` (code points from 0, end exclusive),
-    ``value`` and ``confidence``. ``patterns`` has the trusted patterns: the ``phrase``, the ``side``
-    of the value on which it stands, its ``support`` in distinct trusted values and its ``confidence``.
+    ``value`` and ``confidence``. ``patterns`` has the trusted patterns: the ``phrase``, the
+    ``side`` of the value on which it stands, its ``support`` in distinct trusted values and its
+    ``confidence``.
     """
 
     spans: DataFrame
@@ -176,7 +177,8 @@ def _occurrences(texts: DataFrame, phrases: DataFrame) -> DataFrame:
 def _weighted_graph(
     work: Workspace, texts: DataFrame, mentions: DataFrame, min_support: int
 ) -> DataFrame:
-    """The edges of patterns with enough values, each with its ``share`` of the pattern's occurrences."""
+    """The edges of patterns with enough values, each with its ``share`` of the pattern's
+    occurrences."""
     edges = work.table(_edges(mentions))
     candidates = work.table(
         edges.groupBy(*PATTERN)
@@ -201,10 +203,11 @@ def find_personal_data(
 
     ``known_values`` may add seeds in a column ``value``. A pattern needs ``min_support`` distinct
     trusted values, so copies of one document cannot establish it, and ``min_confidence``: the share
-    of its occurrences that stand beside trusted values, weighted by their confidence. Base spans have
-    confidence 1 and always stay, even where kinds overlap. Discovered ones are ``identifier``.
+    of its occurrences that stand beside trusted values, weighted by their confidence. Base spans
+    have confidence 1 and always stay, even where kinds overlap. Discovered ones are ``identifier``.
 
-    Null and empty texts have no spans, repeated rows count once, and rows without an id are left out.
+    Null and empty texts have no spans, repeated rows count once, and rows without an id are left
+    out.
     """
     if rounds < 1:
         raise ValueError("bootstrapping takes at least one round")
@@ -231,7 +234,9 @@ def find_personal_data(
             if pattern_count == before:
                 break
             vouched = join_lookup(graph, patterns, *PATTERN, how="inner").select(seeds.columns)
-            best = seeds.union(vouched).groupBy("value").agg(F.max("confidence").alias("confidence"))
+            best = seeds.union(vouched).groupBy("value").agg(
+                F.max("confidence").alias("confidence")
+            )
             trusted = work.table(best)
 
         places = mentions.drop("before", "after")

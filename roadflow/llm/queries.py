@@ -82,7 +82,8 @@ def token_shards(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix the sources 5:2:1 to one and a half times the corpus, and give the words taken of each."""
+    """Mix the sources 5:2:1 to one and a half times the corpus, and give the words taken of each.
+    """
     mix = plan_mix(read_corpus_table(spark, data_dir))
     quotas = mix.quotas.withColumn("sources", F.array("source"))
     taken = F.col("size") * F.col("copies")
@@ -131,10 +132,10 @@ def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
 
-def corpus_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+def corpus_toxicity_model(spark: SparkSession, corpus_dir: str) -> ToxicityModel:
     """Train on the labelled documents, except for the third that is held out for testing."""
-    labels = read_corpus_table(spark, data_dir, "labels").filter(~_is_held_out())
-    return fit_toxicity(read_corpus_table(spark, data_dir), labels)
+    labels = read_corpus_table(spark, corpus_dir, "labels").filter(~_is_held_out())
+    return fit_toxicity(read_corpus_table(spark, corpus_dir), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ A store is a folder of:
 - ``index-*.mph``: the keys of one hash partition. Eight bytes give the size of the perfect hash,
   which follows, and then comes one ``SLOT`` per key. The keys themselves are not stored here.
 - ``keys-*``: the keys as Parquet, for listing them.
-- ``manifest.json``, written last. Every task attempt writes under a name of its own and the manifest
-  lists only the attempts that Spark accepted, so a lost executor cannot damage a store.
+- ``manifest.json``, written last. Every task attempt writes under a name of its own and the
+  manifest lists only the attempts that Spark accepted, so a lost executor cannot damage a store.
 """
 
 import uuid
@@ -166,14 +166,15 @@ class TokenStore:
         return self._read(*(int(slots[0][field]) for field in ("shard", "offset", "size")))
 
     def fetch(self, keys: DataFrame) -> DataFrame:
-        """Read documents through the index. Keys that are null or not stored give no row.
+        """Read documents through the index, once each. Keys that are null or unknown give no row.
 
         Returns ``doc_id``, ``copy``, ``start`` (the ids before it in the whole store), ``n_tokens``
         and ``ids``, as little-endian unsigned 32-bit integers.
         """
         wanted = keys.select(F.col("doc_id").cast("long"), F.col("copy").cast("long")).dropna()
         return (
-            wanted.withColumn("partition", _partition_column(len(self.index_files)))
+            wanted.distinct()
+            .withColumn("partition", _partition_column(len(self.index_files)))
             .groupBy("partition")
             .applyInArrow(lambda rows: self._places(rows), PLACES)
             .repartitionById(len(self.shard_files), F.col("shard").cast("int"))
@@ -194,7 +195,9 @@ class TokenStore:
                 return nothing
             first, end = int(at[placed].min()), int(at.max()) + 1
             file.seek(first * SLOT.itemsize, 1)
-            slots = np.frombuffer(file.read((end - first) * SLOT.itemsize), SLOT)[at[placed] - first]
+            slots = (
+                np.frombuffer(file.read((end - first) * SLOT.itemsize), SLOT)[at[placed] - first]
+            )
         genuine = slots["fingerprint"] == key_hashes(keys[placed], FINGERPRINT_SEED)
         return placed[genuine], slots[genuine]
 
@@ -241,13 +244,14 @@ def write_token_store(
 ) -> TokenStore:
     """Encode every whole text, append ``end_id``, and store the ids by ascending ``doc_id``.
 
-    ``tokenizer_file`` is a local JSON file of the tokenizers library. Ids take two bytes if they all
-    fit, else four. A shard holds up to about ``shard_bytes`` of text and an index file about
-    ``index_keys`` keys. The folder must be on a file system that PyArrow reaches from every executor.
+    ``tokenizer_file`` is a local JSON file of the tokenizers library. Ids take two bytes if they
+    all fit, else four. A shard holds up to about ``shard_bytes`` of text and an index file about
+    ``index_keys`` keys. The folder must be on a file system that PyArrow reaches from every
+    executor.
 
-    A null or empty text is stored as the end id alone. Rows that share an id, such as the repeats of
-    a mix, are all stored, as copies 0, 1, ... in the order of their texts. Rows without an id are
-    left out, and an empty table gives an empty store.
+    A null or empty text is stored as the end id alone. Rows that share an id, such as the repeats
+    of a mix, are all stored, as copies 0, 1, ... in the order of their texts. Rows without an id
+    are left out, and an empty table gives an empty store.
     """
     spark = docs.sparkSession
     uri, definition = qualified(spark, folder), Path(tokenizer_file).read_text(encoding="utf-8")
@@ -256,7 +260,9 @@ def write_token_store(
 
     texts = texts_of(docs).filter(F.col("doc_id").isNotNull())
     rows, text_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    busy_cores = min(spark.sparkContext.defaultParallelism, (text_bytes or 0) // SMALLEST_SHARD_BYTES)
+    busy_cores = min(
+        spark.sparkContext.defaultParallelism, (text_bytes or 0) // SMALLEST_SHARD_BYTES
+    )
     shards = max(1, busy_cores, -(-(text_bytes or 0) // shard_bytes))
     partitions = max(1, busy_cores, -(-rows // index_keys))
 

@@ -26,9 +26,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Train on a seeded sample of the documents that ``labels`` marks as ``toxic`` 0 or 1.
 
-    Of each class, the sample has at most ``documents_per_class`` whole texts and ``bytes_per_class``.
-    The classes are weighted back to their shares of all labels, and equal texts count once. Only the
-    text is an input. Null labels are ignored, and an id that is labelled both ways counts as toxic.
+    Of each class, the sample has at most ``documents_per_class`` whole texts and
+    ``bytes_per_class``. The classes are weighted back to their shares of all labels, and equal
+    texts count once. Only the text is an input. Null labels are ignored, and an id that is labelled
+    both ways counts as toxic.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna()
     known = known.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))

@@ -1,7 +1,7 @@
 """Texts as the toxicity network reads them: overlapping windows of words, and each word's features.
 
-A word has two kinds of feature: itself, and its character n-grams, which carry over to spellings and
-endings that training never saw.
+A word has two kinds of feature: itself, and its character n-grams, which carry over to spellings
+and endings that training never saw.
 """
 
 from dataclasses import dataclass
@@ -31,7 +31,8 @@ EDGE_PUNCTUATION = "!\"'(),.:;?[]{}"
 
 @dataclass(frozen=True)
 class Bags:
-    """A bag of features for each distinct word: one entry of ``words`` and ``features`` per member."""
+    """A bag of features for each distinct word: one entry of ``words`` and ``features`` per member.
+    """
 
     words: np.ndarray
     features: np.ndarray
@@ -44,7 +45,8 @@ class Bags:
         return type(self)(self.words[members].astype(np.int64), places[members].astype(np.int64))
 
     def of_words(self, wanted: np.ndarray) -> Self:
-        """From bags in order, those of some words, which are numbered by their place in ``wanted``."""
+        """From bags in order, those of some words, which are numbered by their place in ``wanted``.
+        """
         starts = np.searchsorted(self.words, wanted)
         sizes = np.searchsorted(self.words, wanted, "right") - starts
         return type(self)(owners(offsets_of(sizes)), self.features[ranges(starts, sizes)])
@@ -60,7 +62,8 @@ class Bags:
 
 @dataclass(frozen=True)
 class WordedTexts:
-    """Texts as ``codes`` into a ``vocabulary`` of lower-case words without punctuation at the ends."""
+    """Texts as ``codes`` into a ``vocabulary`` of lower-case words without punctuation at the ends.
+    """
 
     offsets: np.ndarray
     codes: np.ndarray

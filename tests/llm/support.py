@@ -73,7 +73,9 @@ def assert_matches_sql(result, data_dir, statement):
         database.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
         expected = database.sql(statement).to_arrow_table().sort_by("doc_id")
     actual = result.toArrow().sort_by("doc_id")
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert (actual.schema.names, actual.schema.types) == (
+        expected.schema.names, expected.schema.types
+    )
     assert actual.to_pylist() == expected.to_pylist()
 
 

@@ -44,12 +44,16 @@ def test_recall_reaches_its_target_at_the_most_edits():
     items = [(item_id, prose(item_id, draw.randint(15, 60))) for item_id in range(300)]
     index = ItemIndex(items, max_edit_share=0.1, target_recall=0.95, seed=3)
     leaked = [garbled(text, len(text) // 10, draw) for _, text in items]
-    texts = [f"{prose(-at - 1000, 6)} {text} {prose(-at - 2000, 3)}" for at, text in enumerate(leaked)]
+    texts = [
+        f"{prose(-at - 1000, 6)} {text} {prose(-at - 2000, 3)}" for at, text in enumerate(leaked)
+    ]
     matches = index.matches(texts)
     assert index.recall >= 0.95
     assert sum(map(bool, matches)) >= 0.95 * len(items)
     for (item_id, item), text, found in list(zip(items, texts, matches))[:40]:
-        assert [(m[0], m[3]) for m in found] in ([], [(item_id, distance(item, text, anywhere=True))])
+        assert [(m[0], m[3]) for m in found] in (
+            [], [(item_id, distance(item, text, anywhere=True))]
+        )
 
 
 def test_leaks_are_found_and_placed_in_odd_rows(spark):
@@ -71,10 +75,14 @@ def test_leaks_are_found_and_placed_in_odd_rows(spark):
     ]
     docs, benchmark = frame(spark, rows), frame(spark, benchmark, "benchmark")
     method = Decontamination(block_chars=200)
-    placed = [(1, 2, 2 + len(shouted))] * 2 + [(None, 5, 5 + len(item)), (3, len(long) + 1, len(rows[4][1]))]
+    placed = [(1, 2, 2 + len(shouted))] * 2 + [
+        (None, 5, 5 + len(item)), (3, len(long) + 1, len(rows[4][1]))
+    ]
     expected = [(doc_id, item_id, *span, 0) for doc_id, *span in placed for item_id in (1, None)]
     expected += [(2, 2, 2, 2 + len(unspaced), 0), (4, 5, 5, 7, 0)]
-    assert sorted(map(tuple, method.leaks(docs, benchmark).collect()), key=str) == sorted(expected, key=str)
+    assert sorted(map(tuple, method.leaks(docs, benchmark).collect()), key=str) == sorted(
+        expected, key=str
+    )
 
     clean = method.keep_clean(docs, benchmark)
     assert clean.columns == docs.columns
@@ -83,8 +91,14 @@ def test_leaks_are_found_and_placed_in_odd_rows(spark):
 
 
 def test_query_finds_every_verbatim_item(spark, supplied_dir):
-    items, texts = pq.read_table(f"{supplied_dir}/benchmark.parquet").to_pylist(), read_texts(supplied_dir)
-    verbatim = {(i, item["item_id"]) for i, text in texts.items() for item in items if item["text"] in text}
-    found = {(row.doc_id, row.item_id) for row in queries.benchmark_leaks(spark, supplied_dir).collect()}
+    items, texts = (
+        pq.read_table(f"{supplied_dir}/benchmark.parquet").to_pylist(), read_texts(supplied_dir)
+    )
+    verbatim = {
+        (i, item["item_id"]) for i, text in texts.items() for item in items if item["text"] in text
+    }
+    found = {
+        (row.doc_id, row.item_id) for row in queries.benchmark_leaks(spark, supplied_dir).collect()
+    }
     assert verbatim and verbatim <= found
     assert len(found) <= 1.2 * len(verbatim)

@@ -58,4 +58,6 @@ def test_bitmaps_hold_runs_and_only_for_documents_that_lose_lines(spark):
 
 
 def test_query_matches_its_sql(spark, supplied_dir):
-    assert_matches_sql(queries.line_dedup(spark, supplied_dir), supplied_dir, queries_sql.LINE_DEDUP)
+    assert_matches_sql(
+        queries.line_dedup(spark, supplied_dir), supplied_dir, queries_sql.LINE_DEDUP
+    )

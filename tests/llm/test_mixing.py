@@ -15,7 +15,9 @@ from tests.llm.support import by_id, frame, prose
 
 
 def cost(sizes, loads):
-    return sum(-(-word * COST_STEPS_PER_PASS // sizes[p]) for p in sizes for word in range(1, loads[p] + 1))
+    return sum(
+        -(-word * COST_STEPS_PER_PASS // sizes[p]) for p in sizes for word in range(1, loads[p] + 1)
+    )
 
 
 def test_excess_is_shared_again_until_no_cap_is_exceeded():
@@ -33,7 +35,9 @@ def test_the_flow_is_the_cheapest_of_the_largest(seed):
         totals = Counter()
         for (pattern, source), amount in zip(arcs, amounts):
             totals.update({pattern: amount, source: amount})
-        if all(totals[p] <= 2 * sizes[p] for p in sizes) and all(totals[s] <= quotas[s] for s in quotas):
+        if all(totals[p] <= 2 * sizes[p] for p in sizes) and all(
+            totals[s] <= quotas[s] for s in quotas
+        ):
             outcomes.append((-sum(amounts), cost(sizes, totals)))
 
     flow = QuotaFlow(sizes, quotas, passes=2)
@@ -47,7 +51,9 @@ def test_shared_documents_go_where_they_spare_repeats(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, tags array<string>")
     mix = plan_mix(docs, {"news": 5, "web": 5, None: 1}, share=1.0, source_column="tags")
     assert set(by_id(mix.documents, "copies").values()) == {1}
-    assert mix.quotas.collect() == [("news", 200, 100, 100), ("web", 100, 100, 100), (None, 20, 20, 20)]
+    assert mix.quotas.collect() == [
+        ("news", 200, 100, 100), ("web", 100, 100, 100), (None, 20, 20, 20)
+    ]
 
 
 def test_odd_rows_and_reruns(spark, as_if_huge):
@@ -61,7 +67,9 @@ def test_odd_rows_and_reruns(spark, as_if_huge):
     quotas = mix.quotas.collect()
     assert [quota.source for quota in quotas] == ["Z", "b", "é", None]
     for quota in quotas:
-        taken = sum(copies[i] * len(text.split()) for i, text, source in rows if source == quota.source)
+        taken = sum(
+            copies[i] * len(text.split()) for i, text, source in rows if source == quota.source
+        )
         assert abs(taken - quota.target) <= 2
 
     again = plan_mix(docs.repartition(5)).apply(docs)
@@ -75,4 +83,6 @@ def test_query_meets_its_targets(spark, supplied_dir):
     sources = result.groupBy("source", "source_size", "target").agg(*totals).collect()
     assert result.filter("taken > 2 * size").isEmpty()
     assert sum(s.target for s in sources) == pytest.approx(1.5 * sum(s.size for s in sources))
-    assert all(s.size == s.source_size and s.taken == pytest.approx(s.target, rel=0.03) for s in sources)
+    assert all(
+        s.size == s.source_size and s.taken == pytest.approx(s.target, rel=0.03) for s in sources
+    )

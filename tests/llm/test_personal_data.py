@@ -10,7 +10,15 @@ import re
 from roadflow.llm import queries
 from roadflow.llm.personal_data import find_personal_data
 from roadflow.llm.workspace import Workspace
-from tests.llm.support import by_id, frame, physical_plan, prose, read_texts, with_odd_rows, write_corpus
+from tests.llm.support import (
+    by_id,
+    frame,
+    physical_plan,
+    prose,
+    read_texts,
+    with_odd_rows,
+    write_corpus,
+)
 
 
 def digits(value):
@@ -44,9 +52,19 @@ def test_base_spans_match_plain_expressions(spark, supplied_dir, tmp_path):
     draw = random.Random(8)
     parts = ["a@b.c", "1.2.3.4", "0000255", "256", "4111 1111-1111 1111", "+1 (555) 010-0199", "🚗"]
     parts += list("@._-+ \n)é7x")
-    texts = {-at: "".join(draw.choices(parts, k=40)) for at in range(1, 400)} | read_texts(supplied_dir)
-    texts |= {-500: None, -501: "", -502: "1 " * 50_000, -503: "a@b" + ".c" * 3000, -504: "a@b.c," * 20_000}
-    result = queries.personal_data_spans(spark, write_corpus(tmp_path, documents=with_odd_rows(texts)))
+    texts = (
+        {-at: "".join(draw.choices(parts, k=40)) for at in range(1, 400)} | read_texts(supplied_dir)
+    )
+    texts |= {
+        -500: None,
+        -501: "",
+        -502: "1 " * 50_000,
+        -503: "a@b" + ".c" * 3000,
+        -504: "a@b.c," * 20_000,
+    }
+    result = queries.personal_data_spans(
+        spark, write_corpus(tmp_path, documents=with_odd_rows(texts))
+    )
     assert by_id(result, *FIGURES) == {doc_id: brute_force(text) for doc_id, text in texts.items()}
 
 
@@ -59,7 +77,9 @@ def test_patterns_discover_identifiers_round_by_round(spark, as_if_huge, monkeyp
     texts = [f"{prose(at, 5)} {note} {prose(-at - 1, 25)}" for at, note in enumerate(notes)]
 
     plans, write = [], Workspace.table
-    monkeypatch.setattr(Workspace, "table", lambda *given: plans.append(physical_plan(given[1])) or write(*given))
+    monkeypatch.setattr(
+        Workspace, "table", lambda *given: plans.append(physical_plan(given[1])) or write(*given)
+    )
     found = find_personal_data(frame(spark, enumerate(texts)))
     assert not re.search("Python|Pandas|Arrow", "".join(plans))
 

@@ -79,9 +79,15 @@ def test_ranks_order_the_repeated_suffixes(spark):
     ranked = set()
     for block in map(Block.load, states):
         data = b"".join(passages[item].encode() + b"\0" for item in block.items)
-        ranked |= {(block.names[code - 1], data[at : at + 20]) for at, code in enumerate(block.codes) if code}
-
-    everywhere = [text.encode()[at : at + 20] for text in passages for at in range(len(text.encode()) - 19)]
+        ranked |= {
+            (block.names[code - 1], data[at : at + 20])
+            for at, code in enumerate(block.codes)
+            if code
+        }
+
+    everywhere = [
+        text.encode()[at : at + 20] for text in passages for at in range(len(text.encode()) - 19)
+    ]
     repeated = sorted(window for window, count in Counter(everywhere).items() if count > 1)
     assert [window for _, window in sorted(ranked)] == repeated
 
@@ -89,7 +95,12 @@ def test_ranks_order_the_repeated_suffixes(spark):
 def test_suffix_array_query_matches_brute_force(spark, supplied_dir):
     data = {doc_id: text.encode() for doc_id, text in read_texts(supplied_dir).items()}
     expected = {
-        i: (len(data[i]), len(data[i]) - len(kept), len(bounds) // 2, hashlib.sha256(bytes(kept)).hexdigest())
+        i: (
+            len(data[i]),
+            len(data[i]) - len(kept),
+            len(bounds) // 2,
+            hashlib.sha256(bytes(kept)).hexdigest(),
+        )
         for i, (bounds, kept) in brute_force(data, 200).items()
     }
     result = queries.suffix_array_dedup(spark, supplied_dir)
@@ -107,7 +118,9 @@ def test_suffix_trees_match_brute_force(spark, as_if_huge, length):
 
 
 def test_a_word_that_starts_most_suffixes_does_not_fill_one_group(spark):
-    passages = [" ".join(f"the the {word}" for word in prose(seed, 200).split()) for seed in range(20)]
+    passages = [
+        " ".join(f"the the {word}" for word in prose(seed, 200).split()) for seed in range(20)
+    ]
     blocks = word_blocks(catalog_of(spark, passages, 5), 35)
     partition = PrefixPartition.fit(blocks, 35, group_size=1000)
     groups = [partition.questions(Block.load(state))[0] for state in blocks.toArrow()["state"]]
@@ -117,7 +130,9 @@ def test_a_word_that_starts_most_suffixes_does_not_fill_one_group(spark):
 
 def test_a_block_survives_being_stored():
     passages = pa.table({"item": [2**40, 7], "copies": [1, 3]})
-    block = Block.of(passages, np.array([0, 2, 3]), np.array([2, 1, 2]), np.array([-(2**63), 2**63 - 1]))
+    block = Block.of(
+        passages, np.array([0, 2, 3]), np.array([2, 1, 2]), np.array([-(2**63), 2**63 - 1])
+    )
     loaded = Block.load(block.state()[0])
     assert loaded.codes.tolist() == [2, 1, 0, 2, 0]
     assert loaded.names.tolist() == block.names.tolist()

@@ -65,10 +65,14 @@ def test_forgetting_words_changes_nothing(encoder, monkeypatch):
 @pytest.mark.parametrize(("end_id", "id_type"), [(2, "<u2"), (70_000, "<u4")])
 def test_round_trip_with_odd_rows(spark, tmp_path, end_id, id_type):
     rows = [(doc_id * 7, prose(doc_id, 30)) for doc_id in range(60, 1, -1)]
-    rows += [(-5, None), (1, ""), (14, "a second text"), (14, "a second text"), (2**62, prose(1, 40_000))]
+    rows += [
+        (-5, None), (1, ""), (14, "a second text"), (14, "a second text"), (2**62, prose(1, 40_000))
+    ]
     folder, tokenizer = tmp_path / "my störe", Tokenizer.from_file(tokenizer_file())
     docs = frame(spark, [*rows, (None, "no id")])
-    write_token_store(docs, str(folder), tokenizer_file(), end_id, shard_bytes=50_000, index_keys=20)
+    write_token_store(
+        docs, str(folder), tokenizer_file(), end_id, shard_bytes=50_000, index_keys=20
+    )
     store = TokenStore.open(spark, str(folder))
 
     expected, stream = {}, []
@@ -81,7 +85,9 @@ def test_round_trip_with_odd_rows(spark, tmp_path, end_id, id_type):
 
     unknown = spark.createDataFrame([(3, 0), (14, 3), (None, 0)], "doc_id long, copy long")
     fetched = store.fetch(store.keys(spark).union(unknown)).collect()
-    assert {(r.doc_id, r.copy): (r.start, np.frombuffer(r.ids, "<u4").tolist()) for r in fetched} == expected
+    assert {
+        (r.doc_id, r.copy): (r.start, np.frombuffer(r.ids, "<u4").tolist()) for r in fetched
+    } == expected
     assert all(store.get(*key).tolist() == ids for key, (_, ids) in expected.items())
     assert all(store.get(doc_id) is None for doc_id in range(1000, 1300))
 
@@ -97,4 +103,6 @@ def test_query_matches_the_tokenizer(spark, supplied_dir):
         ids = np.array([*plain_ids(tokenizer, text), 2], "<u4")
         expected[doc_id] = start, len(ids), zlib.crc32(ids.tobytes())
         start += len(ids)
-    assert by_id(queries.token_shards(spark, supplied_dir), "start", "n_tokens", "ids_crc32") == expected
+    assert by_id(
+        queries.token_shards(spark, supplied_dir), "start", "n_tokens", "ids_crc32"
+    ) == expected
