@@ -61,6 +61,32 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(run_heads(*columns)), len(columns[0]))
 
 
+def sorted_order(*columns: np.ndarray) -> np.ndarray:
+    """The stable order of rows by several columns of unsigned integers, the first counting most.
+
+    Sorting numbers that carry their own place is several times faster than sorting places by
+    number.
+    """
+    place_bits = len(columns[0]).bit_length()
+    order, places = None, np.arange(len(columns[0]), dtype=np.uint64)
+    for column in (column.view(np.uint64) for column in reversed(columns)):
+        for shift in range(0, int(column.max(initial=1)).bit_length(), 64 - place_bits):
+            keys = (column if order is None else column[order]) >> shift << place_bits | places
+            keys.sort()
+            moves = (keys & (2**place_bits - 1)).view(np.int64)
+            order = moves if order is None else order[moves]
+    return order
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct value first occurs, in unsigned order, and each value's number among
+    them."""
+    order = sorted_order(values)
+    heads, numbers = run_heads(values[order]), np.empty(len(values), np.int64)
+    numbers[order] = np.cumsum(heads) - 1
+    return order[heads], numbers
+
+
 def fold_windows(
     values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> np.ndarray:

@@ -1,8 +1,11 @@
 """Blocks of passages, and the exchange by which a block learns about its suffixes from all others.
 
-A row per suffix would cost several times the suffix's own few bytes. So a block sends each group one
-row, with lists of its distinct suffixes there, and the answers come back in the same order, so that
+A row per suffix would cost several times the suffix's own few bytes. So a block sends each group
+one row with its distinct suffixes there, and the answers come back in the same order, so that
 positions never travel. A suffix that is everywhere still reaches its group only once per block.
+
+Integers are stored and sent as byte planes: all their lowest bytes, then all the next, and so on.
+Planes that are unused, or that hardly change along sorted numbers, then compress to nothing.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,26 +16,59 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from roadflow.llm.arrays import flat_values, list_array, offsets_of, run_offsets
+from roadflow.llm.arrays import binary_array, offsets_of, run_offsets, split_bytes
 
+BLOCKS = "block long, state array<array<binary>>"
 REPEATS = "item long, start int, end int"
-ANSWERS = "block long, group long, answers array<long>"
 
 # Each question's group, in ascending order, and its named columns.
 Questions = tuple[np.ndarray, dict[str, np.ndarray]]
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compress integers byte plane by byte plane, so that their unused high bytes cost nothing."""
-    planes = values.astype("<i8").view(np.uint8).reshape(-1, 8).T
-    return zstandard.compress(planes.tobytes(), 1)
+def _to_planes(values: np.ndarray, width: int) -> list[np.ndarray]:
+    return [(values >> 8 * plane).astype(np.uint8) for plane in range(width)]
+
+
+def _from_planes(planes: list[np.ndarray]) -> np.ndarray:
+    values = np.zeros((len(planes[0]), 8), np.uint8)
+    for at, plane in enumerate(planes):
+        values[:, at] = plane
+    return values.view("<i8").ravel()
+
 
+def _pack(values: np.ndarray) -> list[bytes]:
+    width = -(-int(values.view(np.uint64).max(initial=1)).bit_length() // 8)
+    return [zstandard.compress(plane) for plane in _to_planes(values, width)]
 
-def _unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<i8").ravel()
+
+def _unpack(packed: list[bytes]) -> np.ndarray:
+    return _from_planes([np.frombuffer(zstandard.decompress(data), np.uint8) for data in packed])
+
+
+@dataclass(frozen=True)
+class _Lists:
+    """Lists of integers of ``width`` bytes in a table, with a binary column for each plane."""
+
+    name: str
+    width: int
+
+    @property
+    def columns(self) -> list[str]:
+        return [f"{self.name}_{plane}" for plane in range(self.width)]
+
+    def write(self, offsets: np.ndarray, values: np.ndarray) -> dict[str, pa.Array]:
+        planes = _to_planes(values, self.width)
+        return {name: binary_array(offsets, plane) for name, plane in zip(self.columns, planes)}
+
+    def read(self, table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        offsets, planes = zip(*(split_bytes(table[name].combine_chunks()) for name in self.columns))
+        return offsets[0], _from_planes(planes)
+
+
+def _mail_schema(*contents: _Lists) -> str:
+    planes = (f"{name} binary" for lists in contents for name in lists.columns)
+    return ", ".join(["block long", "group long", *planes])
 
 
 @dataclass(frozen=True)
@@ -50,7 +86,9 @@ class Block:
     names: np.ndarray
 
     @classmethod
-    def of(cls, passages: pa.Table, offsets: np.ndarray, codes: np.ndarray, names: np.ndarray) -> Self:
+    def of(
+        cls, passages: pa.Table, offsets: np.ndarray, codes: np.ndarray, names: np.ndarray
+    ) -> Self:
         """A block of catalog rows, given the offsets and codes of their units."""
         items, copies = passages["item"].to_numpy(), passages["copies"].to_numpy()
         return cls(items, np.diff(offsets), copies, np.insert(codes, offsets[1:], 0), names)
@@ -94,38 +132,37 @@ def each_block(blocks: DataFrame, work: Callable[[int, Block], pa.Table], schema
 def consult(
     blocks: DataFrame,
     ask: Callable[[Block], Questions],
-    columns: dict[str, str],
+    widths: dict[str, int],
     answer: Callable[..., np.ndarray],
     conclude: Callable[[int, Block, np.ndarray], pa.Table],
     schema: str,
 ) -> DataFrame:
     """Shuffle the blocks' questions to their groups, and the answers back.
 
-    ``columns`` names the questions' columns and types. ``answer`` gets a group's number and these
-    columns, and gives an integer per question. ``conclude`` gets a block's number, the block and its
-    answers, and makes rows of ``schema``.
+    ``widths`` names the questions' columns, with their bytes. ``answer`` gets a group's number and
+    these columns, and gives an integer per question. ``conclude`` gets a block's number, the block
+    and its answers, and makes rows of ``schema``.
     """
+    asked, answered = [_Lists(*column) for column in widths.items()], _Lists("answer", 8)
 
     def send(number: int, block: Block) -> pa.Table:
         groups, values = ask(block)
         offsets = run_offsets(groups)
-        lists = {name: list_array(offsets, values[name]) for name in columns}
-        address = {"block": np.full(len(offsets) - 1, number), "group": groups[offsets[:-1]]}
-        return pa.table(address | lists)
+        columns = {"block": np.full(len(offsets) - 1, number), "group": groups[offsets[:-1]]}
+        for lists in asked:
+            columns |= lists.write(offsets, values[lists.name])
+        return pa.table(columns)
 
-    def reply(asked: pa.Table) -> pa.Table:
-        answers = answer(asked["group"][0].as_py(), *flat_values(asked, *columns))
-        offsets = offsets_of(asked["size"].to_numpy())
-        return asked.select(["block", "group"]).append_column("answers", list_array(offsets, answers))
+    def reply(rows: pa.Table) -> pa.Table:
+        offsets, values = zip(*(lists.read(rows) for lists in asked))
+        answers = answered.write(offsets[0], answer(rows["group"][0].as_py(), *values))
+        return pa.table({"block": rows["block"], "group": rows["group"], **answers})
 
     def receive(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("group")
-        block = Block.load(rows["state"].drop_null()[0])
-        return conclude(rows["block"][0].as_py(), block, *flat_values(rows, "answers"))
-
-    lists = ", ".join(f"{name} array<{kind}>" for name, kind in columns.items())
-    questions = each_block(blocks, send, f"block long, group long, {lists}")
-    questions = questions.withColumn("size", F.size(next(iter(columns))))
-    replies = questions.groupBy("group").applyInArrow(reply, ANSWERS)
+        _, answers = answered.read(rows.sort_by("group"))
+        return conclude(rows["block"][0].as_py(), Block.load(rows["state"].drop_null()[0]), answers)
+
+    questions = each_block(blocks, send, _mail_schema(*asked))
+    replies = questions.groupBy("group").applyInArrow(reply, _mail_schema(answered))
     mail = blocks.select("block", "state").unionByName(replies, allowMissingColumns=True)
     return mail.groupBy("block").applyInArrow(receive, schema)

@@ -1,10 +1,12 @@
-"""What the suffix array and the suffix trees share: which text they index, and the way back from it.
+"""What the suffix array and the suffix trees share: which text they index, and the way back from
+it.
 
 Most text repeats nothing, and sorting its suffixes would only prove that. Winnowing (Schleimer et
-al., 2003) proves it more cheaply. Every window has an anchor: the long piece of it with the smallest
-hash. Equal windows have equal anchors, so a window whose anchor occurs once in the corpus is unique.
-That loses nothing, and decides nothing about any other window: those are all cut out as passages,
-equal passages are counted instead of kept twice, and the index finds which of their windows repeat.
+al., 2003) proves it more cheaply. Every window has an anchor: the long piece of it with the
+smallest hash. Equal windows have equal anchors, so a window whose anchor occurs once in the corpus
+is unique. That loses nothing, and decides nothing about any other window: those are all cut out as
+passages, equal passages are counted instead of kept twice, and the index finds which of their
+windows repeat.
 """
 
 from collections.abc import Callable, Iterator
@@ -25,7 +27,10 @@ from roadflow.llm.arrays import (
     mix,
     run_heads,
     run_offsets,
+    sorted_order,
+    split_bytes,
     text_pieces,
+    text_slices,
     window_hashes,
 )
 from roadflow.llm.spans import lengthen, merge_adjacent, spans
@@ -39,6 +44,9 @@ TEXT_BYTES_PER_BUCKET = 16 * 1024**2
 # A longer span becomes several passages, which overlap so that each window lies in just one.
 PASSAGE_WINDOWS = 2**16
 
+# Passages are sorted by the smallest hash of any so many bytes in them.
+FAMILY_BYTES = 32
+
 # Stands in for an anchor that its own task has already seen twice.
 KNOWN_REPEAT = 0
 
@@ -49,9 +57,9 @@ STRETCHES = "bucket long, anchor array<long>, doc_id array<long>, start array<in
 class Unit:
     """What windows are made of, such as bytes or words.
 
-    ``split`` gives the offsets and the symbols of an Arrow array of texts. ``sequence`` turns a text
-    column into units, and ``cut`` takes a start and a size out of those, as bytes. An anchor is
-    shorter than its window by the share ``slack``.
+    ``split`` gives the offsets and the symbols of an Arrow array of texts. ``sequence`` turns a
+    text column into units, and ``cut`` takes a start and a size out of those, as bytes. An anchor
+    is shorter than its window by the share ``slack``.
     """
 
     split: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -84,18 +92,19 @@ def _stretches(
 def _send_stretches(
     unit: Unit, length: int, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Deal stretches into buckets by anchor. Two suffice to show a repeat, so the rest go anywhere."""
+    """Deal stretches into buckets by anchor. Two suffice to show a repeat, so the rest go anywhere.
+    """
     for piece in text_pieces(batches, TEXT_BYTES_AT_ONCE):
         found = list(_stretches(*unit.split(piece["text"]), length, 1 + int(unit.slack * length)))
         if not found:
             continue
         anchors, rows, starts, sizes = map(np.concatenate, zip(*found))
-        by_anchor = np.argsort(anchors)
+        by_anchor = sorted_order(anchors)
         surplus = by_anchor[2:][anchors[by_anchor[2:]] == anchors[by_anchor[:-2]]]
         bucket = (mix(anchors) % np.uint64(buckets)).astype(np.int64)
         bucket[surplus], anchors[surplus] = surplus % buckets, KNOWN_REPEAT
 
-        order = np.argsort(bucket, kind="stable")
+        order = sorted_order(bucket)
         offsets = run_offsets(bucket[order])
         yield pa.record_batch(
             {
@@ -117,7 +126,8 @@ def _suspects(bucket: pa.Table) -> pa.Table:
 
 
 def suspect_windows(texts: DataFrame, unit: Unit, length: int) -> DataFrame:
-    """Per document, the ``bounds`` of the starts of windows that may repeat. All that do are there."""
+    """Per document, the ``bounds`` of the starts of windows that may repeat. All that do are there.
+    """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = texts.sparkSession.sparkContext.defaultParallelism
     send = partial(_send_stretches, unit, length, max(cores, text_bytes // TEXT_BYTES_PER_BUCKET))
@@ -133,7 +143,9 @@ def _cut_passages(texts: DataFrame, suspects: DataFrame, unit: Unit, length: int
 
         def piece(origin: Column) -> Column:
             size = F.least(end - origin, F.lit(PASSAGE_WINDOWS)) + length - 1
-            return F.struct(origin.alias("origin"), unit.cut(sequence, origin, size).alias("passage"))
+            return F.struct(
+                origin.alias("origin"), unit.cut(sequence, origin, size).alias("passage")
+            )
 
         return F.transform(F.sequence(span.start, end - 1, F.lit(PASSAGE_WINDOWS)), piece)
 
@@ -159,18 +171,34 @@ def _number_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Itera
         yield batch.append_column("block", pa.array(first_item + (ends - sizes) // block_bytes))
 
 
-def _catalog(occurrences: DataFrame, block_bytes: int) -> DataFrame:
-    """The distinct passages and their ``copies``. Those that begin alike tend to share a ``block``."""
-    order = F.substring("passage", 1, 32), F.col("digest")
+def _families(passages: pa.Array) -> pa.Array:
+    """A MinHash of each passage, which those with much in common are likely to share."""
+    families = []
+    for rows in text_slices(passages, WINDOWS_AT_ONCE):
+        offsets, data = split_bytes(passages[rows])
+        hashes = window_hashes(mix(np.pad(data, (0, FAMILY_BYTES))), FAMILY_BYTES)
+        ends = np.maximum(offsets[1:] - FAMILY_BYTES + 1, offsets[:-1])
+        families.append(
+            np.minimum.reduceat(hashes, np.column_stack([offsets[:-1], ends]).ravel())[::2]
+        )
+    return pa.array(np.concatenate(families).view(np.int64))
+
+
+def _catalog(work: Workspace, occurrences: DataFrame, block_bytes: int) -> DataFrame:
+    """The distinct passages and their ``copies``, with similar ones in the same ``block``.
+
+    What they have in common then leaves the block only once.
+    """
+    counted = occurrences.groupBy("digest", "passage").agg(F.count("*").alias("copies"))
+    passages = work.table(counted.withColumn("family", F.arrow_udf(_families, "long")("passage")))
     items = (
-        occurrences.groupBy("digest", "passage")
-        .agg(F.count("*").alias("copies"))
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        passages.repartitionByRange("family", "digest")
+        .sortWithinPartitions("family", "digest")
+        .drop("family")
         .withColumn("item", F.monotonically_increasing_id())
     )
     schema = "digest binary, passage binary, copies long, item long, block long"
-    return items.mapInArrow(partial(_number_blocks, block_bytes), schema)
+    return work.replace(passages, items.mapInArrow(partial(_number_blocks, block_bytes), schema))
 
 
 def covered_by_repeats(
@@ -180,17 +208,18 @@ def covered_by_repeats(
     block_bytes: int,
     index: Callable[[Workspace, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Per document, the ``bounds`` of all units in a window of ``length`` that also starts elsewhere.
+    """Per document, the ``bounds`` of all units in a window of ``length`` that also starts
+    elsewhere.
 
-    ``index`` gets the catalog of passages, and returns the ``item``, ``start`` and ``end`` of each run
-    of starts of repeated windows.
+    ``index`` gets the catalog of passages, and returns the ``item``, ``start`` and ``end`` of each
+    run of starts of repeated windows.
     """
     if length < 1:
         raise ValueError("a window must hold at least one unit")
     with Workspace(texts.sparkSession, "repeats") as work:
         suspects = work.table(suspect_windows(texts, unit, length))
         occurrences = work.table(_cut_passages(texts, suspects, unit, length))
-        catalog = work.table(_catalog(occurrences, block_bytes))
+        catalog = _catalog(work, occurrences, block_bytes)
         items = occurrences.drop("passage").join(catalog.select("digest", "item"), "digest")
         places = work.replace(occurrences, items.drop("digest"))
         starts = places.join(work.table(index(work, catalog)), "item").select(

@@ -2,8 +2,9 @@
 
 A position's rank orders its suffix by the first h bytes. Sorting the pairs of the ranks at i and at
 i + h gives the ranks by 2h bytes (Manber and Myers, 1993). In each round, the pairs are partitioned
-into ranges, sorted there and ranked anew. A position whose rank has become unique drops out (Dementiev
-et al., 2008), and those that still share a rank at the threshold start a repeated string.
+into ranges, sorted there and ranked anew. A position whose rank has become unique drops out
+(Dementiev et al., 2008), and those that still share a rank at the threshold start a repeated
+string.
 """
 
 from dataclasses import replace
@@ -16,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.barrier import let
-from roadflow.llm.arrays import owners, ranges, run_heads, split_bytes
-from roadflow.llm.blocks import REPEATS, Block, Questions, consult, each_block
+from roadflow.llm.arrays import distinct, owners, ranges, run_heads, sorted_order, split_bytes
+from roadflow.llm.blocks import BLOCKS, REPEATS, Block, Questions, consult, each_block
 from roadflow.llm.corpus import document_texts
 from roadflow.llm.passages import Unit, covered_by_repeats
 from roadflow.llm.spans import gaps
@@ -36,15 +37,15 @@ FIRST_WIDTH = 7
 
 # Later ranks are a range's number, followed by so many bits for the place in that range.
 PLACE_BITS = 32
-UNIQUE = -1
 
 SAMPLES_PER_RANGE = 64
-RANKED = "block long, state array<binary>, first array<long>, second array<long>"
-PAIR_COLUMNS = {"first": "long", "second": "long", "repeated": "boolean"}
+RANKED = f"{BLOCKS}, first array<long>, second array<long>"
+PAIR_BYTES = {"first": 8, "second": 8, "repeated": 1}
 
 
 def doubling_offsets(length: int) -> list[int]:
-    """The offset of each round. The last overlaps, so that ranks end up covering just ``length``."""
+    """The offset of each round. The last overlaps, so that ranks end up covering just ``length``.
+    """
     width, offsets = min(FIRST_WIDTH, length), []
     while width < length:
         offsets.append(min(width, length - width))
@@ -61,19 +62,23 @@ def _paired_positions(block: Block, offset: int) -> np.ndarray:
 def _distinct_pairs(block: Block, offset: int) -> tuple[np.ndarray, ...]:
     """Positions, the number of each one's pair, and the two ranks of the sorted distinct pairs."""
     at = _paired_positions(block, offset)
-    pairs, which = np.unique(block.codes[at] << 32 | block.codes[at + offset], return_inverse=True)
-    return at, which, block.names[(pairs >> 32) - 1], block.names[(pairs & 0xFFFFFFFF) - 1]
+    first, second = block.codes[at] - 1, block.codes[at + offset] - 1
+    examples, which = distinct(first * len(block.names) + second)
+    return at, which, block.names[first[examples]], block.names[second[examples]]
 
 
-def _rank_range(number: int, first: np.ndarray, second: np.ndarray, repeated: np.ndarray) -> np.ndarray:
-    """Sort one range of pairs from all blocks, and give each its new rank or ``UNIQUE``."""
-    order = np.lexsort((second, first))
+def _rank_range(
+    number: int, first: np.ndarray, second: np.ndarray, repeated: np.ndarray
+) -> np.ndarray:
+    """Sort one range of pairs from all blocks. Each gets its new rank, and a last bit if it is
+    shared."""
+    order = sorted_order(first, second)
     place = np.cumsum(run_heads(first[order], second[order])) - 1
     is_shared = np.bincount(place, 1 + repeated[order]) > 1
-    shared_ranks = (number << PLACE_BITS) + np.cumsum(is_shared)
-    ranks = np.empty(len(order), np.int64)
-    ranks[order] = np.where(is_shared, shared_ranks, UNIQUE)[place]
-    return ranks
+    ranks = (number << PLACE_BITS) + np.cumsum(is_shared)
+    answers = np.empty(len(order), np.int64)
+    answers[order] = (ranks << 1 | is_shared)[place]
+    return answers
 
 
 def _stored(number: int, block: Block, offset: int, range_size: int) -> pa.Table:
@@ -92,10 +97,10 @@ def _first_ranks(passages: pa.Table, width: int) -> Block:
     prefixes = np.zeros(len(at), np.int64)
     for step in range(width):
         prefixes = prefixes << 8 | data[at + step]
-    names, which = np.unique(prefixes, return_inverse=True)
+    examples, which = distinct(prefixes)
     codes = np.zeros(len(data), np.int64)
     codes[at] = which + 1
-    return Block.of(passages, offsets, codes, names)
+    return Block.of(passages, offsets, codes, prefixes[examples])
 
 
 def _splitters(blocks: DataFrame) -> np.ndarray:
@@ -112,10 +117,10 @@ def _pairs_by_range(offset: int, splitters: np.ndarray, block: Block) -> Questio
     return numbers, {"first": first, "second": second, "repeated": block.is_repeated(at, which)}
 
 
-def _reranked(block: Block, offset: int, ranks: np.ndarray) -> Block:
+def _reranked(block: Block, offset: int, answers: np.ndarray) -> Block:
     """The block with the new ranks of its distinct pairs. Unique positions become blanks."""
     at, which, _, _ = _distinct_pairs(block, offset)
-    is_shared = ranks != UNIQUE
+    ranks, is_shared = answers >> 1, (answers & 1).astype(bool)
     codes = np.zeros_like(block.codes)
     codes[at] = (np.cumsum(is_shared) * is_shared)[which]
     return replace(block, codes=codes, names=ranks[is_shared])
@@ -124,15 +129,16 @@ def _reranked(block: Block, offset: int, ranks: np.ndarray) -> Block:
 def _double(blocks: DataFrame, offset: int, next_offset: int, range_size: int) -> DataFrame:
     """One round."""
 
-    def store(number: int, block: Block, ranks: np.ndarray) -> pa.Table:
-        return _stored(number, _reranked(block, offset, ranks), next_offset, range_size)
+    def store(number: int, block: Block, answers: np.ndarray) -> pa.Table:
+        return _stored(number, _reranked(block, offset, answers), next_offset, range_size)
 
     ask = partial(_pairs_by_range, offset, _splitters(blocks))
-    return consult(blocks, ask, PAIR_COLUMNS, _rank_range, store, RANKED)
+    return consult(blocks, ask, PAIR_BYTES, _rank_range, store, RANKED)
 
 
 def rank_suffixes(work: Workspace, catalog: DataFrame, length: int, range_size: int) -> DataFrame:
-    """Blocks in which each position has the rank of its ``length`` bytes, or none if they are unique.
+    """Blocks in which each position has the rank of its ``length`` bytes, or none if they are
+    unique.
 
     Ranks follow the order of the bytes, so sorting positions by rank gives their suffix array.
     """
@@ -155,13 +161,13 @@ def _still_shared(_: int, block: Block) -> pa.Table:
 def drop_repeated_bytes(docs: DataFrame, length: int = 200, task_size: int = 2**20) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts anywhere else.
 
-    Texts are UTF-8, strings never cross documents, and all occurrences go, overlapping ones and those
-    in the same document too. Returns for every document ``doc_id``, ``n_bytes``, the ``bounds`` of the
-    removed runs, and the ``kept`` bytes, which may hold parts of characters. A task works on about
-    ``task_size`` positions at a time, which does not change the result.
+    Texts are UTF-8, strings never cross documents, and all occurrences go, overlapping ones and
+    those in the same document too. Returns for every document ``doc_id``, ``n_bytes``, the
+    ``bounds`` of the removed runs, and the ``kept`` bytes, which may hold parts of characters. A
+    task works on about ``task_size`` positions at a time, which does not change the result.
 
-    Null, empty and shorter texts lose nothing. A repeated row is one document, not a repeat, and rows
-    without an id are left out.
+    Null, empty and shorter texts lose nothing. A repeated row is one document, not a repeat, and
+    rows without an id are left out.
     """
 
     def index(work: Workspace, catalog: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Removal of repeated word sequences, with a suffix tree that is partitioned by prefix.
 
-As in ERa (Mansour et al., 2011), the tree is cut into subtrees that fit in a task's memory. A prefix
-that too many suffixes share is lengthened until it is rare enough, and the subtrees of many rare
-prefixes are built together, as one group. Each is built from the top down. An internal node as deep
-as the window length is a repeated window, and neighbouring suffixes below such nodes add up to the
-maximal repeats.
+As in ERa (Mansour et al., 2011), the tree is cut into subtrees that fit in a task's memory. A
+prefix that too many suffixes share is lengthened until it is rare enough, and the subtrees of many
+rare prefixes are built together, as one group. Each is built from the top down. An internal node as
+deep as the window length is a repeated window, and neighbouring suffixes below such nodes add up to
+the maximal repeats.
 
 The tree branches at the depths 1, 2, 4, 8, ... words and ends at the window length. An edge is
 labelled with a 64-bit hash of its words, so that a suffix travels as a few numbers.
@@ -21,14 +21,16 @@ from pyspark.sql import functions as F
 from roadflow.functions.barrier import computed_once
 from roadflow.llm.arrays import (
     chain_hashes,
+    distinct,
     mix,
     offsets_of,
     ranges,
     run_heads,
+    sorted_order,
     window_hashes,
     word_hashes,
 )
-from roadflow.llm.blocks import REPEATS, Block, Questions, consult, each_block
+from roadflow.llm.blocks import BLOCKS, REPEATS, Block, Questions, consult, each_block
 from roadflow.llm.corpus import document_texts, words
 from roadflow.llm.passages import Unit, covered_by_repeats
 from roadflow.llm.spans import gaps
@@ -60,7 +62,7 @@ def below_deep_nodes(edges: list[np.ndarray], repeated: np.ndarray) -> np.ndarra
     """
     suffixes, nodes = np.arange(len(repeated)), np.zeros(len(repeated), np.int64)
     for labels in edges:
-        order = np.lexsort((labels[suffixes], nodes))
+        order = sorted_order(nodes, labels[suffixes])
         suffixes = suffixes[order]
         children = np.cumsum(run_heads(nodes[order], labels[suffixes]))
         is_internal = np.bincount(children, 1 + repeated[suffixes])[children] > 1
@@ -80,7 +82,8 @@ class _Suffixes:
 
 @dataclass(frozen=True)
 class PrefixPartition:
-    """How suffixes are dealt into ``groups``. ``crowded`` has, by level, the prefixes to lengthen."""
+    """How suffixes are dealt into ``groups``. ``crowded`` has, by level, the prefixes to lengthen.
+    """
 
     length: int
     groups: int = 1
@@ -125,10 +128,11 @@ class PrefixPartition:
     def _suffixes(self, block: Block) -> _Suffixes:
         at = ranges(offsets_of(block.sizes + 1)[:-1], block.sizes - self.length + 1)
         hashes = block.names.view(np.uint64)[block.codes - 1]
-        whole = window_hashes(hashes, self.length)[at]
-        _, firsts, which = np.unique(whole, return_index=True, return_inverse=True)
+        firsts, which = distinct(window_hashes(hashes, self.length)[at])
         levels = pairwise(branching_depths(self.length))
-        edges = [window_hashes(hashes, below - above)[at[firsts] + above] for above, below in levels]
+        edges = [
+            window_hashes(hashes, below - above)[at[firsts] + above] for above, below in levels
+        ]
         return _Suffixes(at, which, edges)
 
     def _prefixes(self, edges: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -141,13 +145,13 @@ class PrefixPartition:
 
     def _count_longest(self, _: int, block: Block) -> pa.Table:
         prefixes, longest = self._prefixes(self._suffixes(block).edges)
-        distinct, counts = np.unique(prefixes[longest], return_counts=True)
-        return pa.table({"prefix": distinct.view(np.int64), "suffixes": counts})
+        found, counts = np.unique(prefixes[longest], return_counts=True)
+        return pa.table({"prefix": found.view(np.int64), "suffixes": counts})
 
     def _dealt(self, block: Block) -> tuple[_Suffixes, np.ndarray, np.ndarray]:
         suffixes = self._suffixes(block)
         groups = (mix(self._prefixes(suffixes.edges)[0]) % np.uint64(self.groups)).astype(np.int64)
-        return suffixes, groups, np.argsort(groups, kind="stable")
+        return suffixes, groups, sorted_order(groups)
 
 
 def word_blocks(catalog: DataFrame, length: int) -> DataFrame:
@@ -158,10 +162,11 @@ def word_blocks(catalog: DataFrame, length: int) -> DataFrame:
         names, which = np.unique(hashes.view(np.int64), return_inverse=True)
         block = Block.of(passages, offsets, which + 1, names)
         suffixes = [np.sum(block.sizes - length + 1)]
-        return pa.table({"block": passages["block"][:1], "state": block.state(), "suffixes": suffixes})
+        return pa.table(
+            {"block": passages["block"][:1], "state": block.state(), "suffixes": suffixes}
+        )
 
-    schema = "block long, state array<binary>, suffixes long"
-    return catalog.groupBy("block").applyInArrow(build, schema)
+    return catalog.groupBy("block").applyInArrow(build, f"{BLOCKS}, suffixes long")
 
 
 def drop_repeated_words(docs: DataFrame, length: int = 35, group_size: int = 2**18) -> DataFrame:
@@ -169,11 +174,11 @@ def drop_repeated_words(docs: DataFrame, length: int = 35, group_size: int = 2**
 
     Words are compared unchanged, whatever white space parts them. All occurrences go, those in the
     same document too. Returns for every document ``doc_id``, ``n_words``, ``n_removed``, the
-    ``bounds`` of the removed runs, and as ``text`` the kept words joined by spaces. A task builds the
-    tree of about ``group_size`` suffixes at a time, which does not change the result.
+    ``bounds`` of the removed runs, and as ``text`` the kept words joined by spaces. A task builds
+    the tree of about ``group_size`` suffixes at a time, which does not change the result.
 
-    Null, empty and shorter texts lose no word. A repeated row is one document, not a repeat, and rows
-    without an id are left out.
+    Null, empty and shorter texts lose no word. A repeated row is one document, not a repeat, and
+    rows without an id are left out.
     """
 
     def index(work: Workspace, catalog: DataFrame) -> DataFrame:
@@ -183,7 +188,7 @@ def drop_repeated_words(docs: DataFrame, length: int = 35, group_size: int = 2**
         return consult(
             blocks,
             ask=partition.questions,
-            columns={"repeated": "boolean"} | {f"edge_{level}": "long" for level in levels},
+            widths={"repeated": 1} | {f"edge_{level}": 8 for level in levels},
             answer=lambda _, repeated, *edges: below_deep_nodes(edges, repeated),
             conclude=partition.repeats,
             schema=REPEATS,
@@ -196,7 +201,9 @@ def drop_repeated_words(docs: DataFrame, length: int = 35, group_size: int = 2**
     return (
         join_lookup(texts, removed, "doc_id")
         .select("doc_id", "bounds", computed_once(words=words(F.col("text"))))
-        .select("doc_id", "bounds", F.size("words").cast("long").alias("n_words"), kept.alias("kept"))
+        .select(
+            "doc_id", "bounds", F.size("words").cast("long").alias("n_words"), kept.alias("kept")
+        )
         .select(
             "doc_id",
             "n_words",
