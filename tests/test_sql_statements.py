@@ -3,8 +3,8 @@
 from importlib import import_module
 from importlib.util import find_spec
 
-import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadflow.catalog import entry_points
 from tests.support import assert_same_rows, run_sql, tuples
@@ -22,9 +22,9 @@ STATED = [pytest.param(q, id=name) for name, q in entry_points().items() if stat
 
 
 def types_of(table):
-    """The column types by name. DuckDB's sums of integers are 128 bits wide, and Spark's 64."""
-    wide = pa.decimal128(38, 0)
-    return {field.name: pa.int64() if field.type == wide else field.type for field in table.schema}
+    """The columns and their types. DuckDB's sums of integers are 128 bits wide, and Spark's 64."""
+    described = from_arrow_schema(table.schema, prefer_timestamp_ntz=True).simpleString()
+    return described.replace("decimal(38,0)", "bigint")
 
 
 def check(spark, query, data_dir):
