@@ -18,6 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from roadflow.llm.arrays import binary_array, offsets_of, run_offsets, split_bytes
+from roadflow.llm.workspace import Workspace
 
 BLOCKS = "block long, state array<array<binary>>"
 REPEATS = "item long, start int, end int"
@@ -130,6 +131,7 @@ def each_block(blocks: DataFrame, work: Callable[[int, Block], pa.Table], schema
 
 
 def consult(
+    work: Workspace,
     blocks: DataFrame,
     ask: Callable[[Block], Questions],
     widths: dict[str, int],
@@ -141,7 +143,7 @@ def consult(
 
     ``widths`` names the questions' columns, with their bytes. ``answer`` gets a group's number and
     these columns, and gives an integer per question. ``conclude`` gets a block's number, the block
-    and its answers, and makes rows of ``schema``.
+    and its answers, and makes rows of ``schema``, which are returned as a table.
     """
     asked, answered = [_Lists(*column) for column in widths.items()], _Lists("answer", 8)
 
@@ -163,6 +165,7 @@ def consult(
         return conclude(rows["block"][0].as_py(), Block.load(rows["state"].drop_null()[0]), answers)
 
     questions = each_block(blocks, send, _mail_schema(*asked))
-    replies = questions.groupBy("group").applyInArrow(reply, _mail_schema(answered))
+    # With the answers written, the questions' shuffle files can go before the blocks are shuffled.
+    replies = work.table(questions.groupBy("group").applyInArrow(reply, _mail_schema(answered)))
     mail = blocks.select("block", "state").unionByName(replies, allowMissingColumns=True)
-    return mail.groupBy("block").applyInArrow(receive, schema)
+    return work.replace(replies, mail.groupBy("block").applyInArrow(receive, schema))

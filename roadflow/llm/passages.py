@@ -222,7 +222,7 @@ def covered_by_repeats(
         catalog = _catalog(work, occurrences, block_bytes)
         items = occurrences.drop("passage").join(catalog.select("digest", "item"), "digest")
         places = work.replace(occurrences, items.drop("digest"))
-        starts = places.join(work.table(index(work, catalog)), "item").select(
+        starts = places.join(index(work, catalog), "item").select(
             "doc_id",
             (F.col("origin") + F.col("start")).alias("start"),
             (F.col("origin") + F.col("end")).alias("end"),

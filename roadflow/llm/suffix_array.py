@@ -126,14 +126,18 @@ def _reranked(block: Block, offset: int, answers: np.ndarray) -> Block:
     return replace(block, codes=codes, names=ranks[is_shared])
 
 
-def _double(blocks: DataFrame, offset: int, next_offset: int, range_size: int) -> DataFrame:
-    """One round."""
+def _double(
+    work: Workspace, blocks: DataFrame, offset: int, next_offset: int, range_size: int
+) -> DataFrame:
+    """One round, whose blocks take the place of the last round's."""
 
     def store(number: int, block: Block, answers: np.ndarray) -> pa.Table:
         return _stored(number, _reranked(block, offset, answers), next_offset, range_size)
 
     ask = partial(_pairs_by_range, offset, _splitters(blocks))
-    return consult(blocks, ask, PAIR_BYTES, _rank_range, store, RANKED)
+    reranked = consult(work, blocks, ask, PAIR_BYTES, _rank_range, store, RANKED)
+    work.release(blocks)
+    return reranked
 
 
 def rank_suffixes(work: Workspace, catalog: DataFrame, length: int, range_size: int) -> DataFrame:
@@ -150,7 +154,7 @@ def rank_suffixes(work: Workspace, catalog: DataFrame, length: int, range_size:
 
     blocks = work.table(catalog.groupBy("block").applyInArrow(begin, RANKED))
     for offset, next_offset in pairwise([*offsets, 0]):
-        blocks = work.replace(blocks, _double(blocks, offset, next_offset, range_size))
+        blocks = _double(work, blocks, offset, next_offset, range_size)
     return blocks
 
 
@@ -158,7 +162,7 @@ def _still_shared(_: int, block: Block) -> pa.Table:
     return block.runs(np.flatnonzero(block.codes))
 
 
-def drop_repeated_bytes(docs: DataFrame, length: int = 200, task_size: int = 2**20) -> DataFrame:
+def drop_repeated_bytes(docs: DataFrame, length: int = 200, task_size: int = 2**19) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts anywhere else.
 
     Texts are UTF-8, strings never cross documents, and all occurrences go, overlapping ones and
@@ -171,7 +175,8 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 200, task_size: int = 2**
     """
 
     def index(work: Workspace, catalog: DataFrame) -> DataFrame:
-        return each_block(rank_suffixes(work, catalog, length, task_size), _still_shared, REPEATS)
+        ranked = rank_suffixes(work, catalog, length, task_size)
+        return work.replace(ranked, each_block(ranked, _still_shared, REPEATS))
 
     texts = document_texts(docs)
     removed = covered_by_repeats(texts, BYTES, length, task_size, index)

@@ -186,6 +186,7 @@ def drop_repeated_words(docs: DataFrame, length: int = 35, group_size: int = 2**
         partition = PrefixPartition.fit(blocks, length, group_size)
         levels = range(len(branching_depths(length)) - 1)
         return consult(
+            work,
             blocks,
             ask=partition.questions,
             widths={"repeated": 1} | {f"edge_{level}": 8 for level in levels},
