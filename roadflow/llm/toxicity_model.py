@@ -9,6 +9,7 @@ words. So one coordinate of the embeddings starts from a sparse linear fit, and
 one window per document, drawn by how toxic it looks so far.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Self
 
@@ -60,7 +61,7 @@ class ToxicityModel:
     def score(self, texts: pa.Array) -> np.ndarray:
         """For each text, how likely it is to be toxic."""
         worded = WordedTexts.of(texts)
-        bags = {kind: bag.among(self.features[kind]) for kind, bag in worded.bags().items()}
+        bags = worded.known_bags(self.features)
         offsets, windows = worded.windows(self.settings.window, self.settings.stride)
         logits = self.window_logits(self.word_inputs(bags, len(worded.vocabulary) + 1), windows)
         return gru.sigmoid(np.maximum.reduceat(logits, offsets[:-1]).astype(np.float64))
@@ -123,16 +124,20 @@ class _Sample:
         pairs = np.sort(owners(worded.offsets) * self.words + worded.codes)
         self.holders, self.held = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], self.words)
 
-        hashed = worded.bags()
-        self.features = {kind: self._chosen_features(bags) for kind, bags in hashed.items()}
-        self.bags = {kind: bags.among(self.features[kind]) for kind, bags in hashed.items()}
+        self.features = {kind: self._chosen_features(worded.hashed_bags(kind)) for kind in KINDS}
+        self.bags = worded.known_bags(self.features)
 
-    def _chosen_features(self, hashed: Bags) -> np.ndarray:
+    def _chosen_features(self, parts: Iterable[Bags]) -> np.ndarray:
         """The telling features, by a likelihood ratio test, followed by the other common ones."""
-        distinct, numbers = np.unique(hashed.features, return_inverse=True)
-        bags, in_toxic = Bags(hashed.words, numbers), self.toxic[self.holders]
-        seen = bags.sum_by_feature(np.bincount(self.held, minlength=self.words), len(distinct))
-        hits = bags.sum_by_feature(np.bincount(self.held, in_toxic, self.words), len(distinct))
+        in_toxic = self.toxic[self.holders]
+        by_word = [np.bincount(self.held, weights, self.words) for weights in (None, in_toxic)]
+        distinct, seen, hits = np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)
+        for part in parts:
+            distinct, numbers = np.unique(np.append(distinct, part.features), return_inverse=True)
+            seen, hits = (
+                np.bincount(numbers, np.append(so_far, counts[part.words]))
+                for so_far, counts in zip((seen, hits), by_word)
+            )
         usual = (in_toxic.sum() + 1) / (len(in_toxic) + 2)
         share = np.maximum((hits + usual) / (seen + 1), usual)
         surprise = share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual))

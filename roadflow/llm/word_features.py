@@ -4,6 +4,7 @@ A word has two kinds of feature: itself, and its character n-grams, which carry
 and endings that training never saw.
 """
 
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import Self
 
@@ -22,12 +23,24 @@ from roadflow.llm.arrays import (
     window_hashes,
 )
 
-KINDS = ("words", "characters")
+WORDS, CHARACTERS = KINDS = ("words", "characters")
 
 # In bytes of UTF-8, with a space to mark either end of the word.
 GRAM_SIZES = (3, 4, 5)
 EDGE_PUNCTUATION = "!\"'(),.:;?[]{}"
 
+WORDS_AT_ONCE = 10_000
+MEMBERS_AT_ONCE = 2**16
+
+
+def _sums(targets: np.ndarray, sources: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` targets, the sum of its sources' values."""
+    sums = np.zeros(count)
+    for first in range(0, len(targets), MEMBERS_AT_ONCE):
+        some = slice(first, first + MEMBERS_AT_ONCE)
+        np.add.at(sums, targets[some], values.take(sources[some]).astype(np.float64, copy=False))
+    return sums
+
 
 @dataclass(frozen=True)
 class Bags:
@@ -42,7 +55,7 @@ class Bags:
         places = pc.index_in(self.features, pa.array(known)).fill_null(-1).to_numpy()
         members = np.flatnonzero(places >= 0)
         members = members[np.argsort(self.words[members], kind="stable")]
-        return type(self)(self.words[members].astype(np.int64), places[members].astype(np.int64))
+        return type(self)(self.words[members], places[members])
 
     def of_words(self, wanted: np.ndarray) -> Self:
         """From bags in order, those of some words, which are numbered by their place in ``wanted``.
@@ -53,11 +66,21 @@ class Bags:
 
     def sum_by_word(self, values: np.ndarray, words: int) -> np.ndarray:
         """For each word, the sum of its features' values."""
-        return np.bincount(self.words, values[self.features], words)
+        return _sums(self.words, self.features, values, words)
 
     def sum_by_feature(self, values: np.ndarray, features: int) -> np.ndarray:
         """For each feature, the sum of its words' values."""
-        return np.bincount(self.features, values[self.words], features)
+        return _sums(self.features, self.words, values, features)
+
+
+def _grams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each character n-gram of some words, the word's number and the n-gram's hash."""
+    offsets, data = split_bytes(pc.binary_join_element_wise(" ", vocabulary, " ", ""))
+    words, symbols, grams = owners(offsets), mix(data), []
+    for size in GRAM_SIZES:
+        within = np.flatnonzero(words[: 1 - size] == words[size - 1 :])
+        grams.append((words[within], window_hashes(symbols, size)[within]))
+    return tuple(map(np.concatenate, zip(*grams)))
 
 
 @dataclass(frozen=True)
@@ -76,16 +99,23 @@ class WordedTexts:
         plain = pc.ascii_trim(pc.utf8_lower(spellings), EDGE_PUNCTUATION).dictionary_encode()
         return cls(offsets, plain.indices.to_numpy()[codes], plain.dictionary)
 
-    def bags(self) -> dict[str, Bags]:
-        """The hashed features of the vocabulary, by kind."""
-        offsets, data = split_bytes(pc.binary_join_element_wise(" ", self.vocabulary, " ", ""))
-        words, symbols = owners(offsets).astype(np.int32), mix(data)
-        grams = []
-        for size in GRAM_SIZES:
-            within = np.flatnonzero(words[: 1 - size] == words[size - 1 :])
-            grams.append((words[within], window_hashes(symbols, size)[within]))
-        themselves = Bags(np.arange(len(self.vocabulary)), string_hashes(self.vocabulary))
-        return dict(zip(KINDS, [themselves, Bags(*map(np.concatenate, zip(*grams)))]))
+    def hashed_bags(self, kind: str) -> Iterator[Bags]:
+        """The hashes of all features of a kind, for a part of the vocabulary at a time."""
+        for first in range(0, len(self.vocabulary) + 1, WORDS_AT_ONCE):
+            part = self.vocabulary[first : first + WORDS_AT_ONCE]
+            words, hashes = _grams(part) if kind == CHARACTERS else (
+                np.arange(len(part)), string_hashes(part)
+            )
+            yield Bags(first + words.astype(np.int32), hashes)
+
+    def known_bags(self, known: Mapping[str, np.ndarray]) -> dict[str, Bags]:
+        """By kind, the bags of the vocabulary's known features."""
+        bags = {}
+        for kind in KINDS:
+            parts = [hashed.among(known[kind]) for hashed in self.hashed_bags(kind)]
+            words, features = zip(*((part.words, part.features) for part in parts))
+            bags[kind] = Bags(np.concatenate(words), np.concatenate(features))
+        return bags
 
     def windows(self, width: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
         """Each text's offsets into the windows, and their codes, with one row per window.
