@@ -2,8 +2,8 @@
 
 Each k-mer of a text is numbered by its occurrence, so that a repeat is an element of its own. The
 elements with the smallest hashes are put back in text order, and that tuple is hashed. Two texts
-agree on a tuple only if they share its k-mers and have them in the same order, so that, unlike plain
-MinHash, moving text about lowers the likeness just as it raises the edit distance.
+agree on a tuple only if they share its k-mers and have them in the same order, so that, unlike
+plain MinHash, moving text about lowers the likeness just as it raises the edit distance.
 
 One hash serves all tuples: its leading bits deal the elements into bins (Li et al., 2012).
 """
@@ -22,9 +22,11 @@ CHARACTER_TOKENS = r"(?s)."
 
 # An element is one sortable number: a hash above, and its position in the text in the low bits.
 POSITION_BITS = 28
+HASH_BITS = 64 - POSITION_BITS
 POSITION_MASK = 2**POSITION_BITS - 1
 
-# In a fingerprint, each filled bin has two hexadecimal digits for its number and eight for its tuple.
+# In a fingerprint, each filled bin has two hexadecimal digits for its number and eight for its
+# tuple.
 ENTRY = "[0-9a-f]{10}"
 
 
@@ -32,33 +34,58 @@ def _element(hashed: Column, position: Column) -> Column:
     return hashed.bitwiseAND(~POSITION_MASK).bitwiseOR(position.cast("long"))
 
 
+def _hash(element: Column) -> Column:
+    return F.shiftright(element, POSITION_BITS)
+
+
 def _position(element: Column) -> Column:
     return element.bitwiseAND(POSITION_MASK).cast("int")
 
 
-def _runs(elements: Column, leading_bits: int) -> Column:
-    """Sort some elements, at least one, and cut them into the lists that share their leading bits."""
+def _differs(element: Column, earlier: Column, leading_bits: int) -> Column:
+    """Whether two elements differ in their leading bits. An absent one differs from all."""
+    return ~F.shiftrightunsigned(element.bitwiseXOR(earlier), 64 - leading_bits).eqNullSafe(0)
+
+
+def _runs(ordered: Column, leading_bits: int) -> Column:
+    """Cut sorted elements into the lists that share their leading bits. Each list is costly."""
+
+    def cut(elements: Column) -> Column:
+        def start(element: Column, at: Column) -> Column:
+            return F.when(_differs(element, F.get(elements, at - 1), leading_bits), at)
+
+        def lists(starts: Column) -> Column:
+            return F.transform(
+                starts,
+                lambda at, run: F.slice(
+                    elements, at + 1, F.coalesce(F.get(starts, run + 1), F.size(elements)) - at
+                ),
+            )
 
-    def cut(ordered: Column) -> Column:
-        def leading(at: Column) -> Column:
-            return F.shiftright(F.get(ordered, at), 64 - leading_bits)
+        return let(F.array_compact(F.transform(elements, start)), lists)
 
-        places = F.sequence(F.lit(0), F.size(ordered))
-        bounds = F.filter(places, lambda at: ~leading(at).eqNullSafe(leading(at - 1)))
-        return let(
-            bounds,
-            lambda edges: F.transform(
-                F.slice(edges, 2, F.size(edges)),
-                lambda end, run: F.slice(ordered, edges[run] + 1, end - edges[run]),
-            ),
-        )
+    return let(ordered, cut)
 
-    return let(F.sort_array(elements), cut)
+
+def _numbered(ordered: Column) -> Column:
+    """Give each repeat among sorted k-mers a hash of its own, from its number, and sort them again.
+    """
+
+    def is_first(element: Column, at: Column) -> Column:
+        return _differs(element, F.get(ordered, at - 1), HASH_BITS)
+
+    def rehashed(element: Column, repeat: Column) -> Column:
+        return _element(F.xxhash64(_hash(element), repeat), _position(element))
+
+    repeats = _runs(F.filter(ordered, lambda element, at: ~is_first(element, at)), HASH_BITS)
+    renumbered = F.flatten(F.transform(repeats, lambda same: F.transform(same, rehashed)))
+    return F.sort_array(F.concat(F.filter(ordered, is_first), renumbered))
 
 
 @dataclass(frozen=True)
 class OrderMinHash:
-    """A way to fingerprint texts: k-mers of ``k`` tokens, ``2**bin_bits`` tuples of ``tuple_size``."""
+    """A way to fingerprint texts: k-mers of ``k`` tokens, ``2**bin_bits`` tuples of ``tuple_size``.
+    """
 
     k: int = 2
     tuple_size: int = 2
@@ -73,36 +100,41 @@ class OrderMinHash:
     def fingerprint(self, text: Column) -> Column:
         """The fingerprint of a whole text, as hexadecimal digits.
 
-        A text of fewer than ``k`` tokens is one k-mer. One without tokens, or null, gives "".
+        A k-mer starts at every token, and the last are cut short. A text without tokens, or null,
+        gives "".
         """
 
         def of_tokens(tokens: Column) -> Column:
-            starts = F.sequence(F.lit(1), F.greatest(F.size(tokens) - self.k + 1, F.lit(1)))
-            kmers = F.transform(starts, lambda at: F.xxhash64(F.slice(tokens, at, self.k)))
-            return F.when(F.size(tokens) > 0, let(kmers, self._sketch)).otherwise("")
+            def kmer(token: Column, at: Column) -> Column:
+                following = (F.get(tokens, at + step) for step in range(1, self.k))
+                return _element(F.xxhash64(F.lit(self.seed), token, *following), at)
+
+            return self._sketch(F.transform(tokens, kmer))
 
-        return let(F.regexp_extract_all(text, F.lit(self.tokens), 0), of_tokens)
+        whole = F.coalesce(text, F.lit(""))
+        return let(F.regexp_extract_all(whole, F.lit(self.tokens), 0), of_tokens)
 
     def _sketch(self, kmers: Column) -> Column:
-        def numbered(element: Column, occurrence: Column) -> Column:
-            kmer = F.shiftright(element, POSITION_BITS)
-            return _element(F.xxhash64(F.lit(self.seed), kmer, occurrence), _position(element))
-
-        def entry(in_bin: Column) -> Column:
-            smallest = F.slice(in_bin, 1, self.tuple_size)
-            in_text_order = F.sort_array(F.transform(smallest, _position))
-            hashed = F.xxhash64(F.transform(in_text_order, lambda at: kmers[at]))
-            number = F.shiftrightunsigned(in_bin[0], 64 - self.bin_bits)
-            return F.lpad(F.hex(F.shiftleft(number, 32) + F.shiftrightunsigned(hashed, 32)), 10, "0")
-
-        equal_kmers = _runs(F.transform(kmers, _element), 64 - POSITION_BITS)
-        elements = F.flatten(F.transform(equal_kmers, lambda same: F.transform(same, numbered)))
-        entries = F.transform(_runs(elements, self.bin_bits), entry)
+        def smallest_by_bin(ordered: Column) -> Column:
+            return F.filter(
+                ordered,
+                lambda own, at: _differs(own, F.get(ordered, at - self.tuple_size), self.bin_bits),
+            )
+
+        def entry(smallest: Column) -> Column:
+            in_text_order = F.array_sort(smallest, lambda a, b: _position(a) - _position(b))
+            hashed = F.xxhash64(F.transform(in_text_order, _hash))
+            number = F.shiftleft(F.shiftrightunsigned(smallest[0], 64 - self.bin_bits), 32)
+            return F.lpad(F.hex(number + F.shiftrightunsigned(hashed, 32)), 10, "0")
+
+        selected = let(let(F.sort_array(kmers), _numbered), smallest_by_bin)
+        entries = F.transform(_runs(selected, self.bin_bits), entry)
         return F.lower(F.array_join(F.sort_array(entries), ""))
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """The share of bins, filled in either fingerprint, on which both agree. Two empty ones give 1."""
+    """The share of bins, filled in either fingerprint, on which both agree. Two empty ones give 1.
+    """
     left, right = (F.regexp_extract_all(side, F.lit(ENTRY), 0) for side in (first, second))
     bins = F.array_distinct(F.transform(F.concat(left, right), lambda entry: entry.substr(1, 2)))
     agreeing = F.size(F.array_intersect(left, right))
@@ -110,6 +142,7 @@ def likeness(first: Column, second: Column) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
-    """The ``doc_id`` and ``fingerprint`` of every row, whether its id is null, repeated or neither."""
+    """The ``doc_id`` and ``fingerprint`` of every row, whether its id is null, repeated or neither.
+    """
     fingerprint = method.fingerprint(F.col("text"))
     return spread(texts_of(docs)).select("doc_id", fingerprint.alias("fingerprint"))

@@ -9,7 +9,12 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from roadflow.llm.fingerprints import CHARACTER_TOKENS, OrderMinHash, fingerprint_documents, likeness
+from roadflow.llm.fingerprints import (
+    CHARACTER_TOKENS,
+    OrderMinHash,
+    fingerprint_documents,
+    likeness,
+)
 from tests.llm.support import frame, physical_plan, prose
 
 
@@ -22,17 +27,18 @@ def spark_hash(parts):
 
 def brute_force(text):
     words = (text or "").encode().split()
-    kmers = [spark_hash(words[at : at + 2]) for at in range(max(len(words) - 1, bool(words)))]
+    seed = struct.pack("<i", 42)
+    kmers = [spark_hash([seed, *words[at : at + 2]]) >> 28 for at in range(len(words))]
     seen, bins = Counter(), defaultdict(list)
     for position, kmer in enumerate(kmers):
-        parts = struct.pack("<i", 42), struct.pack("<q", kmer >> 28), struct.pack("<i", seen[kmer])
-        rank = spark_hash(parts) % 2**64
-        bins[rank >> 58].append((rank, position))
+        repeat = struct.pack("<q", kmer), struct.pack("<i", seen[kmer] - 1)
+        rank = spark_hash(repeat) >> 28 if seen[kmer] else kmer
+        bins[rank % 2**36 >> 30].append((rank, position))
         seen[kmer] += 1
     entries = []
     for number in sorted(bins):
-        positions = sorted(position for _, position in sorted(bins[number])[:2])
-        hashed = spark_hash(struct.pack("<q", kmers[position]) for position in positions)
+        in_text_order = sorted(sorted(bins[number])[:2], key=lambda element: element[1])
+        hashed = spark_hash(struct.pack("<q", rank) for rank, _ in in_text_order)
         entries.append(f"{number:02x}{hashed % 2**64 >> 32:08x}")
     return "".join(entries)
 
@@ -48,12 +54,17 @@ def test_matches_brute_force_on_every_row(spark):
     rows += [(None, "no id"), (7, None), (8, " \n"), (9, "ha " * 500), (9, "ha " * 500)]
     result = fingerprint_documents(frame(spark, rows))
     assert not re.search("Python|Pandas|Arrow", physical_plan(result))
-    assert Counter(map(tuple, result.collect())) == Counter((i, brute_force(text)) for i, text in rows)
+    assert Counter(map(tuple, result.collect())) == Counter(
+        (i, brute_force(text)) for i, text in rows
+    )
 
 
 def test_likeness_falls_as_edits_grow(spark):
     words, other = prose(1, 2000).split(), prose(2, 2000).split()
-    pairs = [(" ".join(words), " ".join(words[:kept] + other[kept:])) for kept in (2000, 1900, 1500, 1000, 0)]
+    pairs = [
+        (" ".join(words), " ".join(words[:kept] + other[kept:]))
+        for kept in (2000, 1900, 1500, 1000, 0)
+    ]
     found = likenesses(spark, [*pairs, ("", None), ("", "word")])
     assert found[0] == 1 > found[1] > found[2] > found[3] > 0.03 > found[4]
     assert found[5:] == [1, 0]
