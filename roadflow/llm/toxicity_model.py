@@ -19,6 +19,7 @@ import pyarrow as pa
 from roadflow.llm import gru
 from roadflow.llm.arrays import owners
 from roadflow.llm.word_features import KINDS, Bags, WordedTexts
+from roadflow.memory import keep_freed_memory
 
 WINDOWS_AT_ONCE = 512
 
@@ -75,6 +76,7 @@ class ToxicityModel:
 
     def window_logits(self, word_inputs: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """The network's output for each window."""
+        keep_freed_memory()
         parts = np.split(windows, range(WINDOWS_AT_ONCE, len(windows), WINDOWS_AT_ONCE))
         return np.concatenate(
             [gru.forward(self.weights, word_inputs[p.T].mT).logits for p in parts]
