@@ -1,6 +1,10 @@
-"""Help for tasks that make and drop many NumPy arrays of a few hundred kilobytes."""
+"""Control over the memory that a Python worker has freed but still holds."""
+
+import ctypes
+import platform
 
 import numpy as np
+import pyarrow as pa
 
 RETAINED_BYTES = 16 * 1024**2
 
@@ -12,3 +16,11 @@ def keep_freed_memory() -> None:
     block freed. Faulting the pages in again can take as long as the arithmetic on them.
     """
     np.empty(RETAINED_BYTES, np.uint8)
+
+
+def return_freed_memory() -> None:
+    """Hand freed memory back to the system. A worker would otherwise hold its peak for all later
+    tasks."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
