@@ -12,6 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from roadflow.memory import return_freed_memory
+
 # The increment and the multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 MIX_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -138,7 +140,9 @@ def text_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
 
 def text_pieces(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """The rows of batches with a ``text``, about ``limit`` bytes at a time."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], limit))
+    for batch in batches:
+        return_freed_memory()
+        yield from (batch[rows] for rows in text_slices(batch["text"], limit))
 
 
 def split_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
