@@ -81,8 +81,7 @@ def sorted_order(*columns: np.ndarray) -> np.ndarray:
 
 
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each distinct value first occurs, in unsigned order, and each value's number among
-    them."""
+    """Where each distinct value first occurs, in unsigned order, and each value's rank."""
     order = sorted_order(values)
     heads, numbers = run_heads(values[order]), np.empty(len(values), np.int64)
     numbers[order] = np.cumsum(heads) - 1

@@ -34,8 +34,7 @@ KEY_MULTIPLIER = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class Walk:
-    """One repetition. ``coins`` has two random bytes per step, and ``samples`` the sampled steps.
-    """
+    """One repetition: two random bytes of ``coins`` per step, and the steps it ``samples``."""
 
     coins: np.ndarray
     samples: list[int]
@@ -53,8 +52,7 @@ class Walk:
     def advance(
         self, symbols: np.ndarray, pointers: np.ndarray, keys: np.ndarray, level: int
     ) -> None:
-        """Move pointers on from the previous sample to this one, and add its symbol to their keys.
-        """
+        """Move pointers on to the next sample, and add its symbol to their keys."""
         for factor, addend in self.coins[self.samples[max(level - 1, 0)] : self.samples[level]]:
             pointers += (symbols.take(pointers, mode="clip") * factor + addend) >> 7
         keys ^= keys >> 15
@@ -65,9 +63,8 @@ class Walk:
         self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Sample by sample, the strings whose walk is still within them, and their keys so far."""
-        strings, pointers, keys = np.arange(len(starts)), starts.copy(), np.ones(
-            len(starts), np.uint32
-        )
+        strings = np.arange(len(starts))
+        pointers, keys = starts.copy(), np.ones(len(starts), np.uint32)
         for level in range(len(self.samples)):
             self.advance(symbols, pointers, keys, level)
             within = pointers < ends[strings]

@@ -54,8 +54,7 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def connect(work: Workspace, pairs: DataFrame) -> DataFrame:
-    """From two columns of linked ids, each ``node`` with its ``root``: the lowest id connected to
-    it.
+    """From two columns of linked ids, each ``node`` with its ``root``: its component's lowest id.
 
     Roots have no row of their own.
     """

@@ -168,8 +168,7 @@ class ItemIndex:
         return text
 
     def _placements(self, folded: Folded, tables: list[KeyTable]) -> np.ndarray:
-        """For each collision, in order: the text, the item, and where in the text it would start.
-        """
+        """For each collision, in order: the text, the item, and where it would start."""
         symbols, starts = folded.symbols(), folded.window_starts()
         collisions = [pair for table in tables for pair in table.collisions(symbols, starts)]
         positions, entries = np.concatenate([np.zeros((2, 0), np.int64), *collisions], axis=1)
@@ -178,8 +177,7 @@ class ItemIndex:
         return np.unique([rows, self.entry_items[entries], origins], axis=1)
 
     def _closest(self, folded: Folded, row: int, item: int, origins: np.ndarray) -> tuple | None:
-        """The edits, start and end of an item's best match in windows around some ascending
-        origins."""
+        """The edits, start and end of an item's best match around some ascending origins."""
         allowed = int(self.max_edits[item])
         width = self.sizes[item] + 2 * allowed
         found = []
@@ -204,8 +202,7 @@ class ItemIndex:
 
 @dataclass(frozen=True)
 class Decontamination:
-    """What counts as a leak: a passage whose edits are at most ``max_edit_share`` of an item's
-    length.
+    """A leak is a passage that differs from an item by edits of at most ``max_edit_share`` of it.
 
     Unedited items that begin with a word of the document are always found, and no match is false.
     Items with all their allowed edits are found with about ``target_recall``, and with fewer more
@@ -219,8 +216,10 @@ class Decontamination:
     seed: int = 42
 
     def leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """One row for each item in each row of ``docs``: ``doc_id``, ``item_id``, the ``start`` and
-        ``end`` of its best match in code points, and its ``edits``.
+        """One row for each item in each row of ``docs``.
+
+        It has ``doc_id``, ``item_id``, the ``start`` and ``end`` of the best match in code points,
+        and its ``edits``.
 
         Each row is checked on its own, whether its id is null, repeated or neither.
         """

@@ -31,8 +31,7 @@ def _best_end(pattern: str, text: str) -> tuple[int, int]:
 
 
 def best_match(pattern: str, text: str, max_edits: int) -> tuple[int, int, int] | None:
-    """The edits, start and end of the first substring closest to a pattern, if it is close enough.
-    """
+    """The edits, start and end of the first substring closest to a pattern, if close enough."""
     if (start := text.find(pattern)) >= 0:
         return 0, start, start + len(pattern)
     edits, end = _best_end(pattern, text)

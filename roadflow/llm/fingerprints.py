@@ -68,8 +68,7 @@ def _runs(ordered: Column, leading_bits: int) -> Column:
 
 
 def _numbered(ordered: Column) -> Column:
-    """Give each repeat among sorted k-mers a hash of its own, from its number, and sort them again.
-    """
+    """Rehash each repeat among sorted k-mers with its occurrence number, and sort again."""
 
     def is_first(element: Column, at: Column) -> Column:
         return _differs(element, F.get(ordered, at - 1), HASH_BITS)
@@ -84,8 +83,7 @@ def _numbered(ordered: Column) -> Column:
 
 @dataclass(frozen=True)
 class OrderMinHash:
-    """A way to fingerprint texts: k-mers of ``k`` tokens, ``2**bin_bits`` tuples of ``tuple_size``.
-    """
+    """Fingerprints of ``2**bin_bits`` tuples, each of ``tuple_size`` k-mers of ``k`` tokens."""
 
     k: int = 2
     tuple_size: int = 2
@@ -133,8 +131,7 @@ class OrderMinHash:
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """The share of bins, filled in either fingerprint, on which both agree. Two empty ones give 1.
-    """
+    """The share of their filled bins on which two fingerprints agree. Two empty ones give 1."""
     left, right = (F.regexp_extract_all(side, F.lit(ENTRY), 0) for side in (first, second))
     bins = F.array_distinct(F.transform(F.concat(left, right), lambda entry: entry.substr(1, 2)))
     agreeing = F.size(F.array_intersect(left, right))
@@ -142,7 +139,6 @@ def likeness(first: Column, second: Column) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
-    """The ``doc_id`` and ``fingerprint`` of every row, whether its id is null, repeated or neither.
-    """
+    """The ``doc_id`` and ``fingerprint`` of every row, even if its id is null or repeated."""
     fingerprint = method.fingerprint(F.col("text"))
     return spread(texts_of(docs)).select("doc_id", fingerprint.alias("fingerprint"))

@@ -58,8 +58,10 @@ class QuotaFlow:
         return sum(self.routed[pattern].values())
 
     def _path_from(self, needy: Source) -> list[tuple[Source, Pattern]]:
-        """The shortest chain in which each source takes over words of the next, and the last finds
-        spare ones. It is empty if there is none."""
+        """The shortest augmenting path from a source, or an empty one if there is none.
+
+        Along it, each source takes over words of the next, and the last finds spare ones.
+        """
         queue, seen = deque([(needy, [])]), {needy}
         while queue:
             source, before = queue.popleft()

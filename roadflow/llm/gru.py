@@ -16,8 +16,7 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def initial_weights(random: np.random.Generator, inputs: int, units: int) -> Weights:
-    """Random weights. Each direction's rows are its update gate, its reset gate and its proposal.
-    """
+    """Random weights. A direction's rows are its update gate, reset gate and proposal."""
     weights = {
         "input": random.normal(0, inputs**-0.5, (2, 3 * units, inputs)),
         "recurrent": random.normal(0, 0.5 * units**-0.5, (2, 3 * units, units)),
@@ -115,6 +114,5 @@ class Adam:
         for name, gradient in gradients.items():
             self.means[name] += 0.1 * (gradient - self.means[name])
             self.squares[name] += 0.001 * (gradient**2 - self.squares[name])
-            self.weights[name] -= corrected * self.means[name] / (
-                np.sqrt(self.squares[name]) + 1e-8
-            )
+            spread = np.sqrt(self.squares[name]) + 1e-8
+            self.weights[name] -= corrected * self.means[name] / spread

@@ -83,8 +83,7 @@ def _overflowing(rows: DataFrame, order: str) -> DataFrame:
 
 
 def _draw_documents(work: Workspace, sized: DataFrame, loads: DataFrame, seed: int) -> DataFrame:
-    """Give documents their ``copies``: one per whole pass, and one more for those drawn for the
-    rest.
+    """Give documents their ``copies``: one per whole pass, and one more if drawn for the rest.
 
     Documents are drawn in seeded order while they fit. Of the others, the one that comes closest to
     the remaining gap is added if that narrows it.

@@ -77,8 +77,7 @@ class NearDuplicates:
         return join_lookup(boxed(docs), copies, "doc_id", how="anti").select("row.*")
 
     def _neighbourhoods(self, members: DataFrame) -> DataFrame:
-        """The ``centre``, ``node`` and ``places`` of the members that could be linked to another.
-        """
+        """The ``centre``, ``node`` and ``places`` of the members that could have a link."""
         centres = members.groupBy("bucket").agg(F.min(F.struct("excess", "node")).alias("best"))
         at_most_alike = 1 / (1 + F.col("excess") + F.col("best.excess"))
         return (
@@ -89,8 +88,7 @@ class NearDuplicates:
         )
 
     def _across_tiles(self, tiled: DataFrame, roots: DataFrame) -> DataFrame:
-        """Seat members in a grid with a column per tile, and a row per tile's worth of outsiders.
-        """
+        """Seat members in a grid: a column per tile, and a row per tile's worth of outsiders."""
         classed = tiled.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         class_sizes = classed.groupBy("centre", "root").agg(F.sum("places").alias("places"))
         grids = class_sizes.groupBy("centre").agg(

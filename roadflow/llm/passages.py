@@ -1,5 +1,4 @@
-"""What the suffix array and the suffix trees share: which text they index, and the way back from
-it.
+"""Which text the suffix array and the suffix trees index, and the way back to the documents.
 
 Most text repeats nothing, and sorting its suffixes would only prove that. Winnowing (Schleimer et
 al., 2003) proves it more cheaply. Every window has an anchor: the long piece of it with the
@@ -92,8 +91,7 @@ def _stretches(
 def _send_stretches(
     unit: Unit, length: int, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Deal stretches into buckets by anchor. Two suffice to show a repeat, so the rest go anywhere.
-    """
+    """Deal stretches into buckets by anchor. Two show a repeat, so the rest go anywhere."""
     for piece in text_pieces(batches, TEXT_BYTES_AT_ONCE):
         found = list(_stretches(*unit.split(piece["text"]), length, 1 + int(unit.slack * length)))
         if not found:
@@ -126,8 +124,7 @@ def _suspects(bucket: pa.Table) -> pa.Table:
 
 
 def suspect_windows(texts: DataFrame, unit: Unit, length: int) -> DataFrame:
-    """Per document, the ``bounds`` of the starts of windows that may repeat. All that do are there.
-    """
+    """Per document, the ``bounds`` of the starts of all windows that may repeat."""
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = texts.sparkSession.sparkContext.defaultParallelism
     send = partial(_send_stretches, unit, length, max(cores, text_bytes // TEXT_BYTES_PER_BUCKET))
@@ -208,8 +205,7 @@ def covered_by_repeats(
     block_bytes: int,
     index: Callable[[Workspace, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Per document, the ``bounds`` of all units in a window of ``length`` that also starts
-    elsewhere.
+    """Per document, the ``bounds`` of all units in a repeated window of ``length``.
 
     ``index`` gets the catalog of passages, and returns the ``item``, ``start`` and ``end`` of each
     run of starts of repeated windows.

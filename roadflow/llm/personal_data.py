@@ -177,8 +177,7 @@ def _occurrences(texts: DataFrame, phrases: DataFrame) -> DataFrame:
 def _weighted_graph(
     work: Workspace, texts: DataFrame, mentions: DataFrame, min_support: int
 ) -> DataFrame:
-    """The edges of patterns with enough values, each with its ``share`` of the pattern's
-    occurrences."""
+    """The edges of patterns with enough values, and their ``share`` of its occurrences."""
     edges = work.table(_edges(mentions))
     candidates = work.table(
         edges.groupBy(*PATTERN)
@@ -234,10 +233,8 @@ def find_personal_data(
             if pattern_count == before:
                 break
             vouched = join_lookup(graph, patterns, *PATTERN, how="inner").select(seeds.columns)
-            best = seeds.union(vouched).groupBy("value").agg(
-                F.max("confidence").alias("confidence")
-            )
-            trusted = work.table(best)
+            best = F.max("confidence").alias("confidence")
+            trusted = work.table(seeds.union(vouched).groupBy("value").agg(best))
 
         places = mentions.drop("before", "after")
         discovered = join_lookup(places.filter(~is_base), trusted, "value", how="inner")

@@ -56,8 +56,7 @@ def shingle_profiles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _weighted(offsets: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each distinct shingle of each profile: the profile's number, the shingle and its weight.
-    """
+    """For each distinct shingle of each profile: the profile, the shingle and its weight."""
     rows = owners(offsets)
     runs = run_offsets(rows, shingles)
     return rows[runs[:-1]], shingles[runs[:-1]], np.diff(runs)
@@ -119,9 +118,8 @@ def similarity_bounds(offsets: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     rows, shingles, weights = _weighted(offsets, shingles)
     order = np.argsort(shingles)
     holders = np.diff(run_offsets(shingles[order]))
-    entries, columns = order[np.repeat(holders > 1, holders)], owners(
-        offsets_of(holders[holders > 1])
-    )
+    entries = order[np.repeat(holders > 1, holders)]
+    columns = owners(offsets_of(holders[holders > 1]))
 
     shared = np.zeros((len(offsets) - 1,) * 2)
     for start, end in pairwise(run_offsets(columns // SHINGLES_AT_ONCE)):
@@ -136,8 +134,7 @@ def similarity_bounds(offsets: np.ndarray, shingles: np.ndarray) -> np.ndarray:
 def spanning_links(
     offsets: np.ndarray, shingles: np.ndarray, classes: np.ndarray, threshold: float
 ) -> np.ndarray:
-    """Pairs of profiles that reach a threshold: just enough to unite all the classes that any do.
-    """
+    """Pairs of profiles that reach a threshold: just enough to unite what all such pairs do."""
     profiles, classes, links = np.split(shingles, offsets[1:-1]), classes.copy(), []
     least = threshold - TOLERANCE
     for row, possible in enumerate(np.triu(similarity_bounds(offsets, shingles) >= least, 1)):

@@ -82,8 +82,7 @@ def token_shards(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix the sources 5:2:1 to one and a half times the corpus, and give the words taken of each.
-    """
+    """Mix the sources 5:2:1 to 150% of the corpus, and give the words taken of each document."""
     mix = plan_mix(read_corpus_table(spark, data_dir))
     quotas = mix.quotas.withColumn("sources", F.array("source"))
     taken = F.col("size") * F.col("copies")

@@ -10,8 +10,7 @@ from roadflow.functions.barrier import let
 
 
 def merge_adjacent(pieces: DataFrame) -> DataFrame:
-    """Each document's ``bounds``, from rows of ``doc_id``, ``start`` and ``end`` that don't
-    overlap."""
+    """Each document's ``bounds``, from disjoint rows of ``doc_id``, ``start`` and ``end``."""
     both = pieces.groupBy("doc_id").agg(
         F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")
     )

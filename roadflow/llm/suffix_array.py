@@ -44,8 +44,7 @@ PAIR_BYTES = {"first": 8, "second": 8, "repeated": 1}
 
 
 def doubling_offsets(length: int) -> list[int]:
-    """The offset of each round. The last overlaps, so that ranks end up covering just ``length``.
-    """
+    """The offset of each round. The last overlaps, so that ranks cover just ``length``."""
     width, offsets = min(FIRST_WIDTH, length), []
     while width < length:
         offsets.append(min(width, length - width))
@@ -70,8 +69,7 @@ def _distinct_pairs(block: Block, offset: int) -> tuple[np.ndarray, ...]:
 def _rank_range(
     number: int, first: np.ndarray, second: np.ndarray, repeated: np.ndarray
 ) -> np.ndarray:
-    """Sort one range of pairs from all blocks. Each gets its new rank, and a last bit if it is
-    shared."""
+    """Sort one range of pairs. Each gets its new rank, and a last bit if that is shared."""
     order = sorted_order(first, second)
     place = np.cumsum(run_heads(first[order], second[order])) - 1
     is_shared = np.bincount(place, 1 + repeated[order]) > 1
@@ -141,8 +139,7 @@ def _double(
 
 
 def rank_suffixes(work: Workspace, catalog: DataFrame, length: int, range_size: int) -> DataFrame:
-    """Blocks in which each position has the rank of its ``length`` bytes, or none if they are
-    unique.
+    """Blocks in which each position has the rank of its ``length`` bytes, unless they are unique.
 
     Ranks follow the order of the bytes, so sorting positions by rank gives their suffix array.
     """

@@ -72,8 +72,11 @@ def below_deep_nodes(edges: list[np.ndarray], repeated: np.ndarray) -> np.ndarra
 
 @dataclass(frozen=True)
 class _Suffixes:
-    """A block's ``positions`` that start a window, ``which`` distinct suffix each has, and the
-    ``edges`` that spell those."""
+    """A block's suffixes.
+
+    These are the ``positions`` that start a window, ``which`` distinct suffix each has, and the
+    ``edges`` that spell those.
+    """
 
     positions: np.ndarray
     which: np.ndarray
@@ -82,8 +85,7 @@ class _Suffixes:
 
 @dataclass(frozen=True)
 class PrefixPartition:
-    """How suffixes are dealt into ``groups``. ``crowded`` has, by level, the prefixes to lengthen.
-    """
+    """How suffixes are dealt into ``groups``. By level, ``crowded`` prefixes are lengthened."""
 
     length: int
     groups: int = 1

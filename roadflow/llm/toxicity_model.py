@@ -148,8 +148,7 @@ class _Sample:
         return distinct[np.concatenate([telling, np.setdiff1d(common, telling)])]
 
     def sparse_cues(self) -> dict[str, np.ndarray]:
-        """The telling features' weights in a logistic regression that keeps them few and positive.
-        """
+        """The telling features' weights in a sparse, non-negative logistic regression."""
         telling = np.arange(self.settings.telling_features)
         bags = {kind: all_bags.among(telling) for kind, all_bags in self.bags.items()}
         relevant = np.isin(self.held, np.concatenate([bag.words for bag in bags.values()]))
@@ -160,9 +159,8 @@ class _Sample:
         optimiser = gru.Adam({**cues, "bias": bias})
         for _ in range(300):
             by_word = sum(bags[kind].sum_by_word(cues[kind], self.words) for kind in KINDS)
-            errors = gru.sigmoid(
-                bias + np.bincount(holders, by_word[held], len(self.toxic))
-            ) - self.toxic
+            logits = bias + np.bincount(holders, by_word[held], len(self.toxic))
+            errors = gru.sigmoid(logits) - self.toxic
             d_words = np.bincount(held, errors[holders], self.words)
             gradients = {
                 kind: bags[kind].sum_by_feature(d_words, len(cues[kind])) + self.settings.sparsity

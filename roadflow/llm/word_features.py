@@ -44,8 +44,7 @@ def _sums(targets: np.ndarray, sources: np.ndarray, values: np.ndarray, count: i
 
 @dataclass(frozen=True)
 class Bags:
-    """A bag of features for each distinct word: one entry of ``words`` and ``features`` per member.
-    """
+    """A bag of features per distinct word. Each member is in both ``words`` and ``features``."""
 
     words: np.ndarray
     features: np.ndarray
@@ -58,8 +57,7 @@ class Bags:
         return type(self)(self.words[members], places[members])
 
     def of_words(self, wanted: np.ndarray) -> Self:
-        """From bags in order, those of some words, which are numbered by their place in ``wanted``.
-        """
+        """From bags in order, those of some words, renumbered by their place in ``wanted``."""
         starts = np.searchsorted(self.words, wanted)
         sizes = np.searchsorted(self.words, wanted, "right") - starts
         return type(self)(owners(offsets_of(sizes)), self.features[ranges(starts, sizes)])
@@ -85,8 +83,7 @@ def _grams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class WordedTexts:
-    """Texts as ``codes`` into a ``vocabulary`` of lower-case words without punctuation at the ends.
-    """
+    """Texts as ``codes`` into a ``vocabulary`` of lower-case words, without edge punctuation."""
 
     offsets: np.ndarray
     codes: np.ndarray
@@ -103,9 +100,10 @@ class WordedTexts:
         """The hashes of all features of a kind, for a part of the vocabulary at a time."""
         for first in range(0, len(self.vocabulary) + 1, WORDS_AT_ONCE):
             part = self.vocabulary[first : first + WORDS_AT_ONCE]
-            words, hashes = _grams(part) if kind == CHARACTERS else (
-                np.arange(len(part)), string_hashes(part)
-            )
+            if kind == CHARACTERS:
+                words, hashes = _grams(part)
+            else:
+                words, hashes = np.arange(len(part)), string_hashes(part)
             yield Bags(first + words.astype(np.int32), hashes)
 
     def known_bags(self, known: Mapping[str, np.ndarray]) -> dict[str, Bags]:

@@ -13,8 +13,7 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each write's shuffle files as it ends, not at some later garbage collection.
-    """
+    """Have Spark drop each write's shuffle files as it ends, not at a garbage collection."""
     before = spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:

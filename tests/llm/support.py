@@ -47,8 +47,10 @@ def write_corpus(folder, **tables):
 
 
 def with_odd_rows(texts):
-    """Rows for texts by id, plus a repeat of the first, a lesser text under its id, and a row
-    without an id. None of those three may change a result."""
+    """Rows for texts by id, and three more that may not change a result.
+
+    These are a repeat of the first, a lesser text under its id, and a row without an id.
+    """
     first = next(iter(texts))
     return [*texts.items(), (first, texts[first]), (first, ""), (None, texts[first])]
 

@@ -57,9 +57,8 @@ def edited(text, edits, draw):
 def test_similarity_matches_its_definition_and_keeps_its_bound(first, second):
     exact = probability_jaccard(np.sort(first), np.sort(second))
     assert exact == pytest.approx(by_definition(Counter(first), Counter(second)))
-    offsets, both = np.cumsum([0, len(first), len(second)]), np.array(
-        sorted(first) + sorted(second)
-    )
+    offsets = np.cumsum([0, len(first), len(second)])
+    both = np.array(sorted(first) + sorted(second))
     assert exact <= similarity_bounds(offsets, both)[0, 1] + 1e-12
 
 
