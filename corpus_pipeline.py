@@ -37,8 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Store every row as token ids, repeats too, and return each one's place, length and checksum.
-    """
+    """Store every row as token ids, repeats too, and give its place, length and checksum."""
     return store_tokens(docs)
 
 

@@ -31,8 +31,7 @@ def _kept_rows(source: str, rows: DataFrame) -> DataFrame:
 def archive_sources_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the volumes of all three sources in one table by year and month, and account for each
-    row.
+    """Store all three sources' volumes in one table by year and month, and account for each row.
 
     Each source keeps one row per site and time: the feed its highest reading id, and the files
     their last line, by file name. An older counter's site is its file's name. The published counts

@@ -1,5 +1,4 @@
-"""Following each site through past runs, from the site reports and anomaly counts that they stored.
-"""
+"""Following each site through past runs, by their stored site reports and anomaly counts."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,9 +33,8 @@ def publish_monthly_runs(flagged: DataFrame, sites: DataFrame, folder: str) -> s
     named = reports.stack(
         [part.withColumn("result", F.lit(name)) for name, part in results.items()]
     )
-    ordered, runs_dir = named.orderBy(RUN, "result", *_busiest_first()), child(
-        folder, "monthly_runs"
-    )
+    ordered = named.orderBy(RUN, "result", *_busiest_first())
+    runs_dir = child(folder, "monthly_runs")
     publisher(ordered).partitionBy(RUN, "result").json(runs_dir, ignoreNullFields=True)
     return runs_dir
 

@@ -19,8 +19,7 @@ def keep_freed_memory() -> None:
 
 
 def return_freed_memory() -> None:
-    """Hand freed memory back to the system. A worker would otherwise hold its peak for all later
-    tasks."""
+    """Hand freed memory back to the system, or a worker holds its peak for all later tasks."""
     pa.default_memory_pool().release_unused()
     if platform.libc_ver()[0] == "glibc":
         ctypes.CDLL(None).malloc_trim(0)

@@ -67,8 +67,7 @@ def to_blocked_series(
 
 
 def _slice_cuts(coarse: DataFrame) -> DataFrame:
-    """For each block with too many distinct times, the times after which to cut it into even
-    slices.
+    """For each block with too many distinct times, the times that cut it into even slices.
 
     They are taken from a sample that a hash of the time picks, so they follow from the data alone.
     """

@@ -69,8 +69,7 @@ def size_of(spark: SparkSession, path: str) -> int:
 
 
 def finished_folders(spark: SparkSession, root: str, depth: int) -> list[str]:
-    """The full paths of the folders, down to some depth below a root, that a Spark write finished.
-    """
+    """The full paths of the folders that a Spark write finished, to some depth below a root."""
     literal_root, markers = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", full_path(spark, root)), []
     for level in range(depth + 1):
         files, pattern = _locate(spark, child(literal_root, *["*"] * level, "_SUCCESS"))

@@ -45,16 +45,14 @@ class _Folder(NamedTuple):
 
 @dataclass(frozen=True)
 class Scope:
-    """The part of a table that a batch can concern: some ascending days, and ranges of key columns.
-    """
+    """The part of a table that a batch can concern: ascending days, and ranges of keys."""
 
     days: Sequence[int]
     ranges: Mapping[str, tuple]
 
     @classmethod
     def of(cls, rows: DataFrame, time: str, key: str) -> Self:
-        """The days and the key range of some rows. The calendar bounds how many days there can be.
-        """
+        """The days and the key range of some rows. The calendar bounds the number of days."""
         days, *ends = (
             rows.agg(F.collect_set(day_number(F.col(time))), F.min(key), F.max(key)).first()
         )

@@ -61,11 +61,9 @@ class CongestionAlerts(Feed):
                 self._redo_alerts(severe)
 
     def _redo_alerts(self, delivered: DataFrame) -> None:
-        """Recompute the alerts of the delivered sites that lie within a step of the delivered
-        times."""
-        scope, step = Scope.of(delivered, TIME, SITE), F.make_dt_interval(
-            mins=F.lit(LONGEST_STEP_MINUTES)
-        )
+        """Recompute the delivered sites' alerts within a step of the delivered times."""
+        scope = Scope.of(delivered, TIME, SITE)
+        step = F.make_dt_interval(mins=F.lit(LONGEST_STEP_MINUTES))
         spans = delivered.groupBy(SITE).agg(F.min(TIME).alias("_from"), F.max(TIME).alias("_to"))
         is_near = (F.col(END) >= F.col("_from") - step) & (F.col(START) <= F.col("_to") + step)
         later = self.alerts.read(replace(scope, days=range(scope.days[0] - 1, ALL_DAYS.stop)))

@@ -105,9 +105,8 @@ def test_all_five_models_learn_from_the_export(spark, supplied_dir, tmp_path):
         FROM {export_rows("file_name", "line_no")}
         QUALIFY 1 = row_number() OVER (
             PARTITION BY location_id, datetime ORDER BY file_name DESC, line_no DESC)"""
-    kept, by_model = run_sql(supplied_dir, last_lines).to_pandas(), dict(
-        list(rows.groupby("model"))
-    )
+    kept = run_sql(supplied_dir, last_lines).to_pandas()
+    by_model = dict(list(rows.groupby("model")))
     assert len(rows.merge(kept)) == len(rows) == len(rows.drop_duplicates(["model", *KEY]))
     assert len(by_model["autoencoder"]) == len(kept.dropna())
     for model in ("volume_forest", "rf"):
