@@ -4,26 +4,30 @@ Texts are compared in lower case, with each run of anything but letters and digi
 windows that start at a document's words are embedded and hashed as :mod:`roadflow.llm.cgk`
 describes. An item is indexed whole and from each of its later words, as in EmbedJoin+ (Zhang and
 Zhang, 2017), so that edits at its start cannot hide it. A collision places an item-sized window,
-and the exact edit distance decides. Documents are never shuffled: each is checked where it is read.
+and the exact edit distance decides. Each document is checked where it is read.
 """
 
 import logging
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.barrier import computed_once
 from roadflow.llm.arrays import offsets_of, run_offsets, text_slices
 from roadflow.llm.cgk import KeyTable, Walk
-from roadflow.llm.corpus import spread, whole_text
+from roadflow.llm.corpus import spread, texts_of, whole_text
 from roadflow.llm.edit_distance import best_match
+from roadflow.operators.joins import join_lookup
+from roadflow.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -206,8 +210,10 @@ class Decontamination:
 
     Unedited items that begin with a word of the document are always found, and no match is false.
     Items with all their allowed edits are found with about ``target_recall``, and with fewer more
-    often. Items that are null or have no letter or digit match nothing. The benchmark is broadcast
-    in blocks of about ``block_chars``.
+    often. Items that are null or have no letter or digit match nothing.
+
+    The benchmark is indexed in blocks of about ``block_chars``. Each takes a pass over the
+    documents, and only one is broadcast at a time, so memory doesn't grow with the benchmark.
     """
 
     max_edit_share: float = 0.1
@@ -215,6 +221,10 @@ class Decontamination:
     block_chars: int = 1_000_000
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.max_edit_share < 1:
+            raise ValueError("max_edit_share must be at least 0 and below 1")
+
     def leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """One row for each item in each row of ``docs``.
 
@@ -223,32 +233,55 @@ class Decontamination:
 
         Each row is checked on its own, whether its id is null, repeated or neither.
         """
-        return self._with_matches(docs, benchmark).select("row.doc_id", F.inline("matches"))
+        found = self._search(docs, self._blocks(benchmark))
+        return found.select("doc_id", F.inline("matches"))
 
     def keep_clean(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows that hold no item, with all their columns. Null and empty texts are clean."""
-        return self._with_matches(docs, benchmark).filter(F.size("matches") == 0).select("row.*")
-
-    def _with_matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        if not 0 <= self.max_edit_share < 1:
-            raise ValueError("max_edit_share must be at least 0 and below 1")
-        items = (
-            benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-        )
-        blocks = 1 + (items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // self.block_chars
+        *earlier, last = self._blocks(benchmark)
+        if earlier:
+            leaking = materialize(self._search(docs, earlier).select("digest").distinct(), "leaks")
+            rows = docs.select(F.struct("*").alias("row"), _digest(whole_text()))
+            docs = join_lookup(rows, leaking, "digest", how="anti").select("row.*")
+        checked = _with_matches(docs, self._shared_index(last))
+        return checked.filter(F.size("matches") == 0).select("row.*")
+
+    def _blocks(self, benchmark: DataFrame) -> list[DataFrame]:
+        """The distinct items, dealt into at least one block."""
+        items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
+        chars = items.distinct().agg(F.sum(F.length("text") + 1)).first()[0] or 0
+        blocks = 1 + chars // self.block_chars
         block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-        by_block = [self._matches(items.filter(block_of == block)) for block in range(blocks)]
-        rows = spread(docs).select(F.struct("*").alias("row"), whole_text().alias("text"))
-        return rows.select("row", computed_once(matches=F.concat(*by_block)))
+        return [items.filter(block_of == block).distinct() for block in range(blocks)]
+
+    def _shared_index(self, block: DataFrame) -> Broadcast:
+        index = ItemIndex(block.collect(), self.max_edit_share, self.target_recall, self.seed)
+        return block.sparkSession.sparkContext.broadcast(index)
+
+    def _search(self, docs: DataFrame, blocks: list[DataFrame]) -> DataFrame:
+        """The ``doc_id``, ``digest`` and ``matches`` of the leaking rows, in a pass per block."""
+        found = []
+        for block in blocks:
+            index = self._shared_index(block)
+            leaking = _with_matches(texts_of(docs), index).filter(F.size("matches") > 0)
+            verdicts = leaking.select("row.doc_id", _digest(F.col("row.text")), "matches")
+            found.append(materialize(verdicts, "leaks"))
+            index.destroy()
+        return reduce(DataFrame.union, found)
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256)).alias("digest")
+
 
-    def _matches(self, items: DataFrame) -> Column:
-        index = ItemIndex(items.collect(), self.max_edit_share, self.target_recall, self.seed)
-        shared = items.sparkSession.sparkContext.broadcast(index)
+def _with_matches(docs: DataFrame, index: Broadcast) -> DataFrame:
+    """Each whole ``row``, with its text's ``matches`` in an index."""
 
-        @F.arrow_udf(MATCHES)
-        def item_matches(texts: pa.Array) -> pa.Array:
-            pieces = (texts[rows].to_pylist() for rows in text_slices(texts, TEXT_BYTES_AT_ONCE))
-            found = [matches for piece in pieces for matches in shared.value.matches(piece)]
-            return pa.array(found, pa.list_(MATCH))
+    @F.arrow_udf(MATCHES)
+    def item_matches(texts: pa.Array) -> pa.Array:
+        pieces = (texts[rows].to_pylist() for rows in text_slices(texts, TEXT_BYTES_AT_ONCE))
+        found = [matches for piece in pieces for matches in index.value.matches(piece)]
+        return pa.array(found, pa.list_(MATCH))
 
-        return item_matches("text")
+    rows = spread(docs).select(F.struct("*").alias("row"), whole_text().alias("text"))
+    return rows.select("row", computed_once(matches=item_matches("text")))

@@ -90,10 +90,25 @@ def test_leaks_are_found_and_placed_in_odd_rows(spark):
     assert method.keep_clean(docs, benchmark.limit(0)).count() == len(rows)
 
 
+def test_only_one_block_of_the_benchmark_is_broadcast_at_a_time(spark, as_if_huge, monkeypatch):
+    share, indexes = Decontamination._shared_index, []
+
+    def recording(self, block):
+        assert not any(index._jbroadcast.isValid() for index in indexes)
+        indexes.append(share(self, block))
+        return indexes[-1]
+
+    monkeypatch.setattr(Decontamination, "_shared_index", recording)
+    texts = [(number, prose(number, 20)) for number in range(20)]
+    docs, benchmark = frame(spark, texts), frame(spark, texts[:12], "benchmark")
+    clean = Decontamination(block_chars=600).keep_clean(docs, benchmark)
+    assert sorted(row.doc_id for row in clean.collect()) == list(range(12, 20))
+    assert len(indexes) == 3
+
+
 def test_query_finds_every_verbatim_item(spark, supplied_dir):
-    items, texts = (
-        pq.read_table(f"{supplied_dir}/benchmark.parquet").to_pylist(), read_texts(supplied_dir)
-    )
+    items = pq.read_table(f"{supplied_dir}/benchmark.parquet").to_pylist()
+    texts = read_texts(supplied_dir)
     verbatim = {
         (i, item["item_id"]) for i, text in texts.items() for item in items if item["text"] in text
     }
