@@ -1,7 +1,8 @@
 """Connected components by alternating large and small stars (Kiveris et al., 2014).
 
-Each step is a partial aggregate and a join, so no node's neighbours are ever gathered in one task.
-Between steps, each task unites what its own share of the links connects.
+Each step writes a partial aggregate and joins it back, in a form that adaptive execution can split,
+so no node's neighbours are ever gathered in one task. Between steps, each task unites what its own
+share of the links connects.
 """
 
 from collections.abc import Iterator
@@ -30,20 +31,19 @@ def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"node": nodes, "root": nodes[roots]}).filter(nodes != nodes[roots])
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(work: Workspace, links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest of its neighbours and itself."""
     lowest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    return links.join(lowest, "root", "left").select(
-        "node", F.coalesce("lowest", "root").alias("root")
-    )
+    joined = links.join(work.table(lowest), "root", "left")
+    return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(work: Workspace, links: DataFrame) -> DataFrame:
     """Link each node, and its lower neighbours, to the lowest of those."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    relinked = links.join(lowest, "node").select(moved.alias("node"), F.col("lowest").alias("root"))
-    return relinked.distinct()
+    joined = links.join(work.table(lowest), "node")
+    return joined.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -66,5 +66,7 @@ def connect(work: Workspace, pairs: DataFrame) -> DataFrame:
 
     links = work.replace(links, contracted(links))
     while not _are_stars(links):
-        links = work.replace(links, contracted(_small_star(_large_star(links))))
+        with Workspace(work.spark, work.purpose) as step:
+            links = work.replace(links, _large_star(step, links))
+            links = work.replace(links, contracted(_small_star(step, links)))
     return links

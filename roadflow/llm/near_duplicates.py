@@ -11,6 +11,10 @@ hold every link between documents that share a band's bucket, but pairs are neve
   neighbourhood. That is cut into tiles of bounded size, and each is verified in one task.
 - In a neighbourhood of several tiles, those that this leaves outside its largest class then meet
   all the other members, tile by tile.
+
+A bucket or a neighbourhood may hold much of the corpus. Its figures are therefore written before
+they are joined back to its members: adaptive execution splits a hot key only in a join of two plain
+shuffles, never in one that sits on an aggregate.
 """
 
 from dataclasses import dataclass
@@ -52,16 +56,15 @@ class NearDuplicates:
         with Workspace(docs.sparkSession, "near-duplicates") as work:
             sketches = work.table(self.sketching.sketches(texts))
             originals = work.table(sketches.groupBy("digest").agg(F.min("doc_id").alias("node")))
-            members = work.table(_shared_buckets(sketches, originals))
+            members = _shared_buckets(work, sketches, originals)
             candidates = work.table(members.select(F.col("node").alias("doc_id")).distinct())
             wanted = join_lookup(texts, candidates, "doc_id", how="semi")
             shingled = work.table(self.sketching.profiles(wanted).toDF("node", "profile"))
 
-            neighbours = work.table(self._neighbourhoods(members.join(_excess(shingled), "node")))
-            tiles = F.ceil(F.sum("places") / self.tile_size).alias("tiles")
-            tiled = neighbours.join(neighbours.groupBy("centre").agg(tiles), "centre")
+            members = work.replace(members, members.join(_excess(shingled), "node"))
+            tiled = self._neighbourhoods(work, members)
             roots = connect(work, self._verified(_within_tiles(tiled), shingled))
-            unsettled = work.table(self._across_tiles(tiled.filter(F.col("tiles") > 1), roots))
+            unsettled = self._across_tiles(work, tiled.filter(F.col("tiles") > 1), roots)
             if not unsettled.isEmpty():
                 roots = connect(work, roots.union(self._verified(unsettled, shingled)))
             return work.result(
@@ -76,18 +79,20 @@ class NearDuplicates:
         copies = self.classes(docs).filter(F.col("doc_id") != F.col("class_id")).select("doc_id")
         return join_lookup(boxed(docs), copies, "doc_id", how="anti").select("row.*")
 
-    def _neighbourhoods(self, members: DataFrame) -> DataFrame:
-        """The ``centre``, ``node`` and ``places`` of the members that could have a link."""
+    def _neighbourhoods(self, work: Workspace, members: DataFrame) -> DataFrame:
+        """Members that could have a link: ``node``, ``places``, ``centre`` and its ``tiles``."""
         centres = members.groupBy("bucket").agg(F.min(F.struct("excess", "node")).alias("best"))
         at_most_alike = 1 / (1 + F.col("excess") + F.col("best.excess"))
-        return (
-            members.join(centres, "bucket")
+        neighbours = work.table(
+            members.join(work.table(centres), "bucket")
             .filter(at_most_alike >= self.threshold - TOLERANCE)
             .select(F.col("best.node").alias("centre"), "node", "places")
             .distinct()
         )
+        tiles = F.ceil(F.sum("places") / self.tile_size).alias("tiles")
+        return neighbours.join(work.table(neighbours.groupBy("centre").agg(tiles)), "centre")
 
-    def _across_tiles(self, tiled: DataFrame, roots: DataFrame) -> DataFrame:
+    def _across_tiles(self, work: Workspace, tiled: DataFrame, roots: DataFrame) -> DataFrame:
         """Seat members in a grid: a column per tile, and a row per tile's worth of outsiders."""
         classed = tiled.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         class_sizes = classed.groupBy("centre", "root").agg(F.sum("places").alias("places"))
@@ -101,8 +106,9 @@ class NearDuplicates:
         across = F.sequence(own_row * columns, (own_row + 1) * columns - 1)
         is_outsider = F.col("root") != F.col("largest")
         seats = F.when(is_outsider, F.array_union(down, across)).otherwise(down)
-        contested = classed.join(grids.filter(rows > 0), "centre")
-        return contested.select("centre", F.explode(seats).alias("tile"), "node", "root")
+        contested = classed.join(work.table(grids.filter(rows > 0)), "centre")
+        seated = contested.select("centre", F.explode(seats).alias("tile"), "node", "root")
+        return work.table(seated)
 
     def _verified(self, seated: DataFrame, shingled: DataFrame) -> DataFrame:
         """Links that connect all of each tile's classes that any link could."""
@@ -131,14 +137,13 @@ def _within_tiles(tiled: DataFrame) -> DataFrame:
     )
 
 
-def _shared_buckets(sketches: DataFrame, originals: DataFrame) -> DataFrame:
+def _shared_buckets(work: Workspace, sketches: DataFrame, originals: DataFrame) -> DataFrame:
     """The ``bucket`` and ``node`` of each representative in a bucket with another."""
-    represented = sketches.withColumnRenamed("doc_id", "node").join(
-        originals.select("node"), "node"
-    )
+    nodes = sketches.withColumnRenamed("doc_id", "node")
+    represented = nodes.join(originals.select("node"), "node")
     members = represented.select(F.explode("buckets").alias("bucket"), "node")
     shared = members.groupBy("bucket").count().filter(F.col("count") > 1)
-    return members.join(shared, "bucket", "semi")
+    return work.table(members.join(work.table(shared.select("bucket")), "bucket", "semi"))
 
 
 def _excess(shingled: DataFrame) -> DataFrame:

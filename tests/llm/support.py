@@ -84,3 +84,19 @@ def assert_matches_sql(result, data_dir, statement):
 def physical_plan(result):
     """A result's plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_joins(result):
+    """Each sort-merge join's first key, and whether both sides come straight from a shuffle.
+
+    Only then can adaptive execution split a hot key.
+    """
+    plan = result._jdf.queryExecution().executedPlan()
+    nodes = [plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
+    while nodes:
+        node = nodes.pop()
+        sides = [node.children().apply(at) for at in range(node.children().size())]
+        if node.nodeName() == "SortMergeJoin":
+            plain = [s.nodeName() == "Sort" and s.child().nodeName() == "Exchange" for s in sides]
+            yield node.leftKeys().head().name(), all(plain)
+        nodes += sides

@@ -19,7 +19,8 @@ from roadflow.llm.probminhash import (
     similarity_bounds,
 )
 from roadflow.llm.workspace import Workspace
-from tests.llm.support import by_id, frame, prose, with_odd_rows
+from tests.llm.support import by_id, frame, prose, shuffled_joins, with_odd_rows
+from tests.support import session_settings
 
 multisets = st.lists(st.integers(0, 8), min_size=1, max_size=30)
 
@@ -112,6 +113,21 @@ def test_a_large_group_of_near_copies_needs_no_second_look(spark, monkeypatch):
     assert len(seats) == 1 and seats[0] < 12 * 800
 
 
+def test_every_join_on_a_key_that_can_be_hot_can_be_split(spark, monkeypatch):
+    write, joins = Workspace.table, set()
+
+    def recording(self, rows):
+        joins.update(shuffled_joins(rows))
+        return write(self, rows)
+
+    monkeypatch.setattr(Workspace, "table", recording)
+    docs = frame(spark, [(1, prose(1, 99)), (2, prose(1, 100))])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert by_id(NearDuplicates().classes(docs), "class_id") == {1: 1, 2: 1}
+    for key in ("digest", "bucket", "centre"):
+        assert (key, True) in joins and (key, False) not in joins
+
+
 def test_components_of_long_paths(spark, as_if_huge):
     order = random.Random(4).sample(range(-20, 100), 120)
     pairs = [(a, b) for path in (order[:70], order[70:]) for a, b in zip(path, path[1:])]
