@@ -26,6 +26,7 @@ from roadflow.llm.arrays import offsets_of, run_offsets, text_slices
 from roadflow.llm.cgk import KeyTable, Walk
 from roadflow.llm.corpus import spread, texts_of, whole_text
 from roadflow.llm.edit_distance import best_match
+from roadflow.llm.workspace import limit_text_batches
 from roadflow.operators.joins import join_lookup
 from roadflow.sources.storage import materialize
 
@@ -283,5 +284,6 @@ def _with_matches(docs: DataFrame, index: Broadcast) -> DataFrame:
         found = [matches for piece in pieces for matches in index.value.matches(piece)]
         return pa.array(found, pa.list_(MATCH))
 
+    limit_text_batches(docs.sparkSession)
     rows = spread(docs).select(F.struct("*").alias("row"), whole_text().alias("text"))
     return rows.select("row", computed_once(matches=item_matches("text")))

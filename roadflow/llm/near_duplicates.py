@@ -27,7 +27,7 @@ from roadflow.llm.arrays import flat_values, offsets_of
 from roadflow.llm.components import connect
 from roadflow.llm.corpus import boxed, document_texts, identified
 from roadflow.llm.probminhash import TOLERANCE, ProbMinHash, spanning_links
-from roadflow.llm.workspace import Workspace
+from roadflow.llm.workspace import Workspace, limit_text_batches
 from roadflow.operators.joins import join_lookup
 
 # A document takes one place in a tile for every so many of its shingles.
@@ -52,6 +52,7 @@ class NearDuplicates:
         null and empty texts form one class. Repeated rows count once; rows without an id are left
         out.
         """
+        limit_text_batches(docs.sparkSession)
         texts = document_texts(docs)
         with Workspace(docs.sparkSession, "near-duplicates") as work:
             sketches = work.table(self.sketching.sketches(texts))

@@ -33,7 +33,7 @@ from roadflow.llm.arrays import (
     window_hashes,
 )
 from roadflow.llm.spans import lengthen, merge_adjacent, spans
-from roadflow.llm.workspace import Workspace
+from roadflow.llm.workspace import Workspace, limit_text_batches
 from roadflow.operators.joins import join_lookup
 
 TEXT_BYTES_AT_ONCE = 4 * 1024**2
@@ -212,6 +212,7 @@ def covered_by_repeats(
     """
     if length < 1:
         raise ValueError("a window must hold at least one unit")
+    limit_text_batches(texts.sparkSession)
     with Workspace(texts.sparkSession, "repeats") as work:
         suspects = work.table(suspect_windows(texts, unit, length))
         occurrences = work.table(_cut_passages(texts, suspects, unit, length))

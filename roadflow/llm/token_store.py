@@ -39,7 +39,7 @@ from roadflow.llm.arrays import (
 from roadflow.llm.corpus import texts_of
 from roadflow.llm.encoding import TextEncoder
 from roadflow.llm.perfect_hash import MOST_LEVELS, PerfectHash, key_hashes
-from roadflow.llm.workspace import freeing_shuffles
+from roadflow.llm.workspace import freeing_shuffles, limit_text_batches
 from roadflow.sources.storage import child, qualified, read_document, write_document
 
 MANIFEST = "manifest.json"
@@ -254,6 +254,7 @@ def write_token_store(
     are left out, and an empty table gives an empty store.
     """
     spark = docs.sparkSession
+    limit_text_batches(spark)
     uri, definition = qualified(spark, folder), Path(tokenizer_file).read_text(encoding="utf-8")
     highest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     id_type = "<u2" if highest_id < 2**16 else "<u4"

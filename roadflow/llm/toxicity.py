@@ -12,6 +12,8 @@ from roadflow.functions.barrier import computed_once
 from roadflow.llm.arrays import text_slices
 from roadflow.llm.corpus import spread, texts_of, whole_text
 from roadflow.llm.toxicity_model import ToxicityModel, Training
+from roadflow.llm.workspace import limit_text_batches
+from roadflow.memory import return_freed_memory
 
 THRESHOLD = 0.7
 TEXT_BYTES_AT_ONCE = 2 * 1024**2
@@ -55,6 +57,7 @@ def fit_toxicity(
     is_toxic = sample["toxic"].to_numpy()
     sampled = np.where(is_toxic, is_toxic.sum(), (~is_toxic).sum())
     importance = np.where(is_toxic, class_sizes.get(True, 0), class_sizes.get(False, 0)) / sampled
+    return_freed_memory()
     return ToxicityModel.fit(sample["text"].combine_chunks(), is_toxic, importance, settings)
 
 
@@ -64,6 +67,7 @@ def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         scores = [model.score(texts[rows]) for rows in text_slices(texts, TEXT_BYTES_AT_ONCE)]
         return pa.array(np.concatenate(scores))
 
+    limit_text_batches(docs.sparkSession)
     rows = spread(docs).select(F.struct("*").alias("row"), whole_text().alias("text"))
     return rows.select("row", computed_once(score=toxicity("text")))
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from roadflow.llm import gru
 from roadflow.llm.arrays import owners
 from roadflow.llm.word_features import KINDS, Bags, WordedTexts
-from roadflow.memory import keep_freed_memory
+from roadflow.memory import keep_freed_memory, return_freed_memory
 
 WINDOWS_AT_ONCE = 512
 
@@ -101,6 +101,7 @@ class ToxicityModel:
             return cls(settings, *(dict.fromkeys(KINDS, empty) for empty in nothing), weights)
 
         sample = _Sample(WordedTexts.of(texts), toxic, importance / importance.mean(), settings)
+        return_freed_memory()
         cues = sample.sparse_cues()
         embeddings = {}
         for kind, known in sample.features.items():

@@ -9,6 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from roadflow.sources.storage import child, remove_own, work_folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 * 1024**2
+
+
+def limit_text_batches(spark: SparkSession) -> None:
+    """Have texts reach Python in small batches, unless the session names a size of its own.
+
+    An executor holds each batch several times over outside its heap. The setting stays in force,
+    since Spark reads it only when a result is computed. It changes no result.
+    """
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
 
 
 @contextmanager
