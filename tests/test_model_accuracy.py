@@ -46,9 +46,8 @@ def test_the_comparison_is_good_but_not_too_good_to_be_true(comparison):
 
 
 @pytest.mark.parametrize(
-    ("model", "job"), [
-        ("dnn", forecasting.dense_network_forecast), ("lstm", forecasting.lstm_forecast_job)
-    ]
+    ("model", "job"),
+    [("dnn", forecasting.dense_network_forecast), ("lstm", forecasting.lstm_forecast_job)],
 )
 def test_replicas_cost_little_accuracy(spark, supplied_dir, forecasts, model, job):
     alone = job(spark, supplied_dir, replicas=1).toPandas()
@@ -88,10 +87,15 @@ def test_the_volume_forest_explains_most_of_the_variance_by_the_clock(
     assert max(shares["humidity"], shares["wind_speed"]) < 0.05
 
 
+def test_the_reloaded_forest_explains_most_of_the_variance(spark, supplied_dir):
+    rows = volume_model.saved_forest_scoring(spark, supplied_dir).toPandas()
+    assert rows.prediction.equals(rows.reloaded_prediction)
+    assert scores_of(rows)["r2"] >= 0.75
+
+
 def test_requests_for_rush_hours_get_twice_the_volume_of_nights(spark, supplied_dir):
-    rows = requests.forest_request_scoring(spark, supplied_dir).filter(
-        "day BETWEEN 1 AND 5"
-    ).toPandas()
+    answers = requests.forest_request_scoring(spark, supplied_dir)
+    rows = answers.filter("day BETWEEN 1 AND 5").toPandas()
     rush, night = (
         rows[rows.hour.isin(hours)].prediction.mean() for hours in ([7, 8, 16, 17], range(4))
     )
@@ -111,6 +115,12 @@ def test_all_five_models_learn_from_the_export(spark, supplied_dir, tmp_path):
     assert len(by_model["autoencoder"]) == len(kept.dropna())
     for model in ("volume_forest", "rf"):
         assert 0.7 <= scores_of(by_model[model].dropna(subset="prediction"))["r2"] <= 0.995
+    for model in ("dnn", "lstm"):
+        first_tested = kept.location_id.map(by_model[model].groupby("location_id").datetime.min())
+        earlier = kept[kept.datetime < first_tested].groupby("location_id").traffic_volume
+        means = by_model[model].location_id.map(earlier.mean()[earlier.count() >= 1000]).dropna()
+        tested = by_model[model].loc[means.index]
+        assert scores_of(tested)["mae"] <= 0.7 * scores_of(tested.assign(prediction=means))["mae"]
     assert list(document(tmp_path / "model_comparison.json")) == ["rf", "dnn", "lstm"]
     assert document(tmp_path / "lstm_results.json")["metrics"] == pytest.approx(
         scores_of(by_model["lstm"])
