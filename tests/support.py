@@ -3,6 +3,7 @@
 import itertools
 import json
 import math
+import tracemalloc
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -73,6 +74,11 @@ def reading(reading_id, site="A", time=MONDAY, volume=1000, **others):
     }
 
 
+def hourly_readings(count):
+    """One site's made-up readings for some consecutive hours, with ids from 0."""
+    return [reading(n, "A", MONDAY + HOUR * n, n * n % 900) for n in range(count)]
+
+
 def run_sql(data_dir, statement):
     """A DuckDB statement's result over an input folder, as an Arrow table."""
     with duckdb.connect() as database:
@@ -136,6 +142,28 @@ def session_settings(spark, settings):
                 spark.conf.set(key, value)
 
 
+def peak_bytes(work):
+    """The most memory that a function allocates at once."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def record_calls(monkeypatch, owner, name):
+    """Let a function do its work, and return a list that receives each call's arguments."""
+    original, calls = getattr(owner, name), []
+
+    def recording(*arguments, **options):
+        calls.append(arguments)
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(owner, name, recording)
+    return calls
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 
