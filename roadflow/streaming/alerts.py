@@ -115,7 +115,9 @@ class AnomalyAlerts(Feed):
         measured = drop_incomplete(batch, [SITE, TIME, VOLUME])
         scored = anomalies.with_norm_scores(measured, self.norms)
         flagged = anomalies.with_flags(scored, self.thresholds)
-        append_new(self.alerts, flagged.filter("is_anomaly"), READING_ID)
+        # Appending reads its rows twice, and scoring may have to shuffle the whole batch.
+        with cached(flagged.filter("is_anomaly").select(*ANOMALY_ALERTS.names)) as alerts:
+            append_new(self.alerts, alerts, READING_ID)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
