@@ -92,7 +92,7 @@ def upsert_readings(
     current = CurrentReadings(spark, output_folder(spark, output_dir))
     for delivery in cut_table(spark, data_dir, "readings", deliveries):
         current.apply(delivery)
-    return current.table.read()
+    return current.table.read(seldom_replaced=True)
 
 
 def incremental_location_stats(

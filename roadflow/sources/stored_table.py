@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadflow.functions.clock import day_number
+from roadflow.repeats import resolve_repeats
 from roadflow.settings import PERIOD_DAYS
 from roadflow.sources import storage
 from roadflow.sources.storage import child
@@ -105,9 +106,16 @@ class StoredTable:
         self._version = 0
         self.period_days = self._index().get("period_days", PERIOD_DAYS.of(spark))
 
-    def read(self, scope: Scope | None = None) -> DataFrame:
-        """The rows in a scope, or all, as the last finished update left them."""
-        rows = self._latest(self._scan(self._folders(scope), scope))
+    def read(self, scope: Scope | None = None, seldom_replaced: bool = False) -> DataFrame:
+        """The rows in a scope, or all, as the last finished update left them.
+
+        Say ``seldom_replaced`` if most keys have just one version. Theirs are then not shuffled.
+        """
+        versions = self._scan(self._folders(scope), scope)
+        if seldom_replaced and self.keys:
+            rows = resolve_repeats(versions, self.keys, self._latest)
+        else:
+            rows = self._latest(versions)
         return rows.filter(~F.col(GONE)).select(*self.schema.names)
 
     def history(self, scope: Scope) -> DataFrame:
