@@ -28,7 +28,10 @@ Questions = tuple[np.ndarray, dict[str, np.ndarray]]
 
 
 def _to_planes(values: np.ndarray, width: int) -> list[np.ndarray]:
-    return [(values >> 8 * plane).astype(np.uint8) for plane in range(width)]
+    if width == 1:
+        return [values.astype(np.uint8)]
+    data = np.ascontiguousarray(values, "<i8").view(np.uint8)
+    return [data[plane::8].copy() for plane in range(width)]
 
 
 def _from_planes(planes: list[np.ndarray]) -> np.ndarray:

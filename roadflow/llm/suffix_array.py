@@ -23,6 +23,7 @@ from roadflow.llm.corpus import document_texts
 from roadflow.llm.passages import Unit, covered_by_repeats
 from roadflow.llm.spans import gaps
 from roadflow.llm.workspace import Workspace
+from roadflow.memory import keep_freed_memory
 from roadflow.operators.joins import join_lookup
 
 
@@ -58,18 +59,22 @@ def _paired_positions(block: Block, offset: int) -> np.ndarray:
     return np.flatnonzero(in_play[: len(in_play) - offset] & in_play[offset:])
 
 
-def _distinct_pairs(block: Block, offset: int) -> tuple[np.ndarray, ...]:
-    """Positions, the number of each one's pair, and the two ranks of the sorted distinct pairs."""
-    at = _paired_positions(block, offset)
-    first, second = block.codes[at] - 1, block.codes[at + offset] - 1
-    examples, which = distinct(first * len(block.names) + second)
-    return at, which, block.names[first[examples]], block.names[second[examples]]
+def _sorted_pairs(block: Block, offset: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Positions in order of their pairs, each pair's codes as one number, and a code's bits."""
+    keep_freed_memory()
+    at, bits = _paired_positions(block, offset), (len(block.names) + 1).bit_length()
+    pairs = block.codes.take(at)
+    pairs <<= bits
+    pairs |= block.codes[offset:].take(at)
+    order = sorted_order(pairs)
+    return at.take(order), pairs.take(order), bits
 
 
 def _rank_range(
     number: int, first: np.ndarray, second: np.ndarray, repeated: np.ndarray
 ) -> np.ndarray:
     """Sort one range of pairs. Each gets its new rank, and a last bit if that is shared."""
+    keep_freed_memory()
     order = sorted_order(first, second)
     place = np.cumsum(run_heads(first[order], second[order])) - 1
     is_shared = np.bincount(place, 1 + repeated[order]) > 1
@@ -92,9 +97,8 @@ def _first_ranks(passages: pa.Table, width: int) -> Block:
     """Rank a block's positions by their first few bytes."""
     offsets, data = split_bytes(passages["passage"].combine_chunks())
     at = ranges(offsets[:-1], np.diff(offsets) - width + 1)
-    prefixes = np.zeros(len(at), np.int64)
-    for step in range(width):
-        prefixes = prefixes << 8 | data[at + step]
+    eight_bytes = np.ndarray(len(data), ">u8", np.pad(data, (0, 8)), strides=1)
+    prefixes = (eight_bytes >> 8 * (8 - width)).view(np.int64).take(at)
     examples, which = distinct(prefixes)
     codes = np.zeros(len(data), np.int64)
     codes[at] = which + 1
@@ -108,19 +112,32 @@ def _splitters(blocks: DataFrame) -> np.ndarray:
     return np.sort(pairs)[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
 
 
+def _first_pairs(block: Block, splitters: np.ndarray, bits: int) -> np.ndarray:
+    """For each splitter, the lowest pair of the block's codes that would not lie before it."""
+    first, second = (splitters[name] for name in splitters.dtype.names)
+    below, up_to = (np.searchsorted(block.names, first, side) for side in ("left", "right"))
+    return (below + 1) << bits | (np.searchsorted(block.names, second) + 1) * (up_to > below)
+
+
 def _pairs_by_range(offset: int, splitters: np.ndarray, block: Block) -> Questions:
-    at, which, first, second = _distinct_pairs(block, offset)
-    cuts = np.searchsorted(np.rec.fromarrays([first, second]), splitters)
-    numbers = owners(np.concatenate([[0], cuts, [len(first)]]))
-    return numbers, {"first": first, "second": second, "repeated": block.is_repeated(at, which)}
+    at, pairs, bits = _sorted_pairs(block, offset)
+    is_head = run_heads(pairs)
+    repeated = np.repeat(block.copies > 1, block.sizes + 1).take(at)
+    repeated[:-1] |= ~is_head[1:]
+    heads = np.flatnonzero(is_head)
+    pairs, names = pairs.take(heads), np.pad(block.names, (1, 0))
+    cuts = np.searchsorted(pairs, _first_pairs(block, splitters, bits))
+    numbers = owners(np.concatenate([[0], cuts, [len(pairs)]]))
+    first, second = names.take(pairs >> bits), names.take(pairs & (2**bits - 1))
+    return numbers, {"first": first, "second": second, "repeated": repeated.take(heads)}
 
 
 def _reranked(block: Block, offset: int, answers: np.ndarray) -> Block:
     """The block with the new ranks of its distinct pairs. Unique positions become blanks."""
-    at, which, _, _ = _distinct_pairs(block, offset)
+    at, pairs, _ = _sorted_pairs(block, offset)
     ranks, is_shared = answers >> 1, (answers & 1).astype(bool)
     codes = np.zeros_like(block.codes)
-    codes[at] = (np.cumsum(is_shared) * is_shared)[which]
+    codes[at] = (np.cumsum(is_shared) * is_shared).take(np.cumsum(run_heads(pairs)) - 1)
     return replace(block, codes=codes, names=ranks[is_shared])
 
 

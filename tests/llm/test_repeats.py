@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from roadflow.llm import queries, queries_sql
+from roadflow.llm import queries, queries_sql, suffix_array
 from roadflow.llm.blocks import Block
 from roadflow.llm.suffix_array import doubling_offsets, drop_repeated_bytes, rank_suffixes
 from roadflow.llm.suffix_trees import PrefixPartition, drop_repeated_words, word_blocks
@@ -141,3 +141,22 @@ def test_a_block_survives_being_stored():
 def test_suffix_tree_query_matches_its_sql(spark, supplied_dir):
     result = queries.substring_dedup(spark, supplied_dir)
     assert_matches_sql(result, supplied_dir, queries_sql.SUBSTRING_DEDUP)
+
+
+def test_pairs_find_their_ranges_without_being_copied_into_records(monkeypatch):
+    draw = np.random.default_rng(0)
+    names, codes = np.array([0, 3, 4, 9, 12, 13, 17]), draw.integers(8, size=82)
+    codes[[60, 81]] = 0
+    block = Block(np.arange(2), np.array([60, 20]), np.array([1, 2]), codes, names)
+    splitters = np.sort(np.rec.fromarrays(draw.integers(20, size=(2, 60))))
+    counts = Counter()
+    for at in np.flatnonzero(codes[:-2] * codes[2:]):
+        counts[names[codes[at] - 1], names[codes[at + 2] - 1]] += 1 if at < 60 else 2
+    expected = [
+        (sum(splitter <= pair for splitter in splitters.tolist()), *pair, count > 1)
+        for pair, count in sorted(counts.items())
+    ]
+
+    monkeypatch.setattr(np.rec, "fromarrays", lambda *_: pytest.fail("copied"))
+    numbers, columns = suffix_array._pairs_by_range(2, splitters, block)
+    assert list(zip(numbers, *columns.values())) == expected
