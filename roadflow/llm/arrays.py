@@ -73,19 +73,24 @@ def sorted_order(*columns: np.ndarray) -> np.ndarray:
     order, places = None, np.arange(len(columns[0]), dtype=np.uint64)
     for column in (column.view(np.uint64) for column in reversed(columns)):
         for shift in range(0, int(column.max(initial=1)).bit_length(), 64 - place_bits):
-            keys = (column if order is None else column[order]) >> shift << place_bits | places
+            keys = column.copy() if order is None else column.take(order)
+            if shift:
+                keys >>= shift
+            keys <<= place_bits
+            keys |= places
             keys.sort()
-            moves = (keys & (2**place_bits - 1)).view(np.int64)
-            order = moves if order is None else order[moves]
+            keys &= 2**place_bits - 1
+            moves = keys.view(np.int64)
+            order = moves if order is None else order.take(moves)
     return order
 
 
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each distinct value first occurs, in unsigned order, and each value's rank."""
     order = sorted_order(values)
-    heads, numbers = run_heads(values[order]), np.empty(len(values), np.int64)
+    heads, numbers = run_heads(values.take(order)), np.empty(len(values), np.int64)
     numbers[order] = np.cumsum(heads) - 1
-    return order[heads], numbers
+    return order.compress(heads), numbers
 
 
 def fold_windows(

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from roadflow.llm.arrays import binary_array, offsets_of, run_offsets, split_bytes
 from roadflow.llm.workspace import Workspace
+from roadflow.memory import return_freed_memory
 
 BLOCKS = "block long, state array<array<binary>>"
 REPEATS = "item long, start int, end int"
@@ -30,20 +31,23 @@ Questions = tuple[np.ndarray, dict[str, np.ndarray]]
 def _to_planes(values: np.ndarray, width: int) -> list[np.ndarray]:
     if width == 1:
         return [values.astype(np.uint8)]
-    data = np.ascontiguousarray(values, "<i8").view(np.uint8)
-    return [data[plane::8].copy() for plane in range(width)]
+    size = values.itemsize if values.itemsize >= width else 8
+    data = np.ascontiguousarray(values, f"<i{size}").view(np.uint8)
+    return [data[plane::size].copy() for plane in range(width)]
 
 
 def _from_planes(planes: list[np.ndarray]) -> np.ndarray:
-    values = np.zeros((len(planes[0]), 8), np.uint8)
-    for at, plane in enumerate(planes):
-        values[:, at] = plane
-    return values.view("<i8").ravel()
+    size = 1 << (len(planes) - 1).bit_length()
+    values = planes[0].astype(f"<u{size}")
+    for at, plane in enumerate(planes[1:], start=1):
+        if plane.max(initial=0):
+            values.view(np.uint8)[at::size] = plane
+    return values.astype(np.uint64, copy=False).view(np.int64)
 
 
 def _pack(values: np.ndarray) -> list[bytes]:
-    width = -(-int(values.view(np.uint64).max(initial=1)).bit_length() // 8)
-    return [zstandard.compress(plane) for plane in _to_planes(values, width)]
+    width = -(-int(values.view(f"u{values.itemsize}").max(initial=1)).bit_length() // 8)
+    return [zstandard.compress(plane, level=1) for plane in _to_planes(values, width)]
 
 
 def _unpack(packed: list[bytes]) -> np.ndarray:
@@ -129,6 +133,7 @@ def each_block(blocks: DataFrame, work: Callable[[int, Block], pa.Table], schema
         for batch in batches:
             for number, state in zip(batch["block"], batch["state"]):
                 yield from work(number.as_py(), Block.load(state)).to_batches()
+        return_freed_memory()
 
     return blocks.select("block", "state").mapInArrow(apply, schema)
 
@@ -141,14 +146,17 @@ def consult(
     answer: Callable[..., np.ndarray],
     conclude: Callable[[int, Block, np.ndarray], pa.Table],
     schema: str,
+    answer_bytes: int = 8,
 ) -> DataFrame:
     """Shuffle the blocks' questions to their groups, and the answers back.
 
     ``widths`` names the questions' columns, with their bytes. ``answer`` gets a group's number and
-    these columns, and gives an integer per question. ``conclude`` gets a block's number, the block
-    and its answers, and makes rows of ``schema``, which are returned as a table.
+    these columns, and gives an integer of ``answer_bytes`` per question. ``conclude`` gets a
+    block's number, the block and its answers, and makes rows of ``schema``, which are returned as a
+    table.
     """
-    asked, answered = [_Lists(*column) for column in widths.items()], _Lists("answer", 8)
+    asked = [_Lists(*column) for column in widths.items()]
+    answered = _Lists("answer", answer_bytes)
 
     def send(number: int, block: Block) -> pa.Table:
         groups, values = ask(block)

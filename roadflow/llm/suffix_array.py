@@ -41,7 +41,6 @@ PLACE_BITS = 32
 
 SAMPLES_PER_RANGE = 64
 RANKED = f"{BLOCKS}, first array<long>, second array<long>"
-PAIR_BYTES = {"first": 8, "second": 8, "repeated": 1}
 
 
 def doubling_offsets(length: int) -> list[int]:
@@ -53,21 +52,61 @@ def doubling_offsets(length: int) -> list[int]:
     return offsets or [0]
 
 
-def _paired_positions(block: Block, offset: int) -> np.ndarray:
-    """The positions that are still in play, as is the one ``offset`` further on."""
-    in_play = block.codes > 0
-    return np.flatnonzero(in_play[: len(in_play) - offset] & in_play[offset:])
+def _paired_codes(block: Block, offset: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each position's code and the one ``offset`` further on. The first is 0 if either is."""
+    second = block.codes[offset:].astype(np.int32)
+    first = block.codes[: len(second)].astype(np.intp)
+    first[second == 0] = 0
+    return first, second
 
 
-def _sorted_pairs(block: Block, offset: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Positions in order of their pairs, each pair's codes as one number, and a code's bits."""
+def _distinct_pairs(block: Block, offset: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The two codes of each distinct pair in order, and each position's pair, from 1 or else 0.
+
+    A code is mostly followed by the same one wherever it stands, and its pair is then in order
+    already. Only the positions of the other codes are sorted. All indices are in range, and
+    ``mode="clip"`` only spares NumPy the slower check of that.
+    """
     keep_freed_memory()
-    at, bits = _paired_positions(block, offset), (len(block.names) + 1).bit_length()
-    pairs = block.codes.take(at)
-    pairs <<= bits
-    pairs |= block.codes[offset:].take(at)
-    order = sorted_order(pairs)
-    return at.take(order), pairs.take(order), bits
+    first, second = _paired_codes(block, offset)
+    follower = np.zeros(len(block.names) + 1, np.int32)
+    follower[first] = second
+    forks = np.zeros(len(follower), bool)
+    forks[first.compress(follower.take(first, mode="clip") != second)] = True
+    follower[0] = forks[0] = 0
+
+    forking = np.flatnonzero(forks.take(first, mode="clip"))
+    first_there, second_there = first.take(forking), second.take(forking)
+    examples, which = distinct(first_there << len(follower).bit_length() | second_there)
+    counts = np.bincount(first_there.take(examples), minlength=len(follower))
+    counts += (follower > 0) & ~forks
+    firsts = np.repeat(np.arange(len(counts)), counts)
+    seconds = follower.take(firsts, mode="clip")
+    places = np.flatnonzero(forks.take(firsts, mode="clip"))
+    seconds[places] = second_there.take(examples)
+    numbers = np.cumsum(counts, dtype=np.int32).take(first)
+    numbers[forking] = (places + 1).take(which)
+    return firsts, seconds, numbers
+
+
+def _sort_range(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of some pairs, and which of them then differ from the one before.
+
+    They are sorted by their first rank, and by the second only where that varies.
+    """
+    order = sorted_order(first - first.min())
+    heads, second = run_heads(first.take(order)), second.take(order)
+    runs = np.cumsum(heads)
+    forks = np.zeros(runs[-1] + 1, bool)
+    forks[runs.compress(run_heads(second) & ~heads)] = True
+
+    forking = np.flatnonzero(forks.take(runs, mode="clip"))
+    second = second.take(forking)
+    high, low = second >> PLACE_BITS, second & (2**PLACE_BITS - 1)
+    moves = sorted_order(runs.take(forking) << int(high.max(initial=0)).bit_length() | high, low)
+    order[forking] = order.take(forking).take(moves)
+    heads[forking] |= run_heads(second.take(moves))
+    return order, heads
 
 
 def _rank_range(
@@ -75,20 +114,23 @@ def _rank_range(
 ) -> np.ndarray:
     """Sort one range of pairs. Each gets its new rank, and a last bit if that is shared."""
     keep_freed_memory()
-    order = sorted_order(first, second)
-    place = np.cumsum(run_heads(first[order], second[order])) - 1
-    is_shared = np.bincount(place, 1 + repeated[order]) > 1
-    ranks = (number << PLACE_BITS) + np.cumsum(is_shared)
-    answers = np.empty(len(order), np.int64)
-    answers[order] = (ranks << 1 | is_shared)[place]
+    order, heads = _sort_range(first, second)
+    is_shared = repeated.astype(bool).take(order, mode="clip") | ~heads
+    is_shared[:-1] |= ~heads[1:]
+    ranks = np.cumsum(heads & is_shared)
+    ranks += number << PLACE_BITS
+    ranks <<= 1
+    ranks |= is_shared
+    answers = np.empty_like(ranks)
+    answers[order] = ranks
     return answers
 
 
 def _stored(number: int, block: Block, offset: int, range_size: int) -> pa.Table:
     """A ``RANKED`` row: the block, and a sample of its next pairs for choosing the ranges."""
-    at = _paired_positions(block, offset)
-    random = np.random.default_rng(number)
-    at = random.choice(at, random.binomial(len(at), min(1, SAMPLES_PER_RANGE / range_size)))
+    random, size = np.random.default_rng(number), len(block.codes[offset:])
+    at = random.choice(size, random.binomial(size, min(1, SAMPLES_PER_RANGE / range_size)))
+    at = at[(block.codes[at] > 0) & (block.codes[at + offset] > 0)]
     firsts, seconds = (pa.array([block.names[block.codes[i] - 1]]) for i in (at, at + offset))
     return pa.table({"block": [number], "state": block.state(), "first": firsts, "second": seconds})
 
@@ -100,7 +142,7 @@ def _first_ranks(passages: pa.Table, width: int) -> Block:
     eight_bytes = np.ndarray(len(data), ">u8", np.pad(data, (0, 8)), strides=1)
     prefixes = (eight_bytes >> 8 * (8 - width)).view(np.int64).take(at)
     examples, which = distinct(prefixes)
-    codes = np.zeros(len(data), np.int64)
+    codes = np.zeros(len(data), np.int32)
     codes[at] = which + 1
     return Block.of(passages, offsets, codes, prefixes[examples])
 
@@ -120,39 +162,42 @@ def _first_pairs(block: Block, splitters: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _pairs_by_range(offset: int, splitters: np.ndarray, block: Block) -> Questions:
-    at, pairs, bits = _sorted_pairs(block, offset)
-    is_head = run_heads(pairs)
-    repeated = np.repeat(block.copies > 1, block.sizes + 1).take(at)
-    repeated[:-1] |= ~is_head[1:]
-    heads = np.flatnonzero(is_head)
-    pairs, names = pairs.take(heads), np.pad(block.names, (1, 0))
-    cuts = np.searchsorted(pairs, _first_pairs(block, splitters, bits))
-    numbers = owners(np.concatenate([[0], cuts, [len(pairs)]]))
-    first, second = names.take(pairs >> bits), names.take(pairs & (2**bits - 1))
-    return numbers, {"first": first, "second": second, "repeated": repeated.take(heads)}
+    first, second, pair_at = _distinct_pairs(block, offset)
+    repeated = np.bincount(pair_at, minlength=1) > 1
+    repeated[pair_at[np.repeat(block.copies > 1, block.sizes + 1)[: len(pair_at)]]] = True
+    bits, names = (len(block.names) + 1).bit_length(), np.pad(block.names, (1, 0))
+    cuts = np.searchsorted(first << bits | second, _first_pairs(block, splitters, bits))
+    numbers = owners(np.concatenate([[0], cuts, [len(first)]]))
+    ranks = {"first": names.take(first, mode="clip"), "second": names.take(second)}
+    return numbers, ranks | {"repeated": repeated[1:]}
 
 
 def _reranked(block: Block, offset: int, answers: np.ndarray) -> Block:
     """The block with the new ranks of its distinct pairs. Unique positions become blanks."""
-    at, pairs, _ = _sorted_pairs(block, offset)
-    ranks, is_shared = answers >> 1, (answers & 1).astype(bool)
-    codes = np.zeros_like(block.codes)
-    codes[at] = (np.cumsum(is_shared) * is_shared).take(np.cumsum(run_heads(pairs)) - 1)
-    return replace(block, codes=codes, names=ranks[is_shared])
+    *_, pair_at = _distinct_pairs(block, offset)
+    is_shared = (answers & 1).astype(bool)
+    by_pair = np.pad(np.cumsum(is_shared, dtype=np.int32) * is_shared, (1, 0))
+    codes = np.zeros(len(block.codes), np.int32)
+    codes[: len(pair_at)] = by_pair.take(pair_at)
+    return replace(block, codes=codes, names=answers.compress(is_shared) >> 1)
 
 
 def _double(
-    work: Workspace, blocks: DataFrame, offset: int, next_offset: int, range_size: int
-) -> DataFrame:
-    """One round, whose blocks take the place of the last round's."""
+    work: Workspace, blocks: DataFrame, rank_bytes: int, offsets: tuple[int, int], range_size: int
+) -> tuple[DataFrame, int]:
+    """One round, given its offset and the next: new blocks, and the bytes that their ranks need."""
+    offset, next_offset = offsets
 
     def store(number: int, block: Block, answers: np.ndarray) -> pa.Table:
         return _stored(number, _reranked(block, offset, answers), next_offset, range_size)
 
-    ask = partial(_pairs_by_range, offset, _splitters(blocks))
-    reranked = consult(work, blocks, ask, PAIR_BYTES, _rank_range, store, RANKED)
+    splitters = _splitters(blocks)
+    ask = partial(_pairs_by_range, offset, splitters)
+    widths = {"first": rank_bytes, "second": rank_bytes, "repeated": 1}
+    answer_bytes = (len(splitters).bit_length() + PLACE_BITS) // 8 + 1
+    reranked = consult(work, blocks, ask, widths, _rank_range, store, RANKED, answer_bytes)
     work.release(blocks)
-    return reranked
+    return reranked, answer_bytes
 
 
 def rank_suffixes(work: Workspace, catalog: DataFrame, length: int, range_size: int) -> DataFrame:
@@ -167,8 +212,9 @@ def rank_suffixes(work: Workspace, catalog: DataFrame, length: int, range_size:
         return _stored(passages["block"][0].as_py(), block, offsets[0], range_size)
 
     blocks = work.table(catalog.groupBy("block").applyInArrow(begin, RANKED))
-    for offset, next_offset in pairwise([*offsets, 0]):
-        blocks = _double(work, blocks, offset, next_offset, range_size)
+    rank_bytes = FIRST_WIDTH
+    for both_offsets in pairwise([*offsets, 0]):
+        blocks, rank_bytes = _double(work, blocks, rank_bytes, both_offsets, range_size)
     return blocks
 
 
